@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.sphere import arc_latitude, arc_latitude_range
-from kerbside.sources.boundaries import positions
+from kerbside.sources.boundaries import extent
 
 _CELL_DEGREES = (1 / 64, 1 / 8, 1.0, 8.0, 64.0, 512.0)
 _STRIPS_PER_CELL = 128
@@ -39,9 +39,8 @@ def _band(lat: Column) -> Column:
 
 def _cell_size(polygons: Column) -> Column:
     """Null for a geometry too wide to be in degrees, which then contains nothing."""
-    points = positions(polygons)
-    extent = F.greatest(*(F.array_max(points[c]) - F.array_min(points[c]) for c in ("lon", "lat")))
-    return F.get(F.filter(F.lit(list(_CELL_DEGREES)), lambda size: size >= extent), 0)
+    level = F.ceil(F.log(8.0, F.greatest(extent(polygons) / _CELL_DEGREES[0], F.lit(1.0))))
+    return F.get(F.lit(list(_CELL_DEGREES)), level.try_cast("int"))
 
 
 def _strips(areas: DataFrame, area_columns: Sequence[str]) -> DataFrame:

@@ -88,8 +88,8 @@ def dim_shapes(shapes: DataFrame) -> DataFrame:
 
 
 def dim_areas(areas: DataFrame) -> DataFrame:
-    """The council areas that have a name."""
-    return areas.where("lga_name IS NOT NULL").select("feature_id", "lga_name", "polygons")
+    """The council areas that have both a name and a geometry."""
+    return areas.select("feature_id", "lga_name", "polygons").dropna(subset=["lga_name", "polygons"])
 
 
 def dim_stops(stops: DataFrame, areas: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import geography, network, punctuality, sketches, supply
+from kerbside.operators import forecast, geography, network, profiles, punctuality, sketches, supply
 from kerbside.queries.context import SETTINGS, models, raw
 
 _MORNING_START_SECONDS = 8 * 3600
@@ -97,3 +97,15 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vehicles, trips and stops per day and up to that day."""
     return sketches.approx_daily_activity(raw(spark, data_dir, "rt_trip_updates"))
+
+
+def predict_final_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each run from the demo day on will end, as learned from the days before."""
+    runs = forecast.run_summaries(*models(spark, data_dir, "run_arrivals", "fact_stop_events"))
+    return forecast.predict_final_delay(runs, SETTINGS.demo_day)
+
+
+def cluster_stop_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six groups of stops with similar spreads of departures over the day."""
+    calls = supply.known_calls(*models(spark, data_dir, "stg_stop_times", "stg_trips"))
+    return profiles.cluster_stops(profiles.stop_profiles(calls))

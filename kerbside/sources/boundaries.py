@@ -42,6 +42,23 @@ def positions(polygons: Column) -> Column:
     return F.flatten(F.flatten(polygons))
 
 
+def extent(polygons: Column) -> Column:
+    """The longer side of a geometry's bounding box."""
+    points = positions(polygons)
+    return F.greatest(*(F.array_max(points[c]) - F.array_min(points[c]) for c in ("lon", "lat")))
+
+
+def to_geojson(polygons: Column) -> Column:
+    """A geometry as the text of a GeoJSON MultiPolygon."""
+
+    def as_numbers(ring: Column) -> Column:
+        return F.transform(ring, lambda point: F.array(point.lon, point.lat))
+
+    coordinates = F.transform(polygons, lambda rings: F.transform(rings, as_numbers))
+    geometry = F.struct(F.lit("MultiPolygon").alias("type"), coordinates.alias("coordinates"))
+    return F.when(polygons.isNotNull(), F.to_json(geometry))
+
+
 def _is_position(numbers: Column) -> Column:
     return (F.abs(F.get(numbers, 0)) < math.inf) & (F.abs(F.get(numbers, 1)) < math.inf)
 

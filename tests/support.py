@@ -93,7 +93,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_rows(statement: str, folder: str) -> list[tuple]:
