@@ -83,6 +83,14 @@ def wall_clock_seconds(instant: Column, zone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(instant, zone))
 
 
+def local_iso_text(instant: Column, zone: str) -> Column:
+    """An instant as ISO 8601 text in the zone's local time, with its offset."""
+    ahead = wall_clock_seconds(instant, zone) - F.unix_seconds(instant)
+    hours, minutes = F.floor(F.abs(ahead) / 3600), F.floor(F.abs(ahead) / 60) % 60
+    offset = F.format_string("%s%02d:%02d", F.when(ahead < 0, "-").otherwise("+"), hours, minutes)
+    return F.concat(F.translate(wall_clock(instant, zone).cast("string"), " ", "T"), offset)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Elapsed seconds between two instants, fractions included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from kerbside.functions import instants
 from kerbside.functions.documents import evaluated_once, with_document
 from kerbside.functions.numbers import read_integer
+from kerbside.functions.realtime_wire import WIRE_ENTITY, as_entity
 from kerbside.functions.text import empty_as_null
-from kerbside.functions.wire import Field, from_wire
+from kerbside.functions.wire import from_wire
 from kerbside.schemas import ENTITY, HEADERS, POLL_STATUS
 
 TRIP_UPDATES_TOPIC = "gtfs.trip_updates"
@@ -27,28 +28,6 @@ FEED_TIME_HEADER = "feed_timestamp"
 # What the raw table records as the origin of streamed rows.
 STREAM_ORIGIN = "kafka_stream"
 
-# Field numbers and enumeration values of a trip update in the GTFS Realtime standard.
-_SCHEDULE_RELATIONSHIPS = ["SCHEDULED", "ADDED", "UNSCHEDULED", "CANCELED"]
-_WIRE_TRIP = (
-    Field(1, "trip_id", str),
-    Field(3, "start_date", str),
-    Field(4, "schedule_relationship", int),
-    Field(5, "route_id", str),
-    Field(6, "direction_id", int),
-)
-_WIRE_STOP_UPDATE = (
-    Field(1, "stop_sequence", int),
-    Field(2, "arrival", (Field(2, "time", int),)),
-    Field(4, "stop_id", str),
-)
-_WIRE_TRIP_UPDATE = (
-    Field(1, "trip", _WIRE_TRIP),
-    Field(2, "stop_time_update", _WIRE_STOP_UPDATE, repeated=True),
-    Field(3, "vehicle", (Field(1, "id", str), Field(2, "label", str))),
-    Field(4, "timestamp", int),
-)
-WIRE_ENTITY = (Field(1, "id", str), Field(3, "trip_update", _WIRE_TRIP_UPDATE))
-
 
 def message_key(entity: Column) -> Column:
     """The key that keeps one trip's messages in order: ``trip_<id>``, or else the entity's id."""
@@ -155,11 +134,8 @@ def decode_trip_updates(messages: DataFrame, now: datetime) -> DataFrame:
 
 def with_wire_entity(messages: DataFrame) -> DataFrame:
     """Add ``entity``, decoded from the standard's binary encoding; null if it is malformed."""
-    relationship = "trip_update.trip.schedule_relationship"
-    name = F.get(F.lit(_SCHEDULE_RELATIONSHIPS), F.col(f"entity.{relationship}").try_cast("int"))
-    entity = evaluated_once(from_wire(F.col("msg_value"), WIRE_ENTITY))
-    decoded = messages.withColumn("entity", entity)
-    return decoded.withColumn("entity", F.col("entity").withField(relationship, name))
+    decoded = evaluated_once(from_wire(F.col("msg_value"), WIRE_ENTITY))
+    return messages.withColumn("entity", decoded).withColumn("entity", as_entity(F.col("entity")))
 
 
 def decode_wire_trip_updates(messages: DataFrame, now: datetime) -> DataFrame:

@@ -36,7 +36,7 @@ def reprojected(areas: DataFrame) -> DataFrame:
 
 
 def _point(lon: Column, lat: Column) -> Column:
-    return F.struct(lon.alias("lon"), lat.alias("lat"))
+    return F.named_struct(F.lit("lon"), lon, F.lit("lat"), lat)
 
 
 def _start(edge: Column) -> Column:

@@ -95,7 +95,7 @@ def stream_latest_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.scratch(spark)
     updates = replay_table(Warehouse(spark, data_dir), "rt_trip_updates", _BATCHES)
     await_jobs(upsert.start_upsert(updates, warehouse))
-    return warehouse.read(upsert.CURRENT_UPDATES)
+    return warehouse.read(upsert.LATEST_UPDATES)
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from kerbside.streaming import upsert
 from kerbside.streaming.consumer import TRIP_UPDATES, Clock, local_now, store_messages
 from kerbside.streaming.jobs import Batch, start_job
 
+CURRENT_STAGING = "current_rt_updates"
 CURRENT_FACT = "current_fact_rt_updates"
 CURRENT_TOTALS = "current_delay_totals"
 CURRENT_MART = "current_delay_propagation"
@@ -32,7 +33,8 @@ def absorb(warehouse: Warehouse, events: DataFrame, zone: str, load_id: str, raw
     """Bring staging, the fact and the mart up to date with some raw updates."""
     typed = typed_updates(raw)
     days = upsert.service_days_of(typed)
-    merged = upsert.merge_updates(warehouse, typed, days, load_id)
+    staging = upsert.NewestUpdates(warehouse, CURRENT_STAGING)
+    merged = staging.merged_with(typed, days, load_id)
 
     def refresh_delays() -> None:
         fact = facts.fact_rt_updates(merged, events, zone)
@@ -42,8 +44,7 @@ def absorb(warehouse: Warehouse, events: DataFrame, zone: str, load_id: str, raw
         warehouse.replace_where(CURRENT_TOTALS, days, totals, _TOTALS_LAYOUT)
         warehouse.replace(CURRENT_MART, marts.delay_means(warehouse.read(CURRENT_TOTALS)))
 
-    store = partial(upsert.store_updates, warehouse, merged, days)
-    concurrently(warehouse.spark, store, refresh_delays)
+    concurrently(warehouse.spark, partial(staging.store, merged, days), refresh_delays)
 
 
 def start_refresh(

@@ -5,6 +5,8 @@ part of an update's key, so a batch reads and rewrites only the service days tha
 however long the history grows.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,11 +16,9 @@ from kerbside.sources.streams import Stream
 from kerbside.sources.warehouse import Layout, Warehouse
 from kerbside.streaming.jobs import Batch, start_job
 
-CURRENT_UPDATES = "current_updates"
+LATEST_UPDATES = "latest_updates"
 BY_DAYS = ("ingested_date", "start_date")
 
-_MERGED = "current_updates_merged"
-
 
 def service_days_of(rows: DataFrame) -> Column:
     """A filter for the service days that occur in some rows. Collects one value per day."""
@@ -27,32 +27,40 @@ def service_days_of(rows: DataFrame) -> Column:
     return known | F.isnull("start_date") if None in days else known
 
 
-def merge_updates(warehouse: Warehouse, typed: DataFrame, days: Column, load_id: str) -> DataFrame:
-    """The newest rows of the given service days, once typed rows are added to the stored ones.
+@dataclass(frozen=True)
+class NewestUpdates:
+    """A stored table with the newest typed update per key."""
+
+    warehouse: Warehouse
+    name: str
 
-    The result is written aside before the table is touched. Swapping partitions isn't atomic, so
-    after a failure the same load continues from that copy and not from a half-changed table.
-    """
-    if warehouse.note(_MERGED) != load_id:
-        if warehouse.has(CURRENT_UPDATES):
-            typed = typed.unionByName(warehouse.read(CURRENT_UPDATES).where(days))
-        warehouse.replace(_MERGED, newest(typed))
-        warehouse.set_note(_MERGED, load_id)
-    return warehouse.read(_MERGED)
+    def merged_with(self, typed: DataFrame, days: Column, load_id: str) -> DataFrame:
+        """What the table should hold for the given service days once typed rows are added.
 
+        The result is written aside before the table is touched. Swapping partitions isn't atomic,
+        so after a failure the same load goes on from that copy and not from a half-changed table.
+        """
+        warehouse, aside = self.warehouse, f"pending/{self.name}"
+        if warehouse.note(aside) != load_id:
+            if warehouse.has(self.name):
+                typed = typed.unionByName(warehouse.read(self.name).where(days))
+            warehouse.replace(aside, newest(typed))
+            warehouse.set_note(aside, load_id)
+        return warehouse.read(aside)
 
-def store_updates(warehouse: Warehouse, merged: DataFrame, days: Column) -> None:
-    """Put the result of ``merge_updates`` in the table."""
-    warehouse.replace_where(CURRENT_UPDATES, days, merged, Layout(partition_by=BY_DAYS))
+    def store(self, merged: DataFrame, days: Column) -> None:
+        """Put the result of ``merged_with`` in the table."""
+        self.warehouse.replace_where(self.name, days, merged, Layout(partition_by=BY_DAYS))
 
 
 def start_upsert(raw: Stream, warehouse: Warehouse) -> StreamingQuery:
-    """Start or resume merging a stream of raw updates into ``current_updates``."""
+    """Start or resume merging a stream of raw updates into ``latest_updates``."""
     typed = typed_updates(raw.rows)
-    warehouse.create(CURRENT_UPDATES, typed.schema)
+    warehouse.create(LATEST_UPDATES, typed.schema)
+    table = NewestUpdates(warehouse, LATEST_UPDATES)
 
     def upsert(batch: Batch) -> None:
         days = service_days_of(batch.rows)
-        store_updates(warehouse, merge_updates(warehouse, batch.rows, days, batch.load_id), days)
+        table.store(table.merged_with(batch.rows, days, batch.load_id), days)
 
-    return start_job(CURRENT_UPDATES, Stream(typed, raw.policy), warehouse, upsert)
+    return start_job(LATEST_UPDATES, Stream(typed, raw.policy), warehouse, upsert)

@@ -1,20 +1,29 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.schemas import RAW_TABLES
 
+# Makes tiny inputs take the paths of huge ones: groups are split and nothing is broadcast.
+AS_IF_HUGE = {
+    "spark.kerbside.smallInputBytes": "0",
+    "spark.kerbside.maxGroupRows": "25",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -104,3 +113,33 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     expected = run_sql(statement, folder)
     assert result.columns == expected.column_names
     assert_rows(result, _tuples(expected))
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def evaluate(spark: SparkSession, schema: str, values: Iterable, expression: Column) -> list:
+    """An expression's value for each input, in order. Inputs are tuples or single values."""
+    rows = [(i, *(v if isinstance(v, tuple) else (v,))) for i, v in enumerate(values)]
+    result = frame(spark, f"place long, {schema}", rows).select("place", expression.alias("result"))
+    return [value for _, value in sorted(rows_of(result), key=lambda row: row[0])]
+
+
+def plan_of(result: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
