@@ -4,8 +4,7 @@
 turns numbers and objects into text when a text field is expected.
 """
 
-from functools import reduce
-from operator import and_
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,34 +32,30 @@ def _text_as_variant(kind: DataType) -> DataType:
     return VariantType() if isinstance(kind, StringType) else kind
 
 
-def _text_fields_hold_text(value: Column, kind: DataType) -> Column:
-    if _text_as_variant(kind) == kind:
-        return F.lit(True)
+def _text_conditions(path: str, kind: DataType) -> Iterator[str]:
+    """SQL conditions that hold if each text field below a path was sent as text or null."""
     if isinstance(kind, StructType):
-        return reduce(and_, (_text_fields_hold_text(value[f.name], f.dataType) for f in kind))
-    if isinstance(kind, ArrayType):
-        holds = F.forall(value, lambda element: _text_fields_hold_text(element, kind.elementType))
-        return value.isNull() | holds
-    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+        for field in kind:
+            yield from _text_conditions(f"{path}.{field.name}", field.dataType)
+    elif isinstance(kind, ArrayType):
+        for condition in _text_conditions("item", kind.elementType):
+            yield f"({path} IS NULL OR forall({path}, item -> {condition}))"
+    elif isinstance(kind, StringType):
+        yield f"({path} IS NULL OR schema_of_variant({path}) IN ('STRING', 'VOID'))"
 
 
-def with_document(frame: DataFrame, name: str, raw: Column, schema: StructType) -> DataFrame:
-    """Add the column ``name`` with the JSON object that ``raw`` (text or bytes) holds.
+def with_document(frame: DataFrame, name: str, raw: str, schema: StructType) -> DataFrame:
+    """Add the column ``name`` with the JSON object in ``raw``, an expression of text or bytes.
 
     It is null unless ``raw`` is exactly one UTF-8 JSON object whose known fields have the types
     of ``schema``. Unknown fields are ignored and absent ones are null.
     """
-    text = F.try_validate_utf8(raw.cast("string"))
     # Inside an envelope, anything after the object is a syntax error or a second element.
-    enveloped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    envelope_type = record(documents=ArrayType(_text_as_variant(schema)), closed=FLAG, corrupt=TEXT)
-    envelope = F.col(name)
-    document = F.get(envelope.documents, 0)
-    sound = (
-        envelope.corrupt.isNull()
-        & envelope.closed
-        & (F.size(envelope.documents) == 1)
-        & _text_fields_hold_text(document, schema)
-    )
-    parsed = frame.withColumn(name, evaluated_once(F.from_json(enveloped, envelope_type, _OPTIONS)))
-    return parsed.withColumn(name, evaluated_once(F.when(sound, document.cast(schema))))
+    text = f"""concat('{{"documents":[', try_validate_utf8(string({raw})), '],"closed":true}}')"""
+    envelope = record(documents=ArrayType(_text_as_variant(schema)), closed=FLAG, corrupt=TEXT)
+    document = f"get({name}.documents, 0)"
+    intact = f"{name}.corrupt IS NULL AND {name}.closed AND size({name}.documents) = 1"
+    sound = " AND ".join([intact, *_text_conditions(document, schema)])
+    checked = F.expr(f"if({sound}, cast({document} AS {schema.simpleString()}), NULL)")
+    parsed = frame.withColumn(name, evaluated_once(F.from_json(F.expr(text), envelope, _OPTIONS)))
+    return parsed.withColumn(name, evaluated_once(checked))

@@ -14,10 +14,6 @@ def _cos(degrees: Column) -> Column:
     return F.cos(F.radians(degrees))
 
 
-def _tan(degrees: Column) -> Column:
-    return F.tan(F.radians(degrees))
-
-
 def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The great-circle distance in metres, by the haversine formula."""
     along = F.pow(_sin((lat2 - lat1) / 2), 2)
@@ -29,20 +25,3 @@ def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
 def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """The point's position on the unit sphere, which has no seam at a pole or the antimeridian."""
     return _cos(lat) * _cos(lon), _cos(lat) * _sin(lon), _sin(lat)
-
-
-def arc_latitude(edge: Column, lon: Column) -> Column:
-    """The latitude at which the arc of an edge ``(lon1, lat1, lon2, lat2)`` meets a meridian.
-
-    Null for an edge that runs along a meridian.
-    """
-    blend = _tan(edge.lat1) * _sin(edge.lon2 - lon) + _tan(edge.lat2) * _sin(lon - edge.lon1)
-    return F.degrees(F.atan(F.try_divide(blend, _sin(edge.lon2 - edge.lon1))))
-
-
-def arc_latitude_range(edge: Column) -> tuple[Column, Column]:
-    """A southern and a northern bound of an edge's arc, which bows towards the nearer pole."""
-    shrink = _cos((edge.lon2 - edge.lon1) / 2)
-    ends = (edge.lat1, edge.lat2)
-    bowed = [F.degrees(F.atan(F.try_divide(_tan(lat), shrink))) for lat in ends]
-    return F.least(*ends, *bowed), F.greatest(*ends, *bowed)

@@ -4,92 +4,79 @@ A point is inside an area if a line going north from it crosses the area's rings
 times. Only edges at the point's longitude can cross that line, so areas are cut into narrow
 north-south strips and a point meets just the few edges of its own strip.
 
-Each area is indexed on the finest of several grids on which it spans about one cell. A state and
-a city block therefore both give a bounded number of rows, and no side has to be broadcast.
+Each area is indexed on the finest of six grids on which it spans about one cell. A state and a
+city block therefore both give a bounded number of rows, and no side has to be broadcast.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.sphere import arc_latitude, arc_latitude_range
-from kerbside.sources.boundaries import extent
+from kerbside.functions.polygons import EXTENT, RING_EDGES
+
+# Cell sizes in degrees rise by a factor of 8. A geometry too wide for all of them isn't in
+# degrees and contains nothing.
+_CELL_SIZES = "array(1 / 64, 1 / 8, 1, 8, 64, 512)"
+_FITTING_CELL = f"get({_CELL_SIZES}, try_cast(ceil(log(8, greatest({EXTENT} * 64, 1))) AS int))"
+_STRIP = "floor({} / cell * 128)"
+_BAND = "floor({} / cell)"
 
-_CELL_DEGREES = (1 / 64, 1 / 8, 1.0, 8.0, 64.0, 512.0)
-_STRIPS_PER_CELL = 128
 # About a hundredth of a millimetre, which is far above the rounding error.
 _ON_EDGE_DEGREES = 1e-10
 
+# An arc bows towards the nearer pole, but stays within the range of these latitudes.
+_BOWED = "degrees(atan(tan(radians({})) / cos(radians(e.lon2 - e.lon1) / 2)))"
+_ARC_BOUNDS = f"e.lat1, e.lat2, {_BOWED.format('e.lat1')}, {_BOWED.format('e.lat2')}"
 
-def ring_edges(ring: Column) -> Column:
-    """A ring's edges as ``struct<lon1, lat1, lon2, lat2>``, closing the ring if it is open."""
-    following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
-    ends = F.arrays_zip(ring.lon, ring.lat, following.lon, following.lat)
-    return ends.cast("array<struct<lon1: double, lat1: double, lon2: double, lat2: double>>")
-
-
-def _strip(lon: Column) -> Column:
-    return F.floor(lon / F.col("cell") * _STRIPS_PER_CELL)
-
-
-def _band(lat: Column) -> Column:
-    return F.floor(lat / F.col("cell"))
+# The latitude of edge e at the point's longitude; null if the edge runs along a meridian.
+_ARC_LAT = """degrees(atan(try_divide(
+    tan(radians(e.lat1)) * sin(radians(e.lon2 - lon))
+        + tan(radians(e.lat2)) * sin(radians(lon - e.lon1)),
+    sin(radians(e.lon2 - e.lon1))
+)))"""
+_CROSSES = f"(e.lon1 > lon) != (e.lon2 > lon) AND {_ARC_LAT} > lat"
+_TOUCHES = f"""(e.lon1 - lon) * (e.lon2 - lon) <= 0 AND coalesce(
+    abs({_ARC_LAT} - lat) <= {_ON_EDGE_DEGREES}, (e.lat1 - lat) * (e.lat2 - lat) <= 0
+)"""
+_ENCLOSED = f"""lat >= south AND lat <= north
+    AND size(filter(edges, e -> {_CROSSES})) % 2 = 1
+    AND NOT exists(edges, e -> {_TOUCHES})"""
 
 
-def _cell_size(polygons: Column) -> Column:
-    """Null for a geometry too wide to be in degrees, which then contains nothing."""
-    level = F.ceil(F.log(8.0, F.greatest(extent(polygons) / _CELL_DEGREES[0], F.lit(1.0))))
-    return F.get(F.lit(list(_CELL_DEGREES)), level.try_cast("int"))
+def _spanned(index: str, one_end: str, other_end: str) -> str:
+    return f"explode(sequence({index.format(one_end)}, {index.format(other_end)}))"
 
 
 def _strips(areas: DataFrame, area_columns: Sequence[str]) -> DataFrame:
-    edge = F.col("edge")
-    south, north = arc_latitude_range(edge)
     return (
-        areas.withColumn("cell", _cell_size(F.col("polygons")))
-        .select(*area_columns, "cell", F.explode(F.flatten("polygons")).alias("ring"))
-        .select(*area_columns, "cell", F.explode(ring_edges(F.col("ring"))).alias("edge"))
-        .withColumn("strip", F.explode(F.sequence(_strip(edge.lon1), _strip(edge.lon2))))
+        areas.selectExpr(*area_columns, "polygons", f"{_FITTING_CELL} AS cell")
+        .selectExpr(*area_columns, "cell", "explode(flatten(polygons)) AS ring")
+        .selectExpr(*area_columns, "cell", f"explode({RING_EDGES}) AS e")
+        .selectExpr("*", f"{_spanned(_STRIP, 'e.lon1', 'e.lon2')} AS strip")
         .groupBy(*area_columns, "cell", "strip")
         .agg(
             # A slice of a single geometry, so never larger than the row that it came from.
-            F.collect_list(edge).alias("edges"),
-            (F.min(south) - _ON_EDGE_DEGREES).alias("south"),
-            (F.max(north) + _ON_EDGE_DEGREES).alias("north"),
+            F.expr("collect_list(e) AS edges"),
+            F.expr(f"min(least({_ARC_BOUNDS})) - {_ON_EDGE_DEGREES} AS south"),
+            F.expr(f"max(greatest({_ARC_BOUNDS})) + {_ON_EDGE_DEGREES} AS north"),
         )
         .where("south > -91 AND north < 91")
-        .withColumn("band", F.explode(F.sequence(_band(F.col("south")), _band(F.col("north")))))
+        .selectExpr("*", f"{_spanned(_BAND, 'south', 'north')} AS band")
     )
 
 
-def _encloses(edges: Column, lon: Column, lat: Column) -> Column:
-    def crosses(edge: Column) -> Column:
-        return ((edge.lon1 > lon) != (edge.lon2 > lon)) & (arc_latitude(edge, lon) > lat)
+def points_in_areas(points: DataFrame, areas: DataFrame, area_columns: Sequence[str]) -> DataFrame:
+    """One row per row of ``points`` and each area that contains its ``lon`` and ``lat``.
 
-    def touches(edge: Column) -> Column:
-        on_arc = F.abs(arc_latitude(edge, lon) - lat) <= _ON_EDGE_DEGREES
-        on_meridian = (edge.lat1 - lat) * (edge.lat2 - lat) <= 0
-        return ((edge.lon1 - lon) * (edge.lon2 - lon) <= 0) & F.coalesce(on_arc, on_meridian)
-
-    return (F.size(F.filter(edges, crosses)) % 2 == 1) & ~F.exists(edges, touches)
-
-
-def points_in_areas(
-    points: DataFrame, lon: str, lat: str, areas: DataFrame, area_columns: Sequence[str]
-) -> DataFrame:
-    """One row per row of ``points`` and each area that contains it, with ``area_columns`` added.
-
-    ``area_columns`` must identify an area. Edges are great-circle arcs, ring direction doesn't
-    matter, and a point on the boundary is outside. Areas must not cover a pole or cross the
-    antimeridian.
+    ``area_columns`` are added to the row and must identify an area. Edges are great-circle arcs,
+    ring direction doesn't matter, and a point on the boundary is outside. Areas must not cover a
+    pole or cross the antimeridian.
     """
-    x, y = F.col(lon), F.col(lat)
-    probes = points.withColumn("cell", F.explode(F.lit(list(_CELL_DEGREES)))).withColumns(
-        {"strip": _strip(x), "band": _band(y)}
-    )
     return (
-        probes.join(_strips(areas, area_columns), ["cell", "strip", "band"])
-        .where(y.between(F.col("south"), F.col("north")) & _encloses(F.col("edges"), x, y))
-        .select(*points.columns, *area_columns)
+        points.selectExpr("*", f"explode({_CELL_SIZES}) AS cell")
+        .selectExpr("*", f"{_STRIP.format('lon')} AS strip", f"{_BAND.format('lat')} AS band")
+        .join(_strips(areas, area_columns), ["cell", "strip", "band"])
+        .where(_ENCLOSED)
+        .selectExpr(*points.columns, *area_columns)
     )

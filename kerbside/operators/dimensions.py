@@ -89,17 +89,18 @@ def dim_shapes(shapes: DataFrame) -> DataFrame:
 
 def dim_areas(areas: DataFrame) -> DataFrame:
     """The council areas that have both a name and a geometry."""
-    return areas.select("feature_id", "lga_name", "polygons").dropna(subset=["lga_name", "polygons"])
+    return areas.select("feature_id", "lga_name", "polygons").dropna()
 
 
 def dim_stops(stops: DataFrame, areas: DataFrame) -> DataFrame:
     """Each located stop, once for every area that contains it, or once as ``Other``."""
-    place = ["stop_lat", "stop_lon"]
-    located = stops.where("stop_lat IS NOT NULL AND stop_lon IS NOT NULL")
-    places = located.select(place).distinct()
-    inside = points_in_areas(places, "stop_lon", "stop_lat", areas, ["feature_id", "lga_name"])
-    return located.join(inside, place, "left").select(
-        "stop_id", "stop_name", *place, F.coalesce("lga_name", F.lit(NO_AREA)).alias("lga_name")
+    located = stops.where("stop_lat IS NOT NULL AND stop_lon IS NOT NULL").selectExpr(
+        "*", "stop_lon AS lon", "stop_lat AS lat"
+    )
+    places = located.select("lon", "lat").distinct()
+    inside = points_in_areas(places, areas, ["feature_id", "lga_name"])
+    return located.join(inside, ["lon", "lat"], "left").selectExpr(
+        *stops.columns, f"coalesce(lga_name, '{NO_AREA}') AS lga_name"
     )
 
 
@@ -108,14 +109,15 @@ def dim_trips(trips: DataFrame, routes: DataFrame, services: DataFrame) -> DataF
     return (
         trips.join(routes, "route_id", "left")
         .join(services, "service_id", "left")
-        .select(
+        .withColumn("direction_id", read_integer(F.col("direction_id")))
+        .selectExpr(
             "trip_id",
             "route_id",
             "service_id",
             "shape_id",
             "trip_headsign",
             "trip_short_name",
-            read_integer(F.col("direction_id")).alias("direction_id"),
+            "direction_id",
             "block_id",
             "wheelchair_accessible",
             *ROUTE_DETAILS,

@@ -12,6 +12,13 @@ RUN_KEY = ["trip_id", "start_date"]
 
 _TRIP_DETAILS = ("route_id", "service_id", "shape_id", "direction_id", *ROUTE_DETAILS)
 _STOP_DETAILS = ("stop_name", "stop_lat", "stop_lon", "lga_name")
+_SCHEDULE_DETAILS = (
+    "route_short_name",
+    "route_type",
+    "route_type_name",
+    "stop_name",
+    "scheduled_arrival_seconds",
+)
 
 
 def fact_stop_events(
@@ -32,7 +39,8 @@ def fact_stop_events(
     return (
         calls.join(trips, "trip_id")
         .join(stops, "stop_id", "left")
-        .select(
+        .withColumn("departure_time_bucket", clock.time_bucket(F.col("departure_hour"), day_parts))
+        .selectExpr(
             "trip_id",
             "stop_id",
             "stop_sequence",
@@ -43,7 +51,7 @@ def fact_stop_events(
             "scheduled_arrival_seconds",
             "scheduled_departure_seconds",
             "departure_hour",
-            clock.time_bucket(F.col("departure_hour"), day_parts).alias("departure_time_bucket"),
+            "departure_time_bucket",
             "shape_dist_traveled",
         )
     )
@@ -70,66 +78,50 @@ def fact_route_segments(events: DataFrame) -> DataFrame:
     """
     stop = ("stop_id", *_STOP_DETAILS)
     call = F.struct(*stop, "stop_sequence", "shape_dist_traveled", "scheduled_arrival_seconds")
-    km = F.col("next.shape_dist_traveled") - F.col("shape_dist_traveled")
-    seconds = F.col("next.scheduled_arrival_seconds") - F.col("scheduled_departure_seconds")
+    km, seconds = F.col("segment_distance_km"), F.col("scheduled_travel_time_seconds")
     return (
         _trips_in_call_order(events)
         .with_next("next", call)
-        .where((F.col("next.stop_id") != F.col("stop_id")) & (km > 0) & (seconds > 0))
-        .select(
+        .selectExpr(
             "trip_id",
             *_TRIP_DETAILS,
-            F.col("stop_sequence").alias("from_stop_sequence"),
-            F.col("next.stop_sequence").alias("to_stop_sequence"),
-            *(F.col(column).alias(f"from_{column}") for column in stop),
-            *(F.col(f"next.{column}").alias(f"to_{column}") for column in stop),
+            "stop_sequence AS from_stop_sequence",
+            "next.stop_sequence AS to_stop_sequence",
+            *(f"{column} AS from_{column}" for column in stop),
+            *(f"next.{column} AS to_{column}" for column in stop),
             "scheduled_departure_seconds",
             "next.scheduled_arrival_seconds",
             "departure_hour",
             "departure_time_bucket",
-            F.col("shape_dist_traveled").alias("from_shape_dist_traveled"),
-            F.col("next.shape_dist_traveled").alias("to_shape_dist_traveled"),
-            km.alias("segment_distance_km"),
-            seconds.alias("scheduled_travel_time_seconds"),
-            speed_kmh(km, seconds).alias("scheduled_speed_kmh"),
+            "shape_dist_traveled AS from_shape_dist_traveled",
+            "next.shape_dist_traveled AS to_shape_dist_traveled",
+            "next.shape_dist_traveled - shape_dist_traveled AS segment_distance_km",
+            "next.scheduled_arrival_seconds - scheduled_departure_seconds"
+            " AS scheduled_travel_time_seconds",
         )
+        .where((F.col("from_stop_id") != F.col("to_stop_id")) & (km > 0) & (seconds > 0))
+        .withColumn("scheduled_speed_kmh", speed_kmh(km, seconds))
     )
 
 
+def schedule_of(events: DataFrame) -> DataFrame:
+    """The columns of the stop events that updates are compared with."""
+    return events.selectExpr(*CALL_KEY, *_SCHEDULE_DETAILS)
+
+
 def fact_rt_updates(updates: DataFrame, events: DataFrame, zone: str) -> DataFrame:
     """Each staged update beside its scheduled call, with the delay. Unmatched updates stay."""
-    schedule = events.select(
-        *CALL_KEY,
-        "route_short_name",
-        "route_type",
-        "route_type_name",
-        "stop_name",
-        "scheduled_arrival_seconds",
-    )
-    day, seconds = F.col("start_date"), F.col("scheduled_arrival_seconds")
-    arrival = F.col("arrival_time")
+    reported = updates.withColumnRenamed("arrival_time", "actual_arrival_time")
+    due = (F.col("start_date"), F.col("scheduled_arrival_seconds"))
     return (
-        updates.where("trip_id IS NOT NULL AND stop_id IS NOT NULL")
-        .join(schedule, CALL_KEY, "left")
-        .select(
-            "ingested_date",
-            "fetched_date",
-            "entity_id",
-            "trip_id",
-            "route_id",
-            "direction_id",
-            "feed_timestamp",
-            "start_date",
-            "schedule_relationship",
-            "vehicle_id",
-            "vehicle_label",
-            "trip_update_timestamp",
-            "stop_sequence",
-            "stop_id",
-            arrival.alias("actual_arrival_time"),
-            *schedule.columns[len(CALL_KEY) :],
-            clock.scheduled_datetime(day, seconds).alias("scheduled_arrival_datetime"),
-            clock.delay_minutes(arrival, day, seconds, zone).alias("delay_minutes"),
+        reported.where("trip_id IS NOT NULL AND stop_id IS NOT NULL")
+        .join(schedule_of(events), CALL_KEY, "left")
+        .selectExpr(*reported.columns, *_SCHEDULE_DETAILS)
+        .withColumns(
+            {
+                "scheduled_arrival_datetime": clock.scheduled_datetime(*due),
+                "delay_minutes": clock.delay_minutes(F.col("actual_arrival_time"), *due, zone),
+            }
         )
     )
 
@@ -151,7 +143,7 @@ def run_arrivals(rt_facts: DataFrame) -> DataFrame:
         "stop_name",
     ]
     measured = rt_facts.where("actual_arrival_time IS NOT NULL AND delay_minutes IS NOT NULL")
-    return ordered.first_row(measured, [*RUN_KEY, "stop_sequence"], preference).select(
+    return ordered.first_row(measured, [*RUN_KEY, "stop_sequence"], preference).selectExpr(
         "start_date",
         *CALL_KEY,
         "stop_name",

@@ -129,7 +129,7 @@ def _with_fetch_details(messages: DataFrame, now: datetime) -> DataFrame:
 
 def decode_trip_updates(messages: DataFrame, now: datetime) -> DataFrame:
     """Decode JSON trip updates. ``now``, in local time, stands in for a missing fetch time."""
-    return _with_fetch_details(with_document(messages, "entity", F.col("msg_value"), ENTITY), now)
+    return _with_fetch_details(with_document(messages, "entity", "msg_value", ENTITY), now)
 
 
 def with_wire_entity(messages: DataFrame) -> DataFrame:
@@ -145,27 +145,18 @@ def decode_wire_trip_updates(messages: DataFrame, now: datetime) -> DataFrame:
 
 def stop_updates_as_sent(decoded: DataFrame, *carried: str) -> DataFrame:
     """One row per stop update of each ``entity``, numbered from 1, with values as sent."""
-    update = "entity.trip_update"
-    trips = decoded.select(
+    trips = decoded.selectExpr(*carried, "entity.id AS entity_id", "entity.trip_update.*")
+    return trips.selectExpr("*", "posexplode(stop_time_update) AS (place, stop)").selectExpr(
         *carried,
-        F.col("entity.id").alias("entity_id"),
-        f"{update}.trip.trip_id",
-        f"{update}.trip.route_id",
-        f"{update}.trip.direction_id",
-        f"{update}.trip.start_date",
-        f"{update}.trip.schedule_relationship",
-        F.col(f"{update}.vehicle.id").alias("vehicle_id"),
-        F.col(f"{update}.vehicle.label").alias("vehicle_label"),
-        F.col(f"{update}.timestamp").alias("update_epoch"),
-        f"{update}.stop_time_update",
-    )
-    return trips.select("*", F.posexplode("stop_time_update").alias("place", "stop")).select(
-        *carried,
-        (F.col("place") + 1).cast("bigint").alias("update_no"),
-        *trips.drop(*carried, "stop_time_update").columns,
+        "place + 1L AS update_no",
+        "entity_id",
+        "trip.*",
+        "vehicle.id AS vehicle_id",
+        "vehicle.label AS vehicle_label",
+        "timestamp AS update_epoch",
         "stop.stop_sequence",
         "stop.stop_id",
-        F.col("stop.arrival.time").alias("arrival_epoch"),
+        "stop.arrival.time AS arrival_epoch",
     )
 
 
@@ -213,7 +204,7 @@ def decode_feed_status(messages: DataFrame) -> DataFrame:
         .when(~instants.has_offset(status.polled_at), "the poll time has no offset")
     )
     return (
-        with_document(messages, "status", F.col("msg_value"), POLL_STATUS)
+        with_document(messages, "status", "msg_value", POLL_STATUS)
         .withColumn("polled_at", instants.iso_instant(status.polled_at))
         .withColumn("problem", problem)
     )

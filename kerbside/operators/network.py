@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import clock_seconds
+from kerbside.functions.text import fingerprint
 from kerbside.functions.transport import RAIL
 from kerbside.operators import graph
 from kerbside.operators.ordered import ordered_groups
@@ -42,10 +43,17 @@ def _rail_stops(calls: DataFrame, cost: int) -> DataFrame:
     return calls.where("by_rail").select("node", F.lit(cost).cast("bigint").alias("cost"))
 
 
+def _one_trip_per_pattern(calls: DataFrame) -> DataFrame:
+    """Without times, trips with the same calls are interchangeable, and most trips have twins."""
+    pattern = fingerprint("stop_sequence", "node", "by_rail").alias("pattern")
+    chosen = calls.groupBy("trip_id").agg(pattern).groupBy("pattern").agg(F.min("trip_id"))
+    return pin(calls.join(chosen.toDF("pattern", "trip_id"), "trip_id", "left_semi"))
+
+
 def rides_from_rail(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """The fewest rides from any rail stop to each stop; null where there is no way."""
     calls = _ordered_calls(stop_times, trips.join(routes, "route_id", "left"))
-    calls = pin(calls.select("trip_id", "stop_sequence", "node", "by_rail"))
+    calls = _one_trip_per_pattern(pin(calls.select("trip_id", "stop_sequence", "node", "by_rail")))
 
     def ride_once(reached: DataFrame) -> DataFrame:
         boardings = (

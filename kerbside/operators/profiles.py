@@ -38,15 +38,11 @@ def stop_profiles(calls: DataFrame) -> DataFrame:
 
 def _with_nearest(stops: DataFrame, name: str, centres: Centres) -> DataFrame:
     """Add ``struct<distance, cluster>`` for the nearest centre; the distance is squared."""
-    # Written out term by term, because array lambdas would leave generated code.
-    squared = " + ".join(f"pow(profile[{hour}] - centres[{{0}}][{hour}], 2)" for hour in _HOURS)
-    options = (
-        f"struct({squared.format(k)} AS distance, {k}L AS cluster)" for k in range(len(centres))
-    )
-    literal = ", ".join(f"array({', '.join(f'{share!r}D' for share in c)})" for c in centres)
-    with_centres = stops.withColumn("centres", F.expr(f"array({literal})"))
-    nearest = F.expr(f"array_min(array({', '.join(options)}))")
-    return with_centres.withColumn(name, nearest).drop("centres")
+    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in c)})" for c in centres)
+    squared = "aggregate(zip_with(profile, centre, (p, c) -> p - c), 0D, (sum, d) -> sum + d * d)"
+    option = f"named_struct('distance', {squared}, 'cluster', bigint(k))"
+    nearest = f"array_min(transform(array({listed}), (centre, k) -> {option}))"
+    return stops.withColumn(name, F.expr(nearest))
 
 
 def _fit_centres(stops: DataFrame, clusters: int) -> Centres:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.loops import retraced
+from kerbside.functions.polygons import EXTENT, POSITIONS, RING_EDGES
 from kerbside.functions.projections import epsg_code, to_lon_lat
-from kerbside.operators.containment import points_in_areas, ring_edges
-from kerbside.sources.boundaries import extent, positions
+from kerbside.operators.containment import points_in_areas
 from kerbside.sources.storage import pin
 
 _EDGE = ["feature_id", "ring_no", "edge_no"]
@@ -23,14 +23,12 @@ def reprojected(areas: DataFrame) -> DataFrame:
     def convert(ring: Column) -> Column:
         return F.transform(ring, lambda p: to_lon_lat(p.lon, p.lat, F.col("code")))
 
-    def on_globe(point: Column) -> Column:
-        return (F.abs(point.lon) <= 180) & (F.abs(point.lat) <= 90)
-
-    polygons = F.col("polygons")
+    converted = F.transform("polygons", lambda rings: F.transform(rings, convert))
+    on_globe = F.expr(f"forall({POSITIONS}, p -> abs(p.lon) <= 180 AND abs(p.lat) <= 90)")
     return (
         areas.withColumn("code", epsg_code(F.col("crs")))
-        .withColumn("polygons", F.transform(polygons, lambda rings: F.transform(rings, convert)))
-        .withColumn("polygons", F.when(F.forall(positions(polygons), on_globe), polygons))
+        .withColumn("polygons", converted)
+        .withColumn("polygons", F.when(on_globe, F.col("polygons")))
         .drop("code")
     )
 
@@ -49,13 +47,11 @@ def _end(edge: Column) -> Column:
 
 def _rings(areas: DataFrame) -> DataFrame:
     """One row per ring with its edges of non-zero length, and a grid size that suits its area."""
-    polygons = F.col("polygons")
-    cell = extent(polygons) / F.pow(F.size(positions(polygons)), 2 / 3)
-    edges = F.filter(ring_edges(F.col("ring")), lambda edge: _start(edge) != _end(edge))
+    edges = F.filter(F.expr(RING_EDGES), lambda edge: _start(edge) != _end(edge))
     return (
-        areas.where(polygons.isNotNull())
-        .withColumn("cell", cell)
-        .select("feature_id", "cell", F.posexplode(F.flatten(polygons)).alias("ring_no", "ring"))
+        areas.where("polygons IS NOT NULL")
+        .selectExpr("*", f"{EXTENT} / pow(size({POSITIONS}), 2 / 3) AS cell")
+        .selectExpr("feature_id", "cell", "posexplode(flatten(polygons)) AS (ring_no, ring)")
         .select("feature_id", "ring_no", "cell", edges.alias("edges"))
         .withColumn("edge_count", F.size("edges"))
     )
@@ -126,20 +122,20 @@ def _simple_rings(rings: DataFrame, contacts: DataFrame) -> DataFrame:
     return kept.unionByName(untangled)
 
 
-def _signed_area(ring: Column) -> Column:
-    """In square degrees; positive for an anticlockwise ring."""
-    base = F.get(ring, 0).lat
+def _signed_area() -> Column:
+    """The area of ``ring`` in square degrees; positive if it runs anticlockwise."""
+    base = F.get("ring", 0).lat
 
     def add_trapezium(total: Column, edge: Column) -> Column:
         return total + (edge.lon1 - edge.lon2) * ((edge.lat1 - base) + (edge.lat2 - base)) / 2
 
-    return F.aggregate(ring_edges(ring), F.lit(0.0), add_trapezium)
+    return F.aggregate(F.expr(RING_EDGES), F.lit(0.0), add_trapezium)
 
 
 def _assembled(rings: DataFrame) -> DataFrame:
     """Polygons from simple rings. One inside an odd number of others is a hole of the smallest."""
     ring = F.col("ring")
-    rings = pin(rings.withColumn("area", _signed_area(ring))).where("area != 0")
+    rings = pin(rings.withColumn("area", _signed_area())).where("area != 0")
     probes = rings.select(
         "feature_id", "ring_no", *(((ring[0][c] + ring[1][c]) / 2).alias(c) for c in ("lon", "lat"))
     )
@@ -149,7 +145,7 @@ def _assembled(rings: DataFrame) -> DataFrame:
         "array(array(ring)) AS polygons",
     )
     holes = (
-        points_in_areas(probes, "lon", "lat", outlines, ["owner", "outline"])
+        points_in_areas(probes, outlines, ["owner", "outline"])
         .where("owner = feature_id AND outline.ring_no != ring_no")
         .groupBy("feature_id", "ring_no")
         .agg(F.when(F.count("*") % 2 == 1, F.min("outline").ring_no).alias("shell_no"))

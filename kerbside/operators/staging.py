@@ -40,8 +40,9 @@ class Typing:
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """The rows whose values are all readable, with those values cast."""
-        casts = {column: F.col(column).try_cast(kind.name) for column, kind in self.types.items()}
-        return self._examined(raw).where(self._all_readable()).withColumns(casts)
+        casts = {name: f"try_cast({name} AS {to.name}) AS {name}" for name, to in self.types.items()}
+        readable = self._examined(raw).where(self._all_readable())
+        return readable.selectExpr([casts.get(column, column) for column in raw.columns])
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The other examined rows, unchanged, with a list of their unreadable values."""
@@ -81,19 +82,19 @@ SHAPE_TYPING = Typing(
 
 def stg_routes(raw: DataFrame) -> DataFrame:
     """Routes that have an id, with a numeric transport code."""
-    return ROUTE_TYPING.typed(raw).select(
+    return ROUTE_TYPING.typed(raw).selectExpr(
         "route_id", "route_short_name", "route_long_name", "route_desc", "route_type", "agency_id"
     )
 
 
 def stg_stops(raw: DataFrame) -> DataFrame:
     """Stops that have an id, with numeric coordinates. Stops without coordinates stay."""
-    return STOP_TYPING.typed(raw).select("stop_id", "stop_name", "stop_lat", "stop_lon")
+    return STOP_TYPING.typed(raw).selectExpr("stop_id", "stop_name", "stop_lat", "stop_lon")
 
 
 def stg_trips(raw: DataFrame) -> DataFrame:
     """Trips that have an id. Every column stays text."""
-    return raw.where("trip_id IS NOT NULL").select(
+    return raw.where("trip_id IS NOT NULL").selectExpr(
         "trip_id",
         "route_id",
         "service_id",
@@ -108,7 +109,7 @@ def stg_trips(raw: DataFrame) -> DataFrame:
 
 def stg_stop_times(raw: DataFrame) -> DataFrame:
     """Calls that name a trip and a stop. Clock times stay text, valid or not."""
-    return STOP_TIME_TYPING.typed(raw).select(
+    return STOP_TIME_TYPING.typed(raw).selectExpr(
         "trip_id",
         "stop_id",
         "stop_sequence",
@@ -121,8 +122,7 @@ def stg_stop_times(raw: DataFrame) -> DataFrame:
 def stg_calendar(raw: DataFrame) -> DataFrame:
     """Services with their numbers of weekdays and weekend days; a null flag gives a null count."""
     return CALENDAR_TYPING.typed(raw).select(
-        "service_id",
-        *CALENDAR_TYPING.types,
+        "*",
         reduce(F.try_add, WEEKDAYS).alias("weekdays_count"),
         reduce(F.try_add, WEEKEND).alias("weekends_count"),
     )
@@ -130,6 +130,6 @@ def stg_calendar(raw: DataFrame) -> DataFrame:
 
 def stg_shapes(raw: DataFrame) -> DataFrame:
     """Shape points with numeric coordinates and distances."""
-    return SHAPE_TYPING.typed(raw).select(
+    return SHAPE_TYPING.typed(raw).selectExpr(
         "shape_id", "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence", "shape_dist_traveled"
     )

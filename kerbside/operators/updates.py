@@ -49,9 +49,10 @@ def in_scope(raw: DataFrame, settings: Settings) -> DataFrame:
 
 def typed_updates(raw: DataFrame) -> DataFrame:
     """Raw rows with a real service date and filled fetch times. Works on streams too."""
-    return UPDATE_TYPING.typed(raw).select(
+    filled = {"fetched_date": fetch_date(), "fetched_at": fetch_time()}
+    return UPDATE_TYPING.typed(raw.withColumns(filled)).selectExpr(
         "ingested_date",
-        fetch_date().alias("fetched_date"),
+        "fetched_date",
         "entity_id",
         "trip_id",
         "route_id",
@@ -65,7 +66,7 @@ def typed_updates(raw: DataFrame) -> DataFrame:
         "stop_sequence",
         "stop_id",
         "arrival_time",
-        fetch_time().alias("fetched_at"),
+        "fetched_at",
     )
 
 

@@ -109,8 +109,11 @@ class Build:
             return write(model, inputs)
         if self.warehouse.has(model.name):
             return self.warehouse.read(model.name)
-        frame = model.transform(*self.frames(*model.inputs))
-        return pin(frame) if model.lookup else frame
+        inputs = self.frames(*model.inputs)
+        if self.settings.strict:
+            self._set_aside(model, inputs)
+        frame = model.transform(*inputs)
+        return pin(frame) if model.pinned else frame
 
     def _write_leniently(self, model: Model, inputs: list[DataFrame]) -> DataFrame:
         table, _ = concurrently(

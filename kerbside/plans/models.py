@@ -29,8 +29,8 @@ class Model:
         rejects: Takes the same frames and returns the rows to set aside.
         checks: Takes the model's rows and returns check results.
         published: Whether a full build writes it.
-        lookup: Large facts join it. Even where it isn't a target it goes to a scratch table, so
-            that Spark knows its size before choosing between a broadcast and a shuffle.
+        pinned: A fact joins it. Even where it isn't a target it goes to a scratch table, so that
+            Spark knows its size before choosing between a broadcast and a shuffle.
     """
 
     name: str
@@ -40,7 +40,7 @@ class Model:
     rejects: Callable[..., DataFrame] | None = None
     checks: Callable[[DataFrame], DataFrame] | None = None
     published: bool = True
-    lookup: bool = False
+    pinned: bool = False
 
 
 def _clustered(*columns: str) -> Layout:
@@ -96,6 +96,7 @@ def _staging(sources: Warehouse, settings: Settings) -> list[Model]:
             Layout(partition_by=("ingested_date",)),
             rejects=partial(updates.rejected_updates, settings=settings),
             checks=partial(checks.realtime_checks, read=sources.read, settings=settings),
+            pinned=True,
         ),
     ]
 
@@ -129,7 +130,7 @@ def _dimensions() -> list[Model]:
             ("stg_stops", "dim_areas"),
             _clustered("lga_name"),
             checks=_identified_by("stop_id"),
-            lookup=True,
+            pinned=True,
         ),
         Model(
             "dim_trips",
@@ -137,7 +138,7 @@ def _dimensions() -> list[Model]:
             ("stg_trips", "dim_routes", "dim_services"),
             _clustered("route_id", "service_id"),
             checks=_identified_by("trip_id"),
-            lookup=True,
+            pinned=True,
         ),
     ]
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.operators.facts import schedule_of
 from kerbside.operators.frames import union_all
 from kerbside.operators.supply import known_calls
 from kerbside.queries.context import SETTINGS, models, raw
@@ -81,7 +82,7 @@ def consume_topics_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_refresh_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the realtime tables batch by batch on top of the history; return the delay mart."""
     sources, warehouse = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    events = pin(*models(spark, data_dir, "fact_stop_events"))
+    events = pin(schedule_of(*models(spark, data_dir, "fact_stop_events")))
     messages = replay_table(sources, "topic_messages", _BATCHES)
     history = sources.read("rt_trip_updates")
     await_jobs(

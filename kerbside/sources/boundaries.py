@@ -1,16 +1,11 @@
-"""Council boundaries from GeoJSON.
-
-An area's geometry is the column ``polygons``: a list of polygons, each a list of rings, each a
-list of ``struct<lon, lat>``.
-"""
-
-import math
+"""Council boundaries from GeoJSON."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from kerbside.functions.documents import with_document
+from kerbside.functions.polygons import POSITIONS, each_position
 from kerbside.functions.text import title_case
 from kerbside.schemas import TEXT, record
 
@@ -37,36 +32,6 @@ def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def positions(polygons: Column) -> Column:
-    """All positions of all rings of a geometry."""
-    return F.flatten(F.flatten(polygons))
-
-
-def extent(polygons: Column) -> Column:
-    """The longer side of a geometry's bounding box."""
-    points = positions(polygons)
-    return F.greatest(*(F.array_max(points[c]) - F.array_min(points[c]) for c in ("lon", "lat")))
-
-
-def to_geojson(polygons: Column) -> Column:
-    """A geometry as the text of a GeoJSON MultiPolygon."""
-
-    def as_numbers(ring: Column) -> Column:
-        return F.transform(ring, lambda point: F.array(point.lon, point.lat))
-
-    coordinates = F.transform(polygons, lambda rings: F.transform(rings, as_numbers))
-    geometry = F.struct(F.lit("MultiPolygon").alias("type"), coordinates.alias("coordinates"))
-    return F.when(polygons.isNotNull(), F.to_json(geometry))
-
-
-def _is_position(numbers: Column) -> Column:
-    return (F.abs(F.get(numbers, 0)) < math.inf) & (F.abs(F.get(numbers, 1)) < math.inf)
-
-
-def _as_ring(ring: Column) -> Column:
-    return F.transform(ring, lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat")))
-
-
 def _area_name(features: DataFrame) -> Column:
     """The short name, unless the boundary file has none at all."""
     no_short_names = features.where("abbname IS NOT NULL").isEmpty()
@@ -78,31 +43,33 @@ def named_polygons(features: DataFrame) -> DataFrame:
 
     Coordinates are left as given; ``crs`` names their system if the geometry declares one.
     """
-    geometry = F.col("geometry")
     parsed = features.withColumn("lga_name", _area_name(features))
     for kind, coordinates in (("Polygon", _POLYGON), ("MultiPolygon", ArrayType(_POLYGON))):
-        of_kind = F.when(F.get_json_object(geometry, "$.type") == kind, geometry)
+        of_kind = f"if(get_json_object(geometry, '$.type') = '{kind}', geometry, NULL)"
         parsed = with_document(parsed, kind, of_kind, record(coordinates=coordinates))
-    polygons = F.coalesce("MultiPolygon.coordinates", F.array("Polygon.coordinates"))
-    usable = (F.size(positions(polygons)) > 0) & F.forall(positions(polygons), _is_position)
-    return parsed.where(usable).select(
-        "feature_id",
-        "lga_name",
-        F.get_json_object(geometry, "$.crs.properties.name").alias("crs"),
-        F.transform(polygons, lambda rings: F.transform(rings, _as_ring)).alias("polygons"),
+    finite = "abs(get(p, 0)) + abs(get(p, 1)) < double('Infinity')"
+    position = "named_struct('lon', get(p, 0), 'lat', get(p, 1))"
+    return (
+        parsed.selectExpr("*", "nvl(MultiPolygon.coordinates, array(Polygon.coordinates)) AS polygons")
+        .where(f"size({POSITIONS}) > 0 AND forall({POSITIONS}, p -> {finite})")
+        .selectExpr(
+            "feature_id",
+            "lga_name",
+            "get_json_object(geometry, '$.crs.properties.name') AS crs",
+            f"{each_position(position)} AS polygons",
+        )
     )
 
 
 def describe_areas(areas: DataFrame) -> DataFrame:
     """Each area's numbers of rings and points, and its bounding box."""
-    points = positions(F.col("polygons"))
-    return areas.select(
+    return areas.selectExpr("*", f"{POSITIONS} AS points").selectExpr(
         "feature_id",
         "lga_name",
-        F.size(F.flatten("polygons")).cast("bigint").alias("ring_count"),
-        F.size(points).cast("bigint").alias("point_count"),
-        F.array_min(points.lon).alias("min_lon"),
-        F.array_max(points.lon).alias("max_lon"),
-        F.array_min(points.lat).alias("min_lat"),
-        F.array_max(points.lat).alias("max_lat"),
+        "bigint(size(flatten(polygons))) AS ring_count",
+        "bigint(size(points)) AS point_count",
+        "array_min(points.lon) AS min_lon",
+        "array_max(points.lon) AS max_lon",
+        "array_min(points.lat) AS min_lat",
+        "array_max(points.lat) AS max_lat",
     )

@@ -2,15 +2,36 @@
 
 import json
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.schemas import RAW_TABLES
 from kerbside.sources import storage
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+def _folder(column: str, value: date | str | None) -> str:
+    return f"{column}={value or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+@dataclass(frozen=True)
+class Days:
+    """Some values of a date column, possibly including null."""
+
+    column: str
+    values: tuple[date | None, ...]
+
+    @classmethod
+    def found_in(cls, frame: DataFrame, column: str) -> "Days":
+        """The days that occur in a frame. The calendar bounds what is collected."""
+        return cls(column, tuple(day for (day,) in frame.select(column).distinct().collect()))
+
+    @property
+    def condition(self) -> Column:
+        known = F.col(self.column).isin([day for day in self.values if day is not None])
+        return known | F.isnull(self.column) if None in self.values else known
 
 
 @dataclass(frozen=True)
@@ -63,7 +84,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         schema = RAW_TABLES.get(name) or self._stored_schema(name)
         table = self.spark.read.schema(schema).parquet(self.path(name))
-        return table if table.columns == schema.names else table.select(schema.names)
+        return table if table.columns == schema.names else table.selectExpr(schema.names)
 
     def create(self, name: str, schema: StructType) -> None:
         """Start an empty table unless there is one."""
@@ -94,21 +115,22 @@ class Warehouse:
         writer.parquet(self.path(name), mode="overwrite")
         self.create(name, frame.schema)
 
-    def replace_where(self, name: str, scope: Column, frame: DataFrame, layout: Layout) -> None:
-        """Make ``frame`` the content of the date partitions that ``scope`` selects."""
+    def replace_days(self, name: str, days: Days, frame: DataFrame, layout: Layout) -> None:
+        """Make ``frame`` the content of some days, in a table partitioned by dates only."""
         if not self.has(name):
             self.replace(name, frame, layout)
             return
         dates = layout.partition_by
-        before = self.read(name).where(scope).select(*dates).distinct().collect()
+        before = self._partitions(name, dates, days)
         written = Observation()
         observed = frame.observe(written, F.collect_set(F.struct(*dates)).alias("partitions"))
         writer = layout.writer(observed).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
         # A dynamic overwrite passes over partitions that have lost all their rows.
-        for emptied in set(before) - set(written.get["partitions"]):
-            nothing = frame.drop(*dates).limit(0)
-            nothing.write.parquet(self._partition_path(name, emptied), mode="overwrite")
+        filled = {"/".join(map(_folder, dates, row)) for row in written.get["partitions"]}
+        for emptied in before - filled:
+            nothing = frame.drop(*dates).where("false")
+            nothing.write.parquet(f"{self.path(name)}/{emptied}", mode="overwrite")
 
     def note(self, name: str) -> str | None:
         """A small value that a job left for its next run, such as a content hash."""
@@ -126,6 +148,11 @@ class Warehouse:
             raise LookupError(f"there is no table {name} in {self.root}")
         return StructType.fromJson(json.loads(stored))
 
-    def _partition_path(self, name: str, dates: Row) -> str:
-        folders = (f"{column}={day or _NULL_PARTITION}" for column, day in dates.asDict().items())
-        return "/".join([self.path(name), *folders])
+    def _partitions(self, name: str, dates: tuple[str, ...], days: Days) -> set[str]:
+        """The folders of some days, relative to the table's own."""
+        patterns = (
+            "/".join(_folder(column, day if column == days.column else "*") for column in dates)
+            for day in days.values
+        )
+        found = (storage.glob(self.spark, f"{self.path(name)}/{pattern}") for pattern in patterns)
+        return {"/".join(path.split("/")[-len(dates) :]) for paths in found for path in paths}

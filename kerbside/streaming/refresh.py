@@ -14,7 +14,7 @@ from kerbside.operators import facts, marts
 from kerbside.operators.updates import typed_updates
 from kerbside.session import concurrently
 from kerbside.sources.streams import Stream
-from kerbside.sources.warehouse import Layout, Warehouse
+from kerbside.sources.warehouse import Days, Layout, Warehouse
 from kerbside.streaming import upsert
 from kerbside.streaming.consumer import TRIP_UPDATES, Clock, local_now, store_messages
 from kerbside.streaming.jobs import Batch, start_job
@@ -32,16 +32,16 @@ _HISTORY = "history"
 def absorb(warehouse: Warehouse, events: DataFrame, zone: str, load_id: str, raw: DataFrame) -> None:
     """Bring staging, the fact and the mart up to date with some raw updates."""
     typed = typed_updates(raw)
-    days = upsert.service_days_of(typed)
+    days = Days.found_in(typed, "start_date")
     staging = upsert.NewestUpdates(warehouse, CURRENT_STAGING)
     merged = staging.merged_with(typed, days, load_id)
 
     def refresh_delays() -> None:
-        fact = facts.fact_rt_updates(merged, events, zone)
-        warehouse.replace_where(CURRENT_FACT, days, fact, _FACT_LAYOUT)
-        arrivals = facts.run_arrivals(warehouse.read(CURRENT_FACT).where(days))
+        fact = facts.fact_rt_updates(merged.drop("fetched_at"), events, zone)
+        warehouse.replace_days(CURRENT_FACT, days, fact, _FACT_LAYOUT)
+        arrivals = facts.run_arrivals(warehouse.read(CURRENT_FACT).where(days.condition))
         totals = marts.delay_totals(facts.trip_stop_delays(arrivals), "start_date")
-        warehouse.replace_where(CURRENT_TOTALS, days, totals, _TOTALS_LAYOUT)
+        warehouse.replace_days(CURRENT_TOTALS, days, totals, _TOTALS_LAYOUT)
         warehouse.replace(CURRENT_MART, marts.delay_means(warehouse.read(CURRENT_TOTALS)))
 
     concurrently(warehouse.spark, partial(staging.store, merged, days), refresh_delays)

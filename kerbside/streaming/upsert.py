@@ -7,26 +7,18 @@ however long the history grows.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.updates import newest, typed_updates
 from kerbside.sources.streams import Stream
-from kerbside.sources.warehouse import Layout, Warehouse
+from kerbside.sources.warehouse import Days, Layout, Warehouse
 from kerbside.streaming.jobs import Batch, start_job
 
 LATEST_UPDATES = "latest_updates"
 BY_DAYS = ("ingested_date", "start_date")
 
 
-def service_days_of(rows: DataFrame) -> Column:
-    """A filter for the service days that occur in some rows. Collects one value per day."""
-    days = [row.start_date for row in rows.select("start_date").distinct().collect()]
-    known = F.col("start_date").isin([day for day in days if day is not None])
-    return known | F.isnull("start_date") if None in days else known
-
-
 @dataclass(frozen=True)
 class NewestUpdates:
     """A stored table with the newest typed update per key."""
@@ -34,7 +26,7 @@ class NewestUpdates:
     warehouse: Warehouse
     name: str
 
-    def merged_with(self, typed: DataFrame, days: Column, load_id: str) -> DataFrame:
+    def merged_with(self, typed: DataFrame, days: Days, load_id: str) -> DataFrame:
         """What the table should hold for the given service days once typed rows are added.
 
         The result is written aside before the table is touched. Swapping partitions isn't atomic,
@@ -43,14 +35,14 @@ class NewestUpdates:
         warehouse, aside = self.warehouse, f"pending/{self.name}"
         if warehouse.note(aside) != load_id:
             if warehouse.has(self.name):
-                typed = typed.unionByName(warehouse.read(self.name).where(days))
+                typed = typed.unionByName(warehouse.read(self.name).where(days.condition))
             warehouse.replace(aside, newest(typed))
             warehouse.set_note(aside, load_id)
         return warehouse.read(aside)
 
-    def store(self, merged: DataFrame, days: Column) -> None:
+    def store(self, merged: DataFrame, days: Days) -> None:
         """Put the result of ``merged_with`` in the table."""
-        self.warehouse.replace_where(self.name, days, merged, Layout(partition_by=BY_DAYS))
+        self.warehouse.replace_days(self.name, days, merged, Layout(partition_by=BY_DAYS))
 
 
 def start_upsert(raw: Stream, warehouse: Warehouse) -> StreamingQuery:
@@ -60,7 +52,7 @@ def start_upsert(raw: Stream, warehouse: Warehouse) -> StreamingQuery:
     table = NewestUpdates(warehouse, LATEST_UPDATES)
 
     def upsert(batch: Batch) -> None:
-        days = service_days_of(batch.rows)
+        days = Days.found_in(batch.rows, "start_date")
         table.store(table.merged_with(batch.rows, days, batch.load_id), days)
 
     return start_job(LATEST_UPDATES, Stream(typed, raw.policy), warehouse, upsert)

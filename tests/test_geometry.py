@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.functions import projections
+from kerbside.functions.polygons import AS_GEOJSON
 from kerbside.operators import dimensions, geography, repair
 from kerbside.queries.ingestion import repair_area_geometry
 from kerbside.sources import boundaries
@@ -141,7 +142,7 @@ def test_repair_gives_valid_polygons_that_cover_the_same_ground(spark):
     }
     small = {n: [[[c / 64 for c in p] for p in ring] for ring in rings] for n, rings in shapes.items()}
     repaired = repair.repaired_areas(areas_of(spark, **small))
-    found = dict(repaired.select("lga_name", boundaries.to_geojson(F.col("polygons"))).collect())
+    found = dict(repaired.select("lga_name", F.expr(AS_GEOJSON)).collect())
     assert found.keys() == small.keys()
     for name, text in found.items():
         polygons = json.loads(text)["coordinates"]

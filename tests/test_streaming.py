@@ -86,7 +86,7 @@ def test_distinct_messages_remember_earlier_runs(spark, tmp_path, warehouse):
 
 def test_upsert_resumes(spark, tmp_path, warehouse):
     drill = Drill(spark, tmp_path, "rt_trip_updates")
-    drill.run(lambda: upsert.start_upsert(drill.stream(), warehouse), "replace_where")
+    drill.run(lambda: upsert.start_upsert(drill.stream(), warehouse), "replace_days")
     drill.expect(warehouse.read(upsert.LATEST_UPDATES), "stream_latest_update_upsert")
 
 
@@ -95,7 +95,7 @@ def test_refresh_resumes(spark, tmp_path, warehouse):
     inputs = (drill.sources.read("rt_trip_updates"), pin(*models(spark, str(tmp_path), "fact_stop_events")))
     drill.run(
         lambda: refresh.start_refresh(drill.stream(), *inputs, warehouse, SETTINGS.zone, clock),
-        "replace_where",
+        "replace_days",
     )
     drill.expect(warehouse.read(refresh.CURRENT_MART), "stream_refresh_realtime")
 
