@@ -22,7 +22,7 @@ from kerbside.sources.boundaries import read_feature_collections
 from kerbside.sources.storage import pin
 from kerbside.sources.timetable import HeaderError
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming import consumer, distinct, monitors, refresh, upsert
+from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
 from kerbside.streaming.jobs import await_jobs
 
 log = logging.getLogger(__name__)
@@ -142,9 +142,8 @@ class Run:
                 return distinct.start_distinct_messages(self._table("topic_messages"), target)
             case "route-delays":
                 staged = Build(self.raw, target, self.settings).frames("stg_stop_times", "stg_trips")
-                schedule = pin(monitors.scheduled_arrivals(known_calls(*staged)))
                 updates = self._table("rt_trip_updates")
-                return monitors.start_route_delays(updates, schedule, target, zone, lateness)
+                return delay_board.start_delay_board(updates, known_calls(*staged), target, zone)
             case "feed-health":
                 return monitors.start_feed_health(self._table("rt_feed_status"), target, lateness)
             case "vehicles":
@@ -195,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Run.refresh, checked)
     option = command(Run.follow, messaging, paced)
     option("jobs", nargs="+", choices=_STREAMING_JOBS)
-    option("--lateness", help='let the boards ignore later rows, such as "3 days"')
+    option("--lateness", help='bound the state of feed-health and vehicles, such as "3 days"')
     option = command(Run.export)
     option("folder")
     option("--route-type", type=int, default=BUS)

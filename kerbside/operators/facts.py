@@ -62,13 +62,11 @@ def speed_kmh(km: Column, seconds: Column) -> Column:
     return F.try_divide(km, seconds) * 3600
 
 
-def _trips_in_call_order(events: DataFrame) -> ordered.WholeGroups:
+def _trips_in_call_order(events: DataFrame) -> ordered.OrderedGroups:
     leading = ["stop_sequence", "scheduled_departure_seconds"]
     order = leading + sorted(set(events.columns) - {"trip_id", *leading})
-    if ordered.has_large_group(events, ["trip_id"]):
-        # Copies of a row can't be told apart by any split, but no segment lies between them.
-        return ordered.split_groups(events.distinct(), ["trip_id"], order)
-    return ordered.WholeGroups(events, ["trip_id"], order)
+    # No segment lies between copies of a row, since they are at the same stop.
+    return ordered.ordered_groups_with_copies(events, ["trip_id"], order)
 
 
 def fact_route_segments(events: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def fact_rt_updates(updates: DataFrame, events: DataFrame, zone: str) -> DataFra
     )
 
 
-def runs_in_stop_order(arrivals: DataFrame) -> ordered.WholeGroups:
+def runs_in_stop_order(arrivals: DataFrame) -> ordered.OrderedGroups:
     """Rows that are unique per run and stop position, grouped by run and ordered along it."""
     stretch = F.shiftright("stop_sequence", 12)
     return ordered.ordered_groups(arrivals, RUN_KEY, ["stop_sequence"], chunk=stretch)

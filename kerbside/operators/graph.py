@@ -15,7 +15,7 @@ from kerbside.operators.frames import union_all
 from kerbside.operators.ordered import first_row
 from kerbside.sources.storage import pin
 
-_STEPS_PER_TABLE = 5
+_STEPS_PER_TABLE = 4
 
 
 def _renamed(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.operators.frames import union_all
 from kerbside.sources.storage import checkpoint, input_bytes
 
 Order = Sequence[Column | str]
@@ -20,19 +21,27 @@ Aggregate = Callable[[Column], Column]
 
 # Session settings: the most rows of one group that a task should sort, and the input size up to
 # which groups aren't measured because all of the input is less than one task's usual share.
-MAX_GROUP_ROWS = ("spark.kerbside.maxGroupRows", "500000")
+MAX_GROUP_ROWS = ("spark.kerbside.maxGroupRows", "250000")
 SMALL_INPUT_BYTES = ("spark.kerbside.smallInputBytes", str(16 << 20))
 
 _CHUNK = "_chunk"
+# A group that isn't among this many heaviest holds under a thousandth of the rows and stays whole.
+_MOST_SPLIT_GROUPS = 1000
 
 
 @dataclass(frozen=True)
-class WholeGroups:
-    """Ordered groups that each fit one task."""
+class OrderedGroups:
+    """Rows that are grouped by ``keys`` and ordered within each group.
+
+    Attributes:
+        whole: The groups that each fit one task.
+        chunked: The other groups, with a chunk number that never falls along the order.
+    """
 
-    frame: DataFrame
     keys: Sequence[str]
     order: Order
+    whole: DataFrame | None = None
+    chunked: DataFrame | None = None
 
     def with_previous(self, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the row before; null in a group's first row."""
@@ -49,44 +58,49 @@ class WholeGroups:
     def with_running(self, name: str, value: Column, combine: Aggregate) -> DataFrame:
         """Add the aggregate of ``value`` from a group's first row to the current one.
 
-        ``combine`` must accept its own results, as sum, min, max and sketch unions do.
+        ``combine`` must accept its own results, as sum, min and max do.
         """
-        return self.frame.withColumn(name, combine(value).over(_so_far(self._window())))
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self.order)
+        parts = []
+        if self.whole is not None:
+            parts.append(self.whole.withColumn(name, combine(value).over(_so_far(self._window()))))
+        if self.chunked is not None:
+            parts.append(self._running_across_chunks(name, value, combine))
+        return union_all(parts)
 
     def _with_neighbour(self, name: str, value: Column, back: int) -> DataFrame:
-        return self.frame.withColumn(name, F.lag(value, back).over(self._window()))
-
-
-class SplitGroups(WholeGroups):
-    """Ordered groups whose rows carry a chunk number that rises with their order."""
-
-    def with_running(self, name: str, value: Column, combine: Aggregate) -> DataFrame:
-        rows = self.frame.withColumn(name, value)
+        parts = []
+        if self.whole is not None:
+            parts.append(self.whole.withColumn(name, F.lag(value, back).over(self._window())))
+        if self.chunked is not None:
+            parts.append(self._neighbour_across_chunks(name, value, back))
+        return union_all(parts)
+
+    def _window(self, *finer: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
+
+    def _running_across_chunks(self, name: str, value: Column, combine: Aggregate) -> DataFrame:
+        """Each chunk starts with an extra row that carries the total of the chunks before it."""
+        rows = self.chunked.withColumn(name, value)
         total = combine(F.col(name))
-        earlier_chunks = Window.partitionBy(*self.keys).orderBy(_CHUNK)
+        chunks = Window.partitionBy(*self.keys).orderBy(_CHUNK)
         carried = (
             rows.groupBy(*self.keys, _CHUNK)
             .agg(total.alias(name))
-            .withColumn(name, total.over(earlier_chunks.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn(name, total.over(chunks.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("_carried", F.lit(True))
         )
-        carried_first = self._window().orderBy(F.desc("_carried"), *self.order)
+        carried_first = self._window(_CHUNK).orderBy(F.desc("_carried"), *self.order)
         return (
-            rows.unionByName(carried, allowMissingColumns=True)
+            union_all([rows, carried])
             .withColumn(name, total.over(_so_far(carried_first)))
             .where("_carried IS NULL")
             .drop(_CHUNK, "_carried")
         )
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _CHUNK).orderBy(*self.order)
-
-    def _with_neighbour(self, name: str, value: Column, back: int) -> DataFrame:
-        chunk = self._window()
-        marked = self.frame.withColumns(
+    def _neighbour_across_chunks(self, name: str, value: Column, back: int) -> DataFrame:
+        """A chunk's row that lacks a neighbour finds it among the end rows of all chunks."""
+        chunk = self._window(_CHUNK)
+        marked = self.chunked.withColumns(
             {
                 name: F.lag(value, back).over(chunk),
                 "_seeks": F.lag(F.lit(1), back).over(chunk).isNull(),
@@ -95,7 +109,7 @@ class SplitGroups(WholeGroups):
         )
         joined_up = (
             marked.where("_seeks OR _offers")
-            .withColumn(name, F.lag(value, back).over(super()._window()))
+            .withColumn(name, F.lag(value, back).over(self._window()))
             .where("_seeks")
         )
         return marked.where("NOT _seeks").unionByName(joined_up).drop(_CHUNK, "_seeks", "_offers")
@@ -113,41 +127,49 @@ def _is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= _setting(frame, SMALL_INPUT_BYTES)
 
 
-def _outgrows_task(frame: DataFrame, keys: Sequence[str]) -> bool:
-    largest = frame.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > _setting(frame, MAX_GROUP_ROWS)
-
-
-def has_large_group(frame: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is too large for one task. Reads only the key columns."""
-    return not _is_small(frame) and _outgrows_task(frame, keys)
-
-
-def split_groups(frame: DataFrame, keys: Sequence[str], order: Order) -> SplitGroups:
-    """Cut groups into chunks of about equal size, however their values are distributed."""
-    parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    chunks = max(parallelism, math.ceil(frame.count() / _setting(frame, MAX_GROUP_ROWS)))
-    ranged = frame.repartitionByRange(chunks, *keys, *order)
+def _split_large(
+    frame: DataFrame, keys: Sequence[str], order: Order, merge_copies: bool
+) -> OrderedGroups:
+    """Count each group's rows, and cut the large groups into chunks of about equal size."""
+    task_rows = _setting(frame, MAX_GROUP_ROWS)
+    group = F.xxhash64(F.lit(0), *keys)
+    too_large = frame.groupBy(group).count().where(F.col("count") > task_rows)
+    sizes = dict(too_large.orderBy(F.desc("count")).take(_MOST_SPLIT_GROUPS))
+    if not sizes:
+        return OrderedGroups(keys, order, whole=frame)
+
+    is_large = group.isin(*sizes)
+    large = frame.where(is_large).distinct() if merge_copies else frame.where(is_large)
+    ranged = large.repartitionByRange(math.ceil(sum(sizes.values()) / task_rows), *keys, *order)
     # Range bounds come from a sample; the checkpoint makes every reader see the same chunks.
-    return SplitGroups(checkpoint(ranged.withColumn(_CHUNK, F.spark_partition_id())), keys, order)
+    chunked = checkpoint(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+    return OrderedGroups(keys, order, whole=frame.where(~is_large), chunked=chunked)
 
 
 def ordered_groups(
     frame: DataFrame, keys: Sequence[str], order: Order, chunk: Column | None = None
-) -> WholeGroups:
-    """Choose how to run ordered operations on a frame. ``order`` must leave no ties in a group.
+) -> OrderedGroups:
+    """Prepare any frame for ordered operations. ``order`` must leave no ties in a group.
 
     ``chunk``, such as the hour of a timestamp, is an expression that never falls along the order
-    and bounds the rows that share a value. It saves measuring the groups.
+    and bounds the rows that share a value. Without one, the frame is checkpointed and measured.
     """
     if _is_small(frame):
-        return WholeGroups(frame, keys, order)
+        return OrderedGroups(keys, order, whole=frame)
     if chunk is not None:
-        return SplitGroups(frame.withColumn(_CHUNK, chunk), keys, order)
-    frame = checkpoint(frame)
-    if _outgrows_task(frame, keys):
-        return split_groups(frame, keys, order)
-    return WholeGroups(frame, keys, order)
+        return OrderedGroups(keys, order, chunked=frame.withColumn(_CHUNK, chunk))
+    return _split_large(checkpoint(frame), keys, order, merge_copies=False)
+
+
+def ordered_groups_with_copies(frame: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
+    """Like ``ordered_groups``, for a table with repeated rows whose number doesn't matter.
+
+    No cut can part equal rows, so a large group keeps one of each. The frame is measured without
+    a checkpoint and should be stored or cheap to derive.
+    """
+    if _is_small(frame):
+        return OrderedGroups(keys, order, whole=frame)
+    return _split_large(frame, keys, order, merge_copies=True)
 
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbside.queries.context import SETTINGS, models, raw
 from kerbside.sources.storage import pin
 from kerbside.sources.streams import DRAIN, MessageLog, TableLog, follow_table, replay_table
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming import consumer, distinct, monitors, refresh, upsert
+from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
 from kerbside.streaming.jobs import await_jobs
 
 _BATCHES = 3
@@ -111,10 +111,9 @@ def stream_route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay board: reported delay per route in five-minute windows."""
     warehouse = Warehouse.scratch(spark)
     calls = known_calls(*models(spark, data_dir, "stg_stop_times", "stg_trips"))
-    schedule = pin(monitors.scheduled_arrivals(calls))
     updates = follow_table(Warehouse(spark, data_dir), "rt_trip_updates", DRAIN)
-    await_jobs(monitors.start_route_delays(updates, schedule, warehouse, SETTINGS.zone))
-    return monitors.route_delays(warehouse)
+    await_jobs(delay_board.start_delay_board(updates, calls, warehouse, SETTINGS.zone))
+    return delay_board.route_delays(warehouse)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

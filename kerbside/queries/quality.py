@@ -1,6 +1,7 @@
 """Reports on the quality of the inputs, the models and the feeds."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from kerbside.operators import checks, downloads, feed_health, geography
 from kerbside.operators.frames import union_all
 from kerbside.plans.models import REALTIME_STAGING
 from kerbside.queries.context import SETTINGS, models, new_build, raw
+from kerbside.session import concurrently
 from kerbside.settings import Mode
 from kerbside.sources.warehouse import Warehouse
 
@@ -41,7 +43,8 @@ def check_realtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
         results = new_build(spark, data_dir, mode).check_results(REALTIME_STAGING[mode])
         return checks.realtime_scorecard(results, mode)
 
-    return union_all(map(scorecard, (Mode.DEMO, Mode.LIVE)))
+    modes = (Mode.DEMO, Mode.LIVE)
+    return union_all(concurrently(spark, *(partial(scorecard, mode) for mode in modes)))
 
 
 def check_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

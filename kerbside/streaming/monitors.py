@@ -1,4 +1,4 @@
-"""Live boards: route delays, feed health and vehicles in service.
+"""Live boards: feed health and vehicles in service.
 
 Each is a stateful aggregation in update mode. A batch appends only the groups that it changed,
 with the batch number as their version, and readers take each group's latest version. Writing
@@ -15,12 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import clock_seconds, delay_minutes
 from kerbside.functions.instants import seconds_between
-from kerbside.operators.facts import CALL_KEY
 from kerbside.operators.ordered import first_row
-from kerbside.operators.punctuality import LATE_AFTER_MINUTES
-from kerbside.operators.updates import fetch_time, typed_updates
+from kerbside.operators.updates import fetch_time
 from kerbside.sources.storage import pin
 from kerbside.sources.streams import Stream
 from kerbside.sources.warehouse import Warehouse
@@ -29,7 +26,6 @@ from kerbside.streaming.jobs import Batch, start_job
 
 SESSION_GAP = timedelta(minutes=30)
 
-_ROUTE_DELAYS = "route_delay_windows"
 _FEED_HEALTH = "feed_health_windows"
 _SIGHTINGS = "vehicle_sightings"
 
@@ -53,44 +49,6 @@ def _board(name: str, keys: Sequence[str], warehouse: Warehouse) -> DataFrame:
     return first_row(warehouse.read(name), keys, [F.desc("version")]).drop("version")
 
 
-def scheduled_arrivals(calls: DataFrame) -> DataFrame:
-    """The earliest valid scheduled arrival for each trip, sequence and stop of staged calls."""
-    seconds = F.min(clock_seconds(F.col("arrival_time"))).alias("scheduled_seconds")
-    return calls.groupBy(CALL_KEY).agg(seconds).where("scheduled_seconds IS NOT NULL")
-
-
-def start_route_delays(
-    raw: Stream, schedule: DataFrame, warehouse: Warehouse, zone: str, lateness: str | None = None
-) -> StreamingQuery:
-    """Start or resume the delay board. ``schedule`` is a stored ``scheduled_arrivals``."""
-    delay = delay_minutes(
-        F.col("arrival_time"), F.col("start_date"), F.col("scheduled_seconds"), zone
-    )
-    reports = (
-        _watermarked(typed_updates(raw.rows), "fetched_at", lateness)
-        .where("arrival_time IS NOT NULL AND start_date IS NOT NULL")
-        .join(schedule, CALL_KEY)
-        .withColumn("delay", delay)
-    )
-    measures = {
-        "reports": F.count("delay"),
-        "late_reports": F.count_if(F.col("delay") > LATE_AFTER_MINUTES),
-        "mean_delay_mins": F.avg("delay"),
-        "max_delay_mins": F.max("delay"),
-    }
-    windows = (
-        reports.groupBy("route_id", F.window("fetched_at", "5 minutes"))
-        .agg(*(value.alias(name) for name, value in measures.items()))
-        .select("route_id", F.col("window.start").alias("window_start"), *measures)
-    )
-    return _start_board(_ROUTE_DELAYS, Stream(windows, raw.policy), warehouse)
-
-
-def route_delays(warehouse: Warehouse) -> DataFrame:
-    """Reported delay per route and five-minute window of fetch time."""
-    return _board(_ROUTE_DELAYS, ["route_id", "window_start"], warehouse)
-
-
 def start_feed_health(
     status: Stream, warehouse: Warehouse, lateness: str | None = None
 ) -> StreamingQuery:

@@ -33,7 +33,7 @@ def groups(request, spark, rows):
     chunk = F.floor(F.col("at") / 50) if request.param == "by_expression" else None
     with configured(spark, {} if request.param == "whole" else AS_IF_HUGE):
         chosen = ordered.ordered_groups(rows, ["key"], ["at"], chunk)
-    assert isinstance(chosen, ordered.SplitGroups) == (request.param != "whole")
+    assert (chosen.chunked is None) == (request.param == "whole")
     return chosen
 
 
@@ -67,7 +67,7 @@ def test_running_sum_skips_nulls(groups):
 
 def test_no_chunk_holds_much_of_a_hot_group(spark, rows):
     with configured(spark, AS_IF_HUGE):
-        chunks = ordered.split_groups(rows, ["key"], ["at"]).frame
+        chunks = ordered.ordered_groups(rows, ["key"], ["at"]).chunked
     assert chunks.groupBy("_chunk").count().agg(F.max("count")).first()[0] <= 40
 
 

@@ -16,7 +16,7 @@ from kerbside.queries.context import SETTINGS, models
 from kerbside.sources.storage import pin
 from kerbside.sources.streams import DRAIN, FlushPolicy, TableLog, follow_table, replay_table
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming import consumer, distinct, monitors, refresh, upsert
+from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
 from kerbside.streaming.jobs import await_jobs, start_job
 from tests.awkward import ZONE, awkward_tables
 from tests.support import add_file, assert_matches_sql, assert_rows, raw_folder, rows_of, utc
@@ -103,9 +103,8 @@ def test_refresh_resumes(spark, tmp_path, warehouse):
 def test_delay_board_resumes(spark, tmp_path, warehouse):
     drill = Drill(spark, tmp_path, "rt_trip_updates")
     calls = known_calls(*models(spark, str(tmp_path), "stg_stop_times", "stg_trips"))
-    schedule = pin(monitors.scheduled_arrivals(calls))
-    drill.run(lambda: monitors.start_route_delays(drill.stream(), schedule, warehouse, SETTINGS.zone))
-    drill.expect(monitors.route_delays(warehouse), "stream_route_delay_windows")
+    drill.run(lambda: delay_board.start_delay_board(drill.stream(), calls, warehouse, SETTINGS.zone))
+    drill.expect(delay_board.route_delays(warehouse), "stream_route_delay_windows")
 
 
 def test_feed_health_resumes(spark, tmp_path, warehouse):
