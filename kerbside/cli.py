@@ -87,7 +87,7 @@ class Run:
     def build(self) -> None:
         """Rebuild the staging tables, dimensions, facts and marts."""
         if self.args.only:
-            Build(self.raw, self.warehouse, self.settings).write(*self.args.only)
+            self._build().write(*self.args.only)
         else:
             build_warehouse(self.raw, self.warehouse, self.settings).show(100, truncate=False)
 
@@ -101,7 +101,7 @@ class Run:
 
     def export(self) -> None:
         """Write the ten busiest stops as CSV."""
-        explorer = Build(self.raw, self.warehouse, self.settings)["stop_explorer"]
+        explorer = self._build()["stop_explorer"]
         args = self.args
         print(export.write_busiest_stops(explorer, args.folder, args.route_type, args.area))
 
@@ -113,6 +113,9 @@ class Run:
         else:
             result.show(truncate=40)
 
+    def _build(self) -> Build:
+        return Build(self.raw, self.warehouse, self.settings)
+
     def _log(self) -> streams.MessageLog:
         if self.args.kafka:
             options = dict(option.split("=", 1) for option in self.args.kafka_option)
@@ -141,9 +144,9 @@ class Run:
             case "distinct-messages":
                 return distinct.start_distinct_messages(self._table("topic_messages"), target)
             case "route-delays":
-                staged = Build(self.raw, target, self.settings).frames("stg_stop_times", "stg_trips")
+                calls = known_calls(*self._build().frames("stg_stop_times", "stg_trips"))
                 updates = self._table("rt_trip_updates")
-                return delay_board.start_delay_board(updates, known_calls(*staged), target, zone)
+                return delay_board.start_delay_board(updates, calls, target, zone)
             case "feed-health":
                 return monitors.start_feed_health(self._table("rt_feed_status"), target, lateness)
             case "vehicles":
@@ -180,18 +183,23 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub.add_argument
 
-    command(Run.load_timetable)("folder")
-    command(Run.load_downloads)("--archives", help="folder of FEED/*.zip (default: the raw table)")
+    option = command(Run.load_timetable)
+    option("folder")
+    option = command(Run.load_downloads)
+    option("--archives", help="folder of FEED/*.zip (default: the raw table)")
     option = command(Run.load_boundaries)
     option("--geojson", help="FeatureCollection files (default: the raw table)")
     option("--repair", action="store_true", help="reproject and make the geometry valid")
-    command(Run.publish, messaging)("--snapshots", help="folder of FEED/*.pb (default: the raw table)")
-    command(Run.consume, messaging, paced)("--wire", action="store_true", help="binary topic too")
+    option = command(Run.publish, messaging)
+    option("--snapshots", help="folder of FEED/*.pb (default: the raw table)")
+    option = command(Run.consume, messaging, paced)
+    option("--wire", action="store_true", help="also consume the binary-encoded topic")
     option = command(Run.build, checked)
     option("--mode", type=Mode, choices=list(Mode))
     option("--demo-day", type=date.fromisoformat)
     option("--only", nargs="+", metavar="MODEL", help="rebuild just these tables")
-    command(Run.refresh, checked)
+    option = command(Run.refresh, checked)
+    option("--ingested-on-fetch", action="store_true", help="skip partitions before the window")
     option = command(Run.follow, messaging, paced)
     option("jobs", nargs="+", choices=_STREAMING_JOBS)
     option("--lateness", help='bound the state of feed-health and vehicles, such as "3 days"')

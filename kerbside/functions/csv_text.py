@@ -20,7 +20,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
 def header_line(content: Column) -> Column:
     """The first line, without a byte-order mark and outer white space."""
     first_line = F.substring_index(content, "\n", 1)
-    return strip_white_space(F.regexp_replace(first_line, r"\A﻿", ""))
+    return strip_white_space(F.regexp_replace(first_line, r"\A\ufeff", ""))
 
 
 def data_lines(content: Column) -> Column:

@@ -22,7 +22,8 @@ RING_EDGES = f"""cast(
 
 def each_position(expression: str) -> str:
     """The geometry with every position ``p`` replaced by an expression of it."""
-    return f"transform(polygons, rings -> transform(rings, ring -> transform(ring, p -> {expression})))"
+    new_ring = f"transform(ring, p -> {expression})"
+    return f"transform(polygons, rings -> transform(rings, ring -> {new_ring}))"
 
 
 AS_GEOJSON = f"""if(polygons IS NULL, NULL, to_json(named_struct(

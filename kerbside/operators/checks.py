@@ -5,15 +5,12 @@ failure stops anything is for the build to decide.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.instants import compact_date
-from kerbside.functions.numbers import read_integer
-from kerbside.operators import staging, updates
+from kerbside.operators import updates
 from kerbside.operators.feed_health import feed_freshness
 from kerbside.operators.frames import declared_rows, union_all
 from kerbside.settings import Mode, Settings
@@ -22,34 +19,6 @@ ReadTable = Callable[[str], DataFrame]
 
 REALTIME_CHECKS = ("poll_fresh", "source_fresh", "demo_rows", "unique_key")
 
-_COMPACT_DATE = staging.TextType("date", lambda text: compact_date(read_integer(text)).isNotNull())
-_RAW_TYPINGS = {
-    "gtfs_routes": staging.ROUTE_TYPING,
-    "gtfs_stops": staging.STOP_TYPING,
-    "gtfs_stop_times": staging.STOP_TIME_TYPING,
-    "gtfs_calendar": replace(
-        staging.CALENDAR_TYPING,
-        types=staging.CALENDAR_TYPING.types
-        | {"start_date": _COMPACT_DATE, "end_date": _COMPACT_DATE},
-    ),
-    "gtfs_shapes": staging.SHAPE_TYPING,
-    "rt_trip_updates": updates.UPDATE_TYPING,
-}
-
-# The raw table that defines each id, and the ids that each raw table points to.
-_PARENTS = {
-    "route_id": "gtfs_routes",
-    "service_id": "gtfs_calendar",
-    "shape_id": "gtfs_shapes",
-    "trip_id": "gtfs_trips",
-    "stop_id": "gtfs_stops",
-}
-_CHILDREN = {
-    "gtfs_trips": ["route_id", "service_id", "shape_id"],
-    "gtfs_stop_times": ["trip_id", "stop_id"],
-    "rt_trip_updates": ["trip_id", "route_id", "stop_id"],
-}
-
 
 def _results(frame: DataFrame, *checks: tuple[str, str, Column]) -> DataFrame:
     """Evaluate ``(check name, column name, aggregate that counts failures)`` in one pass."""
@@ -104,7 +73,8 @@ def repeated_stop_events(events: DataFrame) -> DataFrame:
 
 def demo_rows(raw: DataFrame, day: date) -> DataFrame:
     """The demo day has raw updates to show."""
-    return _results(updates.ingested_on(raw, day), ("demo_rows", "ingested_date", F.count("*") == 0))
+    rows = updates.ingested_on(raw, day)
+    return _results(rows, ("demo_rows", "ingested_date", F.count("*") == 0))
 
 
 def main_feed_fresh(status: DataFrame, settings: Settings) -> DataFrame:
@@ -129,72 +99,10 @@ def realtime_checks(staged: DataFrame, read: ReadTable, settings: Settings) -> D
 
 def realtime_scorecard(results: DataFrame, mode: Mode) -> DataFrame:
     """All four realtime checks for a mode; those that don't apply to it pass."""
-    listed = [(check, 0) for check in REALTIME_CHECKS]
+    passes = [(check, 0) for check in REALTIME_CHECKS]
+    listed = declared_rows(results.sparkSession, ["check_name", "failures"], passes)
     return (
-        union_all([results, declared_rows(results.sparkSession, ["check_name", "failures"], listed)])
+        union_all([results, listed])
         .groupBy(F.lit(str(mode)).alias("run_mode"), "check_name")
         .agg(F.sum("failures").alias("failures"), (F.sum("failures") == 0).alias("passed"))
     )
-
-
-def unreadable_values(read: ReadTable) -> DataFrame:
-    """Every raw value that would stop a strict build, with the number of rows that hold it."""
-    findings = union_all(
-        typing.rejected(read(table)).select(F.lit(table).alias("table_name"), F.inline("unreadable"))
-        for table, typing in _RAW_TYPINGS.items()
-    )
-    return findings.groupBy("table_name", "column_name", "raw_value").agg(
-        F.count("*").alias("occurrences")
-    )
-
-
-def dangling_ids(read: ReadTable) -> DataFrame:
-    """For each id that one raw table takes from another, how often it is null or unknown."""
-    known = union_all(
-        read(table).select(F.lit(column).alias("column_name"), F.col(column).alias("id"))
-        for column, table in _PARENTS.items()
-    )
-    used = union_all(
-        read(table).unpivot([], columns, "column_name", "id").withColumn("table_name", F.lit(table))
-        for table, columns in _CHILDREN.items()
-    )
-    # Both sides are reduced to one row per id before they meet, so a hot id costs nothing.
-    matched = (
-        used.groupBy("table_name", "column_name", "id")
-        .count()
-        .join(known.distinct().withColumn("known", F.lit(True)), ["column_name", "id"], "left")
-    )
-    links = [(table, column, 0) for table, columns in _CHILDREN.items() for column in columns]
-    listed = declared_rows(used.sparkSession, ["table_name", "column_name", "count"], links)
-    rows, orphan = F.col("count"), F.isnotnull("id") & F.isnull("known")
-    return (
-        union_all([matched, listed])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(F.isnull("id"), rows)).alias("null_rows"),
-            F.sum(F.when(orphan, rows).otherwise(0)).alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_values"),
-        )
-    )
-
-
-def text_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, filled and distinct values and characters in each column of some all-text tables."""
-    values = union_all(
-        table.unpivot([], table.columns, "column_name", "text").withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
-    )
-    columns = [(name, column, 0) for name, table in tables.items() for column in table.columns]
-    listed = declared_rows(values.sparkSession, ["table_name", "column_name", "count"], columns)
-    rows = F.col("count")
-    return (
-        union_all([values.groupBy("table_name", "column_name", "text").count(), listed])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(F.isnull("text"), 0).otherwise(rows)).alias("filled_count"),
-            F.count("text").alias("distinct_count"),
-            F.sum(F.coalesce(F.length("text"), F.lit(0)) * rows).alias("total_chars"),
-        )
-    )

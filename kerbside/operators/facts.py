@@ -69,14 +69,10 @@ def _trips_in_call_order(events: DataFrame) -> ordered.OrderedGroups:
     return ordered.ordered_groups_with_copies(events, ["trip_id"], order)
 
 
-def fact_route_segments(events: DataFrame) -> DataFrame:
-    """Each call paired with its trip's next call, where the vehicle moves on in space and time.
-
-    Pairing comes before filtering, so a pair that fails is dropped rather than bridged.
-    """
+def call_pairs(events: DataFrame) -> DataFrame:
+    """Each call with its trip's next call, if that is at another stop."""
     stop = ("stop_id", *_STOP_DETAILS)
     call = F.struct(*stop, "stop_sequence", "shape_dist_traveled", "scheduled_arrival_seconds")
-    km, seconds = F.col("segment_distance_km"), F.col("scheduled_travel_time_seconds")
     return (
         _trips_in_call_order(events)
         .with_next("next", call)
@@ -97,11 +93,20 @@ def fact_route_segments(events: DataFrame) -> DataFrame:
             "next.scheduled_arrival_seconds - scheduled_departure_seconds"
             " AS scheduled_travel_time_seconds",
         )
-        .where((F.col("from_stop_id") != F.col("to_stop_id")) & (km > 0) & (seconds > 0))
-        .withColumn("scheduled_speed_kmh", speed_kmh(km, seconds))
+        .where("from_stop_id != to_stop_id")
     )
 
 
+def fact_route_segments(events: DataFrame) -> DataFrame:
+    """The pairs of consecutive calls between which the vehicle moves on in space and time.
+
+    Pairing comes before filtering, so a pair that fails is dropped rather than bridged.
+    """
+    km, seconds = F.col("segment_distance_km"), F.col("scheduled_travel_time_seconds")
+    moving = call_pairs(events).where((km > 0) & (seconds > 0))
+    return moving.withColumn("scheduled_speed_kmh", speed_kmh(km, seconds))
+
+
 def schedule_of(events: DataFrame) -> DataFrame:
     """The columns of the stop events that updates are compared with."""
     return events.selectExpr(*CALL_KEY, *_SCHEDULE_DETAILS)

@@ -70,9 +70,8 @@ def freshness_history(
         younger_than("poll.polled_at", POLL_MAX_AGE).alias("poll_fresh"),
         younger_than("poll.feed_timestamp", SOURCE_MAX_AGE).alias("source_fresh"),
     )
-    ticks_per_day = Counter(
-        (first_tick + tick * interval).astimezone(ZoneInfo(zone)).date() for tick in range(tick_count)
-    )
+    tick_times = (first_tick + tick * interval for tick in range(tick_count))
+    ticks_per_day = Counter(time.astimezone(ZoneInfo(zone)).date() for time in tick_times)
     days = [
         F.struct(F.lit(day).alias("local_date"), F.lit(ticks).alias("ticks"))
         for day, ticks in ticks_per_day.items()

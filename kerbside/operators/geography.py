@@ -64,7 +64,7 @@ def nearby_stop_pairs(stops: DataFrame, metres: float = 400.0) -> DataFrame:
     binned = pin(
         first_row(on_globe, ["stop_id"], ["stop_lat", "stop_lon"]).select(
             F.struct("stop_id", "stop_lat", "stop_lon").alias("stop"),
-            *(F.floor(value / side).alias(axis) for axis, value in zip(_AXES, position, strict=True)),
+            *(F.floor(position[i] / side).alias(axis) for i, axis in enumerate(_AXES)),
         )
     )
     cubes = pin(binned.groupBy(_AXES).agg(F.ceil(F.count("*") / _STOPS_PER_SHARD).alias("shards")))

@@ -7,7 +7,7 @@ at most the iteration in progress.
 import itertools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.stars import collapse_to_stars
@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = pin(first_row(stars, ["node"], ["rank", "leader"]).drop("rank"))
         levels.append(leaders)
         links = stars.selectExpr("node AS a", "leader AS b")
-        edges = pin(_renamed(_renamed(links, "a", leaders), "b", leaders).where("a != b").distinct())
+        contracted = _renamed(_renamed(links, "a", leaders), "b", leaders)
+        edges = pin(contracted.where("a != b").distinct())
         if edges.isEmpty():
             break
     resolved = levels.pop()
@@ -61,11 +62,11 @@ def least_costs(seeds: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> D
         merged = known.groupBy("node").agg(
             F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("before"))).alias("fell")
         )
-        progress = Observation()
-        best = pin(merged.observe(progress, F.count_if("fell").alias("improved")))
-        if not progress.get["improved"]:
+        best = pin(merged)
+        improved = best.where("fell").drop("fell")
+        if improved.isEmpty():
             return best.drop("fell")
-        offers = extend(best.where("fell").drop("fell"))
+        offers = extend(improved)
         known = union_all([best.selectExpr("node", "cost", "cost AS before"), offers])
 
 
@@ -101,9 +102,8 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     weights = (F.sum(column).alias(column) for column in ("weight_in", "weight_out"))
     nodes = pin(ends.groupBy("node").agg(*weights))
     share = (F.col("weight") / F.col("weight_out") * damping).alias("share")
-    moves = pin(
-        links.withColumnRenamed("source", "node").join(nodes, "node").select("node", "target", share)
-    )
+    outgoing = links.withColumnRenamed("source", "node").join(nodes, "node")
+    moves = pin(outgoing.select("node", "target", share))
     walks = _walks(nodes, moves, steps)
     totals = dict(walks.groupBy("step").sum("mass").collect())
 

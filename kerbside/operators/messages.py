@@ -196,7 +196,9 @@ def decode_feed_status(messages: DataFrame) -> DataFrame:
     """Decode poll-status messages into ``status``."""
     status = F.col("status")
     required = ("feed_name", "polled_at", "entity_count", "http_success")
-    lacking = F.coalesce(*(F.when(status[name].isNull(), f"{name} is missing") for name in required))
+    lacking = F.coalesce(
+        *(F.when(status[name].isNull(), f"{name} is missing") for name in required)
+    )
     problem = (
         F.when(status.isNull(), "the value is not a well-formed status")
         .when(lacking.isNotNull(), lacking)

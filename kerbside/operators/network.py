@@ -110,5 +110,6 @@ def earliest_arrival_from_rail(
 
 def stop_importance(segments: DataFrame) -> DataFrame:
     """Each stop's PageRank, taking every scheduled segment as a link."""
-    links = segments.groupBy("from_stop_id", "to_stop_id").count().toDF("source", "target", "weight")
-    return graph.page_rank(links).toDF("stop_id", "links_in", "links_out", "score")
+    links = segments.groupBy("from_stop_id", "to_stop_id").count()
+    ranks = graph.page_rank(links.toDF("source", "target", "weight"))
+    return ranks.toDF("stop_id", "links_in", "links_out", "score")

@@ -161,7 +161,9 @@ def ordered_groups(
     return _split_large(checkpoint(frame), keys, order, merge_copies=False)
 
 
-def ordered_groups_with_copies(frame: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
+def ordered_groups_with_copies(
+    frame: DataFrame, keys: Sequence[str], order: Order
+) -> OrderedGroups:
     """Like ``ordered_groups``, for a table with repeated rows whose number doesn't matter.
 
     No cut can part equal rows, so a large group keeps one of each. The frame is measured without

@@ -12,11 +12,11 @@ _RANK_ACCURACY = 2000
 
 
 def _sketches(columns: dict[str, str]) -> list[Column]:
-    # Hashed first, because the sketch would pass over empty text.
-    return [
-        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS).alias(name)
-        for name, column in columns.items()
-    ]
+    def sketch(column: str) -> Column:
+        # Hashed first, because the sketch would pass over empty text.
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+
+    return [sketch(column).alias(name) for name, column in columns.items()]
 
 
 def approx_area_service(events: DataFrame) -> DataFrame:
@@ -53,7 +53,11 @@ def approx_daily_activity(raw: DataFrame) -> DataFrame:
 
     The updates are read once; the running figures come from merging the daily sketches.
     """
-    counted = {"approx_vehicles": "vehicle_id", "approx_trips": "trip_id", "approx_stops": "stop_id"}
+    counted = {
+        "approx_vehicles": "vehicle_id",
+        "approx_trips": "trip_id",
+        "approx_stops": "stop_id",
+    }
     days = raw.groupBy("ingested_date").agg(F.count("*").alias("updates"), *_sketches(counted))
     # One row per calendar day reaches this window.
     so_far = Window.orderBy("ingested_date").rowsBetween(Window.unboundedPreceding, 0)

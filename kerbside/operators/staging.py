@@ -40,7 +40,9 @@ class Typing:
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """The rows whose values are all readable, with those values cast."""
-        casts = {name: f"try_cast({name} AS {to.name}) AS {name}" for name, to in self.types.items()}
+        casts = {
+            name: f"try_cast({name} AS {to.name}) AS {name}" for name, to in self.types.items()
+        }
         readable = self._examined(raw).where(self._all_readable())
         return readable.selectExpr([casts.get(column, column) for column in raw.columns])
 

@@ -62,7 +62,9 @@ def _daily_runs(trips: DataFrame, dates: DataFrame, *measures: str) -> DataFrame
 
 def service_day_supply(services: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The trips and stop visits that each route offers on each date."""
-    visits = stop_times.groupBy("trip_id").agg(F.count_distinct("stop_sequence").alias("stop_visits"))
+    visits = stop_times.groupBy("trip_id").agg(
+        F.count_distinct("stop_sequence").alias("stop_visits")
+    )
     listed = trips.select("route_id", "trip_id", "service_id").distinct()
     sized = listed.join(visits, "trip_id", "left").fillna({"stop_visits": 0})
     return _daily_runs(sized, pin(service_dates(services)), "stop_visits")

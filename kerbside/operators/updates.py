@@ -43,6 +43,8 @@ def in_scope(raw: DataFrame, settings: Settings) -> DataFrame:
     if settings.mode == Mode.DEMO:
         return ingested_on(raw, settings.demo_day)
     if settings.mode == Mode.LIVE:
+        if settings.ingested_on_fetch:
+            raw = raw.where(F.col("ingested_date") >= settings.local_yesterday)
         return fetched_since(raw, settings.local_yesterday)
     return raw
 

@@ -124,7 +124,8 @@ def route_search(
     route_lengths: DataFrame, transport: str | None = None, text: str = ""
 ) -> DataFrame:
     """Routes of a transport type whose number or name contains the text, in any case."""
-    routes = _narrowed(route_lengths.withColumn("transport", _transport_label()), transport=transport)
+    labelled = route_lengths.withColumn("transport", _transport_label())
+    routes = _narrowed(labelled, transport=transport)
     if not text.strip():
         return routes
     wanted = F.lower(F.lit(text.strip()))

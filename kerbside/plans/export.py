@@ -17,7 +17,7 @@ _HEADINGS = {
 def write_busiest_stops(
     explorer: DataFrame, folder: str, route_type: int, area: str | None = None, n: int = 10
 ) -> str:
-    """Write the top stops as the one CSV file in ``<folder>/busiest_stops`` and return that path."""
+    """Write the top stops as the one CSV file in ``<folder>/busiest_stops``; return that path."""
     path = f"{folder}/busiest_stops"
     top = views.top_stops(views.stops_filtered(explorer, route_type, area), n)
     in_order = top.coalesce(1).sortWithinPartitions("stop_rank")

@@ -59,7 +59,9 @@ def _staging(sources: Warehouse, settings: Settings) -> list[Model]:
             ("gtfs_routes",),
             rejects=staging.ROUTE_TYPING.rejected,
         ),
-        Model("stg_stops", staging.stg_stops, ("gtfs_stops",), rejects=staging.STOP_TYPING.rejected),
+        Model(
+            "stg_stops", staging.stg_stops, ("gtfs_stops",), rejects=staging.STOP_TYPING.rejected
+        ),
         Model("stg_trips", staging.stg_trips, ("gtfs_trips",), _clustered("route_id")),
         Model(
             "stg_stop_times",
@@ -196,7 +198,9 @@ def _marts(settings: Settings) -> list[Model]:
             marts.mart_network_kpi,
             ("dim_routes", "mart_stop_map", "mart_route_trip_counts", "fact_stop_events"),
         ),
-        Model("stop_explorer", views.stop_explorer, ("mart_stop_map", "dim_stops"), published=False),
+        Model(
+            "stop_explorer", views.stop_explorer, ("mart_stop_map", "dim_stops"), published=False
+        ),
     ]
 
 

@@ -33,8 +33,8 @@ def export_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted areas, routes, corridors and transport types to choose from."""
-    sources = ("stop_explorer", "mart_delay_propagation", "mart_corridor_speed", "mart_route_lengths")
-    return views.choice_lists(*models(spark, data_dir, *sources))
+    marts = ("mart_delay_propagation", "mart_corridor_speed", "mart_route_lengths")
+    return views.choice_lists(*models(spark, data_dir, "stop_explorer", *marts))
 
 
 def view_area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

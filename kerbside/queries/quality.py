@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import checks, downloads, feed_health, geography
+from kerbside.operators import audits, checks, downloads, feed_health, geography
 from kerbside.operators.frames import union_all
 from kerbside.plans.models import REALTIME_STAGING
 from kerbside.queries.context import SETTINGS, models, new_build, raw
 from kerbside.session import concurrently
 from kerbside.settings import Mode
 from kerbside.sources.warehouse import Warehouse
+from kerbside.streaming.consumer import DEFAULT_TOPICS, WIRE_TRIP_UPDATES
 
 _HISTORY_START = datetime(2026, 9, 29, 14, 30, tzinfo=UTC)
 
@@ -23,9 +24,9 @@ def check_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_model_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null and unique checks declared on single columns of the timetable models."""
-    results = new_build(spark, data_dir).check_results(
-        "dim_routes", "dim_trips", "dim_stops", "dim_shapes", "fact_stop_events", "mart_area_service"
-    )
+    dimensions = ("dim_routes", "dim_trips", "dim_stops", "dim_shapes")
+    build = new_build(spark, data_dir)
+    results = build.check_results(*dimensions, "fact_stop_events", "mart_area_service")
     return results.where("check_name IN ('not_null', 'unique')").select(
         "model", "column_name", "check_name", "failures", "passed"
     )
@@ -54,12 +55,31 @@ def check_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that aren't the number or date that they should be."""
-    return checks.unreadable_values(Warehouse(spark, data_dir).read)
+    return audits.unreadable_values(Warehouse(spark, data_dir).read)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the ids that link the raw tables are null or lead nowhere."""
-    return checks.dangling_ids(Warehouse(spark, data_dir).read)
+    return audits.dangling_ids(Warehouse(spark, data_dir).read)
+
+
+def check_dropped_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how many moves between stops are missing from the speed figures, and why."""
+    return audits.dropped_segments(*models(spark, data_dir, "fact_stop_events"))
+
+
+def check_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many of the newest updates yield a delay, and why the others don't."""
+    return audits.update_outcomes(*models(spark, data_dir, "rt_latest_update", "fact_stop_events"))
+
+
+def check_unreadable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the consumer would set aside, counted by topic and problem."""
+    log = raw(spark, data_dir, "topic_messages")
+    return union_all(
+        audits.message_problems(topic.decode(log.where(log.topic == topic.name), SETTINGS.now))
+        for topic in (*DEFAULT_TOPICS, WIRE_TRIP_UPDATES)
+    )
 
 
 def feed_freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ FROM (
     FROM fact_stop_events
     UNION ALL SELECT 'fact_stop_events', 'stop_id', 'not_null', count(*) - count(stop_id)
     FROM fact_stop_events
-    UNION ALL SELECT 'fact_stop_events', 'stop_sequence', 'not_null', count(*) - count(stop_sequence)
+    UNION ALL SELECT 'fact_stop_events', 'stop_sequence', 'not_null',
+        count(*) - count(stop_sequence)
     FROM fact_stop_events
 ) results(model, column_name, check_name, failures)

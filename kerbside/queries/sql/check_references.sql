@@ -8,7 +8,8 @@ FROM (
     UNION ALL
     SELECT 'gtfs_trips', 'service_id', count(*), count(*) - count(service_id),
            count(orphan), count(DISTINCT orphan)
-    FROM (SELECT service_id, if(service_id IN (SELECT service_id FROM gtfs_calendar), NULL, service_id)
+    FROM (SELECT service_id,
+        if(service_id IN (SELECT service_id FROM gtfs_calendar), NULL, service_id)
               AS orphan FROM gtfs_trips)
     UNION ALL
     SELECT 'gtfs_trips', 'shape_id', count(*), count(*) - count(shape_id),

@@ -13,5 +13,6 @@ FROM (
             || 'pickup_booking_rule_id,drop_off_booking_rule_id'),
         (5, 'calendar.txt', 'service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday,'
             || 'start_date,end_date'),
-        (6, 'shapes.txt', 'shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence,shape_dist_traveled')
+        (6, 'shapes.txt',
+            'shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence,shape_dist_traveled')
 ) declared(turn, file_name, header)

@@ -1,7 +1,8 @@
 -- Both freshness checks at every tick, counted per feed and local day.
 WITH feed_ticks AS (
     SELECT feed_name, unnest(generate_series(
-        TIMESTAMPTZ '2026-09-29 14:30:00+00', TIMESTAMPTZ '2026-10-05 22:30:00+00', INTERVAL 5 MINUTE
+        TIMESTAMPTZ '2026-09-29 14:30:00+00', TIMESTAMPTZ '2026-10-05 22:30:00+00',
+            INTERVAL 5 MINUTE
     )) AS tick
     FROM (SELECT DISTINCT feed_name FROM rt_feed_status)
 ),

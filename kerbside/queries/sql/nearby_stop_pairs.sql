@@ -7,7 +7,8 @@ WITH stops AS (
 )
 SELECT a.stop_id AS stop_id_a, b.stop_id AS stop_id_b,
        2 * 6371008.8 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
-               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))
+               + cos(radians(a.lat)) * cos(radians(b.lat))
+                   * pow(sin(radians(b.lon - a.lon) / 2), 2)))
            AS distance_m
 FROM stops a
 JOIN stops b ON a.stop_id < b.stop_id

@@ -8,7 +8,8 @@ WITH path AS (
 steps AS (
     SELECT *, lag(lat) OVER shape AS lat0, lag(lon) OVER shape AS lon0,
            2 * 6371.0088 * asin(sqrt(pow(sin(radians(lat - lat0) / 2), 2)
-               + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2))) AS km
+               + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2)))
+                   AS km
     FROM path
     WINDOW shape AS (PARTITION BY shape_id ORDER BY place, lat, lon)
 )

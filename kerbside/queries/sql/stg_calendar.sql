@@ -6,6 +6,7 @@ FROM (
     FROM gtfs_calendar
     WHERE service_id IS NOT NULL AND list_bool_and([
         v IS NULL OR regexp_full_match(v, ' *[+-]?[0-9]+ *') AND TRY_CAST(v AS BIGINT) IS NOT NULL
-        FOR v IN [monday, tuesday, wednesday, thursday, friday, saturday, sunday, start_date, end_date]
+        FOR v IN [monday, tuesday, wednesday, thursday, friday, saturday, sunday,
+            start_date, end_date]
     ])
 )

@@ -28,7 +28,8 @@ SELECT fetched_date AS ingested_date, fetched_at AS ingested_at,
            || (trip ->> 'start_date')[7:8] AS start_date,
        nullif(trip ->> 'schedule_relationship', '') AS schedule_relationship,
        nullif(vehicle ->> 'id', '') AS vehicle_id, nullif(vehicle ->> 'label', '') AS vehicle_label,
-       to_timestamp(nullif((body ->> '$.trip_update.timestamp')::BIGINT, 0)) AS trip_update_timestamp,
+       to_timestamp(nullif((body ->> '$.trip_update.timestamp')::BIGINT, 0))
+           AS trip_update_timestamp,
        (stop ->> 'stop_sequence')::BIGINT AS stop_sequence,
        nullif(stop ->> 'stop_id', '') AS stop_id,
        to_timestamp(nullif((stop ->> '$.arrival.time')::BIGINT, 0)) AS arrival_time,

@@ -8,7 +8,8 @@ WITH versions AS (
     QUALIFY previous_id IS NOT NULL
 ),
 trips AS (
-    SELECT file_id, fields[3] AS trip_id, list_sort(list(DISTINCT to_json(fields)::VARCHAR)) AS records
+    SELECT file_id, fields[3] AS trip_id, list_sort(list(DISTINCT to_json(fields)::VARCHAR))
+        AS records
     FROM download_records
     WHERE trip_id IS NOT NULL
     GROUP BY ALL

@@ -12,6 +12,7 @@ T = TypeVar("T")
 # Results never depend on these; they only affect speed and resource use.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

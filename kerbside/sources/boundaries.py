@@ -47,10 +47,11 @@ def named_polygons(features: DataFrame) -> DataFrame:
     for kind, coordinates in (("Polygon", _POLYGON), ("MultiPolygon", ArrayType(_POLYGON))):
         of_kind = f"if(get_json_object(geometry, '$.type') = '{kind}', geometry, NULL)"
         parsed = with_document(parsed, kind, of_kind, record(coordinates=coordinates))
+    either = "coalesce(MultiPolygon.coordinates, array(Polygon.coordinates))"
     finite = "abs(get(p, 0)) + abs(get(p, 1)) < double('Infinity')"
     position = "named_struct('lon', get(p, 0), 'lat', get(p, 1))"
     return (
-        parsed.selectExpr("*", "nvl(MultiPolygon.coordinates, array(Polygon.coordinates)) AS polygons")
+        parsed.selectExpr("*", f"{either} AS polygons")
         .where(f"size({POSITIONS}) > 0 AND forall({POSITIONS}, p -> {finite})")
         .selectExpr(
             "feature_id",

@@ -42,7 +42,10 @@ class FlushPolicy:
     def kafka_options(self) -> dict[str, str]:
         if self.drain:
             return {}
-        return {"minOffsetsPerTrigger": f"{self.max_rows}", "maxTriggerDelay": f"{self.max_seconds}s"}
+        return {
+            "minOffsetsPerTrigger": str(self.max_rows),
+            "maxTriggerDelay": f"{self.max_seconds}s",
+        }
 
 
 CONTINUOUS = FlushPolicy()

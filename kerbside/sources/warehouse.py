@@ -4,7 +4,7 @@ import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,17 +120,17 @@ class Warehouse:
         if not self.has(name):
             self.replace(name, frame, layout)
             return
-        dates = layout.partition_by
-        before = self._partitions(name, dates, days)
-        written = Observation()
-        observed = frame.observe(written, F.collect_set(F.struct(*dates)).alias("partitions"))
-        writer = layout.writer(observed).option("partitionOverwriteMode", "dynamic")
+        # A dynamic overwrite passes over partitions that have lost all their rows. They are the
+        # ones that still have this marker afterwards.
+        partitions = self._partitions(name, layout.partition_by, days)
+        for partition in partitions:
+            storage.write_text(self.spark, f"{partition}/_outdated", "")
+        writer = layout.writer(frame).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
-        # A dynamic overwrite passes over partitions that have lost all their rows.
-        filled = {"/".join(map(_folder, dates, row)) for row in written.get["partitions"]}
-        for emptied in before - filled:
-            nothing = frame.drop(*dates).where("false")
-            nothing.write.parquet(f"{self.path(name)}/{emptied}", mode="overwrite")
+        for partition in partitions:
+            if storage.exists(self.spark, f"{partition}/_outdated"):
+                nothing = frame.drop(*layout.partition_by).where("false")
+                nothing.write.parquet(partition, mode="overwrite")
 
     def note(self, name: str) -> str | None:
         """A small value that a job left for its next run, such as a content hash."""
@@ -148,11 +148,10 @@ class Warehouse:
             raise LookupError(f"there is no table {name} in {self.root}")
         return StructType.fromJson(json.loads(stored))
 
-    def _partitions(self, name: str, dates: tuple[str, ...], days: Days) -> set[str]:
-        """The folders of some days, relative to the table's own."""
-        patterns = (
-            "/".join(_folder(column, day if column == days.column else "*") for column in dates)
-            for day in days.values
-        )
-        found = (storage.glob(self.spark, f"{self.path(name)}/{pattern}") for pattern in patterns)
-        return {"/".join(path.split("/")[-len(dates) :]) for paths in found for path in paths}
+    def _partitions(self, name: str, dates: tuple[str, ...], days: Days) -> list[str]:
+        """The folders that hold some days of a table."""
+        found = []
+        for day in days.values:
+            folders = (_folder(column, day if column == days.column else "*") for column in dates)
+            found += storage.glob(self.spark, "/".join([self.path(name), *folders]))
+        return found

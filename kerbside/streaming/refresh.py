@@ -29,10 +29,14 @@ _TOTALS_LAYOUT = Layout(partition_by=("start_date",))
 _HISTORY = "history"
 
 
-def absorb(warehouse: Warehouse, events: DataFrame, zone: str, load_id: str, raw: DataFrame) -> None:
+def absorb(
+    warehouse: Warehouse, events: DataFrame, zone: str, load_id: str, raw: DataFrame
+) -> None:
     """Bring staging, the fact and the mart up to date with some raw updates."""
     typed = typed_updates(raw)
     days = Days.found_in(typed, "start_date")
+    if not days.values and warehouse.has(CURRENT_MART):
+        return
     staging = upsert.NewestUpdates(warehouse, CURRENT_STAGING)
     merged = staging.merged_with(typed, days, load_id)
 

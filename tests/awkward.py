@@ -64,7 +64,9 @@ class Network(random.Random):
                 "route_long_name": self.choice(["Main st. loop", "Fast line", "MAIN ST.", None]),
                 "route_type": self.number(kind),
             }
-            for route, kind in zip(ROUTES + ROUTES[:3], [3, 2, 3, 0, 701, 3, 3, 9, 712], strict=True)
+            for route, kind in zip(
+                ROUTES + ROUTES[:3], [3, 2, 3, 0, 701, 3, 3, 9, 712], strict=True
+            )
         ]
         stops = [
             {
@@ -123,7 +125,9 @@ class Network(random.Random):
                     "stop_sequence": self.number(sequence),
                     "arrival_time": self.clock(seconds),
                     "departure_time": self.clock(seconds + self.choice([0, 20])),
-                    "shape_dist_traveled": self.number(round(place * self.choice([0.7, 0.7, 4]), 3)),
+                    "shape_dist_traveled": self.number(
+                        round(place * self.choice([0.7, 0.7, 4]), 3)
+                    ),
                 }
             )
         return rows
@@ -148,14 +152,20 @@ class Network(random.Random):
         ]
         texts = [*map(json.dumps, geometries), '{"type": "Polygon", "coordinates": [[[1', "", None]
         names = ["O'DAL-VALE (2ND)", "TWIN", "twin", "OTHER", None, " ÉTANG  BAY"] + ["LOST"] * 5
-        return [(i, name, "FULL", text) for i, (name, text) in enumerate(zip(names, texts, strict=True))]
+        return [
+            (i, name, "FULL", text) for i, (name, text) in enumerate(zip(names, texts, strict=True))
+        ]
 
     def report(self) -> tuple[str, int, str, date, datetime, datetime]:
         trip, sequence, stop, seconds = self.choice(self.calls)
         day = self.choice(DAYS)
-        due = (datetime(day.year, day.month, day.day) + timedelta(seconds=seconds)).replace(tzinfo=ZONE)
+        due = (datetime(day.year, day.month, day.day) + timedelta(seconds=seconds)).replace(
+            tzinfo=ZONE
+        )
         arrival = datetime.fromtimestamp(due.timestamp() + self.randrange(-200, 4000), ZONE)
-        fetched = datetime.fromtimestamp(due.timestamp() // 900 * 900 - self.randrange(5) * 900, ZONE)
+        fetched = datetime.fromtimestamp(
+            due.timestamp() // 900 * 900 - self.randrange(5) * 900, ZONE
+        )
         return trip, sequence, stop, day, arrival, fetched
 
     def updates(self) -> list[dict]:
@@ -194,7 +204,9 @@ class Network(random.Random):
             source = self.choice([None, at, at - timedelta(minutes=8), at + timedelta(days=1)])
             feed = self.hot(["trip_updates", "b", "c", "d", "e", "dead"])
             worked = feed != "dead" and self.random() < 0.6
-            rows.append((at.date(), at, feed, source, self.randrange(3), worked, self.hot([None, ""])))
+            rows.append(
+                (at.date(), at, feed, source, self.randrange(3), worked, self.hot([None, ""]))
+            )
         return self.repeated(rows)
 
     def entity(self) -> tuple[dict, datetime]:
@@ -213,7 +225,9 @@ class Network(random.Random):
             "timestamp": self.rarely([0, None], int(fetched.timestamp())),
             "stop_time_update": self.rarely([None, [], [call, {}, call]], [call], 0.2),
         }
-        return {"id": self.choice(["e", "", None]), "trip_update": self.rarely([None], update)}, fetched
+        return {
+            "id": self.choice(["e", "", None]), "trip_update": self.rarely([None], update)
+        }, fetched
 
     def messages(self) -> list[tuple]:
         rows = []
@@ -257,7 +271,9 @@ class Network(random.Random):
                 "2026-10-07T09:00:00+10:30",
                 self.choice([None, 0, 1791000000]),
                 self.rarely(["", "timeout"], None, 0.3),
-                self.rarely([None, []], [self.rarely([None], self.entity()[0]) for _ in range(5)], 0.2),
+                self.rarely(
+                    [None, []], [self.rarely([None], self.entity()[0]) for _ in range(5)], 0.2
+                ),
             )
             for poll in range(30)
         ]
@@ -271,7 +287,7 @@ class Network(random.Random):
         ]
         lines += self.rarely([["1,2"], ['"open' + "," * (width - 1)], [" "], ["", ""]], [], 0.05)
         first = self.rarely([header.upper(), f"{header},x", header[:-12], ""], header, 0.03)
-        opening = self.choice(["", "﻿", "﻿ "])
+        opening = self.choice(["", "\ufeff", "\ufeff "])
         return opening + self.choice(["\n", "\r\n"]).join([first, *lines, *self.choice([[], [""]])])
 
     def downloads(self) -> list[tuple]:

@@ -14,6 +14,10 @@ pytest.register_assert_rewrite("tests.support")
 def spark() -> Iterator[SparkSession]:
     conf = {
         "spark.driver.memory": "6g",
+        # The tests run many small plans once each, which the quick compiler alone does fastest.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Neither UTC nor the network's zone, so that any dependence on it shows.

@@ -59,7 +59,9 @@ def town(spark, tmp_path) -> Warehouse:
         ],
         area_features=[(1, "TOWN", None, json.dumps(square))],
         rt_trip_updates=[update(4, 1, 9), update(5, 1, 1), update(5, 2, 4), update(6, 1, 2)],
-        rt_feed_status=[(polled.date(), polled, "trip_updates", utc("2026-10-05 22:20"), 0, True, None)],
+        rt_feed_status=[
+            (polled.date(), polled, "trip_updates", utc("2026-10-05 22:20"), 0, True, None)
+        ],
     )
     return Warehouse(spark, folder)
 
@@ -73,19 +75,25 @@ def test_a_strict_build_of_clean_data_can_be_repeated(town, warehouse):
     assert len(sizes) == 23 and all(rows for _, rows in sizes)
     assert rows_of(build_warehouse(town, warehouse, STRICT)) == sizes
 
-    assert partitions(warehouse, "stg_rt_demo_day") == partitions(warehouse, "fact_rt_updates") == ["10-05"]
+    assert partitions(warehouse, "stg_rt_demo_day") == partitions(warehouse, "fact_rt_updates") == [
+        "10-05"
+    ]
     assert_rows(warehouse.read("mart_network_kpi"), [(2, 2, 1, 'Currie, "1"', "1", 1, 12)])
     assert_rows(warehouse.read("mart_area_service"), [("Town", 2, 1, 2)])
     assert_rows(warehouse.read("mart_route_lengths"), [("r", "1", None, 3, 2.68, 2.68, 2.68, 1)])
     corridor = ("Currie St", "Mid Day (10-15h)", 1, 1, 5.0, 10.0, 30.0)
     assert_rows(warehouse.read("mart_corridor_speed"), [corridor])
-    delays = [("1", 1, 'Currie, "1"', 1, 1.0, 0.0, None), ("1", 2, 'Currie, "2"', 1, 4.0, 3.0, None)]
+    delays = [
+        ("1", 1, 'Currie, "1"', 1, 1.0, 0.0, None), ("1", 2, 'Currie, "2"', 1, 4.0, 3.0, None)
+    ]
     assert_rows(warehouse.read("mart_delay_propagation"), delays)
 
 
 def test_empty_sources_give_empty_tables_and_a_failed_demo_check(spark, tmp_path, warehouse):
     sizes = build_warehouse(Warehouse(spark, raw_folder(tmp_path / "raw")), warehouse, SETTINGS)
-    assert rows_of(sizes.where("row_count > 0")) == [("mart_network_kpi", 1)] and sizes.count() == 23
+    assert rows_of(sizes.where("row_count > 0")) == [
+        ("mart_network_kpi", 1)
+    ] and sizes.count() == 23
     assert_rows(warehouse.read("mart_network_kpi"), [(0, 0, 0, None, None, None, None)])
     results = rows_of(warehouse.read("checks/stg_rt_demo_day"), "check_name", "passed")
     assert results == [("demo_rows", False), ("unique_key", True)]
@@ -102,7 +110,9 @@ def test_an_unreadable_row_is_set_aside_and_stops_only_its_dependants_when_stric
     Build(town, warehouse, SETTINGS).write(*targets)
     assert rows_of(warehouse.read("dim_routes"), "route_id") == [("r",)]
     finding = {"column_name": "route_type", "raw_value": "bus"}
-    assert rows_of(warehouse.read("rejects/stg_routes"), "route_id", "unreadable") == [("x", [finding])]
+    assert rows_of(warehouse.read("rejects/stg_routes"), "route_id", "unreadable") == [
+        ("x", [finding])
+    ]
 
 
 def test_strict_mode_also_guards_models_that_are_not_written(town, warehouse):
@@ -125,7 +135,7 @@ def test_a_failed_check_is_recorded_and_stops_its_dependants_when_strict(town, w
 
 def test_live_refresh_moves_its_window_and_checks_freshness(town, warehouse):
     Build(town, warehouse, SETTINGS).write("fact_stop_events")
-    mart = refresh_live(town, warehouse, STRICT)
+    mart = refresh_live(town, warehouse, replace(STRICT, ingested_on_fetch=True))
     assert rows_of(mart, "stop_sequence", "avg_delay_mins") == [(1, 1.5), (2, 4.0)]
     assert partitions(warehouse, "fact_rt_updates") == ["10-05", "10-06"]
 
@@ -134,7 +144,9 @@ def test_live_refresh_moves_its_window_and_checks_freshness(town, warehouse):
     assert warehouse.read("mart_delay_propagation").count() == 2
 
     refresh_live(town, warehouse, replace(SETTINGS, now=utc("2026-10-06 13:30")))
-    assert partitions(warehouse, "stg_rt_live_window") == partitions(warehouse, "fact_rt_updates") == ["10-06"]
+    assert partitions(warehouse, "stg_rt_live_window") == partitions(
+        warehouse, "fact_rt_updates"
+    ) == ["10-06"]
 
 
 def test_settings_are_validated():
@@ -145,7 +157,11 @@ def test_settings_are_validated():
 
 
 def test_command_line_from_polls_to_an_export(town, tmp_path):
-    stop = {"stop_sequence": 2, "stop_id": "s2", "arrival": {"time": int(utc("2026-10-07 01:47").timestamp())}}
+    stop = {
+        "stop_sequence": 2,
+        "stop_id": "s2",
+        "arrival": {"time": int(utc("2026-10-07 01:47").timestamp())},
+    }
     trip = {"trip_id": "t", "start_date": "20261007"}
     entities = [{"id": "e", "trip_update": {"trip": trip, "stop_time_update": [stop]}}]
     add_file(Path(town.root), "feed_polls", [(1, "f", "2026-10-07T12:20+10:30", 0, None, entities)])

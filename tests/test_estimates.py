@@ -47,7 +47,9 @@ def test_daily_activity_estimates(spark, folder):
               FROM rt_trip_updates)
         JOIN rt_trip_updates ON ingested_date = day OR span = 'to_date' AND ingested_date < day
         GROUP BY ALL"""
-    assert_estimates(rows_of(analytics.approx_daily_activity(spark, folder)), sql_rows(exact, folder))
+    assert_estimates(
+        rows_of(analytics.approx_daily_activity(spark, folder)), sql_rows(exact, folder)
+    )
 
 
 def test_sketches_count_empty_text_but_not_null(spark):
@@ -117,7 +119,9 @@ def test_clusters_are_tight_settled_and_repeatable(spark, folder):
     assert [row[:3] for row in found] == sql_rows(counts, folder)
 
     shares = dict(rows_of(stops, "stop_id", "profile"))
-    points, cluster = np.array([shares[row[0]] for row in found]), np.array([row[3] for row in found])
+    points, cluster = np.array([shares[row[0]] for row in found]), np.array(
+        [row[3] for row in found]
+    )
     assert set(cluster) == set(range(6))
     means = np.array([points[cluster == k].mean(axis=0) for k in range(6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -128,7 +132,9 @@ def test_clusters_are_tight_settled_and_repeatable(spark, folder):
 
 @pytest.mark.parametrize("kinds", [0, 3, 6, 7])
 def test_few_profiles_use_as_many_clusters_as_they_can(spark, kinds):
-    calls = [("t", None, f"{hour}-{twin}", f"{hour}:00:00") for hour in range(kinds) for twin in "ab"]
+    calls = [
+        ("t", None, f"{hour}-{twin}", f"{hour}:00:00") for hour in range(kinds) for twin in "ab"
+    ]
     schema = "trip_id string, stop_sequence long, stop_id string, departure_time string"
     result = profiles.cluster_stops(profiles.stop_profiles(frame(spark, schema, calls)))
     pairs = set(rows_of(result, "peak_hour", "cluster_id"))

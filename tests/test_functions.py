@@ -56,7 +56,9 @@ def test_clock_times_may_pass_midnight_but_must_be_well_formed(spark):
 
 
 def test_time_buckets_change_at_their_boundaries(spark):
-    found = evaluate(spark, "h long", [6, 7, 9, 10, 15, 16, 18, 19, None], clock.time_bucket(F.col("h")))
+    found = evaluate(
+        spark, "h long", [6, 7, 9, 10, 15, 16, 18, 19, None], clock.time_bucket(F.col("h"))
+    )
     assert [label and label[:2] for label in found] == [*"Of AM AM Mi Mi PM PM Of".split(), None]
 
 
@@ -77,7 +79,9 @@ def test_delay_counts_turns_of_the_local_minute(spark):
 def test_scheduled_datetime_rolls_over_and_ignores_clock_changes(spark):
     cases = [(date(2026, 10, 3), 26 * 3600 + 1800), (date(2026, 10, 3), 2**62), (None, 1)]
     due = clock.scheduled_datetime(F.col("day"), F.col("s"))
-    assert evaluate(spark, "day date, s long", cases, due) == [datetime(2026, 10, 4, 2, 30), None, None]
+    assert evaluate(spark, "day date, s long", cases, due) == [
+        datetime(2026, 10, 4, 2, 30), None, None
+    ]
 
 
 def test_iso_times_keep_their_written_date(spark):

@@ -58,14 +58,18 @@ def test_holes_overlaps_and_boundaries(spark):
 
 def test_edges_are_great_circles(spark):
     areas = areas_of(spark, Strip=[box(136, -35, 137, -34.9)], Vast=[box(-60, 10, 60, 40)])
-    points = {"south": (136.5, -35.0005), "north": (136.5, -34.9005), "high": (0, 55), "low": (0, 15)}
+    points = {
+        "south": (136.5, -35.0005), "north": (136.5, -34.9005), "high": (0, 55), "low": (0, 15)
+    }
     expected = {("south", "Strip"), ("north", "Other"), ("high", "Vast"), ("low", "Other")}
     assert placed(spark, areas, **points) == expected
 
 
 def test_unreadable_geometries_are_dropped_and_full_names_are_a_fallback(spark):
     # Deliberately corrupted geometries, made up for this test.
-    coordinates = ["[[[0,0,9],[1,0],[1,1],[0,0]]]", "[[[0],[1,0]]]", '[[["0","0"]]]', "[[0,0]]", "[null]"]
+    coordinates = [
+        "[[[0,0,9],[1,0],[1,1],[0,0]]]", "[[[0],[1,0]]]", '[[["0","0"]]]', "[[0,0]]", "[null]"
+    ]
     features = [
         (i, None, "CITY OF X", f'{{"type":"Polygon","coordinates":{text}}}')
         for i, text in enumerate(coordinates)
@@ -86,7 +90,9 @@ def test_projected_positions_come_back_in_degrees(spark):
     position = projections.to_lon_lat(F.col("x"), F.col("y"), projections.epsg_code(F.col("crs")))
     inputs = [*cases, (1.0, 1.0, "EPSG:27700")]
     *found, unsupported = evaluate(spark, "x double, y double, crs string", inputs, position)
-    assert [(p["lon"], p["lat"]) for p in found] == [pytest.approx(p, abs=1e-7) for p in cases.values()]
+    assert [(p["lon"], p["lat"]) for p in found] == [
+        pytest.approx(p, abs=1e-7) for p in cases.values()
+    ]
     assert unsupported is None
 
 
@@ -140,7 +146,9 @@ def test_repair_gives_valid_polygons_that_cover_the_same_ground(spark):
         "Spike": [[[0, 0], [0.5, 0], [1, 0], [0.5, 0], [0.5, 1], [0, 1], [0, 0]]],
         **{f"Scribble{n}": [scribble(n), scribble(4)] for n in range(4, 14)},
     }
-    small = {n: [[[c / 64 for c in p] for p in ring] for ring in rings] for n, rings in shapes.items()}
+    small = {
+        n: [[[c / 64 for c in p] for p in ring] for ring in rings] for n, rings in shapes.items()
+    }
     repaired = repair.repaired_areas(areas_of(spark, **small))
     found = dict(repaired.select("lga_name", F.expr(AS_GEOJSON)).collect())
     assert found.keys() == small.keys()
@@ -174,11 +182,15 @@ def test_nearby_pairs_across_seams_and_in_a_crowd(spark):
 
     def metres(*ends):
         angles = [map(math.radians, end) for end in ends]
-        a, b = ((math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)) for y, x in angles)
+        a, b = (
+            (math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)) for y, x in angles
+        )
         return 2 * 6_371_008.8 * math.asin(math.dist(a, b) / 2)
 
     distances = {(a, b): metres(stops[a], stops[b]) for a, b in itertools.combinations(stops, 2)}
     rows = [(name, None, *place) for name, place in stops.items()]
     rows += [("100", "a second place for one id", 1.0, 1.0), ("x", None, 91.0, 0.0)]
-    found = {(a, b): d for a, b, d in rows_of(geography.nearby_stop_pairs(frame(spark, STOPS, rows)))}
+    found = {
+        (a, b): d for a, b, d in rows_of(geography.nearby_stop_pairs(frame(spark, STOPS, rows)))
+    }
     assert found == pytest.approx({pair: d for pair, d in distances.items() if d <= 400}, abs=1e-5)

@@ -59,5 +59,7 @@ def test_page_rank_equals_plain_iteration(spark, links):
 def test_stop_importance_on_the_sample(spark):
     folder = data_folder("sf0.01")
     segments = sql.statement("fact_route_segments")
-    links = sql_rows(f"SELECT from_stop_id, to_stop_id, count(*) FROM ({segments}) GROUP BY ALL", folder)
+    links = sql_rows(
+        f"SELECT from_stop_id, to_stop_id, count(*) FROM ({segments}) GROUP BY ALL", folder
+    )
     assert_rows(stop_importance(spark, folder), plain_page_rank(links, 20))

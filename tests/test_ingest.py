@@ -22,7 +22,7 @@ def snapshot(tmp_path) -> Path:
 
 
 def test_a_snapshot_loads_once_and_keeps_its_text(snapshot, warehouse, caplog):
-    lines = [f"﻿{SHAPES.header}", '007, a ,"b,""c""",,""', "x\\,é,#,1,2", "x\\,é,#,1,2", ""]
+    lines = [f"\ufeff{SHAPES.header}", '007, a ,"b,""c""",,""', "x\\,é,#,1,2", "x\\,é,#,1,2", ""]
     (snapshot / "shapes.txt").write_bytes("\r\n".join(lines).encode())
     assert ingest.load_timetable(str(snapshot), warehouse)
     expected = [("007", " a ", 'b,"c"', None, None), *[("x\\", "é", "#", "1", "2")] * 2]
@@ -37,7 +37,12 @@ def test_a_snapshot_loads_once_and_keeps_its_text(snapshot, warehouse, caplog):
 
 @pytest.mark.parametrize(
     "content",
-    [SHAPES.header.replace("lat,shape_pt_lon", "lon,shape_pt_lat"), SHAPES.header.upper(), "", f"\n{SHAPES.header}"],
+    [
+        SHAPES.header.replace("lat,shape_pt_lon", "lon,shape_pt_lat"),
+        SHAPES.header.upper(),
+        "",
+        f"\n{SHAPES.header}",
+    ],
     ids=["swapped", "recased", "empty", "on the second line"],
 )
 def test_a_wrong_header_stops_the_load_before_any_table(snapshot, warehouse, content):
@@ -49,7 +54,9 @@ def test_a_wrong_header_stops_the_load_before_any_table(snapshot, warehouse, con
 
 
 def test_a_file_that_is_read_in_splits_has_the_same_hash(spark, snapshot):
-    (snapshot / "shapes.txt").write_text("\n".join([SHAPES.header, *(f"{i},,,," for i in range(500))]))
+    (snapshot / "shapes.txt").write_text(
+        "\n".join([SHAPES.header, *(f"{i},,,," for i in range(500))])
+    )
     whole = inspect_snapshot(spark, str(snapshot))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert inspect_snapshot(spark, str(snapshot)) == whole
@@ -72,9 +79,13 @@ def test_boundaries_load_again_only_when_they_change(spark, warehouse):
     geometry = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]})
 
     def load(*names):
-        return ingest.load_boundaries(frame(spark, "area_features", [(1, *names, geometry)]), warehouse)
+        return ingest.load_boundaries(
+            frame(spark, "area_features", [(1, *names, geometry)]), warehouse
+        )
 
-    assert [load("A", None), load("A", None), load(None, "A"), load("B", None)] == [True, False, True, True]
+    assert [load("A", None), load("A", None), load(None, "A"), load("B", None)] == [
+        True, False, True, True
+    ]
     assert rows_of(warehouse.read("stg_areas"), "lga_name") == [("B",)]
 
 
@@ -91,12 +102,16 @@ def test_downloaded_archives_are_loaded_skipped_or_refused(spark, tmp_path, ware
         os.utime(path, (0, 86400 * (day + 1)))
 
     log = ingest.load_downloads(read_timetable_archives(spark, str(tmp_path / "zips")), warehouse)
-    found = {(at.day, name): o for at, name, o in rows_of(log, "downloaded_at", "file_name", "outcome")}
+    found = {
+        (at.day, name): o for at, name, o in rows_of(log, "downloaded_at", "file_name", "outcome")
+    }
     assert [[found[day, file.name] for file in TIMETABLE_FILES] for day in (2, 3, 4)] == [
         ["missing", *["loaded"] * 5],
         ["missing", "loaded", "failed", *["not_reached"] * 3],
         ["unchanged"] * 6,
     ]
-    assert rows_of(warehouse.read("feed_gtfs_shapes"), "feed_name", "shape_id") == [("coast", "first")]
+    assert rows_of(warehouse.read("feed_gtfs_shapes"), "feed_name", "shape_id") == [
+        ("coast", "first")
+    ]
     assert rows_of(warehouse.read("feed_gtfs_stops"), "stop_id") == [("new",)]
     assert [at.day for (at,) in rows_of(warehouse.read("feed_hashes"), "downloaded_at")] == [4]

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from kerbside.functions.realtime_wire import WIRE_ENTITY, WIRE_FEED
 from kerbside.functions.wire import Field, decode_batch
 from kerbside.operators import messages
-from kerbside.queries import ingestion, live
+from kerbside.queries import ingestion, live, quality
 from kerbside.schemas import RAW_TABLES
 from kerbside.sources import streams
 from kerbside.sources.fetched import read_feed_snapshots
@@ -44,10 +44,24 @@ def test_an_entity_becomes_one_raw_row_per_stop_update(spark):
         "stop_time_update": [{"stop_sequence": 0, "stop_id": "a", "arrival": {"time": 86400}}, {}],
     }
     headers = [("fetched_at", b"2026-10-07T00:15:00+10:30"), ("feed_timestamp", b"60")]
-    decoded = messages.decode_trip_updates(log_of(spark, [({"id": "", "trip_update": update}, headers)]), NOW)
+    decoded = messages.decode_trip_updates(
+        log_of(spark, [({"id": "", "trip_update": update}, headers)]), NOW
+    )
     rows = messages.trip_update_rows(decoded)
     fetched = (date(2026, 10, 7), utc("2026-10-06 13:45"))
-    trip = (utc("1970-01-01 00:01"), "kafka_stream", "", "t", None, 0, "2026-10-06", None, "v", None, None)
+    trip = (
+        utc("1970-01-01 00:01"),
+        "kafka_stream",
+        "",
+        "t",
+        None,
+        0,
+        "2026-10-06",
+        None,
+        "v",
+        None,
+        None,
+    )
     stops = [(0, "a", utc("1970-01-02")), (None, None, None)]
     assert_rows(rows, [(*fetched, *trip, *stop, *fetched) for stop in stops])
     assert rows.schema.simpleString() == RAW_TABLES["rt_trip_updates"].simpleString()
@@ -57,7 +71,9 @@ def test_fetch_time_falls_back_to_the_legacy_header_and_then_to_now(spark):
     new, legacy = ("fetched_at", b"2026-01-01T00:00Z"), ("fetch_time_local", b"2026-01-02T00:00Z")
     header_lists = [[legacy, new], [legacy], [new, legacy, ("fetched_at", b"")], []]
     header_lists += [[legacy, ("fetched_at", b"\xff")], [new, ("feed_timestamp", b"soon")]]
-    decoded = messages.decode_trip_updates(log_of(spark, [(ONE_STOP, h) for h in header_lists]), NOW)
+    decoded = messages.decode_trip_updates(
+        log_of(spark, [(ONE_STOP, h) for h in header_lists]), NOW
+    )
     assert rows_of(decoded.where("problem IS NULL"), "message_id", "fetched_at") == [
         (0, utc("2026-01-01")),
         (1, utc("2026-01-02")),
@@ -71,13 +87,21 @@ def test_values_that_are_not_well_typed_entities_are_marked(spark):
     values = [None, b"", b"null", b"7", whole[:-1], whole + b" x", whole * 2, b"[" + whole + b"]"]
     values += [whole + b"," + whole, whole.replace(b'"', b"'"), whole.replace(b'"s"', b'"\xff"')]
     values += [{"id": 7}, {"id": {}}, {"trip_update": []}, {"trip_update": {"timestamp": "1"}}]
-    values += [{"trip_update": {"stop_time_update": [bad]}} for bad in ({"stop_id": 1}, {"stop_sequence": 1.0}, 3)]
+    values += [
+        {"trip_update": {"stop_time_update": [bad]}}
+        for bad in ({"stop_id": 1}, {"stop_sequence": 1.0}, 3)
+    ]
     decoded = messages.decode_trip_updates(log_of(spark, [(value, []) for value in values]), NOW)
     assert rows_of(decoded, "problem") == [("the value is not a well-formed entity",)] * len(values)
 
 
 def test_status_needs_its_required_fields_and_an_offset(spark):
-    good = {"feed_name": "", "polled_at": "2026-10-07T00:15:00+10:30", "entity_count": 0, "http_success": True}
+    good = {
+        "feed_name": "",
+        "polled_at": "2026-10-07T00:15:00+10:30",
+        "entity_count": 0,
+        "http_success": True,
+    }
     values = [good, good | {"polled_at": "2026-10-07T00:15:00"}, good | {"entity_count": None}]
     decoded = messages.decode_feed_status(log_of(spark, [(value, []) for value in values]))
     assert rows_of(decoded, "message_id", "problem") == [
@@ -89,6 +113,18 @@ def test_status_needs_its_required_fields_and_an_offset(spark):
     assert_rows(messages.feed_status_rows(decoded), [expected])
 
 
+def test_unreadable_messages_are_counted_for_known_topics(spark, tmp_path):
+    topics = [messages.TRIP_UPDATES_TOPIC, messages.WIRE_UPDATES_TOPIC, "gtfs.vehicle_positions"]
+    log = [{"topic": topic, "msg_value": value} for topic in topics for value in (b"", None)]
+    log += [{"topic": messages.FEED_STATUS_TOPIC, "msg_value": b"{}"}]
+    report = quality.check_unreadable_messages(spark, raw_folder(tmp_path, topic_messages=log))
+    assert rows_of(report, "topic", "problem", "messages") == [
+        (messages.FEED_STATUS_TOPIC, "feed_name is missing", 1),
+        (messages.TRIP_UPDATES_TOPIC, "the value is not a well-formed entity", 2),
+        (messages.WIRE_UPDATES_TOPIC, "the value is not a well-formed entity", 1),
+    ]
+
+
 def without_nulls(value):
     if isinstance(value, dict):
         return {key: without_nulls(item) for key, item in value.items() if item is not None}
@@ -98,7 +134,9 @@ def without_nulls(value):
 def test_published_messages_read_back_as_the_polls(spark, tmp_path):
     polls = awkward_tables(1)["feed_polls"]
     folder = raw_folder(tmp_path, feed_polls=polls)
-    sent = {(r.poll_id, r.entity_no): r for r in ingestion.publish_trip_updates(spark, folder).collect()}
+    sent = {
+        (r.poll_id, r.entity_no): r for r in ingestion.publish_trip_updates(spark, folder).collect()
+    }
     statuses = {row.poll_id: row for row in ingestion.publish_poll_status(spark, folder).collect()}
     assert len(statuses) == len(polls)
     for poll_id, feed, fetched_at, feed_time, error, entities in polls:
@@ -183,14 +221,27 @@ def test_wire_skips_unknown_fields_and_merges_repeats():
     second = {"id": "new", "trip_update": {"stop_time_update": [{"stop_id": "b"}]}}
     unknown = b"\x48\x96\x01" + b"\x51" + bytes(8) + b"\x5a\x01\xff" + b"\x65" + bytes(4)
     group_with_an_id = b"\x6b\x0a\x01x\x6c"
-    [merged] = decode(encode(first, WIRE_ENTITY) + unknown + encode(second, WIRE_ENTITY) + group_with_an_id)
+    [merged] = decode(
+        encode(first, WIRE_ENTITY) + unknown + encode(second, WIRE_ENTITY) + group_with_an_id
+    )
     stops = [{"stop_id": "a"}, {"stop_id": "b"}]
-    assert without_nulls(merged) == {"id": "new", "trip_update": {"timestamp": 1, "stop_time_update": stops}}
+    assert without_nulls(merged) == {
+        "id": "new", "trip_update": {"timestamp": 1, "stop_time_update": stops}
+    }
 
 
 @pytest.mark.parametrize(
     "value",
-    [b"\x0a", b"\x0a\x02x", b"\x0a\x01\xff", b"\x00\x00", b"\x0f", b"\x6b", b"\x6c", b"\x48" + b"\x80" * 11]
+    [
+        b"\x0a",
+        b"\x0a\x02x",
+        b"\x0a\x01\xff",
+        b"\x00\x00",
+        b"\x0f",
+        b"\x6b",
+        b"\x6c",
+        b"\x48" + b"\x80" * 11,
+    ]
     + [b"\x1a\x02\x12\x05", b"\x0a" + varint(-1), b"\x0a" + varint(2**63 - 1)],
 )
 def test_malformed_wire_values_give_null(value):
@@ -200,7 +251,9 @@ def test_malformed_wire_values_give_null(value):
 def test_wire_queries_return_every_stop_update_of_the_sample(spark):
     folder = data_folder("sf0.01")
     log = pq.read_table(f"{folder}/topic_messages.parquet").to_pylist()
-    values = {m["message_id"]: m["msg_value"] for m in log if m["topic"] == messages.WIRE_UPDATES_TOPIC}
+    values = {
+        m["message_id"]: m["msg_value"] for m in log if m["topic"] == messages.WIRE_UPDATES_TOPIC
+    }
     expected = [
         (message_id, number, entity["id"], stop["stop_sequence"])
         for message_id, entity in zip(values, decode(*values.values()), strict=True)
@@ -216,7 +269,10 @@ def test_wire_queries_return_every_stop_update_of_the_sample(spark):
 
 def test_saved_responses_become_polls(spark, tmp_path):
     entity = {"id": "e", "trip_update": {"trip": {"trip_id": "t", "schedule_relationship": 3}}}
-    responses = {"1.pb": encode({"header": {"timestamp": 9}, "entity": [entity]}, WIRE_FEED), "2.pb": b"<html>"}
+    responses = {
+        "1.pb": encode({"header": {"timestamp": 9}, "entity": [entity]}, WIRE_FEED),
+        "2.pb": b"<html>",
+    }
     (tmp_path / "trams").mkdir()
     for name, content in responses.items():
         (tmp_path / "trams" / name).write_bytes(content)

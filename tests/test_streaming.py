@@ -37,7 +37,9 @@ def failing_after(method: str) -> Iterator[None]:
         write(*args, **kwargs)
         raise ConnectionError("failure made up for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="made up"
+    ):
         patch.setattr(Warehouse, method, write_and_die)
         yield
 
@@ -65,7 +67,10 @@ class Drill:
 
 @pytest.mark.parametrize(
     ("topic", "query"),
-    [(consumer.TRIP_UPDATES, "stream_trip_updates_to_raw"), (consumer.FEED_STATUS, "stream_feed_status_to_raw")],
+    [
+        (consumer.TRIP_UPDATES, "stream_trip_updates_to_raw"),
+        (consumer.FEED_STATUS, "stream_feed_status_to_raw"),
+    ],
 )
 def test_consumer_neither_loses_nor_doubles(spark, tmp_path, warehouse, topic, query):
     drill = Drill(spark, tmp_path, "topic_messages")
@@ -92,7 +97,10 @@ def test_upsert_resumes(spark, tmp_path, warehouse):
 
 def test_refresh_resumes(spark, tmp_path, warehouse):
     drill = Drill(spark, tmp_path, "topic_messages")
-    inputs = (drill.sources.read("rt_trip_updates"), pin(*models(spark, str(tmp_path), "fact_stop_events")))
+    inputs = (
+        drill.sources.read("rt_trip_updates"),
+        pin(*models(spark, str(tmp_path), "fact_stop_events")),
+    )
     drill.run(
         lambda: refresh.start_refresh(drill.stream(), *inputs, warehouse, SETTINGS.zone, clock),
         "replace_days",
@@ -100,10 +108,42 @@ def test_refresh_resumes(spark, tmp_path, warehouse):
     drill.expect(warehouse.read(refresh.CURRENT_MART), "stream_refresh_realtime")
 
 
+def test_a_mart_row_disappears_with_its_last_delay_and_idle_batches_pass(
+    spark, tmp_path, warehouse
+):
+    call = {"trip_id": "t", "stop_id": "s", "stop_sequence": "1", "arrival_time": "9:30:00"}
+    known = report("t", 1) | {"stop_id": "s", "stop_sequence": 1, "arrival_time": utc("2026-10-01")}
+    tables = {
+        "gtfs_trips": [{"trip_id": "t"}], "gtfs_stop_times": [call], "rt_trip_updates": [known]
+    }
+    sources = Warehouse(spark, raw_folder(tmp_path, **tables))
+    inputs = (
+        sources.read("rt_trip_updates"), pin(*models(spark, sources.root, "fact_stop_events"))
+    )
+
+    def delays():
+        messages = follow_table(sources, "topic_messages", DRAIN)
+        await_jobs(refresh.start_refresh(messages, *inputs, warehouse, SETTINGS.zone, clock))
+        return rows_of(warehouse.read(refresh.CURRENT_MART), "avg_delay_mins")
+
+    assert delays() == [(0.0,)]
+    without_arrival = {
+        "trip": {"trip_id": "t", "start_date": "20261001"},
+        "stop_time_update": [{"stop_id": "s", "stop_sequence": 1}],
+    }
+    value = json.dumps({"trip_update": without_arrival}).encode()
+    add_file(
+        tmp_path, "topic_messages", [{"topic": consumer.TRIP_UPDATES.name, "msg_value": value}]
+    )
+    assert delays() == []
+
+
 def test_delay_board_resumes(spark, tmp_path, warehouse):
     drill = Drill(spark, tmp_path, "rt_trip_updates")
     calls = known_calls(*models(spark, str(tmp_path), "stg_stop_times", "stg_trips"))
-    drill.run(lambda: delay_board.start_delay_board(drill.stream(), calls, warehouse, SETTINGS.zone))
+    drill.run(
+        lambda: delay_board.start_delay_board(drill.stream(), calls, warehouse, SETTINGS.zone)
+    )
     drill.expect(delay_board.route_delays(warehouse), "stream_route_delay_windows")
 
 
@@ -125,7 +165,9 @@ def test_a_late_row_merges_two_sessions_unless_lateness_is_limited(
 ):
     for minutes in ([15, 75], [45]):
         times = [utc("2026-10-05") + timedelta(minutes=minute) for minute in minutes]
-        add_file(tmp_path, "rt_trip_updates", [{"vehicle_id": "v", "ingested_at": t} for t in times])
+        add_file(
+            tmp_path, "rt_trip_updates", [{"vehicle_id": "v", "ingested_at": t} for t in times]
+        )
         updates = follow_table(Warehouse(spark, str(tmp_path)), "rt_trip_updates", DRAIN)
         await_jobs(monitors.start_vehicle_sessions(updates, warehouse, lateness))
     assert [n for (n,) in rows_of(monitors.vehicle_sessions(warehouse), "updates")] == sessions
@@ -133,7 +175,9 @@ def test_a_late_row_merges_two_sessions_unless_lateness_is_limited(
 
 def report(trip: str, day: int, service_day: str | None = "2026-10-01") -> dict:
     at = utc(f"2026-10-{day:02}")
-    return {"trip_id": trip, "start_date": service_day, "ingested_date": at.date(), "ingested_at": at}
+    return {
+        "trip_id": trip, "start_date": service_day, "ingested_date": at.date(), "ingested_at": at
+    }
 
 
 def upsert_reports(spark, folder, warehouse, *reports):
@@ -145,10 +189,21 @@ def upsert_reports(spark, folder, warehouse, *reports):
 
 
 def test_a_key_that_moves_to_another_day_leaves_the_old_one(spark, tmp_path, warehouse):
-    upsert_reports(spark, tmp_path, warehouse, report("a", 2), report("b", 2, None), report("c", 5, "2026-10-05"))
+    upsert_reports(
+        spark,
+        tmp_path,
+        warehouse,
+        report("a", 2),
+        report("b", 2, None),
+        report("c", 5, "2026-10-05"),
+    )
     untouched = set(Path(warehouse.path(upsert.LATEST_UPDATES)).glob("*/start_date=2026-10-05/*"))
-    table = upsert_reports(spark, tmp_path, warehouse, report("a", 3), report("a", 1), report("b", 4, None))
-    assert_rows(table, [("a", date(2026, 10, 3)), ("b", date(2026, 10, 4)), ("c", date(2026, 10, 5))])
+    table = upsert_reports(
+        spark, tmp_path, warehouse, report("a", 3), report("a", 1), report("b", 4, None)
+    )
+    assert_rows(
+        table, [("a", date(2026, 10, 3)), ("b", date(2026, 10, 4)), ("c", date(2026, 10, 5))]
+    )
     assert untouched and all(path.exists() for path in untouched)
 
 
@@ -166,7 +221,9 @@ def test_upsert_recovers_rows_lost_in_a_half_finished_swap(spark, tmp_path, ware
 
 
 def test_a_running_consumer_flushes_by_itself_and_feeds_the_next_job(spark, tmp_path, warehouse):
-    status = {"feed_name": "f", "polled_at": "2026-10-07T00:00Z", "entity_count": 0, "http_success": True}
+    status = {
+        "feed_name": "f", "polled_at": "2026-10-07T00:00Z", "entity_count": 0, "http_success": True
+    }
     add_file(tmp_path, "topic_messages", [{"topic": "gtfs.vehicle_positions", "msg_value": b"{}"}])
     log = TableLog(Warehouse(spark, str(tmp_path)))
     jobs = consumer.start_consumer(log, warehouse, policy=FlushPolicy(poll_seconds=1))
@@ -179,7 +236,9 @@ def test_a_running_consumer_flushes_by_itself_and_feeds_the_next_job(spark, tmp_
         for job in jobs:
             job.stop()
     assert not any(Path(warehouse.path("rt_trip_updates")).rglob("part-*"))
-    await_jobs(monitors.start_feed_health(follow_table(warehouse, "rt_feed_status", DRAIN), warehouse))
+    await_jobs(
+        monitors.start_feed_health(follow_table(warehouse, "rt_feed_status", DRAIN), warehouse)
+    )
     assert rows_of(monitors.feed_health(warehouse), "empty_polls") == [(1,), (1,)]
 
 
@@ -192,5 +251,7 @@ def test_replay_cuts_one_file_into_batches(spark, tmp_path, warehouse):
     add_file(tmp_path, "rt_trip_updates", [report("a", 1)] * 10)
     sizes = []
     stream = replay_table(Warehouse(spark, str(tmp_path)), "rt_trip_updates", 3)
-    await_jobs(start_job("count", stream, warehouse, lambda batch: sizes.append(batch.rows.count())))
+    await_jobs(
+        start_job("count", stream, warehouse, lambda batch: sizes.append(batch.rows.count()))
+    )
     assert sorted(sizes) == [2, 4, 4]
