@@ -36,9 +36,10 @@ def fact_stop_events(
             "departure_hour": clock.clock_hour(departure),
         }
     )
+    # Trips are joined last, so that work per trip can reuse that join's partitioning.
     return (
-        calls.join(trips, "trip_id")
-        .join(stops, "stop_id", "left")
+        calls.join(stops, "stop_id", "left")
+        .join(trips, "trip_id")
         .withColumn("departure_time_bucket", clock.time_bucket(F.col("departure_hour"), day_parts))
         .selectExpr(
             "trip_id",

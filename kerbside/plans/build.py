@@ -47,7 +47,7 @@ class Build:
         self.settings = settings
         self.models = declare_models(sources, settings)
         self._targets: set[str] = set()
-        self._outcomes: dict[str, DataFrame | BuildError] = {}
+        self._outcomes: dict[str, DataFrame | Exception] = {}
         self._locks = {name: Lock() for name in self.models}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -57,10 +57,11 @@ class Build:
             if name not in self._outcomes:
                 try:
                     self._outcomes[name] = self._produce(self.models[name])
-                except BuildError as error:
+                except Exception as error:
+                    # Remembered, so that each dependant doesn't attempt the same work again.
                     self._outcomes[name] = error
         outcome = self._outcomes[name]
-        if isinstance(outcome, BuildError):
+        if isinstance(outcome, Exception):
             raise outcome
         return outcome
 

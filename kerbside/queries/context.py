@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.build import Build
+from kerbside.session import split_hot_join_keys
 from kerbside.settings import Mode, Settings
 from kerbside.sources.warehouse import Warehouse
 
@@ -13,14 +14,21 @@ from kerbside.sources.warehouse import Warehouse
 SETTINGS = Settings(mode=Mode.HISTORY, now=datetime(2026, 10, 5, 22, 30, tzinfo=UTC))
 
 
+def open_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The raw tables in a folder."""
+    split_hot_join_keys(spark)
+    return Warehouse(spark, data_dir)
+
+
 def new_build(spark: SparkSession, data_dir: str, mode: Mode = Mode.HISTORY) -> Build:
     """A build from the raw tables in a folder into a new scratch warehouse."""
-    return Build(Warehouse(spark, data_dir), Warehouse.scratch(spark), replace(SETTINGS, mode=mode))
+    settings = replace(SETTINGS, mode=mode)
+    return Build(open_tables(spark, data_dir), Warehouse.scratch(spark), settings)
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table."""
-    return Warehouse(spark, data_dir).read(name)
+    return open_tables(spark, data_dir).read(name)
 
 
 def models(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

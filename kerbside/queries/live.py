@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.facts import schedule_of
 from kerbside.operators.frames import union_all
 from kerbside.operators.supply import known_calls
-from kerbside.queries.context import SETTINGS, models, raw
+from kerbside.queries.context import SETTINGS, models, open_tables, raw
 from kerbside.sources.storage import pin
 from kerbside.sources.streams import DRAIN, MessageLog, TableLog, follow_table, replay_table
 from kerbside.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def _drain(log: MessageLog, warehouse: Warehouse, topics: Sequence[consumer.Topi
 
 def _consumed(spark: SparkSession, data_dir: str, topic: consumer.Topic) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    _drain(TableLog(Warehouse(spark, data_dir)), warehouse, [topic])
+    _drain(TableLog(open_tables(spark, data_dir)), warehouse, [topic])
     return warehouse.read(topic.table)
 
 
@@ -81,7 +81,7 @@ def consume_topics_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_refresh_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the realtime tables batch by batch on top of the history; return the delay mart."""
-    sources, warehouse = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    sources, warehouse = open_tables(spark, data_dir), Warehouse.scratch(spark)
     events = pin(schedule_of(*models(spark, data_dir, "fact_stop_events")))
     messages = replay_table(sources, "topic_messages", _BATCHES)
     history = sources.read("rt_trip_updates")
@@ -94,7 +94,7 @@ def stream_refresh_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the newest-update table by merging the raw rows in batch by batch."""
     warehouse = Warehouse.scratch(spark)
-    updates = replay_table(Warehouse(spark, data_dir), "rt_trip_updates", _BATCHES)
+    updates = replay_table(open_tables(spark, data_dir), "rt_trip_updates", _BATCHES)
     await_jobs(upsert.start_upsert(updates, warehouse))
     return warehouse.read(upsert.LATEST_UPDATES)
 
@@ -102,7 +102,7 @@ def stream_latest_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered messages, and count what remains per topic and key."""
     warehouse = Warehouse.scratch(spark)
-    messages = replay_table(Warehouse(spark, data_dir), "topic_messages", _BATCHES)
+    messages = replay_table(open_tables(spark, data_dir), "topic_messages", _BATCHES)
     await_jobs(distinct.start_distinct_messages(messages, warehouse))
     return distinct.message_volumes(warehouse.read(distinct.DISTINCT_MESSAGES))
 
@@ -111,7 +111,7 @@ def stream_route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay board: reported delay per route in five-minute windows."""
     warehouse = Warehouse.scratch(spark)
     calls = known_calls(*models(spark, data_dir, "stg_stop_times", "stg_trips"))
-    updates = follow_table(Warehouse(spark, data_dir), "rt_trip_updates", DRAIN)
+    updates = follow_table(open_tables(spark, data_dir), "rt_trip_updates", DRAIN)
     await_jobs(delay_board.start_delay_board(updates, calls, warehouse, SETTINGS.zone))
     return delay_board.route_delays(warehouse)
 
@@ -119,7 +119,7 @@ def stream_route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's spells in service."""
     warehouse = Warehouse.scratch(spark)
-    updates = follow_table(Warehouse(spark, data_dir), "rt_trip_updates", DRAIN)
+    updates = follow_table(open_tables(spark, data_dir), "rt_trip_updates", DRAIN)
     await_jobs(monitors.start_vehicle_sessions(updates, warehouse))
     return monitors.vehicle_sessions(warehouse)
 
@@ -127,6 +127,6 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls, failures and source lag per feed in sliding ten-minute windows."""
     warehouse = Warehouse.scratch(spark)
-    status = follow_table(Warehouse(spark, data_dir), "rt_feed_status", DRAIN)
+    status = follow_table(open_tables(spark, data_dir), "rt_feed_status", DRAIN)
     await_jobs(monitors.start_feed_health(status, warehouse))
     return monitors.feed_health(warehouse)

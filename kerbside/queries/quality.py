@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.operators import audits, checks, downloads, feed_health, geography
 from kerbside.operators.frames import union_all
 from kerbside.plans.models import REALTIME_STAGING
-from kerbside.queries.context import SETTINGS, models, new_build, raw
+from kerbside.queries.context import SETTINGS, models, new_build, open_tables, raw
 from kerbside.session import concurrently
 from kerbside.settings import Mode
-from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.consumer import DEFAULT_TOPICS, WIRE_TRIP_UPDATES
 
 _HISTORY_START = datetime(2026, 9, 29, 14, 30, tzinfo=UTC)
@@ -55,12 +54,12 @@ def check_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that aren't the number or date that they should be."""
-    return audits.unreadable_values(Warehouse(spark, data_dir).read)
+    return audits.unreadable_values(open_tables(spark, data_dir).read)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the ids that link the raw tables are null or lead nowhere."""
-    return audits.dangling_ids(Warehouse(spark, data_dir).read)
+    return audits.dangling_ids(open_tables(spark, data_dir).read)
 
 
 def check_dropped_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans import build
-from kerbside.queries.context import SETTINGS, built, new_build
+from kerbside.queries.context import SETTINGS, built, new_build, open_tables
 from kerbside.settings import Mode
 from kerbside.sources.boundaries import describe_areas
 from kerbside.sources.warehouse import Warehouse
@@ -14,12 +14,12 @@ from kerbside.sources.warehouse import Warehouse
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and check all 23 tables in demo mode, and report their sizes."""
     settings = replace(SETTINGS, mode=Mode.DEMO)
-    return build.build_warehouse(Warehouse(spark, data_dir), Warehouse.scratch(spark), settings)
+    return build.build_warehouse(open_tables(spark, data_dir), Warehouse.scratch(spark), settings)
 
 
 def refresh_realtime_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the realtime tables from updates fetched since local yesterday; return the mart."""
-    return build.refresh_live(Warehouse(spark, data_dir), Warehouse.scratch(spark), SETTINGS)
+    return build.refresh_live(open_tables(spark, data_dir), Warehouse.scratch(spark), SETTINGS)
 
 
 def stg_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Results never depend on these; they only affect speed and resource use.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -16,7 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _FORCE_SKEW_JOIN: "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -36,6 +38,15 @@ def create_session(master: str | None = None, conf: dict[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Have Spark split hot join keys in a session made elsewhere, unless its owner has decided.
+
+    By default it leaves a hot key in one task if the next step groups by the same key.
+    """
+    if spark.conf.get(_FORCE_SKEW_JOIN, None) is None:
+        spark.conf.set(_FORCE_SKEW_JOIN, "true")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
