@@ -4,7 +4,7 @@
 turns numbers and objects into text when a text field is expected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +44,22 @@ def _text_conditions(path: str, kind: DataType) -> Iterator[str]:
         yield f"({path} IS NULL OR schema_of_variant({path}) IN ('STRING', 'VOID'))"
 
 
-def with_document(frame: DataFrame, name: str, raw: str, schema: StructType) -> DataFrame:
+def with_document(
+    frame: DataFrame, name: str, raw: str, schema: StructType, free_text: Collection[str] = ()
+) -> DataFrame:
     """Add the column ``name`` with the JSON object in ``raw``, an expression of text or bytes.
 
     It is null unless ``raw`` is exactly one UTF-8 JSON object whose known fields have the types
-    of ``schema``. Unknown fields are ignored and absent ones are null.
+    of ``schema``. Unknown fields are ignored and absent ones are null. The top-level fields in
+    ``free_text`` may hold any value, which is kept as text.
     """
     # Inside an envelope, anything after the object is a syntax error or a second element.
     text = f"""concat('{{"documents":[', try_validate_utf8(string({raw})), '],"closed":true}}')"""
     envelope = record(documents=ArrayType(_text_as_variant(schema)), closed=FLAG, corrupt=TEXT)
     document = f"get({name}.documents, 0)"
     intact = f"{name}.corrupt IS NULL AND {name}.closed AND size({name}.documents) = 1"
-    sound = " AND ".join([intact, *_text_conditions(document, schema)])
+    strictly_typed = StructType([field for field in schema if field.name not in free_text])
+    sound = " AND ".join([intact, *_text_conditions(document, strictly_typed)])
     checked = F.expr(f"if({sound}, cast({document} AS {schema.simpleString()}), NULL)")
     parsed = frame.withColumn(name, evaluated_once(F.from_json(F.expr(text), envelope, _OPTIONS)))
     return parsed.withColumn(name, evaluated_once(checked))

@@ -10,6 +10,8 @@ _FIRST_EPOCH = -62_135_596_800
 _LAST_EPOCH = 253_402_300_799
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The usual spelling, which Spark's cast reads as it is, and then all accepted ones.
+_PLAIN_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)\z"
 _ISO_TIME = (
     r"\A(?!0000)(?<year>[0-9]{4})-?(?<month>[0-9]{2})-?(?<day>[0-9]{2})"
     r"(?:[T ](?<hour>[0-9]{2})(?::?(?<minute>[0-9]{2})"
@@ -60,12 +62,13 @@ def iso_instant(text: Column) -> Column:
         text, "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}${offset}"
     )
     zero_filled = F.regexp_replace(spelled, r"(?<=[T:.])(?![0-9])", "00")
-    return F.concat(zero_filled, F.when(has_offset(text), "").otherwise("Z")).try_cast("timestamp")
+    respelled = F.concat(zero_filled, F.when(has_offset(text), "").otherwise("Z"))
+    return F.when(text.rlike(_PLAIN_ISO_TIME), text).otherwise(respelled).try_cast("timestamp")
 
 
 def written_date(text: Column) -> Column:
-    """The date as written in ISO 8601 text: the sender's local date, not the UTC date."""
-    return _reshape_iso(text, "${year}-${month}-${day}").try_cast("date")
+    """The date as written in valid ISO 8601 text: the sender's local date, not the UTC date."""
+    return dashed_date(F.replace(text, F.lit("-"))).try_cast("date")
 
 
 def zoneless(micros: Column) -> Column:

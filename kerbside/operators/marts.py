@@ -23,30 +23,41 @@ def mart_stop_map(events: DataFrame) -> DataFrame:
 
 def mart_route_trip_counts(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Distinct scheduled trips per route name and transport type."""
+    named = routes.where("route_short_name IS NOT NULL").select("route_id", *_ROUTE_LABEL)
     return (
-        trips.join(routes.where("route_short_name IS NOT NULL"), "route_id")
+        trips.join(named.distinct(), "route_id")
         .groupBy(*_ROUTE_LABEL)
         .agg(F.count_distinct("trip_id").alias("total_trips"))
     )
 
 
 def mart_route_lengths(trips: DataFrame, shapes: DataFrame, routes: DataFrame) -> DataFrame:
-    """Mean, least and greatest length of each route's shapes, however many trips use them."""
-    lengths = shapes.where("max_shape_dist_traveled > 0").select(
-        "shape_id", billionths(F.col("max_shape_dist_traveled")).alias("length")
-    )
-    mean = rounded_quotient(F.sum("length"), F.count("*"))
-    return (
+    """Mean, least and greatest length of each route's shapes, however many trips use them.
+
+    A route that is listed twice counts its shapes twice.
+    """
+    length = billionths(F.col("max_shape_dist_traveled"))
+    per_route = (
         trips.select("route_id", "shape_id")
         .distinct()
-        .join(lengths, "shape_id")
-        .join(routes, "route_id")
+        .join(shapes.where("max_shape_dist_traveled > 0"), "shape_id")
+        .groupBy("route_id")
+        .agg(
+            F.sum(length).alias("total"),
+            F.min(length).alias("shortest"),
+            F.max(length).alias("longest"),
+            F.count("*").alias("shapes"),
+        )
+    )
+    mean = rounded_quotient(F.sum("total"), F.sum("shapes"))
+    return (
+        routes.join(per_route, "route_id")
         .groupBy("route_id", *_ROUTE_LABEL)
         .agg(
             ratio_to_hundredths(mean, F.lit(NANO)).alias("avg_length_km"),
-            ratio_to_hundredths(F.min("length"), F.lit(NANO)).alias("min_length_km"),
-            ratio_to_hundredths(F.max("length"), F.lit(NANO)).alias("max_length_km"),
-            F.count("*").alias("shape_count"),
+            ratio_to_hundredths(F.min("shortest"), F.lit(NANO)).alias("min_length_km"),
+            ratio_to_hundredths(F.max("longest"), F.lit(NANO)).alias("max_length_km"),
+            F.sum("shapes").alias("shape_count"),
         )
     )
 

@@ -206,7 +206,7 @@ def decode_feed_status(messages: DataFrame) -> DataFrame:
         .when(~instants.has_offset(status.polled_at), "the poll time has no offset")
     )
     return (
-        with_document(messages, "status", "msg_value", POLL_STATUS)
+        with_document(messages, "status", "msg_value", POLL_STATUS, free_text=["error_message"])
         .withColumn("polled_at", instants.iso_instant(status.polled_at))
         .withColumn("problem", problem)
     )

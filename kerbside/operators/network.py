@@ -4,8 +4,6 @@ Stops are linked through their trips. The pairs of stops that share a trip are n
 their number grows with the square of the trip's length.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from kerbside.functions.text import fingerprint
 from kerbside.functions.transport import RAIL
 from kerbside.operators import graph
 from kerbside.operators.ordered import ordered_groups
-from kerbside.operators.supply import service_dates
 from kerbside.sources.storage import pin
 
 
@@ -32,9 +29,14 @@ def network_components(calls: DataFrame) -> DataFrame:
     return stops.join(pin(components), "leader").drop("leader")
 
 
-def _ordered_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+def _ordered_calls(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """The calls of the given trips that have a sequence, marked if the trip is by rail."""
-    modes = trips.groupBy("trip_id").agg(F.bool_or(F.col("route_type") == RAIL).alias("by_rail"))
+    rail = routes.where(F.col("route_type") == RAIL).selectExpr("route_id", "true AS by_rail")
+    modes = (
+        trips.join(pin(rail.distinct()), "route_id", "left")
+        .groupBy("trip_id")
+        .agg(F.bool_or("by_rail").alias("by_rail"))
+    )
     calls = stop_times.where("stop_sequence IS NOT NULL").withColumnRenamed("stop_id", "node")
     return calls.join(pin(modes), "trip_id")
 
@@ -52,7 +54,7 @@ def _one_trip_per_pattern(calls: DataFrame) -> DataFrame:
 
 def rides_from_rail(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """The fewest rides from any rail stop to each stop; null where there is no way."""
-    calls = _ordered_calls(stop_times, trips.join(routes, "route_id", "left"))
+    calls = _ordered_calls(stop_times, trips, routes)
     calls = _one_trip_per_pattern(pin(calls.select("trip_id", "stop_sequence", "node", "by_rail")))
 
     def ride_once(reached: DataFrame) -> DataFrame:
@@ -69,11 +71,10 @@ def rides_from_rail(stop_times: DataFrame, trips: DataFrame, routes: DataFrame)
 
 
 def earliest_arrival_from_rail(
-    stop_times: DataFrame, trips: DataFrame, services: DataFrame, day: date, start_seconds: int
+    stop_times: DataFrame, trips: DataFrame, routes: DataFrame, start_seconds: int
 ) -> DataFrame:
-    """The earliest arrival at each reachable stop, leaving any rail stop at a given time."""
-    running = service_dates(services).where(F.col("service_date") == day)
-    timed = _ordered_calls(stop_times, trips.join(running, "service_id", "left_semi")).select(
+    """The earliest arrival at each stop by one day's trips, leaving any rail stop at a time."""
+    timed = _ordered_calls(stop_times, trips, routes).select(
         "trip_id",
         "stop_sequence",
         "node",

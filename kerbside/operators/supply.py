@@ -1,5 +1,7 @@
 """What the timetable offers: service per day, headways and flows between areas."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def service_dates(services: DataFrame) -> DataFrame:
     )
 
 
+def trips_running_on(trips: DataFrame, services: DataFrame, day: date) -> DataFrame:
+    """The trips whose service runs on a date."""
+    flag = F.col((*WEEKDAYS, *WEEKEND)[day.weekday()])
+    in_season = F.lit(day).between(F.col("start_date"), F.col("end_date"))
+    return trips.join(services.where(in_season & (flag == 1)), "service_id", "left_semi")
+
+
 def _daily_runs(trips: DataFrame, dates: DataFrame, *measures: str) -> DataFrame:
     """Per date and route, the number of distinct trips and the sums of their ``measures``.
 
@@ -102,7 +111,7 @@ def stop_headways(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     lines = trips.withColumn("direction_id", read_integer(F.col("direction_id")))
     departures = (
         stop_times.withColumn("seconds", clock_seconds(F.col("departure_time")))
-        .join(lines, "trip_id")
+        .join(pin(lines.select("trip_id", *line).distinct()), "trip_id")
         .select(*line, "stop_id", "seconds")
         .distinct()
     )

@@ -75,8 +75,11 @@ def rides_from_rail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_arrival_from_rail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest arrival at each stop, leaving any rail stop at 08:00 on the demo day."""
-    inputs = models(spark, data_dir, "stg_stop_times", "dim_trips", "dim_services")
-    return network.earliest_arrival_from_rail(*inputs, SETTINGS.demo_day, _MORNING_START_SECONDS)
+    stop_times, trips, routes, services = models(
+        spark, data_dir, "stg_stop_times", "stg_trips", "dim_routes", "dim_services"
+    )
+    running = supply.trips_running_on(trips, services, SETTINGS.demo_day)
+    return network.earliest_arrival_from_rail(stop_times, running, routes, _MORNING_START_SECONDS)
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,13 @@ DISTINCT_MESSAGES = "distinct_messages"
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
-def without_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def without_copies(
+    rows: DataFrame, columns: Sequence[str], watermark: tuple[str, str] | None = None
+) -> DataFrame:
     """One row of each set that agrees in ``columns``, however far apart they arrive.
 
+    A ``watermark``, given as a time column and a delay, lets older rows be forgotten and ignored.
+
     The state holds a 32-byte digest per distinct row rather than the row. Streaming
     de-duplication has no step before its shuffle, so each Arrow batch first drops its own copies;
     otherwise a flood of one message would all land in one task.
@@ -31,7 +35,10 @@ def without_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), _FULL_PRECISION), 256))
     marked = rows.withColumn("digest", digest)
-    return marked.mapInArrow(thin, marked.schema).dropDuplicates(["digest"]).drop("digest")
+    thinned, key = marked.mapInArrow(thin, marked.schema), ["digest"]
+    if watermark:
+        thinned, key = thinned.withWatermark(*watermark), [*key, watermark[0]]
+    return thinned.dropDuplicates(key).drop("digest")
 
 
 def start_distinct_messages(messages: Stream, warehouse: Warehouse) -> StreamingQuery:

@@ -30,10 +30,6 @@ _FEED_HEALTH = "feed_health_windows"
 _SIGHTINGS = "vehicle_sightings"
 
 
-def _watermarked(rows: DataFrame, column: str, lateness: str | None) -> DataFrame:
-    return rows.withWatermark(column, lateness) if lateness else rows
-
-
 def _start_board(name: str, groups: Stream, warehouse: Warehouse) -> StreamingQuery:
     def versioned(rows: DataFrame, number: int) -> DataFrame:
         return rows.withColumn("version", F.lit(number).cast("bigint"))
@@ -53,7 +49,8 @@ def start_feed_health(
     status: Stream, warehouse: Warehouse, lateness: str | None = None
 ) -> StreamingQuery:
     """Start or resume the feed monitor. Wholly equal status rows count once."""
-    polls = _watermarked(without_copies(status.rows, status.rows.columns), "polled_at", lateness)
+    watermark = ("polled_at", lateness) if lateness else None
+    polls = without_copies(status.rows, status.rows.columns, watermark)
     worked = F.col("http_success")
     lag = F.unix_seconds("polled_at") - F.unix_seconds("feed_timestamp")
     measures = {
@@ -86,10 +83,11 @@ def start_vehicle_sessions(
     single value and, with late rows allowed, write all sessions again after every batch.
     """
     heard = raw.rows.where("vehicle_id IS NOT NULL").withColumn("seen_at", fetch_time())
+    if lateness:
+        heard = heard.withWatermark("seen_at", lateness)
     slot = F.window("seen_at", f"{SESSION_GAP.seconds} seconds")
     sightings = (
-        _watermarked(heard, "seen_at", lateness)
-        .groupBy("vehicle_id", "trip_id", slot)
+        heard.groupBy("vehicle_id", "trip_id", slot)
         .agg(
             F.min("seen_at").alias("since"),
             F.max("seen_at").alias("until"),

@@ -249,7 +249,7 @@ class Network(random.Random):
                 "feed_timestamp": self.rarely([None, 0, "1", 1.5], 1791000000, 0.3),
                 "entity_count": self.rarely([None, "2", 2.0], 0),
                 "http_success": self.rarely([None, 1, "true"], False),
-                "error_message": self.choice([None, "", "timeout"]),
+                "error_message": self.choice([None, "", 503]),
             }
             rows.append(("gtfs.feed_status", b"", json.dumps(status).encode(), None))
         damaged = [

@@ -173,6 +173,16 @@ def test_a_late_row_merges_two_sessions_unless_lateness_is_limited(
     assert [n for (n,) in rows_of(monitors.vehicle_sessions(warehouse), "updates")] == sessions
 
 
+def test_limited_lateness_releases_the_feed_monitors_state(spark, tmp_path, warehouse):
+    times = [utc("2026-10-05") + timedelta(hours=hour) for hour in range(6)]
+    add_file(tmp_path, "rt_feed_status", [(t.date(), t, "f", t, 1, True, None) for t in times])
+    status = follow_table(Warehouse(spark, str(tmp_path)), "rt_feed_status", DRAIN)
+    job = monitors.start_feed_health(status, warehouse, lateness="10 minutes")
+    await_jobs(job)
+    assert monitors.feed_health(warehouse).count() == 12
+    assert sorted(state.numRowsTotal for state in job.lastProgress.stateOperators) == [1, 2]
+
+
 def report(trip: str, day: int, service_day: str | None = "2026-10-01") -> dict:
     at = utc(f"2026-10-{day:02}")
     return {
