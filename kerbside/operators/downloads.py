@@ -13,6 +13,7 @@ from kerbside.functions.csv_text import data_lines, header_line, is_record, pars
 from kerbside.functions.text import fingerprint
 from kerbside.operators.ordered import first_row, ordered_groups
 from kerbside.schemas import TIMETABLE_FILES, TRIPS, TimetableFile
+from kerbside.sources.storage import pin
 
 _DOWNLOAD = ["feed_name", "downloaded_at"]
 _FILE_NAMES = [file.name for file in TIMETABLE_FILES]
@@ -72,7 +73,14 @@ def _file_verdicts(files: DataFrame) -> DataFrame:
     return first_row(verdicts, [*_DOWNLOAD, "file_name"], [F.desc("file_id")])
 
 
-def download_log(files: DataFrame) -> DataFrame:
+def not_yet_logged(files: DataFrame, log: DataFrame) -> DataFrame:
+    """The files that were downloaded after their feed's last download in a log."""
+    progress = log.groupBy("feed_name").agg(F.max("downloaded_at").alias("logged_until"))
+    marked = files.join(pin(progress), "feed_name", "left")
+    return marked.where("logged_until IS NULL OR downloaded_at > logged_until").drop("logged_until")
+
+
+def download_log(files: DataFrame, earlier_hashes: DataFrame | None = None) -> DataFrame:
     """What the loader does with each declared file of each download.
 
     A download is ``unchanged`` if it equals the feed's latest earlier download without a failure.
@@ -80,7 +88,8 @@ def download_log(files: DataFrame) -> DataFrame:
     are ``not_reached``. ``content_hash`` is set only for a download without a failure.
 
     Whether a download fails depends on its content alone, so the history needn't be replayed step
-    by step: each sound download is compared with the sound one before it.
+    by step: each sound download is compared with the sound one before it, and a feed's first with
+    its row in ``earlier_hashes``.
     """
     turn, failed_turn = F.col("turn"), F.col("failed_turn")
     declared = F.when(turn.isNotNull(), F.struct(turn, F.struct("file_id", "line_count")))
@@ -95,6 +104,11 @@ def download_log(files: DataFrame) -> DataFrame:
         .withColumn("sound", failed_turn.isNull())
     )
     history = ordered_groups(downloads, ["feed_name", "sound"], ["downloaded_at"])
+    compared = history.with_previous("earlier_hash", F.col("content_hash"))
+    if earlier_hashes is not None:
+        stored = earlier_hashes.selectExpr("feed_name", "content_hash AS stored_hash")
+        compared = compared.join(stored, "feed_name", "left")
+        compared = compared.withColumn("earlier_hash", F.coalesce("earlier_hash", "stored_hash"))
     file = F.try_element_at("six_files", turn)
     outcome = (
         F.when(F.col("sound") & (F.col("content_hash") == F.col("earlier_hash")), "unchanged")
@@ -104,8 +118,7 @@ def download_log(files: DataFrame) -> DataFrame:
         .otherwise("loaded")
     )
     return (
-        history.with_previous("earlier_hash", F.col("content_hash"))
-        .select("*", F.posexplode(F.lit(_FILE_NAMES)).alias("turn", "file_name"))
+        compared.select("*", F.posexplode(F.lit(_FILE_NAMES)).alias("turn", "file_name"))
         .select(
             *_DOWNLOAD,
             "file_name",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import read_integer
 from kerbside.functions.sphere import EARTH_RADIUS_M, distance_m, unit_vector
 from kerbside.operators.dimensions import located_points
-from kerbside.operators.ordered import first_row, ordered_groups
+from kerbside.operators.ordered import first_row, ordered_groups_with_copies
 from kerbside.sources.storage import pin
 
 _AXES = ["x", "y", "z"]
@@ -29,12 +29,13 @@ def shape_length_audit(points: DataFrame, shapes: DataFrame, tolerance: float =
             F.col("shape_pt_lon").alias("lon"),
         )
         .where("sequence IS NOT NULL")
-        .distinct()
     )
+    point = ["sequence", "lat", "lon"]
     step_m = distance_m(F.col("before.lat"), F.col("before.lon"), F.col("lat"), F.col("lon"))
     lengths = (
-        ordered_groups(path, ["shape_id"], ["sequence", "lat", "lon"])
-        .with_previous("before", F.struct("lat", "lon"))
+        ordered_groups_with_copies(path, ["shape_id"], point)
+        .with_previous("before", F.struct(point))
+        .where(~F.struct(point).eqNullSafe(F.col("before")))
         .groupBy("shape_id")
         .agg(F.count("*").alias("points"), (F.sum(step_m) / 1000).alias("measured_km"))
     )

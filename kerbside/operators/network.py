@@ -11,7 +11,7 @@ from kerbside.functions.clock import clock_seconds
 from kerbside.functions.text import fingerprint
 from kerbside.functions.transport import RAIL
 from kerbside.operators import graph
-from kerbside.operators.ordered import ordered_groups
+from kerbside.operators.ordered import ordered_groups_with_copies
 from kerbside.sources.storage import pin
 
 
@@ -87,7 +87,7 @@ def earliest_arrival_from_rail(
     along = ["stop_sequence", "departs", "arrives", "node"]
     lane = F.when(F.col("departs") < F.col("latest_so_far"), F.col("stop_sequence"))
     calls = pin(
-        ordered_groups(timed.distinct(), ["trip_id"], along)
+        ordered_groups_with_copies(timed, ["trip_id"], along)
         .with_running("latest_so_far", F.col("departs"), F.max)
         .select(*timed.columns, lane.alias("lane"))
     )

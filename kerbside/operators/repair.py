@@ -33,111 +33,100 @@ def reprojected(areas: DataFrame) -> DataFrame:
     )
 
 
-def _point(lon: Column, lat: Column) -> Column:
-    return F.named_struct(F.lit("lon"), lon, F.lit("lat"), lat)
-
-
-def _start(edge: Column) -> Column:
-    return _point(edge.lon1, edge.lat1)
-
-
-def _end(edge: Column) -> Column:
-    return _point(edge.lon2, edge.lat2)
-
-
 def _rings(areas: DataFrame) -> DataFrame:
-    """One row per ring with its edges of non-zero length, and a grid size that suits its area."""
-    edges = F.filter(F.expr(RING_EDGES), lambda edge: _start(edge) != _end(edge))
+    """One row per ring, closed and without doubled points, with a grid size that suits its area."""
+    tidied = "filter(concat(ring, slice(ring, 1, 1)), (p, i) -> NOT p <=> get(ring, i - 1))"
     return (
-        areas.where("polygons IS NOT NULL")
-        .selectExpr("*", f"{EXTENT} / pow(size({POSITIONS}), 2 / 3) AS cell")
+        areas.selectExpr("*", f"{EXTENT} / pow(size({POSITIONS}), 2 / 3) AS cell")
         .selectExpr("feature_id", "cell", "posexplode(flatten(polygons)) AS (ring_no, ring)")
-        .select("feature_id", "ring_no", "cell", edges.alias("edges"))
-        .withColumn("edge_count", F.size("edges"))
+        .withColumn("ring", F.expr(tidied))
+        .where("size(ring) > 3")
     )
 
 
 def _edges(rings: DataFrame) -> DataFrame:
-    return rings.select("*", F.posexplode("edges").alias("edge_no", "edge")).drop("edges")
+    """One row per edge of each ring, from point ``p`` to point ``q``."""
+    ends = "transform(slice(ring, 2, size(ring)), (q, i) -> named_struct('p', ring[i], 'q', q))"
+    return (
+        rings.selectExpr("*", "size(ring) - 2 AS last_no")
+        .selectExpr("*", f"posexplode({ends}) AS (edge_no, ends)")
+        .selectExpr(*_EDGE, "last_no", "cell", "ends.*")
+    )
 
 
-def _contacts(rings: DataFrame) -> DataFrame:
-    """Each point where an edge meets another of its area that isn't its neighbour in a ring."""
+def _side(edge: str, point: str) -> str:
+    """SQL for a number that is positive left of an edge, negative right of it, and 0 in line."""
+    along = f"({edge}.q.lon - {edge}.p.lon) * ({point}.lat - {edge}.p.lat)"
+    return f"{along} - ({edge}.q.lat - {edge}.p.lat) * ({point}.lon - {edge}.p.lon)"
 
-    def cells(one_end: Column, other_end: Column) -> Column:
-        ends = (F.floor(end / F.col("cell")) for end in (one_end, other_end))
-        return F.explode(F.sequence(*ends))
 
-    edge = F.col("edge")
+def _contacts(rings: DataFrame) -> DataFrame:
+    """Each point where an edge meets another of its area that isn't its neighbour in a ring.
+
+    Only edges that share a grid cell are compared.
+    """
+    cells = "explode(sequence(floor(p.{0} / cell), floor(q.{0} / cell)))".format
     binned = (
         _edges(rings)
-        .withColumn("x", cells(edge.lon1, edge.lon2))
-        .withColumn("y", cells(edge.lat1, edge.lat2))
-        .select("feature_id", "x", "y", F.struct(*_EDGE[1:], "edge_count", "edge.*").alias("a"))
+        .selectExpr("*", f"{cells('lon')} AS x")
+        .selectExpr("*", f"{cells('lat')} AS y")
+        .selectExpr("feature_id", "x", "y", "struct(ring_no, edge_no, last_no, p, q) AS a")
     )
-    a, b = F.col("a"), F.col("b")
-    apart = b.edge_no - a.edge_no
-    neighbours = (a.ring_no == b.ring_no) & ((apart == 1) | (apart == a.edge_count - 1))
-
-    def side(of: Column, point: Column) -> Column:
-        return (of.lon2 - of.lon1) * (point.lat - of.lat1) - (of.lat2 - of.lat1) * (
-            point.lon - of.lon1
+    # An end that touches the other edge is taken as it is, so that both edges get the same point.
+    meeting = """CASE
+        WHEN ap = 0 THEN a.p WHEN aq = 0 THEN a.q WHEN bp = 0 THEN b.p WHEN bq = 0 THEN b.q
+        ELSE named_struct(
+            'lon', a.p.lon + ap / (ap - aq) * (a.q.lon - a.p.lon),
+            'lat', a.p.lat + ap / (ap - aq) * (a.q.lat - a.p.lat)
         )
-
-    tips = [(b, _start(a)), (b, _end(a)), (a, _start(b)), (a, _end(b))]
-    a1, a2, b1, b2 = (side(other, tip) for other, tip in tips)
-    share = a1 / (a1 - a2)
-    inner = _point(a.lon1 + share * (a.lon2 - a.lon1), a.lat1 + share * (a.lat2 - a.lat1))
-    meeting = F.coalesce(*(F.when(side(other, tip) == 0, tip) for other, tip in tips), inner)
+    END"""
     return (
         binned.join(binned.withColumnRenamed("a", "b"), ["feature_id", "x", "y"])
-        .where((a < b) & ~neighbours)
-        .where((F.signum(a1) != F.signum(a2)) & (F.signum(b1) != F.signum(b2)))
-        .select("feature_id", meeting.alias("point"), F.inline(F.array(a, b)))
+        .where("a < b AND NOT (a.ring_no = b.ring_no AND b.edge_no - a.edge_no IN (1, a.last_no))")
+        .selectExpr(
+            "*",
+            f"{_side('b', 'a.p')} AS ap",
+            f"{_side('b', 'a.q')} AS aq",
+            f"{_side('a', 'b.p')} AS bp",
+            f"{_side('a', 'b.q')} AS bq",
+        )
+        .where("sign(ap) != sign(aq) AND sign(bp) != sign(bq)")
+        .selectExpr("feature_id", f"{meeting} AS point", "inline(array(a, b))")
         .select(*_EDGE, "point")
         .distinct()
     )
 
 
+def _in_order(value: str, order: str) -> Column:
+    """An aggregate that lists parts of one geometry, which is no larger than its input row."""
+    return F.expr(f"sort_array(collect_list(struct({order}, {value} AS value))).value")
+
+
 def _simple_rings(rings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Closed rings without crossings. Areas without a contact keep theirs."""
-    closed = F.concat(F.transform("edges", _start), F.array(_start(F.get("edges", 0))))
-    kept = rings.join(contacts, "feature_id", "left_anti").select(
-        "feature_id", "ring_no", closed.alias("ring")
-    )
-    edge, point = F.col("edge"), F.col("point")
-    cut = F.struct(F.hypot(point.lon - edge.lon1, point.lat - edge.lat1), point)
-    cuts = F.sort_array(F.collect_list(F.when(point.isNotNull(), cut))).point
+    """Rings without crossings. Areas without a contact keep theirs; the others are retraced."""
+    kept = rings.join(contacts, "feature_id", "left_anti").drop("cell")
     untangled = (
         _edges(rings.join(contacts, "feature_id", "left_semi"))
         .join(contacts, _EDGE, "left")
-        .groupBy(*_EDGE, "edge")
-        .agg(cuts.alias("cuts"))
+        .groupBy(*_EDGE, "p", "q")
+        .agg(_in_order("point", "hypot(point.lon - p.lon, point.lat - p.lat)").alias("cuts"))
         .groupBy("feature_id")
-        # The pieces of one geometry, which arrived as one row.
-        .agg(F.collect_list(F.concat(F.array(_start(edge)), "cuts", F.array(_end(edge)))))
-        .toDF("feature_id", "paths")
+        .agg(F.expr("collect_list(concat(array(p), array_compact(cuts), array(q))) AS paths"))
         .select("feature_id", F.posexplode(retraced(F.col("paths"))).alias("ring_no", "ring"))
     )
     return kept.unionByName(untangled)
 
 
-def _signed_area() -> Column:
-    """The area of ``ring`` in square degrees; positive if it runs anticlockwise."""
-    base = F.get("ring", 0).lat
-
-    def add_trapezium(total: Column, edge: Column) -> Column:
-        return total + (edge.lon1 - edge.lon2) * ((edge.lat1 - base) + (edge.lat2 - base)) / 2
-
-    return F.aggregate(F.expr(RING_EDGES), F.lit(0.0), add_trapezium)
-
-
 def _assembled(rings: DataFrame) -> DataFrame:
     """Polygons from simple rings. One inside an odd number of others is a hole of the smallest."""
-    ring = F.col("ring")
-    rings = pin(rings.withColumn("area", _signed_area())).where("area != 0")
-    probes = rings.select(
-        "feature_id", "ring_no", *(((ring[0][c] + ring[1][c]) / 2).alias(c) for c in ("lon", "lat"))
+    trapezium = "(e.lon1 - e.lon2) * ((e.lat1 - ring[0].lat) + (e.lat2 - ring[0].lat)) / 2"
+    anticlockwise_area = f"aggregate({RING_EDGES}, 0D, (total, e) -> total + {trapezium})"
+    rings = pin(rings.selectExpr("*", f"{anticlockwise_area} AS area")).where("area != 0")
+    probes = rings.selectExpr(
+        "feature_id",
+        "ring_no",
+        "(ring[0].lon + ring[1].lon) / 2 AS lon",
+        "(ring[0].lat + ring[1].lat) / 2 AS lat",
     )
     outlines = rings.selectExpr(
         "feature_id AS owner",
@@ -148,23 +137,18 @@ def _assembled(rings: DataFrame) -> DataFrame:
         points_in_areas(probes, outlines, ["owner", "outline"])
         .where("owner = feature_id AND outline.ring_no != ring_no")
         .groupBy("feature_id", "ring_no")
-        .agg(F.when(F.count("*") % 2 == 1, F.min("outline").ring_no).alias("shell_no"))
+        .agg(F.expr("if(count(*) % 2 = 1, min(outline).ring_no, NULL) AS shell_no"))
     )
-    is_hole = F.isnotnull("shell_no")
-    directed = F.when(is_hole == (F.col("area") > 0), F.reverse(ring)).otherwise(ring)
+    directed = "if((shell_no IS NULL) = (area > 0), ring, reverse(ring))"
     return (
         rings.join(holes, ["feature_id", "ring_no"], "left")
         .groupBy("feature_id", F.coalesce("shell_no", "ring_no").alias("polygon_no"))
-        .agg(_in_order(directed, is_hole, F.col("ring_no")).alias("rings"))
+        .agg(_in_order(directed, "shell_no, ring_no").alias("rings"))
         .groupBy("feature_id")
-        .agg(_in_order(F.col("rings"), F.col("polygon_no")).alias("polygons"))
+        .agg(_in_order("rings", "polygon_no").alias("polygons"))
     )
 
 
-def _in_order(value: Column, *order: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
-
-
 def repaired_areas(areas: DataFrame) -> DataFrame:
     """Named polygons with valid geometry, and the number of points where their rings had met.
 

@@ -10,6 +10,7 @@ from kerbside.operators.facts import schedule_of
 from kerbside.operators.frames import union_all
 from kerbside.operators.supply import known_calls
 from kerbside.queries.context import SETTINGS, models, open_tables, raw
+from kerbside.session import concurrently
 from kerbside.sources.storage import pin
 from kerbside.sources.streams import DRAIN, MessageLog, TableLog, follow_table, replay_table
 from kerbside.sources.warehouse import Warehouse
@@ -82,8 +83,11 @@ def consume_topics_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_refresh_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the realtime tables batch by batch on top of the history; return the delay mart."""
     sources, warehouse = open_tables(spark, data_dir), Warehouse.scratch(spark)
-    events = pin(schedule_of(*models(spark, data_dir, "fact_stop_events")))
-    messages = replay_table(sources, "topic_messages", _BATCHES)
+    events, messages = concurrently(
+        spark,
+        lambda: pin(schedule_of(*models(spark, data_dir, "fact_stop_events"))),
+        lambda: replay_table(sources, "topic_messages", _BATCHES),
+    )
     history = sources.read("rt_trip_updates")
     await_jobs(
         refresh.start_refresh(messages, history, events, warehouse, SETTINGS.zone, _end_of_log)

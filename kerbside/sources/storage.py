@@ -95,6 +95,11 @@ def pin(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def file_count(frame: DataFrame) -> int:
+    """The number of files that a frame reads, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of all tables that a frame reads, from Spark's file listing."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()

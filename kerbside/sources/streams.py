@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.schemas import RAW_TABLES
-from kerbside.sources.storage import is_file, scratch_folder
+from kerbside.sources.storage import file_count, is_file, scratch_folder
 from kerbside.sources.warehouse import Warehouse
 
 _BATCH_BYTES_PER_CORE = 128 << 20
+_REPLAY_FILES_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -82,15 +83,17 @@ def follow_table(warehouse: Warehouse, name: str, policy: FlushPolicy = CONTINUO
 def replay_table(warehouse: Warehouse, name: str, batches: int) -> Stream:
     """A raw table as a finite stream of about so many batches, for a backfill.
 
-    The table is read in place, unless it has too few files to be divided.
+    A table that is large for the cluster takes more batches. It is read in place, unless it has
+    too few files to be divided.
     """
     spark, table, path = warehouse.spark, warehouse.read(name), warehouse.path(name)
-    if len(table.inputFiles()) < batches:
+    if file_count(table) < batches:
         path = scratch_folder(spark)
         rows_per_file = math.ceil(table.count() / batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    most_files = _REPLAY_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files_per_batch = min(math.ceil(file_count(table) / batches), most_files)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return Stream(reader.parquet(path), DRAIN)
 

@@ -49,7 +49,7 @@ class Layout:
     def writer(self, frame: DataFrame) -> DataFrameWriter:
         if self.partition_by or self.cluster_by:
             # Unlike repartition, rebalance splits a hot day or route over several tasks.
-            frame = frame.hint("rebalance", *self.partition_by, *self.cluster_by[:1])
+            frame = frame.hint("rebalance", *(self.partition_by or self.cluster_by[:1]))
             frame = frame.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         return frame.write.partitionBy(*self.partition_by)
 

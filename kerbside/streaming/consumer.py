@@ -69,6 +69,16 @@ FEED_STATUS = Topic(
 DEFAULT_TOPICS = (TRIP_UPDATES, FEED_STATUS)
 
 
+def _time_of(batch: Batch, topic: Topic, warehouse: Warehouse, clock: Clock) -> datetime:
+    """When a batch was first attempted. A retry after midnight must choose the same partitions."""
+    note = f"attempts/{topic.name}"
+    load_id, _, time = (warehouse.note(note) or "").partition(" ")
+    if load_id != batch.load_id:
+        time = clock().isoformat()
+        warehouse.set_note(note, f"{batch.load_id} {time}")
+    return datetime.fromisoformat(time)
+
+
 def store_messages(
     topic: Topic,
     warehouse: Warehouse,
@@ -80,7 +90,7 @@ def store_messages(
 
     ``also`` is given the same rows, while the decoded messages are still cached.
     """
-    decoded = topic.decode(batch.rows, clock()).persist()
+    decoded = topic.decode(batch.rows, _time_of(batch, topic, warehouse, clock)).persist()
     try:
         rows = topic.rows(decoded)
         unreadable = decoded.where("problem IS NOT NULL").select(*batch.rows.columns, "problem")

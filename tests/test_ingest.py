@@ -6,13 +6,16 @@ import zipfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.plans import ingest
 from kerbside.schemas import CALENDAR, SHAPES, TIMETABLE_FILES
 from kerbside.sources.fetched import read_timetable_archives
+from kerbside.sources.storage import pin
 from kerbside.sources.timetable import HeaderError, inspect_snapshot
 from kerbside.sources.warehouse import Warehouse
-from tests.support import assert_rows, configured, frame, rows_of
+from tests.awkward import awkward_tables
+from tests.support import assert_rows, configured, frame, rows_of, utc
 
 
 @pytest.fixture
@@ -102,16 +105,35 @@ def test_downloaded_archives_are_loaded_skipped_or_refused(spark, tmp_path, ware
         os.utime(path, (0, 86400 * (day + 1)))
 
     log = ingest.load_downloads(read_timetable_archives(spark, str(tmp_path / "zips")), warehouse)
-    found = {
-        (at.day, name): o for at, name, o in rows_of(log, "downloaded_at", "file_name", "outcome")
-    }
+    outcomes = rows_of(log, "downloaded_at", "file_name", "outcome")
+    found = {(at.day, name): outcome for at, name, outcome in outcomes}
     assert [[found[day, file.name] for file in TIMETABLE_FILES] for day in (2, 3, 4)] == [
         ["missing", *["loaded"] * 5],
         ["missing", "loaded", "failed", *["not_reached"] * 3],
         ["unchanged"] * 6,
     ]
-    assert rows_of(warehouse.read("feed_gtfs_shapes"), "feed_name", "shape_id") == [
-        ("coast", "first")
-    ]
-    assert rows_of(warehouse.read("feed_gtfs_stops"), "stop_id") == [("new",)]
+    assert rows_of(warehouse.read("feed_gtfs_shapes"), "shape_id") == [("first",)]
+    assert rows_of(warehouse.read("feed_gtfs_stops"), "feed_name", "stop_id") == [("coast", "new")]
     assert [at.day for (at,) in rows_of(warehouse.read("feed_hashes"), "downloaded_at")] == [4]
+
+
+def test_downloads_loaded_in_two_runs_with_a_failure_equal_one_run(spark, warehouse, monkeypatch):
+    files = pin(frame(spark, "timetable_files", awkward_tables(1)["timetable_files"]))
+    at_once = Warehouse.scratch(spark)
+    ingest.load_downloads(files, at_once)
+
+    late = (files.downloaded_at > utc("2026-10-01 08:00")) & (files.feed_name != "c")
+    ingest.load_downloads(files.where(~late), warehouse)
+    replace = Warehouse.replace
+
+    def break_off_in_trips(target, name, rows):
+        failing = F.raise_error(F.concat(F.lit("failure made up for the test "), "feed_name"))
+        broken = rows.withColumn("feed_name", failing.cast("string"))
+        return replace(target, name, broken if name == "feed_gtfs_trips" else rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr(Warehouse, "replace", break_off_in_trips)
+        ingest.load_downloads(files.where(late), warehouse)
+    ingest.load_downloads(files, warehouse)
+    for table in ("download_log", "feed_hashes", *(f"feed_{f.table}" for f in TIMETABLE_FILES)):
+        assert rows_of(warehouse.read(table)) == rows_of(at_once.read(table)), table

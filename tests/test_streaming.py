@@ -75,7 +75,9 @@ class Drill:
 def test_consumer_neither_loses_nor_doubles(spark, tmp_path, warehouse, topic, query):
     drill = Drill(spark, tmp_path, "topic_messages")
     log = TableLog(drill.sources)
-    drill.run(lambda: consumer.start_consumer(log, warehouse, [topic], DRAIN, clock)[0])
+    # The retry comes a day after the failed attempt.
+    times = [clock() + timedelta(days=1), clock(), clock()]
+    drill.run(lambda: consumer.start_consumer(log, warehouse, [topic], DRAIN, times.pop)[0])
     drill.expect(warehouse.read(topic.table), query)
     assert any(Path(warehouse.path(topic.table)).glob(f"{topic.partition_date}=2026-10-06"))
     set_aside = rows_of(warehouse.read(topic.rejects_table), "message_id")
