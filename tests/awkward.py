@@ -159,9 +159,7 @@ class Network(random.Random):
     def report(self) -> tuple[str, int, str, date, datetime, datetime]:
         trip, sequence, stop, seconds = self.choice(self.calls)
         day = self.choice(DAYS)
-        due = (datetime(day.year, day.month, day.day) + timedelta(seconds=seconds)).replace(
-            tzinfo=ZONE
-        )
+        due = datetime(day.year, day.month, day.day, tzinfo=ZONE) + timedelta(seconds=seconds)
         arrival = datetime.fromtimestamp(due.timestamp() + self.randrange(-200, 4000), ZONE)
         fetched = datetime.fromtimestamp(
             due.timestamp() // 900 * 900 - self.randrange(5) * 900, ZONE

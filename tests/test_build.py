@@ -75,9 +75,8 @@ def test_a_strict_build_of_clean_data_can_be_repeated(town, warehouse):
     assert len(sizes) == 23 and all(rows for _, rows in sizes)
     assert rows_of(build_warehouse(town, warehouse, STRICT)) == sizes
 
-    assert partitions(warehouse, "stg_rt_demo_day") == partitions(warehouse, "fact_rt_updates") == [
-        "10-05"
-    ]
+    for table in ("stg_rt_demo_day", "fact_rt_updates"):
+        assert partitions(warehouse, table) == ["10-05"]
     assert_rows(warehouse.read("mart_network_kpi"), [(2, 2, 1, 'Currie, "1"', "1", 1, 12)])
     assert_rows(warehouse.read("mart_area_service"), [("Town", 2, 1, 2)])
     assert_rows(warehouse.read("mart_route_lengths"), [("r", "1", None, 3, 2.68, 2.68, 2.68, 1)])
@@ -91,9 +90,8 @@ def test_a_strict_build_of_clean_data_can_be_repeated(town, warehouse):
 
 def test_empty_sources_give_empty_tables_and_a_failed_demo_check(spark, tmp_path, warehouse):
     sizes = build_warehouse(Warehouse(spark, raw_folder(tmp_path / "raw")), warehouse, SETTINGS)
-    assert rows_of(sizes.where("row_count > 0")) == [
-        ("mart_network_kpi", 1)
-    ] and sizes.count() == 23
+    assert rows_of(sizes.where("row_count > 0")) == [("mart_network_kpi", 1)]
+    assert sizes.count() == 23
     assert_rows(warehouse.read("mart_network_kpi"), [(0, 0, 0, None, None, None, None)])
     results = rows_of(warehouse.read("checks/stg_rt_demo_day"), "check_name", "passed")
     assert results == [("demo_rows", False), ("unique_key", True)]
@@ -110,9 +108,8 @@ def test_an_unreadable_row_is_set_aside_and_stops_only_its_dependants_when_stric
     Build(town, warehouse, SETTINGS).write(*targets)
     assert rows_of(warehouse.read("dim_routes"), "route_id") == [("r",)]
     finding = {"column_name": "route_type", "raw_value": "bus"}
-    assert rows_of(warehouse.read("rejects/stg_routes"), "route_id", "unreadable") == [
-        ("x", [finding])
-    ]
+    rejects = warehouse.read("rejects/stg_routes")
+    assert rows_of(rejects, "route_id", "unreadable") == [("x", [finding])]
 
 
 def test_strict_mode_also_guards_models_that_are_not_written(town, warehouse):
@@ -144,9 +141,8 @@ def test_live_refresh_moves_its_window_and_checks_freshness(town, warehouse):
     assert warehouse.read("mart_delay_propagation").count() == 2
 
     refresh_live(town, warehouse, replace(SETTINGS, now=utc("2026-10-06 13:30")))
-    assert partitions(warehouse, "stg_rt_live_window") == partitions(
-        warehouse, "fact_rt_updates"
-    ) == ["10-06"]
+    for table in ("stg_rt_live_window", "fact_rt_updates"):
+        assert partitions(warehouse, table) == ["10-06"]
 
 
 def test_settings_are_validated():

@@ -119,9 +119,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, folder):
     assert [row[:3] for row in found] == sql_rows(counts, folder)
 
     shares = dict(rows_of(stops, "stop_id", "profile"))
-    points, cluster = np.array([shares[row[0]] for row in found]), np.array(
-        [row[3] for row in found]
-    )
+    points = np.array([shares[row[0]] for row in found])
+    cluster = np.array([row[3] for row in found])
     assert set(cluster) == set(range(6))
     means = np.array([points[cluster == k].mean(axis=0) for k in range(6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)

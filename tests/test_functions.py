@@ -79,9 +79,8 @@ def test_delay_counts_turns_of_the_local_minute(spark):
 def test_scheduled_datetime_rolls_over_and_ignores_clock_changes(spark):
     cases = [(date(2026, 10, 3), 26 * 3600 + 1800), (date(2026, 10, 3), 2**62), (None, 1)]
     due = clock.scheduled_datetime(F.col("day"), F.col("s"))
-    assert evaluate(spark, "day date, s long", cases, due) == [
-        datetime(2026, 10, 4, 2, 30), None, None
-    ]
+    found = evaluate(spark, "day date, s long", cases, due)
+    assert found == [datetime(2026, 10, 4, 2, 30), None, None]
 
 
 def test_iso_times_keep_their_written_date(spark):

@@ -86,9 +86,8 @@ def test_boundaries_load_again_only_when_they_change(spark, warehouse):
             frame(spark, "area_features", [(1, *names, geometry)]), warehouse
         )
 
-    assert [load("A", None), load("A", None), load(None, "A"), load("B", None)] == [
-        True, False, True, True
-    ]
+    assert load("A", None) and not load("A", None)
+    assert load(None, "A") and load("B", None)
     assert rows_of(warehouse.read("stg_areas"), "lga_name") == [("B",)]
 
 

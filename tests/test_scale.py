@@ -28,9 +28,8 @@ def test_models_need_no_broadcast_nested_loop_or_python(spark, sources, warehous
 def test_superseded_updates_are_dropped_before_the_only_shuffle(sources):
     plan = plan_of(updates.newest(updates.typed_updates(sources.read("rt_trip_updates"))))
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-    assert steps.count("Exchange") == 1 and steps.index("WindowGroupLimit") < steps.index(
-        "Exchange"
-    )
+    assert steps.count("Exchange") == 1
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
 def test_date_scopes_reach_the_parquet_reader(spark, sources):

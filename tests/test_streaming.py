@@ -37,8 +37,9 @@ def failing_after(method: str) -> Iterator[None]:
         write(*args, **kwargs)
         raise ConnectionError("failure made up for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        StreamingQueryException, match="made up"
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        pytest.raises(StreamingQueryException, match="made up"),
     ):
         patch.setattr(Warehouse, method, write_and_die)
         yield
