@@ -124,7 +124,7 @@ class Run:
 
     def _policy(self) -> streams.FlushPolicy:
         args = self.args
-        return streams.FlushPolicy(args.flush_rows, args.flush_seconds, drain=args.drain)
+        return streams.FlushPolicy(args.flush_rows, args.flush_seconds, args.poll, args.drain)
 
     def _clock(self) -> consumer.Clock:
         return partial(consumer.local_now, self.settings.zone)
@@ -172,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     paced = argparse.ArgumentParser(add_help=False)
     paced.add_argument("--flush-rows", type=int, default=streams.CONTINUOUS.max_rows)
     paced.add_argument("--flush-seconds", type=int, default=streams.CONTINUOUS.max_seconds)
+    paced.add_argument("--poll", type=int, default=streams.CONTINUOUS.poll_seconds, help="seconds")
     paced.add_argument("--drain", action="store_true", help="stop when the input is worked off")
 
     parser = argparse.ArgumentParser("kerbside", description="Public transport analytics on Spark")

@@ -22,16 +22,13 @@ REALTIME_CHECKS = ("poll_fresh", "source_fresh", "demo_rows", "unique_key")
 
 def _results(frame: DataFrame, *checks: tuple[str, str, Column]) -> DataFrame:
     """Evaluate ``(check name, column name, aggregate that counts failures)`` in one pass."""
+    counted = frame.agg(*(failures.alias(f"n{i}") for i, (*_, failures) in enumerate(checks)))
     rows = [
-        F.struct(
-            F.lit(check).alias("check_name"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(failures.cast("bigint"), F.lit(0)).alias("failures"),
-        )
-        for check, column, failures in checks
+        f"'{check}' AS check_name, '{column}' AS column_name, nvl(bigint(n{i}), 0) AS failures"
+        for i, (check, column, _) in enumerate(checks)
     ]
-    results = frame.agg(F.array(*rows).alias("results")).select(F.inline("results"))
-    return results.withColumn("passed", F.col("failures") == 0)
+    listed = ", ".join(f"struct({row})" for row in rows)
+    return counted.selectExpr(f"inline(array({listed}))").selectExpr("*", "failures = 0 AS passed")
 
 
 def not_null(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,12 +52,6 @@ def unique_key(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _results(frame.groupBy(*columns).count(), ("unique_key", ", ".join(columns), repeated))
 
 
-def stop_event_checks(events: DataFrame) -> DataFrame:
-    """Every scheduled event has a trip, a stop and a position that no other event shares."""
-    filled = not_null(events, ["trip_id", "stop_id", "stop_sequence"])
-    return filled.unionByName(unique_key(events, ["trip_id", "stop_sequence"]))
-
-
 def repeated_stop_events(events: DataFrame) -> DataFrame:
     """The trip positions with more than one scheduled event."""
     per_stop = events.groupBy("trip_id", "stop_sequence", "stop_id").count()

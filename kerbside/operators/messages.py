@@ -107,7 +107,7 @@ def decoded_headers(messages: DataFrame) -> DataFrame:
 
 
 def _with_fetch_details(messages: DataFrame, now: datetime) -> DataFrame:
-    """Read the headers of messages whose ``entity`` is decoded, and judge each message."""
+    """Read the headers of messages whose ``entity`` is decoded, and name any problem."""
     fetch_text = F.coalesce(
         header_value(FETCH_HEADER), header_value(LEGACY_FETCH_HEADER), F.lit(now.isoformat())
     )

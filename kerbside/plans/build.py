@@ -87,10 +87,10 @@ class Build:
         self._set_aside(model, self.frames(*model.inputs))
         return self[name]
 
-    def check_results(self, *names: str) -> DataFrame:
-        """Run the declared checks of the named models."""
+    def check_results(self, *names: str, columns_only: bool = False) -> DataFrame:
+        """Run the declared checks of the named models, or just those on single columns."""
         return union_all(
-            self._checked(self.models[name], frame)
+            self._checked(self.models[name], frame, columns_only)
             for name, frame in zip(names, self.frames(*names), strict=True)
         )
 
@@ -146,13 +146,15 @@ class Build:
             raise BuildError({model.name: f"{count} unreadable rows, see rejects/{model.name}"})
 
     def _record_checks(self, model: Model, table: DataFrame) -> DataFrame | None:
-        if model.checks is None:
+        if not model.checks:
             return None
         return self.warehouse.replace(f"checks/{model.name}", self._checked(model, table))
 
     @staticmethod
-    def _checked(model: Model, frame: DataFrame) -> DataFrame:
-        return model.checks(frame).select(F.lit(model.name).alias("model"), "*")
+    def _checked(model: Model, frame: DataFrame, columns_only: bool = False) -> DataFrame:
+        checks = [model.column_checks] if columns_only else model.checks
+        results = union_all(check(frame) for check in checks)
+        return results.select(F.lit(model.name).alias("model"), "*")
 
 
 def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from kerbside.settings import Mode, Settings
 from kerbside.sources.boundaries import named_polygons
 from kerbside.sources.warehouse import UNORDERED, Layout, Warehouse
 
+Check = Callable[[DataFrame], DataFrame]
+
 # The name of the realtime staging table in each mode.
 REALTIME_STAGING = {
     Mode.DEMO: "stg_rt_demo_day",
@@ -27,7 +29,8 @@ class Model:
         transform: Takes the frames named in ``inputs``, in that order.
         inputs: Other models or raw tables.
         rejects: Takes the same frames and returns the rows to set aside.
-        checks: Takes the model's rows and returns check results.
+        column_checks: Takes the model's rows and returns results about single columns.
+        table_checks: The same for rules that span columns or other tables.
         published: Whether a full build writes it.
         pinned: A fact joins it. Even where it isn't a target it goes to a scratch table, so that
             Spark knows its size before choosing between a broadcast and a shuffle.
@@ -38,16 +41,21 @@ class Model:
     inputs: tuple[str, ...]
     layout: Layout = UNORDERED
     rejects: Callable[..., DataFrame] | None = None
-    checks: Callable[[DataFrame], DataFrame] | None = None
+    column_checks: Check | None = None
+    table_checks: Check | None = None
     published: bool = True
     pinned: bool = False
 
+    @property
+    def checks(self) -> list[Check]:
+        return [check for check in (self.column_checks, self.table_checks) if check]
+
 
 def _clustered(*columns: str) -> Layout:
     return Layout(cluster_by=columns)
 
 
-def _identified_by(column: str) -> Callable[[DataFrame], DataFrame]:
+def _identified_by(column: str) -> Check:
     return partial(checks.filled_and_unique, column=column)
 
 
@@ -97,7 +105,7 @@ def _staging(sources: Warehouse, settings: Settings) -> list[Model]:
             ("rt_trip_updates",),
             Layout(partition_by=("ingested_date",)),
             rejects=partial(updates.rejected_updates, settings=settings),
-            checks=partial(checks.realtime_checks, read=sources.read, settings=settings),
+            table_checks=partial(checks.realtime_checks, read=sources.read, settings=settings),
             pinned=True,
         ),
     ]
@@ -110,7 +118,7 @@ def _dimensions() -> list[Model]:
             dimensions.dim_routes,
             ("stg_routes",),
             _clustered("route_type"),
-            checks=_identified_by("route_id"),
+            column_checks=_identified_by("route_id"),
         ),
         Model(
             "dim_services",
@@ -123,7 +131,7 @@ def _dimensions() -> list[Model]:
             dimensions.dim_shapes,
             ("stg_shapes",),
             _clustered("shape_id"),
-            checks=_identified_by("shape_id"),
+            column_checks=_identified_by("shape_id"),
         ),
         Model("dim_areas", dimensions.dim_areas, ("stg_areas",)),
         Model(
@@ -131,7 +139,7 @@ def _dimensions() -> list[Model]:
             dimensions.dim_stops,
             ("stg_stops", "dim_areas"),
             _clustered("lga_name"),
-            checks=_identified_by("stop_id"),
+            column_checks=_identified_by("stop_id"),
             pinned=True,
         ),
         Model(
@@ -139,7 +147,7 @@ def _dimensions() -> list[Model]:
             dimensions.dim_trips,
             ("stg_trips", "dim_routes", "dim_services"),
             _clustered("route_id", "service_id"),
-            checks=_identified_by("trip_id"),
+            column_checks=_identified_by("trip_id"),
             pinned=True,
         ),
     ]
@@ -152,7 +160,8 @@ def _facts(settings: Settings) -> list[Model]:
             facts.fact_stop_events,
             ("stg_stop_times", "dim_trips", "dim_stops"),
             _clustered("route_id", "stop_id"),
-            checks=checks.stop_event_checks,
+            column_checks=partial(checks.not_null, columns=facts.CALL_KEY),
+            table_checks=partial(checks.unique_key, columns=("trip_id", "stop_sequence")),
         ),
         Model(
             "fact_route_segments",
@@ -189,7 +198,7 @@ def _marts(settings: Settings) -> list[Model]:
             "mart_area_service",
             marts.mart_area_service,
             ("fact_stop_events", "dim_areas"),
-            checks=_identified_by("lga_name"),
+            column_checks=_identified_by("lga_name"),
         ),
         Model("mart_corridor_speed", corridor_speed, ("fact_route_segments",)),
         Model("mart_delay_propagation", marts.mart_delay_propagation, ("trip_stop_delays",)),

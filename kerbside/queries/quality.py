@@ -24,11 +24,10 @@ def check_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_model_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null and unique checks declared on single columns of the timetable models."""
     dimensions = ("dim_routes", "dim_trips", "dim_stops", "dim_shapes")
-    build = new_build(spark, data_dir)
-    results = build.check_results(*dimensions, "fact_stop_events", "mart_area_service")
-    return results.where("check_name IN ('not_null', 'unique')").select(
-        "model", "column_name", "check_name", "failures", "passed"
+    results = new_build(spark, data_dir).check_results(
+        *dimensions, "fact_stop_events", "mart_area_service", columns_only=True
     )
+    return results.select("model", "column_name", "check_name", "failures", "passed")
 
 
 def check_unique_stop_event(spark: SparkSession, data_dir: str) -> DataFrame:

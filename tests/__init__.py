@@ -1 +1,5 @@
 """Tests of the kerbside library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbside import Warehouse, create_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import data_folder, raw_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,17 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    return raw_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(1))
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, awkward_folder) -> str:
+    """Raw tables: first the sample, then the small corrupted network."""
+    return data_folder("sf0.01") if request.param == "sample" else awkward_folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

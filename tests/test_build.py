@@ -10,8 +10,9 @@ import pytest
 
 from kerbside import Build, BuildError, Mode, Settings, Warehouse
 from kerbside.cli import main
+from kerbside.plans import export
 from kerbside.plans.build import build_warehouse, refresh_live
-from tests.support import add_file, assert_rows, raw_folder, rows_of, utc
+from tests.support import add_file, assert_rows, frame, raw_folder, rows_of, utc
 
 SETTINGS = Settings(now=utc("2026-10-05 22:30"))
 STRICT = replace(SETTINGS, strict=True)
@@ -145,6 +146,19 @@ def test_live_refresh_moves_its_window_and_checks_freshness(town, warehouse):
         assert partitions(warehouse, table) == ["10-06"]
 
 
+def test_exported_names_survive_the_round_trip(spark, tmp_path):
+    names = ["a\rb", "c\r\nd\n", ' "e", ', "#f\\", "\U0001f68f", " ", "", None]
+    schema = (
+        "stop_id string, stop_name string, total_departures long, route_type long,"
+        " transport_type string"
+    )
+    explorer = frame(spark, schema, [("s", name, 99 - i, 3, "Bus") for i, name in enumerate(names)])
+    records = export.read_busiest_stops(
+        spark, export.write_busiest_stops(explorer, str(tmp_path), 3)
+    )
+    assert_rows(records, [(i + 1, name or None, 99 - i, "Bus") for i, name in enumerate(names)])
+
+
 def test_settings_are_validated():
     with pytest.raises(ValueError, match="mode"):
         Settings(mode="later")

@@ -1,5 +1,6 @@
 """Sketches, the delay forecast and stop clusters keep their promised accuracy."""
 
+import math
 import statistics
 from datetime import date
 
@@ -17,11 +18,6 @@ from tests.support import assert_rows, data_folder, frame, rows_of, sql_rows
 SPLIT_DAY = date(2026, 10, 5)
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_folder("sf0.01")
-
-
 def assert_estimates(found: list[tuple], exact: list[tuple]) -> None:
     """The last three columns are estimates, and all others are exact."""
     estimates = {row[:-3]: row[-3:] for row in found}
@@ -72,11 +68,13 @@ def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, folder):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, folder):
-    return pin(forecast.run_summaries(*models(spark, folder, "run_arrivals", "fact_stop_events")))
+def runs(spark, awkward_folder):
+    inputs = models(spark, awkward_folder, "run_arrivals", "fact_stop_events")
+    return pin(forecast.run_summaries(*inputs))
 
 
-def test_forecast_beats_the_median_change_on_held_out_days(spark, folder):
+def test_forecast_beats_the_median_change_on_held_out_days(spark):
+    folder = data_folder("sf0.01")
     ends = f"""
         SELECT start_date, trip_id, arg_min(delay_minutes, stop_sequence),
                arg_max(delay_minutes, stop_sequence)
@@ -95,7 +93,9 @@ def test_forecast_is_repeatable_and_blind_to_the_outcome(runs):
         return rows_of(result, "start_date", "trip_id", "predicted_delay")
 
     hidden = F.when(F.col("start_date") < SPLIT_DAY, F.col("final_delay")).otherwise(999)
-    assert predictions(runs) == predictions(runs.withColumn("final_delay", hidden).repartition(5))
+    expected = predictions(runs)
+    assert expected and all(math.isfinite(predicted) for *_, predicted in expected)
+    assert predictions(runs.withColumn("final_delay", hidden).repartition(5)) == expected
 
 
 def test_forecast_without_history_keeps_the_first_delay(runs):

@@ -8,7 +8,7 @@ import pytest
 from kerbside.operators import graph
 from kerbside.queries import sql
 from kerbside.queries.analytics import stop_importance
-from tests.support import assert_rows, configured, data_folder, frame, rows_of, sql_rows
+from tests.support import assert_rows, configured, frame, rows_of, sql_rows
 
 
 def test_components_of_long_chains_and_a_hub(spark):
@@ -56,8 +56,7 @@ def test_page_rank_equals_plain_iteration(spark, links):
     assert_rows(graph.page_rank(weighted, steps=7), plain_page_rank(links, 7))
 
 
-def test_stop_importance_on_the_sample(spark):
-    folder = data_folder("sf0.01")
+def test_stop_importance_equals_plain_iteration(spark, folder):
     segments = sql.statement("fact_route_segments")
     links = sql_rows(
         f"SELECT from_stop_id, to_stop_id, count(*) FROM ({segments}) GROUP BY ALL", folder

@@ -5,7 +5,6 @@ import os
 from datetime import date, datetime
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,12 +12,12 @@ from hypothesis import strategies as st
 from kerbside.functions.realtime_wire import WIRE_ENTITY, WIRE_FEED
 from kerbside.functions.wire import Field, decode_batch
 from kerbside.operators import messages
-from kerbside.queries import ingestion, live, quality
+from kerbside.queries import ingestion, live, quality, sql
 from kerbside.schemas import RAW_TABLES
 from kerbside.sources import streams
 from kerbside.sources.fetched import read_feed_snapshots
-from tests.awkward import awkward_tables
-from tests.support import assert_rows, data_folder, frame, raw_folder, rows_of, utc
+from tests.awkward import Network, awkward_tables
+from tests.support import assert_matches_sql, assert_rows, frame, raw_folder, rows_of, utc
 
 NOW = datetime.fromisoformat("2026-10-07T09:00+10:30")
 ONE_STOP = {"id": "e", "trip_update": {"stop_time_update": [{"stop_id": "s"}]}}
@@ -248,23 +247,35 @@ def test_malformed_wire_values_give_null(value):
     assert decode(value, b"\x0a\x01x") == [None, {"id": "x", "trip_update": None}]
 
 
-def test_wire_queries_return_every_stop_update_of_the_sample(spark):
-    folder = data_folder("sf0.01")
-    log = pq.read_table(f"{folder}/topic_messages.parquet").to_pylist()
-    values = {
-        m["message_id"]: m["msg_value"] for m in log if m["topic"] == messages.WIRE_UPDATES_TOPIC
-    }
-    expected = [
-        (message_id, number, entity["id"], stop["stop_sequence"])
-        for message_id, entity in zip(values, decode(*values.values()), strict=True)
-        if entity and entity["trip_update"]
-        for number, stop in enumerate(entity["trip_update"]["stop_time_update"], 1)
-    ]
+def test_binary_messages_give_the_same_rows_as_their_json_twins(spark, tmp_path):
+    network = Network(1)
+    network.timetable()
+    log, sent = [], []
+    for number in range(0, 300, 3):
+        entity, _ = network.entity()
+        as_json = json.dumps(entity).encode()
+        as_wire = encode(entity, WIRE_ENTITY)
+        log += [
+            (number, messages.TRIP_UPDATES_TOPIC, None, as_json, None, NOW),
+            (number + 1, messages.WIRE_UPDATES_TOPIC, None, as_wire, None, NOW),
+            (number + 2, messages.WIRE_UPDATES_TOPIC, None, as_wire[:-1] or None, None, NOW),
+        ]
+        stops = (entity["trip_update"] or {}).get("stop_time_update") or []
+        sent += [(number + 1, n, entity["id"], s.get("stop_id")) for n, s in enumerate(stops, 1)]
+    folder = raw_folder(tmp_path, topic_messages=log)
     decoded = ingestion.decode_wire_updates(spark, folder)
-    assert_rows(decoded.select("message_id", "update_no", "entity_id", "stop_sequence"), expected)
-    assert ("SCHEDULED",) in rows_of(decoded, "schedule_relationship")
+    assert_rows(decoded.select("message_id", "update_no", "entity_id", "stop_id"), sent)
     streamed = live.stream_wire_updates_to_raw(spark, folder)
-    assert_rows(streamed.select("entity_id", "stop_sequence"), [row[2:] for row in expected])
+    assert_matches_sql(streamed, sql.statement("stream_trip_updates_to_raw"), folder)
+
+
+def test_schedule_relationships_are_named_if_listed(spark):
+    numbers = {0: "SCHEDULED", 3: "CANCELED", 5: None, -1: None, 2**32: None, None: None}
+    entities = [{"trip_update": {"trip": {"schedule_relationship": n}}} for n in numbers]
+    log = log_of(spark, [(encode(entity, WIRE_ENTITY), []) for entity in entities])
+    name = "entity.trip_update.trip.schedule_relationship"
+    found = rows_of(messages.with_wire_entity(log), "message_id", name)
+    assert found == list(enumerate(numbers.values()))
 
 
 def test_saved_responses_become_polls(spark, tmp_path):

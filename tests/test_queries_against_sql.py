@@ -8,19 +8,18 @@ from pyspark import inheritable_thread_target
 
 from kerbside.queries import sql
 from kerbside.queries.catalogue import QUERIES
-from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, data_folder, raw_folder
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, data_folder
 
 STATED = [name for name in QUERIES if sql.has_statement(name)]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward_as_if_huge"])
-def comparisons(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def comparisons(request, spark, awkward_folder) -> Iterator[dict[str, Future]]:
     """Runs the selected comparisons a few at a time, since each leaves most cores idle."""
     if request.param == "sample":
         folder, conf = data_folder("sf0.01"), {}
     else:
-        folder, conf = raw_folder(tmp_path_factory.mktemp("raw"), **awkward_tables(1)), AS_IF_HUGE
+        folder, conf = awkward_folder, AS_IF_HUGE
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
