@@ -9,20 +9,28 @@ from kerbside import Warehouse, create_session
 from tests.awkward import awkward_tables
 from tests.support import data_folder, raw_folder
 
+# The tests run many small plans once each and write many small files. The quick compiler alone is
+# fastest for that, and without checksum files Hadoop starts far fewer helper processes.
+_QUICK_LOCAL_RUNS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    conf = {
-        "spark.driver.memory": "6g",
-        # The tests run many small plans once each, which the quick compiler alone does fastest.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        # Neither UTC nor the network's zone, so that any dependence on it shows.
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
+    # The session's zone is neither UTC nor the network's, so that any dependence on it shows.
+    conf = _QUICK_LOCAL_RUNS | {"spark.sql.session.timeZone": "America/St_Johns"}
     session = create_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
