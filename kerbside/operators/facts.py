@@ -29,7 +29,7 @@ def fact_stop_events(
 ) -> DataFrame:
     """Every scheduled call of a known trip, with its stop's details if the stop is known."""
     departure = F.col("departure_time")
-    calls = stop_times.withColumns(
+    calls = ordered.spread_if_small(stop_times, "trip_id").withColumns(
         {
             "scheduled_arrival_seconds": clock.clock_seconds(F.col("arrival_time")),
             "scheduled_departure_seconds": clock.clock_seconds(departure),

@@ -24,6 +24,7 @@ Aggregate = Callable[[Column], Column]
 MAX_GROUP_ROWS = ("spark.kerbside.maxGroupRows", "250000")
 SMALL_INPUT_BYTES = ("spark.kerbside.smallInputBytes", str(16 << 20))
 
+_LEAST_TASK_BYTES = 64 << 10
 _CHUNK = "_chunk"
 # A group that isn't among this many heaviest holds under a thousandth of the rows and stays whole.
 _MOST_SPLIT_GROUPS = 1000
@@ -127,6 +128,17 @@ def _is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= _setting(frame, SMALL_INPUT_BYTES)
 
 
+def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition a small table by some keys, over as many cores as it can keep busy.
+
+    Spark reads a table of a few megabytes in one or two tasks, which would then do all the work
+    up to the next shuffle. A larger table is parallel as it is read, and is left alone.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, input_bytes(frame) // _LEAST_TASK_BYTES)
+    return frame.repartition(tasks, *keys) if tasks > 1 and _is_small(frame) else frame
+
+
 def _split_large(
     frame: DataFrame, keys: Sequence[str], order: Order, merge_copies: bool
 ) -> OrderedGroups:

@@ -8,8 +8,9 @@ import pytest
 
 from kerbside import Build, Mode, Settings, Warehouse
 from kerbside.operators import updates
+from kerbside.operators.ordered import spread_if_small
 from kerbside.sources import storage
-from tests.support import configured, data_folder, plan_of
+from tests.support import AS_IF_HUGE, configured, data_folder, plan_of
 
 
 @pytest.fixture
@@ -32,6 +33,20 @@ def test_superseded_updates_are_dropped_before_the_only_shuffle(sources):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_segments_reuse_the_partitioning_of_the_trip_join(spark, sources, warehouse):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        build = Build(sources, warehouse, Settings())
+        events, segments = map(plan_of, build.frames("fact_stop_events", "fact_route_segments"))
+    assert segments.count("Exchange") == events.count("Exchange")
+
+
+def test_only_a_small_table_is_spread_over_the_cores(spark):
+    table = storage.pin(spark.range(100_000).selectExpr("xxhash64(id) AS key").coalesce(1))
+    assert "Exchange" in plan_of(spread_if_small(table, "key"))
+    with configured(spark, AS_IF_HUGE):
+        assert spread_if_small(table, "key") is table
+
+
 def test_date_scopes_reach_the_parquet_reader(spark, sources):
     raw, day = sources.read("rt_trip_updates"), date(2026, 10, 5)
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
