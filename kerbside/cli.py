@@ -21,7 +21,7 @@ from kerbside.sources import fetched, streams
 from kerbside.sources.boundaries import read_feature_collections
 from kerbside.sources.storage import pin
 from kerbside.sources.timetable import HeaderError
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.warehouse import LayoutError, Warehouse
 from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
 from kerbside.streaming.jobs import await_jobs
 
@@ -221,7 +221,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("kerbside").setLevel(logging.INFO)
     try:
         args.job(Run(SparkSession.getActiveSession() or create_session(), args))
-    except (BuildError, HeaderError) as error:
+    except (BuildError, HeaderError, LayoutError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -12,6 +12,10 @@ from kerbside.schemas import RAW_TABLES
 from kerbside.sources import storage
 
 
+class LayoutError(ValueError):
+    """A stored table isn't arranged as a job needs it to be."""
+
+
 def _folder(column: str, value: date | str | None) -> str:
     return f"{column}={value or '__HIVE_DEFAULT_PARTITION__'}"
 
@@ -103,6 +107,20 @@ class Warehouse:
         frame.write.parquet(self.path(name), mode="append")
         self.create(name, frame.schema)
 
+    def open_for_loads(self, name: str, schema: StructType, partition_date: str) -> None:
+        """Create a table for ``add_load``, or make sure that the existing one consists of loads.
+
+        Spark would silently stop reading files that lie above the folders of the loads.
+        """
+        path = self.path(name)
+        loose = (f"{path}/*.parquet", f"{path}/{partition_date}=*/*.parquet")
+        if storage.is_file(self.spark, path) or any(storage.glob(self.spark, p) for p in loose):
+            raise LayoutError(
+                f"{path} has files that belong to no load; copy its rows to a new folder with"
+                " Warehouse.add_load and stream into that"
+            )
+        self.create(name, schema)
+
     def add_load(
         self, name: str, frame: DataFrame, load_id: str, partition_by: tuple[str, ...] = ()
     ) -> None:

@@ -44,6 +44,9 @@ class Topic:
     def rejects_table(self) -> str:
         return f"rejects/{self.name}"
 
+    def open_table(self, warehouse: Warehouse) -> None:
+        warehouse.open_for_loads(self.table, RAW_TABLES[self.table], self.partition_date)
+
 
 TRIP_UPDATES = Topic(
     messages.TRIP_UPDATES_TOPIC,
@@ -112,9 +115,10 @@ def start_consumer(
     clock: Clock = local_now,
 ) -> list[StreamingQuery]:
     """Start or resume one job per topic, each with its own progress."""
+    for topic in topics:
+        topic.open_table(warehouse)
     jobs = []
     for topic in topics:
-        warehouse.create(topic.table, RAW_TABLES[topic.table])
         store = partial(store_messages, topic, warehouse, clock)
         jobs.append(start_job(topic.name, log.subscribe(topic.name, policy), warehouse, store))
     return jobs

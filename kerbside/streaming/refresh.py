@@ -66,6 +66,7 @@ def start_refresh(
         history: Raw updates that were loaded before.
         events: The stored ``fact_stop_events``, which every batch reads.
     """
+    TRIP_UPDATES.open_table(warehouse)
     update = partial(absorb, warehouse, events, zone)
     if warehouse.note(_HISTORY) != "absorbed":
         update(_HISTORY, history)

@@ -15,7 +15,7 @@ from kerbside.queries import sql
 from kerbside.queries.context import SETTINGS, models
 from kerbside.sources.storage import pin
 from kerbside.sources.streams import DRAIN, FlushPolicy, TableLog, follow_table, replay_table
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.warehouse import LayoutError, Warehouse
 from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
 from kerbside.streaming.jobs import await_jobs, start_job
 from tests.awkward import ZONE, awkward_tables
@@ -255,6 +255,20 @@ def test_a_running_consumer_flushes_by_itself_and_feeds_the_next_job(spark, tmp_
     assert rows_of(monitors.feed_health(warehouse), "empty_polls") == [(1,), (1,)]
 
 
+def test_history_must_be_added_as_a_load_before_consuming_on_top_of_it(spark, tmp_path, warehouse):
+    value = json.dumps({"trip_update": {"trip": {"trip_id": "new"}, "stop_time_update": [{}]}})
+    log = [{"topic": consumer.TRIP_UPDATES.name, "msg_value": value.encode()}]
+    folder = raw_folder(tmp_path, rt_trip_updates=[report("old", 1)], topic_messages=log)
+    foreign = Warehouse(spark, folder)
+    with pytest.raises(LayoutError, match="rt_trip_updates"):
+        consumer.start_consumer(TableLog(foreign), foreign, policy=DRAIN)
+
+    history = foreign.read("rt_trip_updates")
+    warehouse.add_load("rt_trip_updates", history, "history", ("ingested_date",))
+    await_jobs(*consumer.start_consumer(TableLog(foreign), warehouse, policy=DRAIN))
+    assert rows_of(warehouse.read("rt_trip_updates"), "trip_id") == [("new",), ("old",)]
+
+
 def test_default_flush_limits():
     assert FlushPolicy().kafka_options == {"minOffsetsPerTrigger": "5000", "maxTriggerDelay": "30s"}
     assert DRAIN.trigger == {"availableNow": True}
