@@ -26,18 +26,18 @@ def _renamed(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Rows ``(node, leader)`` for the text edges ``(a, b)``; connected nodes share a leader.
+    """Rows ``(node, leader)`` for the edges ``(a, b)``; connected nodes share a leader.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the
     lowest-ranked node known to be connected to it, under a new hash ranking in each pass. The
     graph shrinks by a constant factor per pass whatever its diameter. A task first collapses the
     edges that it holds, so a hub sends one row per task to the shuffle and not one per edge.
     """
-    levels = []
+    levels, node = [], edges.schema["a"].dataType.simpleString()
     for seed in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
         ranked = edges.withColumns(ranks)
-        stars = pin(ranked.mapInArrow(collapse_to_stars, "node string, leader string, rank long"))
+        stars = pin(ranked.mapInArrow(collapse_to_stars, f"node {node}, leader {node}, rank long"))
         leaders = pin(first_row(stars, ["node"], ["rank", "leader"]).drop("rank"))
         levels.append(leaders)
         links = stars.selectExpr("node AS a", "leader AS b")
