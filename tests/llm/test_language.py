@@ -9,7 +9,7 @@ from kerbside.llm import queries
 from kerbside.llm.arrays import offsets_of
 from kerbside.llm.language import identify_languages, train_language_profiles, viterbi
 from tests.llm.corpus import DOCUMENTS, by_id, cluttered, documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame
 
 LABELLED = "lang string, text string"
 SYLLABLES = {"aa": "th er on ing wh", "bb": "sch ung keit ü zu", "cc": "пр ов ни ст ая"}
@@ -41,7 +41,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 
 def test_mixed_text_is_labelled_span_by_span(spark, profiles):
-    parts = [("bb", speech("bb", 60)), ("aa", speech("aa", 25)), ("cc", "ст"), ("aa", speech("aa", 9))]
+    parts = [("bb", speech("bb", 60)), ("aa", speech("aa", 25))]
+    parts += [("cc", "ст"), ("aa", speech("aa", 9))]
     text = "😀 İ " + ". ".join(part for _, part in parts)
     row = identify_languages(documents(spark, [text]), profiles).first()
     assert [(span.lang, text[span.start : span.end]) for span in row.lang_spans] == [
@@ -67,7 +68,7 @@ def test_odd_rows(spark, profiles):
 
 def test_empty_tables(spark, profiles):
     untrained = train_language_profiles(frame(spark, LABELLED, []))
-    assert rows_of(identify_languages(documents(spark, ["a"]), untrained), "lang_pred") == [("und",)]
+    assert by_id(identify_languages(documents(spark, ["a"]), untrained), "lang_pred") == ["und"]
     assert identify_languages(documents(spark, []), profiles).collect() == []
 
 

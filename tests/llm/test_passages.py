@@ -37,11 +37,12 @@ def tangled(spark, tmp_path_factory):
     ]
     texts += [f"{prose(500 + n, 20)}\n{footer}\t\t{prose(600 + n, n)}" for n in range(60)]
     texts += [" ".join(pick.choices("01", weights=(9, 1), k=400)) for _ in range(10)]
-    texts += [None, "", " \n", "la " * 35, "li " * 36, "lo " * 3000, prose(2, 50) + " " + prose(2, 50)]
+    texts += [None, "", " \n", "la " * 35, "li " * 36, "lo " * 3000, f"{prose(2, 50)} " * 2]
     texts += [f"{prose(3, 30_000)} {', '.join(passage[:20]).upper()}", "Été x y", "tiny", "item"]
     docs = [*enumerate(texts), *[(900, prose(4, 40)), (None, prose(5, 34))] * 2, (0, footer)]
-    items = [(10, " ".join(passage[:40])), (9, " ".join(passage[20:60])), (9, "Tiny item"), (1, "lo")]
-    items += [(2, None), (3, "?!"), (None, footer), (4, "été"), (5, "Été X Y"), (6, "0 " * 14)]
+    items = [(10, " ".join(passage[:40])), (9, " ".join(passage[20:60])), (9, "Tiny item")]
+    items += [(1, "lo"), (2, None), (3, "?!"), (None, footer)]
+    items += [(4, "été"), (5, "Été X Y"), (6, "0 " * 14)]
     return write_corpus(spark, tmp_path_factory.mktemp("tangled"), docs, items * 2)
 
 
@@ -83,7 +84,8 @@ def test_a_benchmark_in_several_shards_gives_the_same_findings(spark, tangled):
 
 
 def test_a_twentieth_of_hit_words_drops_a_document(spark):
-    docs = cluttered(documents(spark, [f"secret {prose(1, 19)}", f"secret {prose(1, 20)}", None, ""]))
+    texts = [f"secret {prose(1, 19)}", f"secret {prose(1, 20)}", None, ""]
+    docs = cluttered(documents(spark, texts))
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, "Secret!")]))
     assert kept.columns == docs.columns and by_id(kept, "doc_id") == [1, 2, 3]
     assert drop_contaminated(docs, frame(spark, ITEMS, [])).count() == 4

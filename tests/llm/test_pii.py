@@ -43,7 +43,8 @@ def spans_of(spark, texts):
 
 def test_checksums_catch_a_wrong_digit():
     assert passes_luhn("4111111111111111") and not passes_luhn("4111111111111112")
-    assert passes_mod97("GB82 WEST 1234 5698 7654 32") and not passes_mod97("GB82WEST12345698765433")
+    assert passes_mod97("GB82 WEST 1234 5698 7654 32")
+    assert not passes_mod97("GB82WEST12345698765433")
 
 
 def test_core_kinds_equal_a_plain_search_on_tangled_text(spark):
@@ -89,7 +90,7 @@ def test_odd_rows(spark):
     long = f"{'a' * 1_000_000}@ {'1' * 1_000_000} {'0' * 5000}1.2.3.4 a@b.example"
     null, empty, found = spans_of(spark, [None, "", long])
     assert null == empty == []
-    assert [(span.kind, span.end) for span in found] == [("ip", len(long) - 12), ("email", len(long))]
+    assert [(s.kind, s.end) for s in found] == [("ip", len(long) - 12), ("email", len(long))]
     repeated = frame(spark, DOCUMENTS, [(None, "a@b.example"), (1, "a@b.example")] * 2)
     assert list(map(len, by_id(find_personal_data(repeated), "personal_data"))) == [1] * 4
     assert spans_of(spark, []) == [] == mask_personal_data(documents(spark, [])).collect()

@@ -61,7 +61,8 @@ def test_held_out_documents_are_judged_as_labelled(spark, sample):
     judged = scores.where("held_out").join(queries.read_table(spark, sample, "labels"), "doc_id")
     right = judged.selectExpr("quality", "int(predicted = quality) AS right")
     assert scores.columns == ["doc_id", "held_out", "score", "predicted"]
-    assert [share > 0.95 for _, share in rows_of(right.groupBy("quality").avg("right"))] == [True] * 2
+    accuracy = dict(rows_of(right.groupBy("quality").avg("right")))
+    assert accuracy[0] > 0.95 and accuracy[1] > 0.95
 
 
 def test_odd_rows_are_scored_from_their_whole_text(spark, examples):
@@ -84,7 +85,7 @@ def test_unusable_labels_and_repeated_rows_change_nothing(spark, examples):
     extra = frame(spark, DOCUMENTS, [(None, "a"), (70, "b"), (71, "c"), (72, "d")])
     unusable = frame(spark, LABELS, [(None, 1), (70, None), (71, 0), (71, 1), (72, 5), (999, 1)])
     noisy = cluttered(docs.union(docs).union(extra)), labels.union(labels).union(unusable)
-    assert np.array_equal(train_quality_model(*noisy).weights, train_quality_model(*examples).weights)
+    assert np.array_equal(*(train_quality_model(*given).weights for given in (noisy, examples)))
 
 
 def test_the_sample_is_bounded(examples):

@@ -25,7 +25,9 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows, frame
 
-SMALL = small_vocabulary({"a": -3, "b": -3, "aa": -4, "aaa": -4.5, "ab": -2.5, "baab": -5, " a": -2})
+SMALL = small_vocabulary(
+    {"a": -3, "b": -3, "aa": -4, "aaa": -4.5, "ab": -2.5, "baab": -5, " a": -2}
+)
 
 
 def best_score(data):
