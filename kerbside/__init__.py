@@ -3,6 +3,7 @@
 from kerbside.plans.build import Build, BuildError
 from kerbside.session import create_session
 from kerbside.settings import Mode, Settings
-from kerbside.sources.warehouse import Layout, Warehouse
+from kerbside.sources.versions import Layout
+from kerbside.sources.warehouse import Warehouse
 
 __all__ = ["Build", "BuildError", "Layout", "Mode", "Settings", "Warehouse", "create_session"]

@@ -7,12 +7,11 @@ from dataclasses import fields
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.transport import BUS
 from kerbside.operators.supply import known_calls
-from kerbside.plans import export, ingest, publish
+from kerbside.plans import compaction, downloads, export, ingest, publish, relay, revision
 from kerbside.plans.build import Build, BuildError, build_warehouse, refresh_live
 from kerbside.queries.catalogue import QUERIES
 from kerbside.session import create_session
@@ -23,7 +22,7 @@ from kerbside.sources.storage import pin
 from kerbside.sources.timetable import HeaderError
 from kerbside.sources.warehouse import LayoutError, Warehouse
 from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
-from kerbside.streaming.jobs import await_jobs
+from kerbside.streaming.jobs import Job, await_jobs
 
 log = logging.getLogger(__name__)
 
@@ -57,24 +56,28 @@ class Run:
             files = pin(fetched.read_timetable_archives(self.spark, self.args.archives))
         else:
             files = self.raw.read("timetable_files")
-        ingest.load_downloads(files, self.warehouse).groupBy("outcome").count().show()
+        downloads.load_downloads(files, self.warehouse).groupBy("outcome").count().show()
 
     def load_boundaries(self) -> None:
         """Load the council boundaries, unless they are unchanged."""
-        if self.args.geojson:
-            features = pin(read_feature_collections(self.spark, self.args.geojson))
-        else:
-            features = self.raw.read("area_features")
-        ingest.load_boundaries(features, self.warehouse, self.args.repair)
+        ingest.load_boundaries(self._features("area_features"), self.warehouse, self.args.repair)
+
+    def revise_boundaries(self) -> None:
+        """Switch to a new edition of the boundaries, and show what each council gains and loses."""
+        changes = revision.apply_boundary_revision(self._features("area_revisions"), self._build())
+        self.warehouse.replace("reports/council_changes", changes).show()
 
     def publish(self) -> None:
         """Send feed polls to the message log."""
-        if self.args.snapshots:
-            zone = self.settings.zone
-            polls = pin(fetched.read_feed_snapshots(self.spark, self.args.snapshots, zone))
-        else:
-            polls = self.raw.read("feed_polls")
-        publish.publish(polls, self._log())
+        publish.publish(self._polls(), self._log(), self.args.wire)
+
+    def relay(self) -> None:
+        """Publish feed polls, consume them and refresh the live delay mart, all in one run."""
+        relay.relay_polls(self._polls(), self._log(), self.raw, self.warehouse, self.settings)
+
+    def compact(self) -> None:
+        """Rewrite the update history by fetch date, without legacy columns and redelivered rows."""
+        compaction.compact_updates(self.raw.read("rt_trip_updates"), self.warehouse).show()
 
     def consume(self) -> None:
         """Stream the message log into the raw realtime tables."""
@@ -116,6 +119,16 @@ class Run:
     def _build(self) -> Build:
         return Build(self.raw, self.warehouse, self.settings)
 
+    def _features(self, table: str) -> DataFrame:
+        if self.args.geojson:
+            return pin(read_feature_collections(self.spark, self.args.geojson))
+        return self.raw.read(table)
+
+    def _polls(self) -> DataFrame:
+        if folder := self.args.snapshots:
+            return pin(fetched.read_feed_snapshots(self.spark, folder, self.settings.zone))
+        return self.raw.read("feed_polls")
+
     def _log(self) -> streams.MessageLog:
         if self.args.kafka:
             options = dict(option.split("=", 1) for option in self.args.kafka_option)
@@ -132,23 +145,26 @@ class Run:
     def _table(self, name: str) -> streams.Stream:
         return streams.follow_table(self.raw, name, self._policy())
 
-    def _start(self, job: str) -> StreamingQuery:
+    def _known_calls(self) -> DataFrame:
+        return known_calls(*self._build().frames("stg_stop_times", "stg_trips"))
+
+    def _start(self, job: str) -> Job:
         target, zone, lateness = self.warehouse, self.settings.zone, self.args.lateness
         match job:
             case "delay-mart":
                 messages = self._log().subscribe(consumer.TRIP_UPDATES.name, self._policy())
-                history, events = self.raw.read("rt_trip_updates"), target.read("fact_stop_events")
+                history = self.raw.read("rt_trip_updates")
+                events = partial(target.read, "fact_stop_events")
                 return refresh.start_refresh(messages, history, events, target, zone, self._clock())
             case "latest-updates":
                 return upsert.start_upsert(self._table("rt_trip_updates"), target)
             case "distinct-messages":
                 return distinct.start_distinct_messages(self._table("topic_messages"), target)
             case "route-delays":
-                calls = known_calls(*self._build().frames("stg_stop_times", "stg_trips"))
                 updates = self._table("rt_trip_updates")
-                return delay_board.start_delay_board(updates, calls, target, zone)
+                return delay_board.start_delay_board(updates, self._known_calls, target, zone)
             case "feed-health":
-                return monitors.start_feed_health(self._table("rt_feed_status"), target, lateness)
+                return monitors.start_feed_health(self._table("rt_feed_status"), target)
             case "vehicles":
                 updates = self._table("rt_trip_updates")
                 return monitors.start_vehicle_sessions(updates, target, lateness)
@@ -169,6 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     messaging.add_argument("--kafka", metavar="SERVERS", help="default: a table in RAW is the log")
     messaging.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
 
+    polled = argparse.ArgumentParser(add_help=False)
+    polled.add_argument("--snapshots", help="folder of FEED/*.pb (default: the raw table)")
+
     paced = argparse.ArgumentParser(add_help=False)
     paced.add_argument("--flush-rows", type=int, default=streams.CONTINUOUS.max_rows)
     paced.add_argument("--flush-seconds", type=int, default=streams.CONTINUOUS.max_seconds)
@@ -191,8 +210,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command(Run.load_boundaries)
     option("--geojson", help="FeatureCollection files (default: the raw table)")
     option("--repair", action="store_true", help="reproject and make the geometry valid")
-    option = command(Run.publish, messaging)
-    option("--snapshots", help="folder of FEED/*.pb (default: the raw table)")
+    option = command(Run.revise_boundaries)
+    option("--geojson", help="FeatureCollection files (default: the raw table of revisions)")
+    option = command(Run.publish, messaging, polled)
+    option("--wire", action="store_true", help="send the binary encoding in place of JSON")
+    command(Run.relay, messaging, polled, checked)
+    command(Run.compact)
     option = command(Run.consume, messaging, paced)
     option("--wire", action="store_true", help="also consume the binary-encoded topic")
     option = command(Run.build, checked)
@@ -203,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--ingested-on-fetch", action="store_true", help="skip partitions before the window")
     option = command(Run.follow, messaging, paced)
     option("jobs", nargs="+", choices=_STREAMING_JOBS)
-    option("--lateness", help='bound the state of feed-health and vehicles, such as "3 days"')
+    option("--lateness", help='bound the state of the vehicles job, such as "3 days"')
     option = command(Run.export)
     option("folder")
     option("--route-type", type=int, default=BUS)

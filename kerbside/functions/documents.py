@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
-from kerbside.schemas import FLAG, TEXT, record
+from kerbside.schemas import TEXT, record
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -53,13 +53,21 @@ def with_document(
     of ``schema``. Unknown fields are ignored and absent ones are null. The top-level fields in
     ``free_text`` may hold any value, which is kept as text.
     """
-    # Inside an envelope, anything after the object is a syntax error or a second element.
-    text = f"""concat('{{"documents":[', try_validate_utf8(string({raw})), '],"closed":true}}')"""
-    envelope = record(documents=ArrayType(_text_as_variant(schema)), closed=FLAG, corrupt=TEXT)
-    document = f"get({name}.documents, 0)"
-    intact = f"{name}.corrupt IS NULL AND {name}.closed AND size({name}.documents) = 1"
+    # The value goes between two seals in an envelope. They are a hash of it, so it can neither
+    # close the envelope itself nor put a list of its own in place of the one that it is in.
+    value, seal = f"try_validate_utf8(string({raw}))", f"sha1({raw})"
+    sealed = f"""'{{"_seal":"', {seal}, '"}}'"""
+    text = f"""concat('{{"documents":[', {sealed}, ',', {value}, ',', {sealed}, ']}}')"""
+    element = StructType([*_text_as_variant(schema), *record(_seal=TEXT)])
+    envelope = record(documents=ArrayType(element), corrupt=TEXT)
+    document, seals = f"get({name}.documents, 1)", f"{name}.documents._seal"
+    intact = (
+        f"{name}.corrupt IS NULL AND size({seals}) = 3 AND {document} IS NOT NULL"
+        f" AND get({seals}, 0) = {seal} AND get({seals}, 2) = get({seals}, 0)"
+    )
     strictly_typed = StructType([field for field in schema if field.name not in free_text])
     sound = " AND ".join([intact, *_text_conditions(document, strictly_typed)])
-    checked = F.expr(f"if({sound}, cast({document} AS {schema.simpleString()}), NULL)")
+    fields = ", ".join(f"{document}.{field}" for field in schema.names)
+    checked = F.expr(f"if({sound}, cast(struct({fields}) AS {schema.simpleString()}), NULL)")
     parsed = frame.withColumn(name, evaluated_once(F.from_json(F.expr(text), envelope, _OPTIONS)))
     return parsed.withColumn(name, evaluated_once(checked))

@@ -11,6 +11,8 @@ _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 WHOLE = "decimal(38,0)"
 NANO = 10**9
+# Doubles from this size on have no decimals left, and are too large to be summed as billionths.
+HUGE = 1e18
 
 
 def is_integer(text: Column) -> Column:
@@ -29,8 +31,13 @@ def read_integer(text: Column) -> Column:
 
 
 def billionths(value: Column) -> Column:
-    """A double rounded to nine decimals, as a whole number that can be summed exactly."""
-    return (value.try_cast("decimal(27,9)") * NANO).cast("decimal(27,0)")
+    """A double rounded to nine decimals, as a whole number that can be summed exactly.
+
+    A ``HUGE`` value is an error.
+    """
+    overflow = F.raise_error(F.concat(F.lit("too large to sum exactly: "), value.cast("string")))
+    exact = (value.try_cast("decimal(27,9)") * NANO).cast("decimal(27,0)")
+    return F.when(F.abs(value) >= HUGE, overflow).otherwise(exact)
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:

@@ -37,3 +37,10 @@ def as_entity(decoded: Column) -> Column:
     number = decoded.trip_update.trip.schedule_relationship
     name = F.get(F.lit(_SCHEDULE_RELATIONSHIPS), number.try_cast("int"))
     return decoded.withField("trip_update.trip.schedule_relationship", name)
+
+
+def as_wire_entity(entity: Column) -> Column:
+    """An entity with its schedule relationship by number; null if unlisted."""
+    name = entity.trip_update.trip.schedule_relationship
+    number = F.nullifzero(F.array_position(F.lit(_SCHEDULE_RELATIONSHIPS), name)) - 1
+    return entity.withField("trip_update.trip.schedule_relationship", number)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.polygons import EXTENT, RING_EDGES
 
-# Cell sizes in degrees rise by a factor of 8. A geometry too wide for all of them isn't in
-# degrees and contains nothing.
+# Cell sizes in degrees rise by a factor of 8. The largest spans the globe.
 _CELL_SIZES = "array(1 / 64, 1 / 8, 1, 8, 64, 512)"
 _FITTING_CELL = f"get({_CELL_SIZES}, try_cast(ceil(log(8, greatest({EXTENT} * 64, 1))) AS int))"
 _STRIP = "floor({} / cell * 128)"
@@ -30,18 +29,22 @@ _BOWED = "degrees(atan(tan(radians({})) / cos(radians(e.lon2 - e.lon1) / 2)))"
 _ARC_BOUNDS = f"e.lat1, e.lat2, {_BOWED.format('e.lat1')}, {_BOWED.format('e.lat2')}"
 
 # The latitude of edge e at the point's longitude; null if the edge runs along a meridian.
-_ARC_LAT = """degrees(atan(try_divide(
+GREAT_CIRCLES = """degrees(atan(try_divide(
     tan(radians(e.lat1)) * sin(radians(e.lon2 - lon))
         + tan(radians(e.lat2)) * sin(radians(lon - e.lon1)),
     sin(radians(e.lon2 - e.lon1))
 )))"""
-_CROSSES = f"(e.lon1 > lon) != (e.lon2 > lon) AND {_ARC_LAT} > lat"
-_TOUCHES = f"""(e.lon1 - lon) * (e.lon2 - lon) <= 0 AND coalesce(
-    abs({_ARC_LAT} - lat) <= {_ON_EDGE_DEGREES}, (e.lat1 - lat) * (e.lat2 - lat) <= 0
-)"""
-_ENCLOSED = f"""lat >= south AND lat <= north
-    AND size(filter(edges, e -> {_CROSSES})) % 2 = 1
-    AND NOT exists(edges, e -> {_TOUCHES})"""
+STRAIGHT_EDGES = "e.lat1 + (e.lat2 - e.lat1) * try_divide(lon - e.lon1, e.lon2 - e.lon1)"
+
+
+def _enclosed(edge_lat: str) -> str:
+    crosses = f"(e.lon1 > lon) != (e.lon2 > lon) AND {edge_lat} > lat"
+    touches = f"""(e.lon1 - lon) * (e.lon2 - lon) <= 0 AND coalesce(
+        abs({edge_lat} - lat) <= {_ON_EDGE_DEGREES}, (e.lat1 - lat) * (e.lat2 - lat) <= 0
+    )"""
+    return f"""lat >= south AND lat <= north
+        AND size(filter(edges, e -> {crosses})) % 2 = 1
+        AND NOT exists(edges, e -> {touches})"""
 
 
 def _spanned(index: str, one_end: str, other_end: str) -> str:
@@ -61,22 +64,28 @@ def _strips(areas: DataFrame, area_columns: Sequence[str]) -> DataFrame:
             F.expr(f"min(least({_ARC_BOUNDS})) - {_ON_EDGE_DEGREES} AS south"),
             F.expr(f"max(greatest({_ARC_BOUNDS})) + {_ON_EDGE_DEGREES} AS north"),
         )
-        .where("south > -91 AND north < 91")
         .selectExpr("*", f"{_spanned(_BAND, 'south', 'north')} AS band")
     )
 
 
-def points_in_areas(points: DataFrame, areas: DataFrame, area_columns: Sequence[str]) -> DataFrame:
+def points_in_areas(
+    points: DataFrame,
+    areas: DataFrame,
+    area_columns: Sequence[str],
+    edges: str = GREAT_CIRCLES,
+    same: Sequence[str] = (),
+) -> DataFrame:
     """One row per row of ``points`` and each area that contains its ``lon`` and ``lat``.
 
-    ``area_columns`` are added to the row and must identify an area. Edges are great-circle arcs,
-    ring direction doesn't matter, and a point on the boundary is outside. Areas must not cover a
-    pole or cross the antimeridian.
+    A point meets only the areas that agree with it in the columns ``same``. ``area_columns`` are
+    added to the row and must identify an area among those. Ring direction doesn't matter, and a
+    point on the boundary is outside. Areas must be in degrees, and must not cover a pole or cross
+    the antimeridian.
     """
     return (
         points.selectExpr("*", f"explode({_CELL_SIZES}) AS cell")
         .selectExpr("*", f"{_STRIP.format('lon')} AS strip", f"{_BAND.format('lat')} AS band")
-        .join(_strips(areas, area_columns), ["cell", "strip", "band"])
-        .where(_ENCLOSED)
+        .join(_strips(areas, [*same, *area_columns]), [*same, "cell", "strip", "band"])
+        .where(_enclosed(edges))
         .selectExpr(*points.columns, *area_columns)
     )

@@ -10,6 +10,7 @@ from kerbside.functions.instants import compact_date
 from kerbside.functions.numbers import read_integer
 from kerbside.functions.transport import transport_name
 from kerbside.operators.containment import points_in_areas
+from kerbside.operators.repair import reprojected
 
 NO_AREA = "Other"
 
@@ -89,16 +90,25 @@ def dim_shapes(shapes: DataFrame) -> DataFrame:
 
 def dim_areas(areas: DataFrame) -> DataFrame:
     """The council areas that have both a name and a geometry."""
-    return areas.select("feature_id", "lga_name", "polygons").dropna()
+    named = areas.dropna(subset=["feature_id", "lga_name", "polygons"])
+    return named.select("feature_id", "lga_name", "crs", "polygons")
+
+
+def areas_off_the_globe(areas: DataFrame) -> DataFrame:
+    """The areas that can hold no stop: their system is unknown, or their positions impossible."""
+    return reprojected(areas).where("polygons IS NULL").drop("polygons")
 
 
 def dim_stops(stops: DataFrame, areas: DataFrame) -> DataFrame:
-    """Each located stop, once for every area that contains it, or once as ``Other``."""
+    """Each located stop, once for every area that contains it, or once as ``Other``.
+
+    An area may be in any supported coordinate system that its ``crs`` declares.
+    """
     located = stops.where("stop_lat IS NOT NULL AND stop_lon IS NOT NULL").selectExpr(
         "*", "stop_lon AS lon", "stop_lat AS lat"
     )
     places = located.select("lon", "lat").distinct()
-    inside = points_in_areas(places, areas, ["feature_id", "lga_name"])
+    inside = points_in_areas(places, reprojected(areas), ["feature_id", "lga_name"])
     return located.join(inside, ["lon", "lat"], "left").selectExpr(
         *stops.columns, f"coalesce(lga_name, '{NO_AREA}') AS lga_name"
     )

@@ -52,49 +52,40 @@ def header_report(files: DataFrame) -> DataFrame:
     )
 
 
-def _file_verdicts(files: DataFrame) -> DataFrame:
+def judged_files(files: DataFrame) -> DataFrame:
+    """Each file with its digest and, if it is declared, its turn, soundness and data lines."""
     content = F.col("content")
 
     def is_sound(file: TimetableFile) -> Column:
         well_formed = F.forall("lines", lambda line: is_record(line, len(file.columns)))
         return (F.col("header") == file.header) & well_formed
 
-    verdicts = files.withColumns(
-        {"header": header_line(content), "lines": data_lines(content)}
-    ).select(
+    return files.withColumns({"header": header_line(content), "lines": data_lines(content)}).select(
         *_DOWNLOAD,
         "file_name",
         "file_id",
+        "content",
         F.sha2(content, 256).alias("digest"),
         _by_file(TIMETABLE_FILES.index).alias("turn"),
         _by_file(is_sound).alias("sound"),
         F.size("lines").cast("bigint").alias("line_count"),
     )
-    return first_row(verdicts, [*_DOWNLOAD, "file_name"], [F.desc("file_id")])
 
 
-def not_yet_logged(files: DataFrame, log: DataFrame) -> DataFrame:
-    """The files that were downloaded after their feed's last download in a log."""
-    progress = log.groupBy("feed_name").agg(F.max("downloaded_at").alias("logged_until"))
-    marked = files.join(pin(progress), "feed_name", "left")
-    return marked.where("logged_until IS NULL OR downloaded_at > logged_until").drop("logged_until")
-
-
-def download_log(files: DataFrame, earlier_hashes: DataFrame | None = None) -> DataFrame:
-    """What the loader does with each declared file of each download.
+def download_log(judged: DataFrame) -> DataFrame:
+    """What the loader does with each declared file of each download, given ``judged_files``.
 
     A download is ``unchanged`` if it equals the feed's latest earlier download without a failure.
     Otherwise its files are ``missing`` or ``loaded`` in turn until one has ``failed``; the rest
     are ``not_reached``. ``content_hash`` is set only for a download without a failure.
 
     Whether a download fails depends on its content alone, so the history needn't be replayed step
-    by step: each sound download is compared with the sound one before it, and a feed's first with
-    its row in ``earlier_hashes``.
+    by step: each sound download is compared with the sound one before it.
     """
     turn, failed_turn = F.col("turn"), F.col("failed_turn")
     declared = F.when(turn.isNotNull(), F.struct(turn, F.struct("file_id", "line_count")))
     downloads = (
-        _file_verdicts(files)
+        first_row(judged.drop("content"), [*_DOWNLOAD, "file_name"], [F.desc("file_id")])
         .groupBy(_DOWNLOAD)
         .agg(
             fingerprint("file_name", "digest").alias("content_hash"),
@@ -105,10 +96,6 @@ def download_log(files: DataFrame, earlier_hashes: DataFrame | None = None) -> D
     )
     history = ordered_groups(downloads, ["feed_name", "sound"], ["downloaded_at"])
     compared = history.with_previous("earlier_hash", F.col("content_hash"))
-    if earlier_hashes is not None:
-        stored = earlier_hashes.selectExpr("feed_name", "content_hash AS stored_hash")
-        compared = compared.join(stored, "feed_name", "left")
-        compared = compared.withColumn("earlier_hash", F.coalesce("earlier_hash", "stored_hash"))
     file = F.try_element_at("six_files", turn)
     outcome = (
         F.when(F.col("sound") & (F.col("content_hash") == F.col("earlier_hash")), "unchanged")
@@ -145,7 +132,8 @@ def current_hashes(log: DataFrame) -> DataFrame:
 def file_records(files: DataFrame, file: TimetableFile, chosen: DataFrame) -> DataFrame:
     """The records of the versions of a file that ``chosen`` lists by ``file_id``.
 
-    Each record is led by the other columns of its row in ``chosen``.
+    Each record is led by the other columns of its row in ``chosen``. Lines are spread over tasks
+    before they are parsed, since one file can be much larger than the rest.
     """
     labels = [column for column in chosen.columns if column != "file_id"]
     return (
@@ -153,6 +141,7 @@ def file_records(files: DataFrame, file: TimetableFile, chosen: DataFrame) -> Da
         .select("file_id", "content")
         .join(chosen, "file_id")
         .select(*labels, F.explode(data_lines(F.col("content"))).alias("line"))
+        .hint("rebalance")
         .select(*labels, F.inline(F.array(parse_record(F.col("line"), file.schema))))
     )
 

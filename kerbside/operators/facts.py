@@ -10,6 +10,7 @@ from kerbside.operators.dimensions import ROUTE_DETAILS
 CALL_KEY = ["trip_id", "stop_sequence", "stop_id"]
 RUN_KEY = ["trip_id", "start_date"]
 
+_MEASURED = "actual_arrival_time IS NOT NULL AND delay_minutes IS NOT NULL"
 _TRIP_DETAILS = ("route_id", "service_id", "shape_id", "direction_id", *ROUTE_DETAILS)
 _STOP_DETAILS = ("stop_name", "stop_lat", "stop_lon", "lga_name")
 _SCHEDULE_DETAILS = (
@@ -29,7 +30,7 @@ def fact_stop_events(
 ) -> DataFrame:
     """Every scheduled call of a known trip, with its stop's details if the stop is known."""
     departure = F.col("departure_time")
-    calls = ordered.spread_if_small(stop_times, "trip_id").withColumns(
+    calls = stop_times.withColumns(
         {
             "scheduled_arrival_seconds": clock.clock_seconds(F.col("arrival_time")),
             "scheduled_departure_seconds": clock.clock_seconds(departure),
@@ -67,11 +68,11 @@ def _trips_in_call_order(events: DataFrame) -> ordered.OrderedGroups:
     leading = ["stop_sequence", "scheduled_departure_seconds"]
     order = leading + sorted(set(events.columns) - {"trip_id", *leading})
     # No segment lies between copies of a row, since they are at the same stop.
-    return ordered.ordered_groups_with_copies(events, ["trip_id"], order)
+    return ordered.stored_groups(events, ["trip_id"], order)
 
 
 def call_pairs(events: DataFrame) -> DataFrame:
-    """Each call with its trip's next call, if that is at another stop."""
+    """Each call of the stored events with its trip's next call, if that is at another stop."""
     stop = ("stop_id", *_STOP_DETAILS)
     call = F.struct(*stop, "stop_sequence", "shape_dist_traveled", "scheduled_arrival_seconds")
     return (
@@ -146,7 +147,7 @@ def run_arrivals(rt_facts: DataFrame) -> DataFrame:
         "route_short_name",
         "stop_name",
     ]
-    measured = rt_facts.where("actual_arrival_time IS NOT NULL AND delay_minutes IS NOT NULL")
+    measured = rt_facts.where(_MEASURED)
     return ordered.first_row(measured, [*RUN_KEY, "stop_sequence"], preference).selectExpr(
         "start_date",
         *CALL_KEY,
@@ -161,9 +162,10 @@ def run_arrivals(rt_facts: DataFrame) -> DataFrame:
     )
 
 
-def trip_stop_delays(arrivals: DataFrame) -> DataFrame:
-    """Run arrivals with the delay at the run's previous reported stop, however far back."""
-    runs = runs_in_stop_order(arrivals)
+def trip_stop_delays(rt_facts: DataFrame) -> DataFrame:
+    """The run arrivals of stored facts, with the delay at the run's previous reported stop."""
+    measured = rt_facts.where(_MEASURED)
+    runs = ordered.stored_groups(measured, RUN_KEY, ["stop_sequence"], thin=run_arrivals)
     return runs.with_previous("previous_delay_minutes", F.col("delay_minutes"))
 
 

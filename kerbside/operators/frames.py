@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns, null being equal to null."""
+    key = F.struct(*keys.columns)
+    wanted = keys.select(key.alias("_key")).distinct()
+    return rows.withColumn("_key", key).join(wanted, "_key", how).drop("_key")
+
+
+def date_range(frame: DataFrame, column: str) -> tuple[Column, Column, bool]:
+    """The first and last date in a column as constants, and whether it has a null."""
+    numbers = F.min(F.unix_date(column)), F.max(F.unix_date(column))
+    *ends, nulls = frame.agg(*numbers, F.max(F.isnull(column))).first()
+    first, last = (F.date_from_unix_date(F.lit(end).cast("int")) for end in ends)
+    return first, last, bool(nulls)
+
+
+def within_range_of(frame: DataFrame, column: str) -> Column:
+    """A filter that prunes partitions, and that all of a frame's dates in a column pass."""
+    first, last, nulls = date_range(frame, column)
+    return F.col(column).between(first, last) | (F.isnull(column) & nulls)
+
+
 def declared_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
     """Rows that the code itself declares, such as the lines that a report must always have."""
     structs = [F.struct(*map(F.lit, row)) for row in rows]

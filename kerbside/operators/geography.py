@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import read_integer
 from kerbside.functions.sphere import EARTH_RADIUS_M, distance_m, unit_vector
 from kerbside.operators.dimensions import located_points
-from kerbside.operators.ordered import first_row, ordered_groups_with_copies
+from kerbside.operators.ordered import first_row, stored_groups
 from kerbside.sources.storage import pin
 
 _AXES = ["x", "y", "z"]
@@ -18,9 +18,9 @@ _FORWARD_STEPS = [step for step in itertools.product((-1, 0, 1), repeat=3) if st
 _STOPS_PER_SHARD = 128
 
 
-def shape_length_audit(points: DataFrame, shapes: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Each shape's stated length beside the length measured along its coordinates."""
-    path = (
+def path_points(points: DataFrame) -> DataFrame:
+    """The located shape points with a readable place, as ``shape_id, sequence, lat, lon``."""
+    return (
         located_points(points)
         .select(
             "shape_id",
@@ -30,10 +30,20 @@ def shape_length_audit(points: DataFrame, shapes: DataFrame, tolerance: float =
         )
         .where("sequence IS NOT NULL")
     )
+
+
+def stop_positions(stops: DataFrame) -> DataFrame:
+    """One row per stop id that has a place on the globe: that with the least coordinates."""
+    on_globe = stops.where("abs(stop_lat) <= 90 AND abs(stop_lon) <= 180")
+    return first_row(on_globe, ["stop_id"], ["stop_lat", "stop_lon"])
+
+
+def shape_length_audit(points: DataFrame, shapes: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Each shape's stated length beside the length measured along its coordinates."""
     point = ["sequence", "lat", "lon"]
     step_m = distance_m(F.col("before.lat"), F.col("before.lon"), F.col("lat"), F.col("lon"))
     lengths = (
-        ordered_groups_with_copies(path, ["shape_id"], point)
+        stored_groups(path_points(points), ["shape_id"], point)
         .with_previous("before", F.struct(point))
         .where(~F.struct(point).eqNullSafe(F.col("before")))
         .groupBy("shape_id")
@@ -59,11 +69,10 @@ def nearby_stop_pairs(stops: DataFrame, metres: float = 400.0) -> DataFrame:
     Stops are binned into cubes of the space around the globe, as wide as the distance, and meet
     only the stops of adjacent cubes. A crowded cube is cut into shards that go to different tasks.
     """
-    on_globe = stops.where("abs(stop_lat) <= 90 AND abs(stop_lon) <= 180")
     side = 2 * math.sin((metres + 0.01) / EARTH_RADIUS_M / 2)
     position = unit_vector(F.col("stop_lat"), F.col("stop_lon"))
     binned = pin(
-        first_row(on_globe, ["stop_id"], ["stop_lat", "stop_lon"]).select(
+        stop_positions(stops).select(
             F.struct("stop_id", "stop_lat", "stop_lon").alias("stop"),
             *(F.floor(position[i] / side).alias(axis) for i, axis in enumerate(_AXES)),
         )

@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames.
 
 Every iteration ends in a table on shared storage, so plans stay short and a lost executor costs
-at most the iteration in progress.
+at most the iteration in progress. Tables that later iterations don't read are removed at once.
 """
 
 import itertools
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from kerbside.functions.stars import collapse_to_stars
 from kerbside.operators.frames import union_all
 from kerbside.operators.ordered import first_row
-from kerbside.sources.storage import pin
+from kerbside.sources.storage import pin, release
+
+# Stores a frame until the end of the present iteration.
+Keep = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_TABLE = 4
 
@@ -42,31 +45,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(leaders)
         links = stars.selectExpr("node AS a", "leader AS b")
         contracted = _renamed(_renamed(links, "a", leaders), "b", leaders)
+        spent = [stars, edges] if seed else [stars]
         edges = pin(contracted.where("a != b").distinct())
+        release(*spent)
         if edges.isEmpty():
             break
     resolved = levels.pop()
     for finer in reversed(levels):
-        resolved = pin(_renamed(finer, "leader", resolved))
+        coarser, resolved = resolved, pin(_renamed(finer, "leader", resolved))
+        release(coarser, finer)
     return resolved
 
 
-def least_costs(seeds: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def least_costs(seeds: DataFrame, extend: Callable[[DataFrame, Keep], DataFrame]) -> DataFrame:
     """The least ``cost`` at which each ``node`` can be reached, starting from the seeds.
 
     ``extend`` takes the nodes whose cost has just fallen and returns the ``(node, cost)`` offers
     that follow from them. The search ends when no offer is an improvement.
     """
+    spent: list[DataFrame] = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        spent.append(pin(frame))
+        return spent[-1]
+
     known = seeds.withColumn("before", F.lit(None).cast("bigint"))
     while True:
         merged = known.groupBy("node").agg(
             F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("before"))).alias("fell")
         )
         best = pin(merged)
+        release(*spent)
+        spent[:] = [best]
         improved = best.where("fell").drop("fell")
         if improved.isEmpty():
             return best.drop("fell")
-        offers = extend(improved)
+        offers = extend(improved, keep)
         known = union_all([best.selectExpr("node", "cost", "cost AS before"), offers])
 
 

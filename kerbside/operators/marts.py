@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import NANO, billionths, ratio_to_hundredths, rounded_quotient
+from kerbside.functions.numbers import HUGE, NANO, billionths, ratio_to_hundredths, rounded_quotient
 from kerbside.operators.facts import added_delay
 from kerbside.operators.frames import union_all
 from kerbside.settings import Corridor
 
+ROUTE_POSITION = ("route_short_name", "stop_sequence", "stop_name")
+
 _ROUTE_LABEL = ("route_short_name", "route_long_name", "route_type")
-_ROUTE_POSITION = ("route_short_name", "stop_sequence", "stop_name")
+# Doubles divided by this can be summed without overflow.
+_HEADROOM = 2.0**64
 
 
 def mart_stop_map(events: DataFrame) -> DataFrame:
@@ -34,29 +37,38 @@ def mart_route_trip_counts(trips: DataFrame, routes: DataFrame) -> DataFrame:
 def mart_route_lengths(trips: DataFrame, shapes: DataFrame, routes: DataFrame) -> DataFrame:
     """Mean, least and greatest length of each route's shapes, however many trips use them.
 
-    A route that is listed twice counts its shapes twice.
+    A route that is listed twice counts its shapes twice. Figures are rounded exactly, unless they
+    are so huge that a double has no decimals to round.
     """
-    length = billionths(F.col("max_shape_dist_traveled"))
+    length = F.col("max_shape_dist_traveled")
     per_route = (
         trips.select("route_id", "shape_id")
         .distinct()
         .join(shapes.where("max_shape_dist_traveled > 0"), "shape_id")
         .groupBy("route_id")
         .agg(
-            F.sum(length).alias("total"),
+            F.sum(billionths(F.when(length < HUGE, length))).alias("total"),
+            F.sum(length / _HEADROOM).alias("scaled_total"),
             F.min(length).alias("shortest"),
             F.max(length).alias("longest"),
             F.count("*").alias("shapes"),
         )
     )
-    mean = rounded_quotient(F.sum("total"), F.sum("shapes"))
+
+    def rounded(km: Column) -> Column:
+        exact = ratio_to_hundredths(billionths(F.when(km < HUGE, km)), F.lit(NANO))
+        return F.coalesce(exact, km)
+
+    exact_mean = ratio_to_hundredths(rounded_quotient(F.sum("total"), F.sum("shapes")), F.lit(NANO))
+    huge_mean = F.sum("scaled_total") / F.sum("shapes") * _HEADROOM
+    mean = F.when(F.max("longest") < HUGE, exact_mean).otherwise(huge_mean)
     return (
         routes.join(per_route, "route_id")
         .groupBy("route_id", *_ROUTE_LABEL)
         .agg(
-            ratio_to_hundredths(mean, F.lit(NANO)).alias("avg_length_km"),
-            ratio_to_hundredths(F.min("shortest"), F.lit(NANO)).alias("min_length_km"),
-            ratio_to_hundredths(F.max("longest"), F.lit(NANO)).alias("max_length_km"),
+            mean.alias("avg_length_km"),
+            rounded(F.min("shortest")).alias("min_length_km"),
+            rounded(F.max("longest")).alias("max_length_km"),
             F.sum("shapes").alias("shape_count"),
         )
     )
@@ -107,7 +119,7 @@ def delay_totals(delays: DataFrame, *also_by: str) -> DataFrame:
 
     A run has one row per stop position, so counting rows counts distinct runs.
     """
-    return delays.groupBy(*also_by, *_ROUTE_POSITION).agg(
+    return delays.groupBy(*also_by, *ROUTE_POSITION).agg(
         F.count("*").alias("runs"),
         F.sum(F.col("delay_minutes").cast("decimal(20,0)")).alias("delay"),
         F.sum(added_delay().cast("decimal(20,0)")).alias("added"),
@@ -118,7 +130,7 @@ def delay_totals(delays: DataFrame, *also_by: str) -> DataFrame:
 def delay_means(totals: DataFrame) -> DataFrame:
     """The delay mart, from ``delay_totals`` at any finer grain."""
     runs = F.sum("runs")
-    return totals.groupBy(*_ROUTE_POSITION).agg(
+    return totals.groupBy(*ROUTE_POSITION).agg(
         runs.alias("total_trips_analyzed"),
         ratio_to_hundredths(F.sum("delay"), runs).alias("avg_delay_mins"),
         ratio_to_hundredths(F.sum("added"), runs).alias("delay_added_mins"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from kerbside.functions import instants
 from kerbside.functions.documents import evaluated_once, with_document
 from kerbside.functions.numbers import read_integer
-from kerbside.functions.realtime_wire import WIRE_ENTITY, as_entity
+from kerbside.functions.realtime_wire import WIRE_ENTITY, as_entity, as_wire_entity
 from kerbside.functions.text import empty_as_null
-from kerbside.functions.wire import from_wire
+from kerbside.functions.wire import from_wire, to_wire
 from kerbside.schemas import ENTITY, HEADERS, POLL_STATUS
 
 TRIP_UPDATES_TOPIC = "gtfs.trip_updates"
@@ -40,9 +40,13 @@ def _header_list(texts: dict[str, Column]) -> Column:
     return F.array(*pairs).cast(HEADERS)
 
 
-def trip_update_messages(polls: DataFrame) -> DataFrame:
-    """One message per entity of each successful poll, stamped with the fetch and feed times."""
+def trip_update_messages(polls: DataFrame, wire: bool = False) -> DataFrame:
+    """One message per entity of each successful poll, stamped with the fetch and feed times.
+
+    The value is JSON or, with ``wire``, in the standard's binary encoding on that one's topic.
+    """
     entity = F.col("entity")
+    value = to_wire("numbered", WIRE_ENTITY) if wire else F.to_json(entity).cast("binary")
     headers = {
         FETCH_HEADER: F.col("fetched_at"),
         LEGACY_FETCH_HEADER: F.col("fetched_at"),
@@ -56,12 +60,13 @@ def trip_update_messages(polls: DataFrame) -> DataFrame:
             F.posexplode("entities").alias("place", "entity"),
         )
         .where(entity.isNotNull())
+        .withColumn("numbered", evaluated_once(as_wire_entity(entity)) if wire else entity)
         .select(
             "poll_id",
             (F.col("place") + 1).cast("bigint").alias("entity_no"),
-            F.lit(TRIP_UPDATES_TOPIC).alias("topic"),
+            F.lit(WIRE_UPDATES_TOPIC if wire else TRIP_UPDATES_TOPIC).alias("topic"),
             message_key(entity).cast("binary").alias("msg_key"),
-            F.to_json(entity).cast("binary").alias("msg_value"),
+            value.alias("msg_value"),
             "headers",
         )
     )

@@ -4,16 +4,20 @@ Stops are linked through their trips. The pairs of stops that share a trip are n
 their number grows with the square of the trip's length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import clock_seconds
 from kerbside.functions.text import fingerprint
 from kerbside.functions.transport import RAIL
 from kerbside.operators import graph
-from kerbside.operators.ordered import ordered_groups_with_copies
+from kerbside.operators.frames import union_all
+from kerbside.operators.ordered import stored_groups
 from kerbside.sources.storage import pin
 
+# A call meets only the boardings in its own stretch of 256 sequence numbers, and one from before.
+_STRETCH_BITS = 8
+
 
 def network_components(calls: DataFrame) -> DataFrame:
     """Each stop with the least stop id and the size of the network that it belongs to."""
@@ -57,19 +61,31 @@ def rides_from_rail(stop_times: DataFrame, trips: DataFrame, routes: DataFrame)
     calls = _ordered_calls(stop_times, trips, routes)
     calls = _one_trip_per_pattern(pin(calls.select("trip_id", "stop_sequence", "node", "by_rail")))
 
-    def ride_once(reached: DataFrame) -> DataFrame:
+    def ride_once(reached: DataFrame, keep: graph.Keep) -> DataFrame:
         boardings = (
             calls.join(reached, "node")
             .groupBy("trip_id")
             .agg(F.min("stop_sequence").alias("boarded"), (F.min("cost") + 1).alias("cost"))
         )
-        onward = calls.join(pin(boardings), "trip_id").where("stop_sequence > boarded")
+        onward = calls.join(keep(boardings), "trip_id").where("stop_sequence > boarded")
         return onward.select("node", "cost")
 
     rides = graph.least_costs(_rail_stops(calls, 0), ride_once)
     return calls.select("node").distinct().join(rides, "node", "left").toDF("stop_id", "rides")
 
 
+def _carried_on(boardings: DataFrame, stretches: DataFrame) -> DataFrame:
+    """For each stretch of a trip, the earliest departure of a boarding in any stretch before it."""
+    before = Window.partitionBy("trip_id").orderBy("stretch")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_all([boardings.join(stretches, ["trip_id", "stretch"], "left_semi"), stretches])
+        .groupBy("trip_id", "stretch")
+        .agg(F.min("since").alias("since"))
+        .withColumn("since", F.min("since").over(before))
+    )
+
+
 def earliest_arrival_from_rail(
     stop_times: DataFrame, trips: DataFrame, routes: DataFrame, start_seconds: int
 ) -> DataFrame:
@@ -87,23 +103,30 @@ def earliest_arrival_from_rail(
     along = ["stop_sequence", "departs", "arrives", "node"]
     lane = F.when(F.col("departs") < F.col("latest_so_far"), F.col("stop_sequence"))
     calls = pin(
-        ordered_groups_with_copies(timed, ["trip_id"], along)
+        stored_groups(timed, ["trip_id"], along)
         .with_running("latest_so_far", F.col("departs"), F.max)
         .select(*timed.columns, lane.alias("lane"))
+        .withColumn("stretch", F.shiftright("stop_sequence", _STRETCH_BITS))
     )
+    stretches = calls.select("trip_id", "stretch").distinct()
+    long_trips = stretches.groupBy("trip_id").count().where("count > 1")
+    stretches = pin(stretches.join(long_trips, "trip_id", "left_semi"))
 
-    def ride_once(reached: DataFrame) -> DataFrame:
+    def ride_once(reached: DataFrame, keep: graph.Keep) -> DataFrame:
         boardings = (
             calls.join(reached, "node")
             .where("departs >= cost")
-            .groupBy(F.col("trip_id").alias("boarded_trip"), "lane")
-            .agg(F.min(F.struct("stop_sequence", "departs")).alias("boarded"))
+            .groupBy("trip_id", "stretch", "lane")
+            .agg(F.min("stop_sequence").alias("boarded"), F.min("departs").alias("since"))
         )
+        boardings = keep(boardings)
+        rides = union_all([boardings, _carried_on(boardings, stretches)]).alias("ride")
         aboard = F.expr(
-            "trip_id = boarded_trip"
-            " AND stop_sequence > boarded.stop_sequence AND arrives >= boarded.departs"
+            "stop.trip_id = ride.trip_id AND stop.stretch = ride.stretch"
+            " AND (boarded IS NULL OR stop_sequence > boarded) AND arrives >= since"
         )
-        return calls.join(pin(boardings), aboard, "left_semi").selectExpr("node", "arrives AS cost")
+        alighting = calls.alias("stop").join(rides, aboard, "left_semi")
+        return alighting.selectExpr("node", "arrives AS cost")
 
     arrivals = graph.least_costs(_rail_stops(calls, start_seconds), ride_once)
     return arrivals.toDF("stop_id", "arrival_seconds")

@@ -14,20 +14,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import union_all
-from kerbside.sources.storage import checkpoint, input_bytes
+from kerbside.sources.storage import pin, release
 
 Order = Sequence[Column | str]
 Aggregate = Callable[[Column], Column]
 
-# Session settings: the most rows of one group that a task should sort, and the input size up to
-# which groups aren't measured because all of the input is less than one task's usual share.
+# The session setting for the most rows of one group that a task should sort, and its default.
 MAX_GROUP_ROWS = ("spark.kerbside.maxGroupRows", "250000")
-SMALL_INPUT_BYTES = ("spark.kerbside.smallInputBytes", str(16 << 20))
 
-_LEAST_TASK_BYTES = 64 << 10
 _CHUNK = "_chunk"
-# A group that isn't among this many heaviest holds under a thousandth of the rows and stays whole.
-_MOST_SPLIT_GROUPS = 1000
+_COPY = "_copy"
 
 
 @dataclass(frozen=True)
@@ -36,7 +32,8 @@ class OrderedGroups:
 
     Attributes:
         whole: The groups that each fit one task.
-        chunked: The other groups, with a chunk number that never falls along the order.
+        chunked: The other groups, with a chunk number that never falls along the order, and a
+            copy number that orders equal rows.
     """
 
     keys: Sequence[str]
@@ -79,6 +76,9 @@ class OrderedGroups:
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
+    def _strict_window(self, *finer: str) -> WindowSpec:
+        return self._window(*finer).orderBy(*self.order, _COPY)
+
     def _running_across_chunks(self, name: str, value: Column, combine: Aggregate) -> DataFrame:
         """Each chunk starts with an extra row that carries the total of the chunks before it."""
         rows = self.chunked.withColumn(name, value)
@@ -95,12 +95,12 @@ class OrderedGroups:
             union_all([rows, carried])
             .withColumn(name, total.over(_so_far(carried_first)))
             .where("_carried IS NULL")
-            .drop(_CHUNK, "_carried")
+            .drop(_CHUNK, _COPY, "_carried")
         )
 
     def _neighbour_across_chunks(self, name: str, value: Column, back: int) -> DataFrame:
         """A chunk's row that lacks a neighbour finds it among the end rows of all chunks."""
-        chunk = self._window(_CHUNK)
+        chunk = self._strict_window(_CHUNK)
         marked = self.chunked.withColumns(
             {
                 name: F.lag(value, back).over(chunk),
@@ -110,80 +110,59 @@ class OrderedGroups:
         )
         joined_up = (
             marked.where("_seeks OR _offers")
-            .withColumn(name, F.lag(value, back).over(self._window()))
+            .withColumn(name, F.lag(value, back).over(self._strict_window()))
             .where("_seeks")
         )
-        return marked.where("NOT _seeks").unionByName(joined_up).drop(_CHUNK, "_seeks", "_offers")
+        rows = marked.where("NOT _seeks").unionByName(joined_up)
+        return rows.drop(_CHUNK, _COPY, "_seeks", "_offers")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _setting(frame: DataFrame, name_and_default: tuple[str, str]) -> int:
-    return int(frame.sparkSession.conf.get(*name_and_default))
-
-
-def _is_small(frame: DataFrame) -> bool:
-    return input_bytes(frame) <= _setting(frame, SMALL_INPUT_BYTES)
-
-
-def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small table by some keys, over as many cores as it can keep busy.
+def stored_groups(
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    thin: Callable[[DataFrame], DataFrame] | None = None,
+) -> OrderedGroups:
+    """Prepare a stored or cheaply derived table for ordered operations, by measuring its groups.
 
-    Spark reads a table of a few megabytes in one or two tasks, which would then do all the work
-    up to the next shuffle. A larger table is parallel as it is read, and is left alone.
+    Only wholly equal rows may tie in ``order``; all of them are kept. ``thin`` first drops rows
+    within groups, as ``first_row`` does on a finer key. For a group that fits a task it shares
+    the ordering's shuffle.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, input_bytes(frame) // _LEAST_TASK_BYTES)
-    return frame.repartition(tasks, *keys) if tasks > 1 and _is_small(frame) else frame
-
-
-def _split_large(
-    frame: DataFrame, keys: Sequence[str], order: Order, merge_copies: bool
-) -> OrderedGroups:
-    """Count each group's rows, and cut the large groups into chunks of about equal size."""
-    task_rows = _setting(frame, MAX_GROUP_ROWS)
-    group = F.xxhash64(F.lit(0), *keys)
-    too_large = frame.groupBy(group).count().where(F.col("count") > task_rows)
-    sizes = dict(too_large.orderBy(F.desc("count")).take(_MOST_SPLIT_GROUPS))
-    if not sizes:
-        return OrderedGroups(keys, order, whole=frame)
-
-    is_large = group.isin(*sizes)
-    large = frame.where(is_large).distinct() if merge_copies else frame.where(is_large)
-    ranged = large.repartitionByRange(math.ceil(sum(sizes.values()) / task_rows), *keys, *order)
-    # Range bounds come from a sample; the checkpoint makes every reader see the same chunks.
-    chunked = checkpoint(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-    return OrderedGroups(keys, order, whole=frame.where(~is_large), chunked=chunked)
+    task_rows = int(table.sparkSession.conf.get(*MAX_GROUP_ROWS))
+    labelled = table.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+    oversized = labelled.groupBy("_group").count().where(F.col("count") > task_rows)
+    whole, chunked = table, None
+    if rows := oversized.agg(F.sum("count")).first()[0]:
+        oversized = pin(oversized.select("_group"))
+        whole, large = (
+            labelled.join(oversized, "_group", how).drop("_group") for how in ("anti", "semi")
+        )
+        large = thin(large) if thin else large
+        large = pin(large.withColumn(_COPY, F.monotonically_increasing_id()))
+        ranged = large.repartitionByRange(math.ceil(rows / task_rows), *keys, *order, _COPY)
+        # Range bounds come from a sample; storing the rows makes every reader see the same chunks.
+        chunked = pin(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+        release(large)
+    return OrderedGroups(keys, order, thin(whole.repartition(*keys)) if thin else whole, chunked)
 
 
 def ordered_groups(
     frame: DataFrame, keys: Sequence[str], order: Order, chunk: Column | None = None
 ) -> OrderedGroups:
-    """Prepare any frame for ordered operations. ``order`` must leave no ties in a group.
+    """Prepare any frame for ordered operations.
 
     ``chunk``, such as the hour of a timestamp, is an expression that never falls along the order
-    and bounds the rows that share a value. Without one, the frame is checkpointed and measured.
-    """
-    if _is_small(frame):
-        return OrderedGroups(keys, order, whole=frame)
-    if chunk is not None:
-        return OrderedGroups(keys, order, chunked=frame.withColumn(_CHUNK, chunk))
-    return _split_large(checkpoint(frame), keys, order, merge_copies=False)
-
-
-def ordered_groups_with_copies(
-    frame: DataFrame, keys: Sequence[str], order: Order
-) -> OrderedGroups:
-    """Like ``ordered_groups``, for a table with repeated rows whose number doesn't matter.
-
-    No cut can part equal rows, so a large group keeps one of each. The frame is measured without
-    a checkpoint and should be stored or cheap to derive.
+    and bounds the rows that share a value; ``order`` must then leave no ties in a group. Without
+    one, the frame is stored and measured.
     """
-    if _is_small(frame):
-        return OrderedGroups(keys, order, whole=frame)
-    return _split_large(frame, keys, order, merge_copies=True)
+    if chunk is None:
+        return stored_groups(pin(frame), keys, order)
+    return OrderedGroups(keys, order, chunked=frame.withColumns({_CHUNK: chunk, _COPY: F.lit(0)}))
 
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:

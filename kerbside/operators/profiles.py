@@ -12,7 +12,6 @@ _HOURS = range(24)
 # Shares are summed as whole numbers of this unit, so that reruns agree to the last bit.
 _UNITS = 10**9
 _SETTLED_SHARE = 0.02
-_MAX_PASSES = 200
 
 
 def stop_profiles(calls: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def _with_nearest(stops: DataFrame, name: str, centres: Centres) -> DataFrame:
     return stops.withColumn(name, F.expr(nearest))
 
 
-def _fit_centres(stops: DataFrame, clusters: int) -> Centres:
+def _fit_centres(stops: DataFrame, clusters: int, max_passes: int) -> Centres:
     """Lloyd's algorithm, until hardly any stop is nearer to another cluster's mean than its own.
 
     Each pass is one scan, and only a row of sums per cluster comes back from it.
@@ -54,7 +53,9 @@ def _fit_centres(stops: DataFrame, clusters: int) -> Centres:
     centres = earlier = [row.profile for row in seeds.take(clusters)]
     units = ", ".join(f"sum(bigint(profile[{hour}] * {_UNITS}))" for hour in _HOURS)
     centres_are_means = False
-    for _ in range(_MAX_PASSES if len(centres) == clusters else 0):
+    if len(centres) < clusters:
+        return centres
+    for _ in range(max_passes):
         assigned = _with_nearest(_with_nearest(stops, "now", centres), "was", earlier)
         sums = (
             assigned.groupBy("now.cluster")
@@ -73,13 +74,16 @@ def _fit_centres(stops: DataFrame, clusters: int) -> Centres:
         while len(centres) < clusters:
             worst_served = F.max(F.struct("now.distance", "profile")).profile
             centres.append(_with_nearest(stops, "now", centres).agg(worst_served).first()[0])
-    return centres
+    raise RuntimeError(f"the clusters had not settled after {max_passes} passes")
 
 
-def cluster_stops(profiles: DataFrame, clusters: int = 6) -> DataFrame:
-    """Give each of the ``stop_profiles`` a k-means cluster. The result is the same on every run."""
+def cluster_stops(profiles: DataFrame, clusters: int = 6, max_passes: int = 1000) -> DataFrame:
+    """Give each of the ``stop_profiles`` a k-means cluster. The result is the same on every run.
+
+    If the clusters haven't settled after ``max_passes``, that is an error.
+    """
     stops = pin(profiles)
-    centres = _fit_centres(stops, clusters) or [[0.0 for _ in _HOURS]]
+    centres = _fit_centres(stops, clusters, max_passes) or [[0.0 for _ in _HOURS]]
     return _with_nearest(stops, "nearest", centres).select(
         "stop_id", "departures", "peak_hour", F.col("nearest.cluster").alias("cluster_id")
     )

@@ -2,16 +2,17 @@
 
 The result is in longitude and latitude, no ring crosses itself or another, outer rings run
 anticlockwise and holes clockwise (RFC 7946). Each area keeps the region that the even-odd rule
-gave it. As in GeoJSON, edges are straight in longitude and latitude when crossings are sought.
+gave it. As in GeoJSON, edges are straight in longitude and latitude throughout.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.documents import evaluated_once
 from kerbside.functions.loops import retraced
 from kerbside.functions.polygons import EXTENT, POSITIONS, RING_EDGES
 from kerbside.functions.projections import epsg_code, to_lon_lat
-from kerbside.operators.containment import points_in_areas
+from kerbside.operators.containment import STRAIGHT_EDGES, points_in_areas
 from kerbside.sources.storage import pin
 
 _EDGE = ["feature_id", "ring_no", "edge_no"]
@@ -27,8 +28,8 @@ def reprojected(areas: DataFrame) -> DataFrame:
     on_globe = F.expr(f"forall({POSITIONS}, p -> abs(p.lon) <= 180 AND abs(p.lat) <= 90)")
     return (
         areas.withColumn("code", epsg_code(F.col("crs")))
-        .withColumn("polygons", converted)
-        .withColumn("polygons", F.when(on_globe, F.col("polygons")))
+        .withColumn("polygons", evaluated_once(converted))
+        .withColumn("polygons", evaluated_once(F.when(on_globe, F.col("polygons"))))
         .drop("code")
     )
 
@@ -129,13 +130,13 @@ def _assembled(rings: DataFrame) -> DataFrame:
         "(ring[0].lat + ring[1].lat) / 2 AS lat",
     )
     outlines = rings.selectExpr(
-        "feature_id AS owner",
+        "feature_id",
         "struct(abs(area), ring_no) AS outline",
         "array(array(ring)) AS polygons",
     )
     holes = (
-        points_in_areas(probes, outlines, ["owner", "outline"])
-        .where("owner = feature_id AND outline.ring_no != ring_no")
+        points_in_areas(probes, outlines, ["outline"], STRAIGHT_EDGES, same=["feature_id"])
+        .where("outline.ring_no != ring_no")
         .groupBy("feature_id", "ring_no")
         .agg(F.expr("if(count(*) % 2 = 1, min(outline).ring_no, NULL) AS shell_no"))
     )
@@ -152,7 +153,8 @@ def _assembled(rings: DataFrame) -> DataFrame:
 def repaired_areas(areas: DataFrame) -> DataFrame:
     """Named polygons with valid geometry, and the number of points where their rings had met.
 
-    ``polygons`` is null for an area that can't be put on the globe or encloses nothing.
+    ``polygons`` is null for an area that can't be put on the globe or encloses nothing. The
+    system that it was given in becomes ``source_crs``.
     """
     areas = pin(reprojected(areas))
     rings = pin(_rings(areas))
@@ -160,6 +162,7 @@ def repaired_areas(areas: DataFrame) -> DataFrame:
     crossings = contacts.groupBy("feature_id").agg(F.count_distinct("point").alias("crossings"))
     return (
         areas.drop("polygons")
+        .withColumns({"source_crs": F.col("crs"), "crs": F.lit(None).cast("string")})
         .join(_assembled(_simple_rings(rings, contacts)), "feature_id", "left")
         .join(crossings, "feature_id", "left")
         .fillna({"crossings": 0})

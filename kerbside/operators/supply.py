@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import clock_seconds
 from kerbside.functions.numbers import read_integer
 from kerbside.operators.facts import speed_kmh
-from kerbside.operators.frames import union_all
+from kerbside.operators.frames import date_range, matching, union_all
 from kerbside.schemas import WEEKDAYS, WEEKEND
 from kerbside.sources.storage import pin
 
@@ -20,8 +20,14 @@ def known_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     return stop_times.join(trips, "trip_id", "left_semi")
 
 
-def service_dates(services: DataFrame) -> DataFrame:
-    """Each service with every date on which it runs."""
+def service_dates(services: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Each service with every date on which it runs, or every ``service_date`` that is wanted."""
+    if wanted is not None:
+        first, last, _ = date_range(wanted, "service_date")
+        start, end = F.greatest("start_date", first), F.least("end_date", last)
+        clipped = {"start_date": start, "end_date": end}
+        dates = service_dates(services.where("start_date <= end_date").withColumns(clipped))
+        return matching(dates, wanted.select("service_date"))
     flag = F.array(*WEEKDAYS, *WEEKEND)[F.weekday("service_date")]
     return (
         services.where("start_date <= end_date")
@@ -85,8 +91,7 @@ def realtime_coverage(services: DataFrame, trips: DataFrame, typed: DataFrame) -
     reported = pin(
         typed.groupBy(F.col("start_date").alias("service_date"), "trip_id").agg(cancelled)
     )
-    reported_days = reported.select("service_date").distinct()
-    dates = pin(service_dates(services).join(reported_days, "service_date", "left_semi"))
+    dates = pin(service_dates(services, reported))
     tracked = (
         reported.join(trips.select("route_id", "trip_id", "service_id").distinct(), "trip_id")
         .join(dates, ["service_id", "service_date"], "left_semi")

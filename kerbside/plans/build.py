@@ -1,9 +1,11 @@
 """Building models into a warehouse."""
 
+import json
 import logging
 from collections.abc import Iterable
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -36,23 +38,33 @@ class Build:
 
     ``write`` replaces tables in the warehouse, along with ``rejects/<name>`` for the rows that a
     model sets aside and ``checks/<name>`` for its check results. ``build[name]`` returns a model's
-    rows: from the warehouse if the table is there, and otherwise derived from its inputs. A
-    refresh thus reuses the stored timetable, while a one-off question needs no stored table.
+    rows: from the warehouse if the table is there and was built with the same settings, and
+    otherwise derived from its inputs. A refresh thus reuses the stored timetable, while a one-off
+    question needs no stored table.
     """
 
-    def __init__(self, sources: Warehouse, warehouse: Warehouse, settings: Settings) -> None:
+    def __init__(
+        self,
+        sources: Warehouse,
+        warehouse: Warehouse,
+        settings: Settings,
+        realtime: Warehouse | None = None,
+    ) -> None:
+        """``realtime`` holds the raw ``rt_`` tables, if they aren't with the other sources."""
         self.spark = sources.spark
         self.sources = sources
+        self.realtime = realtime or sources
         self.warehouse = warehouse
         self.settings = settings
-        self.models = declare_models(sources, settings)
+        self.models = declare_models(self.realtime, settings)
         self._targets: set[str] = set()
+        self._derived: set[str] = set()
         self._outcomes: dict[str, DataFrame | Exception] = {}
         self._locks = {name: Lock() for name in self.models}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.models:
-            return self.sources.read(name)
+            return (self.realtime if name.startswith("rt_") else self.sources).read(name)
         with self._locks[name]:
             if name not in self._outcomes:
                 try:
@@ -69,6 +81,11 @@ class Build:
         """Several models or raw tables, prepared side by side."""
         return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
 
+    def stored(self, name: str) -> DataFrame:
+        """A model's rows from a table, which is a scratch one unless the warehouse has them."""
+        rows = self[name]
+        return pin(rows) if name in self._derived else rows
+
     def write(self, *names: str) -> None:
         """Replace the named tables, each after the tables that it reads.
 
@@ -77,6 +94,7 @@ class Build:
         """
         self._targets = {self.models[name].name for name in names}
         self._outcomes.clear()
+        self._derived.clear()
         faults = concurrently(self.spark, *(partial(self._finish, name) for name in names))
         if reasons := {name: why for fault in faults for name, why in fault.items()}:
             raise BuildError(reasons)
@@ -103,18 +121,35 @@ class Build:
             self._record_checks(self.models[name], table)
         return {}
 
+    def _parameters(self, name: str) -> dict[str, object]:
+        """The settings that a model's rows depend on, directly or through its inputs."""
+        if name not in self.models:
+            return {}
+        model = self.models[name]
+        return reduce(or_, map(self._parameters, model.inputs), model.parameters)
+
+    def _stamp(self, model: Model) -> str:
+        parameters = self._parameters(model.name)
+        return json.dumps(parameters, default=str, sort_keys=True) if parameters else ""
+
+    def _inputs(self, model: Model) -> list[DataFrame]:
+        if model.rereads:
+            return [self.stored(name) for name in model.inputs]
+        return self.frames(*model.inputs)
+
     def _produce(self, model: Model) -> DataFrame:
         if model.name in self._targets:
-            inputs = self.frames(*model.inputs)
             write = self._write_strictly if self.settings.strict else self._write_leniently
-            return write(model, inputs)
-        if self.warehouse.has(model.name):
+            return write(model, self._inputs(model))
+        if self.warehouse.stamp(model.name) == self._stamp(model):
             return self.warehouse.read(model.name)
-        inputs = self.frames(*model.inputs)
+        inputs = self._inputs(model)
         if self.settings.strict:
             self._set_aside(model, inputs)
-        frame = model.transform(*inputs)
-        return pin(frame) if model.pinned else frame
+        if model.pinned:
+            return pin(model.transform(*inputs))
+        self._derived.add(model.name)
+        return model.transform(*inputs)
 
     def _write_leniently(self, model: Model, inputs: list[DataFrame]) -> DataFrame:
         table, _ = concurrently(
@@ -134,7 +169,8 @@ class Build:
         return table
 
     def _replace(self, model: Model, inputs: list[DataFrame]) -> DataFrame:
-        table = self.warehouse.replace(model.name, model.transform(*inputs), model.layout)
+        rows = model.transform(*inputs)
+        table = self.warehouse.replace(model.name, rows, model.layout, self._stamp(model))
         log.info("replaced %s", model.name)
         return table
 
@@ -173,11 +209,13 @@ def build_warehouse(sources: Warehouse, warehouse: Warehouse, settings: Settings
     return table_sizes(warehouse, names)
 
 
-def refresh_live(sources: Warehouse, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def refresh_live(
+    sources: Warehouse, warehouse: Warehouse, settings: Settings, realtime: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the realtime tables from updates fetched since local yesterday; return the mart.
 
     The tables are replaced in full, so days that have left the window disappear.
     """
-    build = Build(sources, warehouse, replace(settings, mode=Mode.LIVE))
+    build = Build(sources, warehouse, replace(settings, mode=Mode.LIVE), realtime)
     build.write(REALTIME_STAGING[Mode.LIVE], "fact_rt_updates", "mart_delay_propagation")
     return build["mart_delay_propagation"]

@@ -1,7 +1,7 @@
 """The warehouse's models: what each is made from, how it is stored and how it is checked."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from kerbside.operators import checks, dimensions, facts, marts, staging, updates, views
 from kerbside.settings import Mode, Settings
 from kerbside.sources.boundaries import named_polygons
-from kerbside.sources.warehouse import UNORDERED, Layout, Warehouse
+from kerbside.sources.versions import UNORDERED, Layout
+from kerbside.sources.warehouse import Warehouse
+from kerbside.streaming.consumer import CONSUMER
 
 Check = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +36,8 @@ class Model:
         published: Whether a full build writes it.
         pinned: A fact joins it. Even where it isn't a target it goes to a scratch table, so that
             Spark knows its size before choosing between a broadcast and a shuffle.
+        rereads: It passes over its inputs more than once, so any that aren't stored are pinned.
+        parameters: The settings that its own rows depend on.
     """
 
     name: str
@@ -45,6 +49,8 @@ class Model:
     table_checks: Check | None = None
     published: bool = True
     pinned: bool = False
+    rereads: bool = False
+    parameters: dict[str, object] = field(default_factory=dict)
 
     @property
     def checks(self) -> list[Check]:
@@ -59,7 +65,10 @@ def _identified_by(column: str) -> Check:
     return partial(checks.filled_and_unique, column=column)
 
 
-def _staging(sources: Warehouse, settings: Settings) -> list[Model]:
+def _staging(realtime: Warehouse, settings: Settings) -> list[Model]:
+    first_day = {Mode.DEMO: settings.demo_day, Mode.LIVE: settings.local_yesterday}
+    if settings.mode == Mode.LIVE and realtime.writers("rt_trip_updates") == {CONSUMER}:
+        settings = replace(settings, ingested_on_fetch=True)
     return [
         Model(
             "stg_routes",
@@ -105,8 +114,8 @@ def _staging(sources: Warehouse, settings: Settings) -> list[Model]:
             ("rt_trip_updates",),
             Layout(partition_by=("ingested_date",)),
             rejects=partial(updates.rejected_updates, settings=settings),
-            table_checks=partial(checks.realtime_checks, read=sources.read, settings=settings),
-            pinned=True,
+            table_checks=partial(checks.realtime_checks, read=realtime.read, settings=settings),
+            parameters={"mode": settings.mode, "first_day": first_day.get(settings.mode)},
         ),
     ]
 
@@ -139,6 +148,7 @@ def _dimensions() -> list[Model]:
             dimensions.dim_stops,
             ("stg_stops", "dim_areas"),
             _clustered("lga_name"),
+            rejects=lambda _stops, areas: dimensions.areas_off_the_globe(areas),
             column_checks=_identified_by("stop_id"),
             pinned=True,
         ),
@@ -168,24 +178,28 @@ def _facts(settings: Settings) -> list[Model]:
             facts.fact_route_segments,
             ("fact_stop_events",),
             _clustered("route_id", "from_stop_id"),
+            rereads=True,
         ),
         Model(
             "fact_rt_updates",
             partial(facts.fact_rt_updates, zone=settings.zone),
             (REALTIME_STAGING[settings.mode], "fact_stop_events"),
             Layout(partition_by=("ingested_date",), cluster_by=("route_id", "stop_id")),
+            parameters={"zone": settings.zone},
         ),
         Model("run_arrivals", facts.run_arrivals, ("fact_rt_updates",), published=False),
-        Model("trip_stop_delays", facts.trip_stop_delays, ("run_arrivals",), published=False),
+        Model(
+            "trip_stop_delays",
+            facts.trip_stop_delays,
+            ("fact_rt_updates",),
+            published=False,
+            rereads=True,
+        ),
     ]
 
 
 def _marts(settings: Settings) -> list[Model]:
-    corridor_speed = partial(
-        marts.mart_corridor_speed,
-        corridors=settings.corridors,
-        speed_cap_kmh=settings.speed_cap_kmh,
-    )
+    corridors = {"corridors": settings.corridors, "speed_cap_kmh": settings.speed_cap_kmh}
     return [
         Model("mart_stop_map", marts.mart_stop_map, ("fact_stop_events",)),
         Model("mart_route_trip_counts", marts.mart_route_trip_counts, ("stg_trips", "dim_routes")),
@@ -200,7 +214,12 @@ def _marts(settings: Settings) -> list[Model]:
             ("fact_stop_events", "dim_areas"),
             column_checks=_identified_by("lga_name"),
         ),
-        Model("mart_corridor_speed", corridor_speed, ("fact_route_segments",)),
+        Model(
+            "mart_corridor_speed",
+            partial(marts.mart_corridor_speed, **corridors),
+            ("fact_route_segments",),
+            parameters=corridors,
+        ),
         Model("mart_delay_propagation", marts.mart_delay_propagation, ("trip_stop_delays",)),
         Model(
             "mart_network_kpi",
@@ -213,7 +232,7 @@ def _marts(settings: Settings) -> list[Model]:
     ]
 
 
-def declare_models(sources: Warehouse, settings: Settings) -> dict[str, Model]:
-    """All models by name, bound to a run's settings."""
-    layers = (*_staging(sources, settings), *_dimensions(), *_facts(settings), *_marts(settings))
+def declare_models(realtime: Warehouse, settings: Settings) -> dict[str, Model]:
+    """All models by name, bound to the raw realtime tables and a run's settings."""
+    layers = (*_staging(realtime, settings), *_dimensions(), *_facts(settings), *_marts(settings))
     return {model.name: model for model in layers}

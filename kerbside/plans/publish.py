@@ -6,9 +6,9 @@ from kerbside.operators.messages import poll_status_messages, trip_update_messag
 from kerbside.sources.streams import MessageLog
 
 
-def publish_updates(polls: DataFrame, log: MessageLog) -> None:
-    """Send one message per entity of each successful poll."""
-    log.append(trip_update_messages(polls))
+def publish_updates(polls: DataFrame, log: MessageLog, wire: bool = False) -> None:
+    """Send one message per entity of each successful poll, as JSON or in the binary encoding."""
+    log.append(trip_update_messages(polls, wire))
 
 
 def publish_status(polls: DataFrame, log: MessageLog) -> None:
@@ -16,7 +16,7 @@ def publish_status(polls: DataFrame, log: MessageLog) -> None:
     log.append(poll_status_messages(polls))
 
 
-def publish(polls: DataFrame, log: MessageLog) -> None:
+def publish(polls: DataFrame, log: MessageLog, wire: bool = False) -> None:
     """Send the updates and then the statuses, so that no status vouches for unsent updates."""
-    publish_updates(polls, log)
+    publish_updates(polls, log, wire)
     publish_status(polls, log)

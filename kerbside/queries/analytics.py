@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import forecast, geography, network, profiles, punctuality, sketches, supply
+from kerbside.operators import (
+    fleet,
+    forecast,
+    geography,
+    network,
+    profiles,
+    punctuality,
+    sketches,
+    snapping,
+    supply,
+    transfers,
+)
 from kerbside.queries.context import SETTINGS, models, raw
 
 _MORNING_START_SECONDS = 8 * 3600
@@ -19,6 +30,23 @@ def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.stop_headways(*models(spark, data_dir, "stg_stop_times", "stg_trips"))
 
 
+def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's vehicle hours and most vehicles in service at once, per route and overall."""
+    inputs = models(spark, data_dir, "dim_services", "stg_trips", "stg_stop_times")
+    return fleet.peak_vehicles(*inputs)
+
+
+def route_stop_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's different stopping patterns, ranked by the trips that follow them."""
+    return fleet.route_stop_patterns(*models(spark, data_dir, "stg_stop_times", "stg_trips"))
+
+
+def snap_stops_to_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far along the mapped paths of its trips each stop lies, and how far off them."""
+    inputs = models(spark, data_dir, "stg_stop_times", "stg_trips", "stg_stops", "stg_shapes")
+    return snapping.snap_stops_to_shapes(*inputs)
+
+
 def area_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled movement within and between council areas by time of day."""
     return supply.area_flows(*models(spark, data_dir, "fact_route_segments"))
@@ -61,6 +89,12 @@ def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.vehicle_bunching(*models(spark, data_dir, "run_arrivals"))
 
 
+def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays break the connections from one route to another at each stop."""
+    inputs = models(spark, data_dir, "run_arrivals", "fact_stop_events", "dim_services")
+    return transfers.transfer_reliability(*inputs)
+
+
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks that no scheduled trip connects."""
     calls = supply.known_calls(*models(spark, data_dir, "stg_stop_times", "stg_trips"))

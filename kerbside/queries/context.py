@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.build import Build
-from kerbside.session import split_hot_join_keys
 from kerbside.settings import Mode, Settings
 from kerbside.sources.warehouse import Warehouse
 
@@ -16,7 +15,6 @@ SETTINGS = Settings(mode=Mode.HISTORY, now=datetime(2026, 10, 5, 22, 30, tzinfo=
 
 def open_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     """The raw tables in a folder."""
-    split_hot_join_keys(spark)
     return Warehouse(spark, data_dir)
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs, run over stored tables until these are worked off."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.facts import schedule_of
 from kerbside.operators.frames import union_all
 from kerbside.operators.supply import known_calls
+from kerbside.plans.relay import relay_polls
 from kerbside.queries.context import SETTINGS, models, open_tables, raw
 from kerbside.session import concurrently
 from kerbside.sources.storage import pin
@@ -18,6 +20,7 @@ from kerbside.streaming import consumer, delay_board, distinct, monitors, refres
 from kerbside.streaming.jobs import await_jobs
 
 _BATCHES = 3
+_END_OF_POLLS = datetime.fromisoformat("2026-10-07T10:30Z")
 
 
 def _end_of_log() -> datetime:
@@ -89,12 +92,19 @@ def stream_refresh_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: replay_table(sources, "topic_messages", _BATCHES),
     )
     history = sources.read("rt_trip_updates")
-    await_jobs(
-        refresh.start_refresh(messages, history, events, warehouse, SETTINGS.zone, _end_of_log)
-    )
+    inputs = (messages, history, lambda: events)
+    await_jobs(refresh.start_refresh(*inputs, warehouse, SETTINGS.zone, _end_of_log))
     return warehouse.read(refresh.CURRENT_MART)
 
 
+def relay_polls_to_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed polls in binary, consume them in batches, and return the live delay mart."""
+    sources, warehouse = open_tables(spark, data_dir), Warehouse.scratch(spark)
+    log = TableLog(warehouse, replay_batches=_BATCHES)
+    settings = replace(SETTINGS, now=_END_OF_POLLS)
+    return relay_polls(sources.read("feed_polls"), log, sources, warehouse, settings)
+
+
 def stream_latest_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the newest-update table by merging the raw rows in batch by batch."""
     warehouse = Warehouse.scratch(spark)
@@ -116,7 +126,7 @@ def stream_route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     calls = known_calls(*models(spark, data_dir, "stg_stop_times", "stg_trips"))
     updates = follow_table(open_tables(spark, data_dir), "rt_trip_updates", DRAIN)
-    await_jobs(delay_board.start_delay_board(updates, calls, warehouse, SETTINGS.zone))
+    await_jobs(delay_board.start_delay_board(updates, lambda: calls, warehouse, SETTINGS.zone))
     return delay_board.route_delays(warehouse)
 
 

@@ -63,7 +63,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dropped_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, how many moves between stops are missing from the speed figures, and why."""
-    return audits.dropped_segments(*models(spark, data_dir, "fact_stop_events"))
+    return audits.dropped_segments(new_build(spark, data_dir).stored("fact_stop_events"))
 
 
 def check_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,9 +110,12 @@ POLL_STATUS = record(
 
 HEADERS = ArrayType(record(key=TEXT, value=BYTES))
 
+_AREA_FEATURE = record(feature_id=LONG, abbname=TEXT, lga=TEXT, geometry=TEXT)
+
 RAW_TABLES: dict[str, StructType] = {
     **{file.table: file.schema for file in TIMETABLE_FILES},
-    "area_features": record(feature_id=LONG, abbname=TEXT, lga=TEXT, geometry=TEXT),
+    "area_features": _AREA_FEATURE,
+    "area_revisions": _AREA_FEATURE,
     "timetable_files": record(
         file_id=LONG, feed_name=TEXT, downloaded_at=INSTANT, file_name=TEXT, content=TEXT
     ),

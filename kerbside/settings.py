@@ -46,8 +46,9 @@ class Settings:
         now: The instant at which the run takes place. Fixing it makes a run repeatable.
         strict: Whether an unreadable value or a failed check stops the tables built on it.
         main_feed: The feed whose freshness a live run checks.
-        ingested_on_fetch: Promises that no row is filed under a day before its fetch, as holds for
-            this library's consumer. A live run then doesn't open older partitions at all.
+        ingested_on_fetch: Promises that no row is filed under a day before its fetch. A live run
+            then doesn't open older partitions at all. For a table that only this library's
+            consumer has written, that is known without being said.
         corridors: The corridors of the speed mart.
         speed_cap_kmh: Faster corridor segments are taken for timetable errors.
     """

@@ -3,8 +3,12 @@
 A file's modification time is the time of its download.
 """
 
+import hashlib
 import io
 import zipfile
+import zlib
+from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +18,9 @@ from kerbside.functions.documents import evaluated_once
 from kerbside.functions.instants import local_iso_text
 from kerbside.functions.realtime_wire import WIRE_FEED, as_entity
 from kerbside.functions.wire import from_wire
+from kerbside.schemas import TIMETABLE_FILES
+
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 
 
 def _downloads(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -22,27 +29,48 @@ def _downloads(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
 
 def read_timetable_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpack ``.zip`` downloads into the columns of ``timetable_files``."""
+    """Unpack ``.zip`` downloads into the columns of ``timetable_files``, one member at a time.
+
+    A member that isn't a timetable file, or isn't UTF-8, has a hash of its bytes as its content.
+    So has the first timetable file of an archive that is broken. Since a hash is no header, the
+    loader logs such a timetable file as failed, and other downloads are unaffected.
+    """
+    declared = [file.name for file in TIMETABLE_FILES]
+
+    def as_text(name: str, data: bytes) -> str:
+        with suppress(UnicodeDecodeError):
+            if name in declared:
+                return data.decode()
+        return hashlib.sha256(data).hexdigest()
 
-    def members(archive: bytes) -> list[dict[str, str]]:
-        with zipfile.ZipFile(io.BytesIO(archive)) as opened:
-            files = (entry for entry in opened.infolist() if not entry.is_dir())
-            return [{"name": f.filename, "text": opened.read(f).decode()} for f in files]
+    def members(archive: bytes) -> Iterator[tuple[str, str]]:
+        try:
+            with zipfile.ZipFile(io.BytesIO(archive)) as opened:
+                for entry in opened.infolist():
+                    if not entry.is_dir():
+                        yield entry.filename, as_text(entry.filename, opened.read(entry))
+        except _BROKEN_ARCHIVE:
+            yield declared[0], hashlib.sha256(archive).hexdigest()
 
-    @F.arrow_udf("array<struct<name: string, text: string>>")
-    def unzip(archives: pa.Array) -> pa.Array:
-        member = pa.struct({"name": pa.string(), "text": pa.string()})
-        return pa.array([members(archive.as_py()) for archive in archives], pa.list_(member))
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, archive in enumerate(batch["content"]):
+                origin = batch.drop_columns("content").slice(row, 1)
+                for place, (name, text) in enumerate(members(archive.as_py())):
+                    columns = [*origin.columns, [place], [name], [text]]
+                    yield pa.record_batch(columns, [*origin.schema.names, "place", "name", "text"])
 
-    unpacked = _downloads(spark, folder, ".zip").select(
-        "path", "feed_name", "modificationTime", F.posexplode(unzip("content"))
+    archives = _downloads(spark, folder, ".zip").drop("length")
+    unpacked = archives.mapInArrow(
+        unzip, f"{archives.drop('content').schema.toDDL()}, place bigint, name string, text string"
     )
-    return unpacked.select(
-        F.xxhash64("path", "pos").alias("file_id"),
+    # Ids rise within an archive, because the last file of a name is the one that counts.
+    return unpacked.selectExpr(
+        "shiftright(xxhash64(path, modificationTime), 1) + place AS file_id",
         "feed_name",
-        F.col("modificationTime").alias("downloaded_at"),
-        F.col("col.name").alias("file_name"),
-        F.col("col.text").alias("content"),
+        "modificationTime AS downloaded_at",
+        "name AS file_name",
+        "text AS content",
     )
 
 

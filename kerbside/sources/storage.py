@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
+# The scratch folder behind each frame that ``pin`` has returned.
+_PINNED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, _HADOOP_PATH)(path)
@@ -25,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     files, location = _locate(spark, pattern)
@@ -53,6 +63,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that no reader can see half written."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    files, location = _locate(spark, draft)
+    if not files.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"could not create {path}")
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
@@ -76,12 +95,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it, partition by partition, on shared storage."""
-    checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def pin(frame: DataFrame) -> DataFrame:
     """Write a frame to a scratch table and read it back.
 
@@ -92,15 +105,19 @@ def pin(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark)
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    pinned = spark.read.schema(frame.schema).parquet(path)
+    _PINNED[pinned] = path
+    return pinned
+
+
+def release(*pinned: DataFrame) -> None:
+    """Remove the scratch tables that ``pin`` made for frames that nothing reads any more."""
+    for frame in pinned:
+        files, location = _locate(frame.sparkSession, _PINNED.pop(frame))
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
 
 
 def file_count(frame: DataFrame) -> int:
     """The number of files that a frame reads, without fetching their names."""
     return len(frame._jdf.inputFiles())
-
-
-def input_bytes(frame: DataFrame) -> int:
-    """The stored size of all tables that a frame reads, from Spark's file listing."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))

@@ -14,6 +14,7 @@ from kerbside.sources.storage import file_count, is_file, scratch_folder
 from kerbside.sources.warehouse import Warehouse
 
 _BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_MESSAGES_PER_CORE = 100_000
 _REPLAY_FILES_PER_CORE = 8
 
 
@@ -22,8 +23,8 @@ class FlushPolicy:
     """When waiting input becomes a batch. An empty batch is never run.
 
     Attributes:
-        max_rows: Flush as soon as this many rows are waiting.
-        max_seconds: Flush after this long, however few are waiting.
+        max_rows: Flush as soon as this many rows are waiting. A flush takes all that wait.
+        max_seconds: Flush this long after the last flush, however few are waiting.
         poll_seconds: How often to look for new input.
         drain: Work off what is there now and then stop, as a scheduled job does.
     """
@@ -33,20 +34,19 @@ class FlushPolicy:
     poll_seconds: int = 3
     drain: bool = False
 
+    @property
+    def seconds_between_polls(self) -> int:
+        return min(self.poll_seconds, self.max_seconds)
+
     @property
     def trigger(self) -> dict[str, object]:
         if self.drain:
             return {"availableNow": True}
-        return {"processingTime": f"{min(self.poll_seconds, self.max_seconds)} seconds"}
+        return {"processingTime": f"{self.seconds_between_polls} seconds"}
 
-    @property
-    def kafka_options(self) -> dict[str, str]:
-        if self.drain:
-            return {}
-        return {
-            "minOffsetsPerTrigger": str(self.max_rows),
-            "maxTriggerDelay": f"{self.max_seconds}s",
-        }
+    def is_due(self, rows: int, seconds: float) -> bool:
+        """Whether so many waiting rows are flushed, this long after the last flush."""
+        return rows > 0 and (rows >= self.max_rows or seconds >= self.max_seconds)
 
 
 CONTINUOUS = FlushPolicy()
@@ -61,18 +61,14 @@ class Stream(NamedTuple):
 
 
 def _files(spark: SparkSession, path: str, schema: StructType, policy: FlushPolicy) -> Stream:
-    """Files arrive whole and can't be counted unread, so each poll flushes what it finds.
-
-    That meets both limits of the policy early. A backlog is cut into batches that give every core
-    about one task.
-    """
+    """A backlog of files is cut into batches that give every core about one task."""
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain name of one file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return Stream(reader.parquet(path), policy)
+    return Stream(reader.parquet(path).select(schema.names), policy)
 
 
 def follow_table(warehouse: Warehouse, name: str, policy: FlushPolicy = CONTINUOUS) -> Stream:
@@ -95,7 +91,7 @@ def replay_table(warehouse: Warehouse, name: str, batches: int) -> Stream:
     most_files = _REPLAY_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     files_per_batch = min(math.ceil(file_count(table) / batches), most_files)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return Stream(reader.parquet(path), DRAIN)
+    return Stream(reader.parquet(path).select(table.columns), DRAIN)
 
 
 class MessageLog(Protocol):
@@ -110,10 +106,15 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class TableLog:
-    """A message log kept as a Parquet table. Columns beyond a message's own are stored with it."""
+    """A message log kept as a Parquet table. Columns beyond a message's own are stored with it.
+
+    Attributes:
+        replay_batches: If set, subscribers get the present messages in about so many batches.
+    """
 
     warehouse: Warehouse
     table: str = "topic_messages"
+    replay_batches: int | None = None
 
     def append(self, messages: DataFrame) -> None:
         stamps = {
@@ -124,9 +125,12 @@ class TableLog:
         self.warehouse.append(self.table, messages.withColumns(lacking))
 
     def subscribe(self, topic: str, policy: FlushPolicy) -> Stream:
-        path = self.warehouse.path(self.table)
-        log = _files(self.warehouse.spark, path, RAW_TABLES["topic_messages"], policy)
-        return Stream(log.rows.where(F.col("topic") == topic), policy)
+        if self.replay_batches:
+            log = replay_table(self.warehouse, self.table, self.replay_batches)
+        else:
+            path = self.warehouse.path(self.table)
+            log = _files(self.warehouse.spark, path, RAW_TABLES["topic_messages"], policy)
+        return Stream(log.rows.where(F.col("topic") == topic), log.policy)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -163,10 +167,14 @@ class KafkaLog:
         to_kafka_records(messages).write.format("kafka").options(**self._with(sending)).save()
 
     def subscribe(self, topic: str, policy: FlushPolicy) -> Stream:
-        reading = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
-        options = self._with(reading | policy.kafka_options)
-        records = self.spark.readStream.format("kafka").options(**options).load()
+        records = self.spark.readStream.format("kafka").options(**self.reading(topic)).load()
         return Stream(from_kafka_records(records), policy)
 
+    def reading(self, topic: str) -> dict[str, str]:
+        """The options for reading a topic. A backlog is cut into batches that suit the cluster."""
+        batch = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        start = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
+        return self._with(start | {"maxOffsetsPerTrigger": str(batch)})
+
     def _with(self, defaults: dict[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers} | defaults | self.options

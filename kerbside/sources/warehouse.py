@@ -1,73 +1,31 @@
-"""A folder of Parquet tables, each at ``<root>/<name>.parquet``."""
+"""A folder of Parquet tables."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.schemas import RAW_TABLES
+from kerbside.schemas import RAW_TABLES, TEXT, record
 from kerbside.sources import storage
+from kerbside.sources.versions import UNORDERED, Change, Layout, VersionedTable
+
+_UNKNOWN_WRITER = "other"
 
 
 class LayoutError(ValueError):
     """A stored table isn't arranged as a job needs it to be."""
 
 
-def _folder(column: str, value: date | str | None) -> str:
-    return f"{column}={value or '__HIVE_DEFAULT_PARTITION__'}"
-
-
-@dataclass(frozen=True)
-class Days:
-    """Some values of a date column, possibly including null."""
-
-    column: str
-    values: tuple[date | None, ...]
-
-    @classmethod
-    def found_in(cls, frame: DataFrame, column: str) -> "Days":
-        """The days that occur in a frame. The calendar bounds what is collected."""
-        return cls(column, tuple(day for (day,) in frame.select(column).distinct().collect()))
-
-    @property
-    def condition(self) -> Column:
-        known = F.col(self.column).isin([day for day in self.values if day is not None])
-        return known | F.isnull(self.column) if None in self.values else known
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are spread over files.
-
-    Attributes:
-        partition_by: Columns with one folder per value.
-        cluster_by: Columns by which each file is sorted, so that filters on them skip pages.
-    """
-
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-
-    def writer(self, frame: DataFrame) -> DataFrameWriter:
-        if self.partition_by or self.cluster_by:
-            # Unlike repartition, rebalance splits a hot day or route over several tasks.
-            frame = frame.hint("rebalance", *(self.partition_by or self.cluster_by[:1]))
-            frame = frame.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        return frame.write.partitionBy(*self.partition_by)
-
-
-UNORDERED = Layout()
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Reads and writes the tables below one folder.
 
-    Raw inputs and built models use the same arrangement, so the folder that the loaders fill can
-    be handed to a build as its source. Each written table keeps its schema in a file beside the
-    data, which preserves column order and lets an empty partitioned table be read.
+    A table that only grows, or that another tool wrote, is plain Parquet at ``<name>.parquet``.
+    One that is replaced or revised has its versions in the folder ``<name>``. Raw inputs and built
+    models use the same arrangement, so the folder that the loaders fill can be a build's source.
     """
 
     spark: SparkSession
@@ -78,33 +36,67 @@ class Warehouse:
         """A new, empty warehouse on shared storage that lasts as long as the application."""
         return cls(spark, storage.scratch_folder(spark))
 
+    def versions(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}")
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """Where other tools find the table's present rows as plain Parquet."""
+        table = self.versions(name)
+        if not (version := table.current()):
+            return self._plain_path(name)
+        if version.key:
+            raise LayoutError(f"{name} is revised by key; use Warehouse.read to get its rows")
+        return f"{table.root}/{version.parts[0].folder}"
 
     def has(self, name: str) -> bool:
         """Whether the table was created or completely written by this library."""
-        return storage.exists(self.spark, self._schema_path(name))
+        return self.stamp(name) is not None or storage.exists(self.spark, self._schema_path(name))
+
+    def stamp(self, name: str) -> str | None:
+        """The stamp of the table's present version, if it has versions."""
+        version = self.versions(name).current()
+        return version and version.stamp
 
     def read(self, name: str) -> DataFrame:
-        schema = RAW_TABLES.get(name) or self._stored_schema(name)
-        table = self.spark.read.schema(schema).parquet(self.path(name))
+        """The table's present rows. Later replacements and revisions don't affect the frame."""
+        if version := self.versions(name).current():
+            return self.versions(name).read(version)
+        schema = self._schema(name)
+        table = self.spark.read.schema(schema).parquet(self._plain_path(name))
         return table if table.columns == schema.names else table.selectExpr(schema.names)
 
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The table's rows, or none with the columns of ``like`` if it isn't there yet."""
+        return self.read(name) if self.has(name) else like.limit(0)
+
+    def replace(
+        self, name: str, frame: DataFrame, layout: Layout = UNORDERED, stamp: str = ""
+    ) -> DataFrame:
+        """Replace a table in full, once the write has succeeded, and return it as read back."""
+        return _committed(self.versions(name).replacement(frame, layout, stamp))
+
+    def upsert(
+        self,
+        name: str,
+        frame: DataFrame,
+        key: Sequence[str],
+        layout: Layout = UNORDERED,
+        cleared: DataFrame | None = None,
+    ) -> DataFrame:
+        """Replace all rows whose key is in ``frame`` or ``cleared`` by ``frame``, and return that.
+
+        Only the new rows are written. Null keys are equal to each other.
+        """
+        return _committed(self.versions(name).revision(frame, key, layout, cleared))
+
     def create(self, name: str, schema: StructType) -> None:
         """Start an empty table unless there is one."""
         if not self.has(name):
             storage.write_text(self.spark, self._schema_path(name), schema.json())
 
-    def replace(self, name: str, frame: DataFrame, layout: Layout = UNORDERED) -> DataFrame:
-        """Replace a table in full and return it as read back."""
-        writer = layout.writer(frame).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite")
-        self.create(name, frame.schema)
-        return self.read(name)
-
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to an unpartitioned table."""
-        frame.write.parquet(self.path(name), mode="append")
+        frame.write.parquet(self._open_for(name, _UNKNOWN_WRITER), mode="append")
         self.create(name, frame.schema)
 
     def open_for_loads(self, name: str, schema: StructType, partition_date: str) -> None:
@@ -122,33 +114,31 @@ class Warehouse:
         self.create(name, schema)
 
     def add_load(
-        self, name: str, frame: DataFrame, load_id: str, partition_by: tuple[str, ...] = ()
+        self,
+        name: str,
+        frame: DataFrame,
+        load_id: str,
+        partition_by: tuple[str, ...] = (),
+        writer: str = _UNKNOWN_WRITER,
     ) -> None:
         """Append rows as one load. Adding a load again replaces it, so a retry doubles nothing.
 
         No file is written for an empty frame.
         """
-        writer = frame.withColumn("load_id", F.lit(load_id)).write
-        writer.partitionBy(*partition_by, "load_id").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
+        rows = frame.withColumn("load_id", F.lit(load_id)).write
+        rows.partitionBy(*partition_by, "load_id").option("partitionOverwriteMode", "dynamic")
+        rows.parquet(self._open_for(name, writer), mode="overwrite")
         self.create(name, frame.schema)
 
-    def replace_days(self, name: str, days: Days, frame: DataFrame, layout: Layout) -> None:
-        """Make ``frame`` the content of some days, in a table partitioned by dates only."""
-        if not self.has(name):
-            self.replace(name, frame, layout)
-            return
-        # A dynamic overwrite passes over partitions that have lost all their rows. They are the
-        # ones that still have this marker afterwards.
-        partitions = self._partitions(name, layout.partition_by, days)
-        for partition in partitions:
-            storage.write_text(self.spark, f"{partition}/_outdated", "")
-        writer = layout.writer(frame).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
-        for partition in partitions:
-            if storage.exists(self.spark, f"{partition}/_outdated"):
-                nothing = frame.drop(*layout.partition_by).where("false")
-                nothing.write.parquet(partition, mode="overwrite")
+    def loads(self, name: str) -> DataFrame:
+        """The rows of a table of loads, each with its ``load_id``."""
+        schema = StructType([*self._schema(name), *record(load_id=TEXT)])
+        return self.spark.read.schema(schema).parquet(self._plain_path(name))
+
+    def writers(self, name: str) -> set[str]:
+        """The names under which rows were added to a table."""
+        marks = storage.glob(self.spark, f"{self._plain_path(name)}/_writers/*")
+        return {mark.rpartition("/")[2] for mark in marks}
 
     def note(self, name: str) -> str | None:
         """A small value that a job left for its next run, such as a content hash."""
@@ -157,19 +147,30 @@ class Warehouse:
     def set_note(self, name: str, text: str) -> None:
         storage.write_text(self.spark, f"{self.root}/_notes/{name}", text)
 
+    def _open_for(self, name: str, writer: str) -> str:
+        """Record a writer of a growing table, and return the table's folder."""
+        if self.stamp(name) is not None:
+            raise LayoutError(f"{name} has versions, so rows can't be appended to it")
+        mark = f"{self._plain_path(name)}/_writers/{writer}"
+        if not storage.exists(self.spark, mark):
+            storage.write_text(self.spark, mark, "")
+        return self._plain_path(name)
+
+    def _plain_path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
     def _schema_path(self, name: str) -> str:
-        return f"{self.path(name)}/_schema.json"
+        return f"{self._plain_path(name)}/_schema.json"
 
-    def _stored_schema(self, name: str) -> StructType:
+    def _schema(self, name: str) -> StructType:
+        if name in RAW_TABLES:
+            return RAW_TABLES[name]
         stored = storage.read_text(self.spark, self._schema_path(name))
         if stored is None:
             raise LookupError(f"there is no table {name} in {self.root}")
         return StructType.fromJson(json.loads(stored))
 
-    def _partitions(self, name: str, dates: tuple[str, ...], days: Days) -> list[str]:
-        """The folders that hold some days of a table."""
-        found = []
-        for day in days.values:
-            folders = (_folder(column, day if column == days.column else "*") for column in dates)
-            found += storage.glob(self.spark, "/".join([self.path(name), *folders]))
-        return found
+
+def _committed(change: Change) -> DataFrame:
+    change.commit()
+    return change.rows

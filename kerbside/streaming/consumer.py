@@ -7,7 +7,6 @@ from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators import messages
 from kerbside.schemas import RAW_TABLES
@@ -15,10 +14,13 @@ from kerbside.session import concurrently
 from kerbside.settings import LOCAL_ZONE
 from kerbside.sources.streams import CONTINUOUS, FlushPolicy, MessageLog
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.jobs import Batch, start_job
+from kerbside.streaming.jobs import Batch, Job, start_job
 
 Clock = Callable[[], datetime]
 
+# The consumer's name among a table's writers. It files every row under the day of its fetch.
+CONSUMER = "consumer"
+
 
 def local_now(zone: str = LOCAL_ZONE) -> datetime:
     """The present time in the network's zone."""
@@ -44,6 +46,11 @@ class Topic:
     def rejects_table(self) -> str:
         return f"rejects/{self.name}"
 
+    def count_rows(self, waiting: DataFrame) -> int:
+        """How many rows some messages will write, those that are set aside included."""
+        decoded = self.decode(waiting, local_now())
+        return self.rows(decoded).count() + decoded.where("problem IS NOT NULL").count()
+
     def open_table(self, warehouse: Warehouse) -> None:
         warehouse.open_for_loads(self.table, RAW_TABLES[self.table], self.partition_date)
 
@@ -97,9 +104,10 @@ def store_messages(
     try:
         rows = topic.rows(decoded)
         unreadable = decoded.where("problem IS NOT NULL").select(*batch.rows.columns, "problem")
+        by_day = (topic.partition_date,)
         concurrently(
             warehouse.spark,
-            partial(warehouse.add_load, topic.table, rows, batch.load_id, (topic.partition_date,)),
+            partial(warehouse.add_load, topic.table, rows, batch.load_id, by_day, CONSUMER),
             partial(warehouse.add_load, topic.rejects_table, unreadable, batch.load_id),
             partial(also, rows),
         )
@@ -113,12 +121,13 @@ def start_consumer(
     topics: Sequence[Topic] = DEFAULT_TOPICS,
     policy: FlushPolicy = CONTINUOUS,
     clock: Clock = local_now,
-) -> list[StreamingQuery]:
+) -> list[Job]:
     """Start or resume one job per topic, each with its own progress."""
     for topic in topics:
         topic.open_table(warehouse)
     jobs = []
     for topic in topics:
         store = partial(store_messages, topic, warehouse, clock)
-        jobs.append(start_job(topic.name, log.subscribe(topic.name, policy), warehouse, store))
+        stream = log.subscribe(topic.name, policy)
+        jobs.append(start_job(topic.name, stream, warehouse, store, topic.count_rows))
     return jobs

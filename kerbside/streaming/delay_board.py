@@ -5,18 +5,19 @@ state is kept, however late a row may come. Joining inside the batch also leaves
 on, which a stateful stream turns off, so the reports of a hot call are split over tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.clock import clock_seconds, delay_minutes
 from kerbside.operators.facts import CALL_KEY
 from kerbside.operators.punctuality import LATE_AFTER_MINUTES
 from kerbside.operators.updates import typed_updates
-from kerbside.sources.storage import pin
+from kerbside.sources.storage import pin, release
 from kerbside.sources.streams import Stream
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.jobs import Batch, start_job
+from kerbside.streaming.jobs import Batch, Job, start_job
 
 _TOTALS = "route_delay_totals"
 
@@ -42,19 +43,24 @@ def _window_totals(reports: DataFrame, schedule: DataFrame, zone: str) -> DataFr
 
 
 def start_delay_board(
-    raw: Stream, calls: DataFrame, warehouse: Warehouse, zone: str
-) -> StreamingQuery:
-    """Start or resume matching a stream of raw updates with the timetable's ``known_calls``."""
-    schedule = pin(_scheduled_arrivals(calls))
+    raw: Stream, calls: Callable[[], DataFrame], warehouse: Warehouse, zone: str
+) -> Job:
+    """Start or resume matching a stream of raw updates with the timetable's ``known_calls``.
+
+    Every batch opens these anew, and so uses the timetable of its time.
+    """
     reports = (
         typed_updates(raw.rows)
         .where("arrival_time IS NOT NULL AND start_date IS NOT NULL")
         .select(*CALL_KEY, "route_id", "start_date", "arrival_time", "fetched_at")
     )
-    warehouse.create(_TOTALS, _window_totals(reports, schedule, zone).schema)
+    warehouse.create(_TOTALS, _window_totals(reports, _scheduled_arrivals(calls()), zone).schema)
 
     def append(batch: Batch) -> None:
+        reported = calls().join(batch.rows.select("trip_id").distinct(), "trip_id", "left_semi")
+        schedule = pin(_scheduled_arrivals(reported))
         warehouse.add_load(_TOTALS, _window_totals(batch.rows, schedule, zone), batch.load_id)
+        release(schedule)
 
     return start_job(_TOTALS, Stream(reports, raw.policy), warehouse, append)
 

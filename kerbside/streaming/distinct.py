@@ -1,55 +1,64 @@
-"""Removing redelivered rows from an at-least-once stream."""
+"""Removing redelivered rows from an at-least-once stream.
 
-from collections.abc import Iterator, Sequence
+The rows that have passed are the job's only memory: each is stored with a digest, which later
+batches are compared with.
+"""
+
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.operators.frames import within_range_of
+from kerbside.operators.ordered import first_row
 from kerbside.sources.streams import Stream
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.jobs import Batch, start_job
+from kerbside.streaming.jobs import Batch, Job, start_job
 
 DISTINCT_MESSAGES = "distinct_messages"
 
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
-def without_copies(
-    rows: DataFrame, columns: Sequence[str], watermark: tuple[str, str] | None = None
-) -> DataFrame:
-    """One row of each set that agrees in ``columns``, however far apart they arrive.
+def with_digest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a ``digest`` that is equal for rows that agree in some columns."""
+    text = F.to_json(F.struct(*columns), _FULL_PRECISION)
+    return rows.withColumn("digest", F.unhex(F.sha2(text, 256)))
+
 
-    A ``watermark``, given as a time column and a delay, lets older rows be forgotten and ignored.
+def unseen(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row for each digest that no earlier row has.
 
-    The state holds a 32-byte digest per distinct row rather than the row. Streaming
-    de-duplication has no step before its shuffle, so each Arrow batch first drops its own copies;
-    otherwise a flood of one message would all land in one task.
+    Each task drops its own copies before the shuffle. The earlier digests are first cut down to
+    those of the batch, so that a small batch doesn't shuffle a long history.
     """
+    seen = earlier.select("digest").join(rows.select("digest").distinct(), "digest", "left_semi")
+    firsts = first_row(rows, ["digest"], [F.xxhash64(*rows.columns)])
+    return firsts.join(seen, "digest", "left_anti").select(rows.columns)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
 
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), _FULL_PRECISION), 256))
-    marked = rows.withColumn("digest", digest)
-    thinned, key = marked.mapInArrow(thin, marked.schema), ["digest"]
-    if watermark:
-        thinned, key = thinned.withWatermark(*watermark), [*key, watermark[0]]
-    return thinned.dropDuplicates(key).drop("digest")
+def add_unseen(warehouse: Warehouse, name: str, batch: Batch, day: str | None = None) -> DataFrame:
+    """Append a batch's unseen rows to a table, and return them.
+
+    If copies agree in a date column ``day``, the table is partitioned by it, and only the days
+    that the batch spans are searched.
+    """
+    earlier = warehouse.loads(name).where(F.col("load_id") != batch.load_id)
+    if day:
+        earlier = earlier.where(within_range_of(batch.rows, day))
+    warehouse.add_load(name, unseen(batch.rows, earlier), batch.load_id, (day,) if day else ())
+    return warehouse.loads(name).where(F.col("load_id") == batch.load_id)
 
 
-def start_distinct_messages(messages: Stream, warehouse: Warehouse) -> StreamingQuery:
+def start_distinct_messages(messages: Stream, warehouse: Warehouse) -> Job:
     """Start or resume appending each message's first delivery to ``distinct_messages``."""
-    passed = without_copies(messages.rows, ["topic", "msg_key", "msg_value", "headers"])
-    warehouse.create(DISTINCT_MESSAGES, passed.schema)
+    marked = with_digest(messages.rows, ["topic", "msg_key", "msg_value", "headers"])
+    warehouse.create(DISTINCT_MESSAGES, marked.schema)
 
     def append(batch: Batch) -> None:
-        warehouse.add_load(DISTINCT_MESSAGES, batch.rows, batch.load_id)
+        add_unseen(warehouse, DISTINCT_MESSAGES, batch)
 
-    return start_job(DISTINCT_MESSAGES, Stream(passed, messages.policy), warehouse, append)
+    return start_job(DISTINCT_MESSAGES, Stream(marked, messages.policy), warehouse, append)
 
 
 def message_volumes(messages: DataFrame) -> DataFrame:

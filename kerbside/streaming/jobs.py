@@ -1,12 +1,17 @@
-"""Starting and finishing streaming jobs."""
+"""Starting, pacing and finishing streaming jobs."""
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from threading import Event
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.sources.streams import Stream
+from kerbside.sources import storage
+from kerbside.sources.streams import DRAIN, Stream
 from kerbside.sources.warehouse import Warehouse
 
 
@@ -23,17 +28,46 @@ class Batch(NamedTuple):
     load_id: str
 
 
-def start_job(
+class PacedJob:
+    """A loop in the background that can be awaited and stopped like a streaming query."""
+
+    def __init__(self, spark: SparkSession, loop: Callable[[Event], None]) -> None:
+        self._stopping, pool = Event(), ThreadPoolExecutor(1)
+        self._outcome = pool.submit(inheritable_thread_target(spark)(loop), self._stopping)
+        pool.shutdown(wait=False)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Whether the job has ended within the time. If it failed, its error is raised."""
+        ended = bool(wait([self._outcome], timeout).done)
+        if ended:
+            self._outcome.result()
+        return ended
+
+    def stop(self) -> None:
+        """End the job once any flush in progress is written."""
+        self._stopping.set()
+        wait([self._outcome])
+
+
+Job = StreamingQuery | PacedJob
+
+
+def _progress(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_progress/{name}"
+
+
+def start_query(
     name: str,
     stream: Stream,
     warehouse: Warehouse,
     write: Callable[[Batch], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume a job whose progress is kept in the warehouse under its name.
+    """Start or resume a query that makes a batch of whatever each poll finds.
 
-    Spark records progress only after ``write`` has returned, and repeats the batch after a
-    failure. ``write`` must therefore give the same tables when it is called twice.
+    Its progress is kept in the warehouse under its name. Spark records progress only after
+    ``write`` has returned, and repeats the batch after a failure. ``write`` must therefore give
+    the same tables when it is called twice.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -43,13 +77,49 @@ def start_job(
     return (
         stream.rows.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
+        .option("checkpointLocation", _progress(warehouse, name))
         .trigger(**stream.policy.trigger)
         .start()
     )
 
 
-def await_jobs(*jobs: StreamingQuery) -> None:
+def start_job(
+    name: str,
+    stream: Stream,
+    warehouse: Warehouse,
+    write: Callable[[Batch], None],
+    count_rows: Callable[[DataFrame], int] = lambda rows: rows.count(),
+) -> Job:
+    """Like ``start_query``, but input waits until the stream's policy calls for a flush.
+
+    Spark has no trigger on rows. So at each poll a second query, with progress of its own, passes
+    the new input to ``count_rows``, and the real query runs when enough has come or waited.
+    """
+    if stream.policy.drain:
+        return start_query(name, stream, warehouse, write)
+    policy, counter = stream.policy, f"{name}.count"
+
+    def drain(query: str, handle: Callable[[Batch], None]) -> None:
+        start_query(query, Stream(stream.rows, DRAIN), warehouse, handle).awaitTermination()
+
+    def loop(stopping: Event) -> None:
+        if storage.exists(warehouse.spark, _progress(warehouse, counter)):
+            # An earlier run may have counted input that it never flushed.
+            drain(name, write)
+        waiting: list[int] = []
+        flushed_at = time.monotonic()
+        while not stopping.is_set():
+            drain(counter, lambda batch: waiting.append(count_rows(batch.rows)))
+            if policy.is_due(sum(waiting), time.monotonic() - flushed_at):
+                drain(name, write)
+                waiting.clear()
+                flushed_at = time.monotonic()
+            stopping.wait(policy.seconds_between_polls)
+
+    return PacedJob(warehouse.spark, loop)
+
+
+def await_jobs(*jobs: Job) -> None:
     """Wait until all jobs have ended. If one fails, stop the others and raise its error."""
     running = list(jobs)
     try:

@@ -1,14 +1,13 @@
 """Live boards: feed health and vehicles in service.
 
-Each is a stateful aggregation in update mode. A batch appends only the groups that it changed,
-with the batch number as their version, and readers take each group's latest version. Writing
-thus costs as much as the batch and not as much as the history.
+Writing costs as much as the batch and not as much as the history. The feed monitor appends the
+totals of each batch's new polls, which readers add up. The vehicle tracker is a stateful
+aggregation that appends the groups that a batch changed, and readers take their latest versions.
 
-By default no row is too late and state is never dropped. A job that runs for months can pass
-``lateness``, such as ``"3 days"``, to release older windows and ignore rows that arrive for them.
+By default no row is too late. A tracker that runs for months can be given a ``lateness``, such as
+``"3 days"``, to release older state and ignore rows that arrive for it.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -21,11 +20,12 @@ from kerbside.operators.updates import fetch_time
 from kerbside.sources.storage import pin
 from kerbside.sources.streams import Stream
 from kerbside.sources.warehouse import Warehouse
-from kerbside.streaming.distinct import without_copies
-from kerbside.streaming.jobs import Batch, start_job
+from kerbside.streaming.distinct import add_unseen, with_digest
+from kerbside.streaming.jobs import Batch, Job, start_job, start_query
 
 SESSION_GAP = timedelta(minutes=30)
 
+_DISTINCT_POLLS = "distinct_polls"
 _FEED_HEALTH = "feed_health_windows"
 _SIGHTINGS = "vehicle_sightings"
 
@@ -38,39 +38,42 @@ def _start_board(name: str, groups: Stream, warehouse: Warehouse) -> StreamingQu
         warehouse.add_load(name, versioned(batch.rows, batch.number), batch.load_id)
 
     warehouse.create(name, versioned(groups.rows, 0).schema)
-    return start_job(name, groups, warehouse, append, output_mode="update")
+    return start_query(name, groups, warehouse, append, output_mode="update")
 
 
-def _board(name: str, keys: Sequence[str], warehouse: Warehouse) -> DataFrame:
-    return first_row(warehouse.read(name), keys, [F.desc("version")]).drop("version")
-
-
-def start_feed_health(
-    status: Stream, warehouse: Warehouse, lateness: str | None = None
-) -> StreamingQuery:
-    """Start or resume the feed monitor. Wholly equal status rows count once."""
-    watermark = ("polled_at", lateness) if lateness else None
-    polls = without_copies(status.rows, status.rows.columns, watermark)
+def _poll_totals(polls: DataFrame) -> DataFrame:
     worked = F.col("http_success")
     lag = F.unix_seconds("polled_at") - F.unix_seconds("feed_timestamp")
-    measures = {
-        "polls": F.count("*"),
-        "failed_polls": F.count_if(~worked),
-        "empty_polls": F.count_if(worked & (F.col("entity_count") == 0)),
-        "entities": F.sum("entity_count"),
-        "max_lag_seconds": F.max(F.when(worked, lag)),
-    }
-    windows = (
-        polls.groupBy("feed_name", F.window("polled_at", "10 minutes", "5 minutes"))
-        .agg(*(value.alias(name) for name, value in measures.items()))
-        .select("feed_name", F.col("window.start").alias("window_start"), *measures)
+    return polls.groupBy("feed_name", F.window("polled_at", "10 minutes", "5 minutes")).agg(
+        F.count("*").alias("polls"),
+        F.count_if(~worked).alias("failed_polls"),
+        F.count_if(worked & (F.col("entity_count") == 0)).alias("empty_polls"),
+        F.sum("entity_count").alias("entities"),
+        F.max(F.when(worked, lag)).alias("max_lag_seconds"),
     )
-    return _start_board(_FEED_HEALTH, Stream(windows, status.policy), warehouse)
+
+
+def start_feed_health(status: Stream, warehouse: Warehouse) -> Job:
+    """Start or resume the feed monitor. Wholly equal status rows count once."""
+    marked = with_digest(status.rows, status.rows.columns).drop("error_message")
+    warehouse.create(_DISTINCT_POLLS, marked.schema)
+    warehouse.create(_FEED_HEALTH, _poll_totals(marked).schema)
+
+    def append(batch: Batch) -> None:
+        polls = add_unseen(warehouse, _DISTINCT_POLLS, batch, day="polled_date")
+        warehouse.add_load(_FEED_HEALTH, _poll_totals(polls), batch.load_id)
+
+    return start_job(_FEED_HEALTH, Stream(marked, status.policy), warehouse, append)
 
 
 def feed_health(warehouse: Warehouse) -> DataFrame:
     """Polls, failures and source lag per feed and sliding ten-minute window."""
-    return _board(_FEED_HEALTH, ["feed_name", "window_start"], warehouse)
+    sums = (F.sum(c).alias(c) for c in ("polls", "failed_polls", "empty_polls", "entities"))
+    return (
+        warehouse.read(_FEED_HEALTH)
+        .groupBy("feed_name", F.col("window.start").alias("window_start"))
+        .agg(*sums, F.max("max_lag_seconds").alias("max_lag_seconds"))
+    )
 
 
 def start_vehicle_sessions(
@@ -101,7 +104,8 @@ def start_vehicle_sessions(
 
 def vehicle_sessions(warehouse: Warehouse) -> DataFrame:
     """Each vehicle's spells in service, which end with a silence longer than the session gap."""
-    sightings = _board(_SIGHTINGS, ["vehicle_id", "slot", "trip_id"], warehouse)
+    versions = warehouse.read(_SIGHTINGS)
+    sightings = first_row(versions, ["vehicle_id", "slot", "trip_id"], [F.desc("version")])
     # One row per slot: the calendar bounds this window, not the amount that a vehicle reports.
     in_time = Window.partitionBy("vehicle_id").orderBy("slot")
     silence = seconds_between(F.lag("until").over(in_time), F.col("since"))

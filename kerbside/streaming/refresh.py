@@ -1,79 +1,93 @@
 """Keeping realtime staging, the realtime fact and the delay mart current as messages arrive.
 
-A run belongs to one service day, so its delays never depend on another day. Each batch therefore
-recomputes only the service days that it touches, and the mart is added up from per-day totals.
+A batch revises only what it touches: its keys in staging, their runs in the fact and the delays,
+and the stop positions of those runs in the daily totals and the mart. Every step replaces rows by
+key, so repeating a batch changes nothing.
 """
 
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators import facts, marts
+from kerbside.operators.facts import RUN_KEY
+from kerbside.operators.frames import matching, within_range_of
+from kerbside.operators.marts import ROUTE_POSITION
 from kerbside.operators.updates import typed_updates
-from kerbside.session import concurrently
 from kerbside.sources.streams import Stream
-from kerbside.sources.warehouse import Days, Layout, Warehouse
+from kerbside.sources.versions import Layout
+from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import upsert
 from kerbside.streaming.consumer import TRIP_UPDATES, Clock, local_now, store_messages
-from kerbside.streaming.jobs import Batch, start_job
+from kerbside.streaming.jobs import Batch, Job, start_job
 
 CURRENT_STAGING = "current_rt_updates"
 CURRENT_FACT = "current_fact_rt_updates"
+CURRENT_DELAYS = "current_stop_delays"
 CURRENT_TOTALS = "current_delay_totals"
 CURRENT_MART = "current_delay_propagation"
 
-_FACT_LAYOUT = Layout(partition_by=upsert.BY_DAYS, cluster_by=("route_id", "stop_id"))
-_TOTALS_LAYOUT = Layout(partition_by=("start_date",))
+_DAY_POSITION = ("start_date", *ROUTE_POSITION)
+_BY_DAY = Layout(partition_by=("start_date",))
 _HISTORY = "history"
 
 
-def absorb(
-    warehouse: Warehouse, events: DataFrame, zone: str, load_id: str, raw: DataFrame
-) -> None:
+def _revise_mart(warehouse: Warehouse, delays: DataFrame, runs: DataFrame, days: Column) -> None:
+    """Make ``delays`` the delays of some runs, and add up the positions that they had or have."""
+    revised = warehouse.versions(CURRENT_DELAYS).revision(delays, RUN_KEY, _BY_DAY, runs)
+    stored = warehouse.read_or_empty(CURRENT_DELAYS, revised.rows).where(days)
+    touched = matching(stored, runs).union(revised.rows).select(*_DAY_POSITION).distinct()
+    other_runs = matching(matching(stored, touched), runs, "left_anti")
+    totals = marts.delay_totals(other_runs.union(revised.rows), "start_date")
+    warehouse.upsert(CURRENT_TOTALS, totals, _DAY_POSITION, cleared=touched)
+
+    positions = touched.select(*ROUTE_POSITION).distinct()
+    means = marts.delay_means(matching(warehouse.read(CURRENT_TOTALS), positions))
+    warehouse.upsert(CURRENT_MART, means, ROUTE_POSITION, cleared=positions)
+    # This comes last, because a retry must still see which positions the runs had.
+    revised.commit()
+
+
+def absorb(warehouse: Warehouse, events: DataFrame, zone: str, raw: DataFrame) -> None:
     """Bring staging, the fact and the mart up to date with some raw updates."""
     typed = typed_updates(raw)
-    days = Days.found_in(typed, "start_date")
-    if not days.values and warehouse.has(CURRENT_MART):
+    if warehouse.has(CURRENT_MART) and typed.isEmpty():
         return
-    staging = upsert.NewestUpdates(warehouse, CURRENT_STAGING)
-    merged = staging.merged_with(typed, days, load_id)
-
-    def refresh_delays() -> None:
-        fact = facts.fact_rt_updates(merged.drop("fetched_at"), events, zone)
-        warehouse.replace_days(CURRENT_FACT, days, fact, _FACT_LAYOUT)
-        arrivals = facts.run_arrivals(warehouse.read(CURRENT_FACT).where(days.condition))
-        totals = marts.delay_totals(facts.trip_stop_delays(arrivals), "start_date")
-        warehouse.replace_days(CURRENT_TOTALS, days, totals, _TOTALS_LAYOUT)
-        warehouse.replace(CURRENT_MART, marts.delay_means(warehouse.read(CURRENT_TOTALS)))
-
-    concurrently(warehouse.spark, partial(staging.store, merged, days), refresh_delays)
+    runs = upsert.merge_updates(warehouse, CURRENT_STAGING, typed).select(RUN_KEY).distinct()
+    days = within_range_of(runs, "start_date")
+    staged = matching(warehouse.read(CURRENT_STAGING).where(days), runs).drop("fetched_at")
+    fact = facts.fact_rt_updates(staged, events, zone)
+    fact = warehouse.upsert(CURRENT_FACT, fact, RUN_KEY, Layout(partition_by=upsert.BY_DAYS))
+    _revise_mart(warehouse, facts.trip_stop_delays(fact), runs, days)
 
 
 def start_refresh(
     messages: Stream,
     history: DataFrame,
-    events: DataFrame,
+    events: Callable[[], DataFrame],
     warehouse: Warehouse,
     zone: str,
     clock: Clock = local_now,
-) -> StreamingQuery:
+) -> Job:
     """Start or resume the refresh. Only the first start reads ``history``.
 
     Args:
         messages: Messages of any topics; the trip updates among them are used.
         history: Raw updates that were loaded before.
-        events: The stored ``fact_stop_events``, which every batch reads.
+        events: Opens the stored ``fact_stop_events``. Every batch calls it, so the runs that are
+            reported after a rebuild are compared with the new timetable.
     """
-    TRIP_UPDATES.open_table(warehouse)
-    update = partial(absorb, warehouse, events, zone)
-    if warehouse.note(_HISTORY) != "absorbed":
-        update(_HISTORY, history)
-        warehouse.set_note(_HISTORY, "absorbed")
+
+    def update(raw: DataFrame) -> None:
+        absorb(warehouse, events(), zone, raw)
 
     def refresh(batch: Batch) -> None:
-        store_messages(TRIP_UPDATES, warehouse, clock, batch, also=partial(update, batch.load_id))
+        store_messages(TRIP_UPDATES, warehouse, clock, batch, also=update)
 
-    updates = messages.rows.where(F.col("topic") == TRIP_UPDATES.name)
-    return start_job("refresh", Stream(updates, messages.policy), warehouse, refresh)
+    TRIP_UPDATES.open_table(warehouse)
+    if warehouse.note(_HISTORY) != "absorbed":
+        update(history)
+        warehouse.set_note(_HISTORY, "absorbed")
+    updates = Stream(messages.rows.where(F.col("topic") == TRIP_UPDATES.name), messages.policy)
+    return start_job("refresh", updates, warehouse, refresh, TRIP_UPDATES.count_rows)

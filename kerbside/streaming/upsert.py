@@ -1,58 +1,37 @@
 """Keeping the newest-update table current, one batch at a time.
 
 The table is partitioned by ingestion date and, below that, by service date. The service date is
-part of an update's key, so a batch reads and rewrites only the service days that it mentions,
-however long the history grows.
+part of an update's key, so a batch looks only at the days that it spans, and it writes one row for
+each key that it mentions.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.operators.updates import newest, typed_updates
+from kerbside.operators.frames import matching, within_range_of
+from kerbside.operators.updates import UPDATE_KEY, newest, typed_updates
 from kerbside.sources.streams import Stream
-from kerbside.sources.warehouse import Days, Layout, Warehouse
-from kerbside.streaming.jobs import Batch, start_job
+from kerbside.sources.versions import Layout
+from kerbside.sources.warehouse import Warehouse
+from kerbside.streaming.jobs import Batch, Job, start_job
 
 LATEST_UPDATES = "latest_updates"
 BY_DAYS = ("ingested_date", "start_date")
 
 
-@dataclass(frozen=True)
-class NewestUpdates:
-    """A stored table with the newest typed update per key."""
-
-    warehouse: Warehouse
-    name: str
-
-    def merged_with(self, typed: DataFrame, days: Days, load_id: str) -> DataFrame:
-        """What the table should hold for the given service days once typed rows are added.
-
-        The result is written aside before the table is touched. Swapping partitions isn't atomic,
-        so after a failure the same load goes on from that copy and not from a half-changed table.
-        """
-        warehouse, aside = self.warehouse, f"pending/{self.name}"
-        if warehouse.note(aside) != load_id:
-            if warehouse.has(self.name):
-                typed = typed.unionByName(warehouse.read(self.name).where(days.condition))
-            warehouse.replace(aside, newest(typed))
-            warehouse.set_note(aside, load_id)
-        return warehouse.read(aside)
-
-    def store(self, merged: DataFrame, days: Days) -> None:
-        """Put the result of ``merged_with`` in the table."""
-        self.warehouse.replace_days(self.name, days, merged, Layout(partition_by=BY_DAYS))
+def merge_updates(warehouse: Warehouse, name: str, typed: DataFrame) -> DataFrame:
+    """Merge typed updates into a table of the newest ones; return the winners for their keys."""
+    if warehouse.stamp(name) is not None:
+        stored = warehouse.read(name).where(within_range_of(typed, "start_date"))
+        typed = typed.unionByName(matching(stored, typed.select(*UPDATE_KEY)))
+    return warehouse.upsert(name, newest(typed), UPDATE_KEY, Layout(partition_by=BY_DAYS))
 
 
-def start_upsert(raw: Stream, warehouse: Warehouse) -> StreamingQuery:
+def start_upsert(raw: Stream, warehouse: Warehouse) -> Job:
     """Start or resume merging a stream of raw updates into ``latest_updates``."""
     typed = typed_updates(raw.rows)
     warehouse.create(LATEST_UPDATES, typed.schema)
-    table = NewestUpdates(warehouse, LATEST_UPDATES)
 
     def upsert(batch: Batch) -> None:
-        days = Days.found_in(batch.rows, "start_date")
-        table.store(table.merged_with(batch.rows, days, batch.load_id), days)
+        merge_updates(warehouse, LATEST_UPDATES, batch.rows)
 
     return start_job(LATEST_UPDATES, Stream(typed, raw.policy), warehouse, upsert)

@@ -19,7 +19,6 @@ from kerbside.schemas import RAW_TABLES
 
 # Makes tiny inputs take the paths of huge ones: groups are split and nothing is broadcast.
 AS_IF_HUGE = {
-    "spark.kerbside.smallInputBytes": "0",
     "spark.kerbside.maxGroupRows": "25",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

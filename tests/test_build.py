@@ -146,6 +146,40 @@ def test_live_refresh_moves_its_window_and_checks_freshness(town, warehouse):
         assert partitions(warehouse, table) == ["10-06"]
 
 
+@pytest.mark.parametrize(
+    ("change", "delays"),
+    [
+        ({"mode": Mode.HISTORY}, [(1, 4.0), (2, 4.0)]),
+        ({"demo_day": date(2026, 10, 4)}, [(1, 9.0)]),
+        ({"zone": "Australia/Sydney"}, [(1, 31.0), (2, 34.0)]),
+    ],
+    ids=["mode", "day", "zone"],
+)
+def test_a_partial_build_reuses_no_table_made_with_other_settings(town, warehouse, change, delays):
+    Build(town, warehouse, SETTINGS).write("fact_stop_events", "stg_rt_demo_day", "fact_rt_updates")
+    Build(town, warehouse, replace(SETTINGS, **change)).write("mart_delay_propagation")
+    mart = warehouse.read("mart_delay_propagation")
+    assert rows_of(mart, "stop_sequence", "avg_delay_mins") == delays
+
+
+def test_a_boundary_revision_moves_a_stop_and_sets_unusable_features_aside(town, warehouse):
+    def square(side: float, system: str) -> str:
+        ring = [[0, 0], [side, 0], [side, side], [0, side], [0, 0]]
+        crs = {"type": "name", "properties": {"name": system}}
+        return json.dumps({"type": "Polygon", "coordinates": [ring], "crs": crs})
+
+    edition = [(7, "CITY", None, square(170_000, "EPSG:3857")), (8, "TOWN", None, square(3, "?"))]
+    add_file(Path(town.root), "area_revisions", [*edition, (9, "CUT", None, '{"type":')])
+    assert main(["revise-boundaries", "--raw", town.root, "--warehouse", warehouse.root]) == 0
+    assert rows_of(warehouse.read("reports/council_changes")) == [
+        ("City", 0, 1, 1, 0, 0, 1),
+        ("Other", 0, 1, 1, 0, 0, 1),
+        ("Town", 2, 0, 0, 2, 2, 0),
+    ]
+    assert rows_of(warehouse.read("dim_stops"), "lga_name") == [("City",), ("Other",)]
+    assert rows_of(warehouse.read("rejects/stg_areas"), "feature_id") == [(8,), (9,)]
+
+
 def test_exported_names_survive_the_round_trip(spark, tmp_path):
     names = ["a\rb", "c\r\nd\n", ' "e", ', "#f\\", "\U0001f68f", " ", "", None]
     schema = (

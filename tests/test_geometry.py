@@ -5,17 +5,19 @@ import json
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.functions import projections
 from kerbside.functions.polygons import AS_GEOJSON
-from kerbside.operators import dimensions, geography, repair
+from kerbside.operators import dimensions, geography, repair, snapping
 from kerbside.queries.ingestion import repair_area_geometry
 from kerbside.sources import boundaries
 from tests.support import assert_rows, data_folder, evaluate, frame, rows_of
 
 STOPS = "stop_id string, stop_name string, stop_lat double, stop_lon double"
+SHAPE_POINTS = "shape_id string, shape_pt_lat double, shape_pt_lon double, shape_pt_sequence string"
 
 
 def box(west, south, east, north):
@@ -96,7 +98,7 @@ def test_projected_positions_come_back_in_degrees(spark):
     assert unsupported is None
 
 
-def test_a_projected_feature_collection_is_read_and_repaired(spark, tmp_path):
+def test_a_projected_feature_collection_places_stops_repaired_or_not(spark, tmp_path):
     geometry = {"type": "Polygon", "coordinates": [box(280000, 6130000, 281000, 6131000)]}
     collection = {
         "crs": {"type": "name", "properties": {"name": "EPSG:7854"}},
@@ -107,12 +109,16 @@ def test_a_projected_feature_collection_is_read_and_repaired(spark, tmp_path):
     }
     (tmp_path / "areas.geojson").write_text(json.dumps(collection, indent=1))
     features = boundaries.read_feature_collections(spark, str(tmp_path / "areas.geojson"))
-    areas = dimensions.dim_areas(repair.repaired_areas(boundaries.named_polygons(features)))
-    assert placed(spark, areas, stop=(138.596, -34.943)) == {("stop", "Town")}
+    as_given = boundaries.named_polygons(features)
+    for areas in map(dimensions.dim_areas, (as_given, repair.repaired_areas(as_given))):
+        assert placed(spark, areas, stop=(138.596, -34.943)) == {("stop", "Town")}
+    undeclared = areas_of(spark, Metres=geometry["coordinates"], Degrees=[box(1, 1, 2, 2)])
+    assert rows_of(dimensions.areas_off_the_globe(undeclared), "lga_name") == [("Metres",)]
 
 
 def winding(ring):
-    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in itertools.pairwise(ring))
+    moved = [(x - ring[0][0], y - ring[0][1]) for x, y in ring]
+    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in itertools.pairwise(moved))
 
 
 def encloses(rings, x, y):
@@ -141,26 +147,29 @@ def test_repair_gives_valid_polygons_that_cover_the_same_ground(spark):
         "Bowtie": [[[0, 0], [1, 0], [0, 1], [1, 1], [0, 0]]],
         "Nested": [box(0, 0, 1, 1)[::-1], box(0.2, 0.2, 0.8, 0.8), box(0.4, 0.4, 0.6, 0.6)],
         "Pinched": [[[0, 0], [0.5, 0.5], [1, 1], [1, 0], [0.5, 0.5], [0, 1], [0, 1], [0, 0]]],
+        "Rim": [box(0, 0.5, 1, 1), box(0.49, 0.9, 0.51, 0.9995)[::-1][1:] + [[0.49, 0.9995]]],
         "Overlap": [box(0, 0, 0.6, 0.6), box(0.3, 0.3, 1, 1)],
         "Abutting": [box(0, 0, 0.5, 1), box(0.5, 0.25, 1, 0.75)],
         "Spike": [[[0, 0], [0.5, 0], [1, 0], [0.5, 0], [0.5, 1], [0, 1], [0, 0]]],
         **{f"Scribble{n}": [scribble(n), scribble(4)] for n in range(4, 14)},
     }
-    small = {
-        n: [[[c / 64 for c in p] for p in ring] for ring in rings] for n, rings in shapes.items()
+    shapes = {
+        name: [[[138 + x, y - 36] for x, y in ring] for ring in rings]
+        for name, rings in shapes.items()
     }
-    repaired = repair.repaired_areas(areas_of(spark, **small))
+    repaired = repair.repaired_areas(areas_of(spark, **shapes))
     found = dict(repaired.select("lga_name", F.expr(AS_GEOJSON)).collect())
-    assert found.keys() == small.keys()
+    assert found.keys() == shapes.keys()
+    assert list(map(len, json.loads(found["Rim"])["coordinates"])) == [2]
     for name, text in found.items():
         polygons = json.loads(text)["coordinates"]
         edges = [edge for rings in polygons for ring in rings for edge in itertools.pairwise(ring)]
         assert not any(cross(a, b) for a, b in itertools.combinations(edges, 2)), name
         for shell, *holes in polygons:
             assert winding(shell) > 0 and all(winding(hole) < 0 for hole in holes), name
-        for x, y in ((rng.random() / 64, rng.random() / 64) for _ in range(300)):
+        for x, y in ((138 + rng.random(), rng.random() - 36) for _ in range(300)):
             covers = sum(encloses(p[:1], x, y) and not encloses(p[1:], x, y) for p in polygons)
-            assert covers == encloses(small[name], x, y), name
+            assert covers == encloses(shapes[name], x, y), name
 
 
 def test_repair_finds_the_self_crossing_sample_areas(spark):
@@ -194,3 +203,43 @@ def test_nearby_pairs_across_seams_and_in_a_crowd(spark):
         (a, b): d for a, b, d in rows_of(geography.nearby_stop_pairs(frame(spark, STOPS, rows)))
     }
     assert found == pytest.approx({pair: d for pair, d in distances.items() if d <= 400}, abs=1e-5)
+
+
+def test_stops_snap_to_the_nearest_place_of_a_densely_sampled_path(spark):
+    def vectors(places):
+        lat, lon = np.radians(places).T
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], -1)
+
+    def metres(a, b):
+        return 2 * 6_371_008.8 * np.arcsin(np.linalg.norm(a - b, axis=-1) / 2)
+
+    generator = np.random.default_rng(0)
+    path = [-35, 179.999] + np.cumsum(generator.normal(scale=2e-4, size=(600, 2)), axis=0)
+    places = [*(path[::20] + generator.normal(scale=1e-3, size=(30, 2))), (40, 10), path[7]]
+    path, places = ((np.array(points) + 180) % 360 - 180 for points in (path, places))
+    path[300] = path[299]
+    points = [("walk", *place, str(n)) for n, place in enumerate(path.tolist())] * 2
+    points += [("walk", 91.0, 0.0, "5"), ("dot", 1.0, 1.0, "1")]
+    points += [("equator", 0.0, -40.0, "1"), ("equator", 0.0, 60.0, "2")]
+    stops = [(str(n), None, *place) for n, place in enumerate(places.tolist())]
+    trips = [("a", "walk"), ("b", "walk"), ("a", "dot"), ("a", "equator")]
+    found = snapping.snap_stops_to_shapes(
+        frame(spark, "trip_id string, stop_id string", [(t, s[0]) for t in "aab" for s in stops]),
+        frame(spark, "trip_id string, shape_id string", trips),
+        frame(spark, STOPS, stops),
+        frame(spark, SHAPE_POINTS, points),
+    )
+    found = {(shape, int(stop)): rest for shape, stop, *rest in rows_of(found)}
+    assert len(found) == 2 * len(stops)
+    degree_m = math.radians(6_371_008.8)
+    assert found["equator", 30] == pytest.approx([1, 40 * degree_m, 50 * degree_m / 1000])
+
+    ends, shares = vectors(path), np.linspace(0, 1, 1000)[:, None]
+    dense = (ends[:-1, None] * (1 - shares) + ends[1:, None] * shares).reshape(-1, 3)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    along = np.append(0, np.cumsum(metres(dense[:-1], dense[1:])))
+    for number, place in enumerate(vectors(places)):
+        (trip_count, offset_m, along_km), distances = found["walk", number], metres(dense, place)
+        there = np.interp(along_km * 1000, along, distances)
+        assert trip_count == 2
+        assert [offset_m, there] == pytest.approx([distances.min()] * 2, abs=0.03)

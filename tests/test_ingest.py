@@ -6,13 +6,14 @@ import zipfile
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbside.plans import ingest
+from kerbside.plans.downloads import load_downloads
 from kerbside.schemas import CALENDAR, SHAPES, TIMETABLE_FILES
 from kerbside.sources.fetched import read_timetable_archives
 from kerbside.sources.storage import pin
 from kerbside.sources.timetable import HeaderError, inspect_snapshot
+from kerbside.sources.versions import VersionedTable
 from kerbside.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, configured, frame, rows_of, utc
@@ -65,14 +66,16 @@ def test_a_file_that_is_read_in_splits_has_the_same_hash(spark, snapshot):
         assert inspect_snapshot(spark, str(snapshot)) == whole
 
 
-def test_after_a_broken_load_the_earlier_snapshot_is_loaded_again(snapshot, warehouse):
+def test_a_broken_load_leaves_every_table_as_it_was(snapshot, warehouse):
     good = f"{SHAPES.header}\ns,1,2,3,4"
     (snapshot / "shapes.txt").write_text(good)
     ingest.load_timetable(str(snapshot), warehouse)
     (snapshot / "shapes.txt").write_text(good[:-4])
+    (snapshot / "calendar.txt").write_text(CALENDAR.header)
     for _ in range(2):
         with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
             ingest.load_timetable(str(snapshot), warehouse)
+    assert warehouse.read("gtfs_shapes").count() == 1 and not warehouse.has("gtfs_calendar")
     (snapshot / "shapes.txt").write_text(good)
     assert ingest.load_timetable(str(snapshot), warehouse)
     assert warehouse.read("gtfs_shapes").count() == 1
@@ -103,7 +106,7 @@ def test_downloaded_archives_are_loaded_skipped_or_refused(spark, tmp_path, ware
                 archive.writestr(name, content)
         os.utime(path, (0, 86400 * (day + 1)))
 
-    log = ingest.load_downloads(read_timetable_archives(spark, str(tmp_path / "zips")), warehouse)
+    log = load_downloads(read_timetable_archives(spark, str(tmp_path / "zips")), warehouse)
     outcomes = rows_of(log, "downloaded_at", "file_name", "outcome")
     found = {(at.day, name): outcome for at, name, outcome in outcomes}
     assert [[found[day, file.name] for file in TIMETABLE_FILES] for day in (2, 3, 4)] == [
@@ -116,23 +119,48 @@ def test_downloaded_archives_are_loaded_skipped_or_refused(spark, tmp_path, ware
     assert [at.day for (at,) in rows_of(warehouse.read("feed_hashes"), "downloaded_at")] == [4]
 
 
-def test_downloads_loaded_in_two_runs_with_a_failure_equal_one_run(spark, warehouse, monkeypatch):
+def test_a_bad_archive_or_member_affects_only_its_own_download(spark, tmp_path, warehouse):
+    # Deliberately corrupted archives, made up for this test.
+    for feed, extra in (("stray", "logo.png"), ("binary", "calendar.txt"), ("cut", "a.txt")):
+        (tmp_path / feed).mkdir()
+        with zipfile.ZipFile(tmp_path / feed / "1.zip", "w") as archive:
+            archive.writestr(SHAPES.name, SHAPES.header)
+            archive.writestr(extra, b"\xff\xfe")
+    os.truncate(tmp_path / "cut" / "1.zip", 50)
+    log = load_downloads(read_timetable_archives(spark, str(tmp_path)), warehouse)
+    decided = log.where("outcome IN ('loaded', 'failed')")
+    assert rows_of(decided, "feed_name", "file_name", "outcome") == [
+        ("binary", "calendar.txt", "failed"),
+        ("cut", "routes.txt", "failed"),
+        ("stray", "shapes.txt", "loaded"),
+    ]
+
+
+def test_files_in_any_order_and_with_a_failure_equal_one_run(spark, warehouse, monkeypatch):
+    def contents(target):
+        tables = ("download_log", "feed_hashes", *(f"feed_{f.table}" for f in TIMETABLE_FILES))
+        return {table: rows_of(target.read(table)) for table in tables}
+
+    def fail_after_hashes(table, *arguments, write=VersionedTable.revision):
+        change = write(table, *arguments)
+        if table.root.endswith("feed_hashes"):
+            raise ConnectionError("failure made up for the test")
+        return change
+
     files = pin(frame(spark, "timetable_files", awkward_tables(1)["timetable_files"]))
     at_once = Warehouse.scratch(spark)
-    ingest.load_downloads(files, at_once)
-
-    late = (files.downloaded_at > utc("2026-10-01 08:00")) & (files.feed_name != "c")
-    ingest.load_downloads(files.where(~late), warehouse)
-    replace = Warehouse.replace
-
-    def break_off_in_trips(target, name, rows):
-        failing = F.raise_error(F.concat(F.lit("failure made up for the test "), "feed_name"))
-        broken = rows.withColumn("feed_name", failing.cast("string"))
-        return replace(target, name, broken if name == "feed_gtfs_trips" else rows)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
-        patch.setattr(Warehouse, "replace", break_off_in_trips)
-        ingest.load_downloads(files.where(late), warehouse)
-    ingest.load_downloads(files, warehouse)
-    for table in ("download_log", "feed_hashes", *(f"feed_{f.table}" for f in TIMETABLE_FILES)):
-        assert rows_of(warehouse.read(table)) == rows_of(at_once.read(table)), table
+    load_downloads(files, at_once)
+
+    late = (files.file_id % 5 == 0) | (files.downloaded_at < utc("2026-10-01 08:00"))
+    load_downloads(files.where(~late | (files.feed_name == "c")), warehouse)
+    after_first_run = contents(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(VersionedTable, "revision", fail_after_hashes)
+        load_downloads(files.where(late), warehouse)
+    assert contents(warehouse) == after_first_run
+    load_downloads(files.where(late), warehouse)
+    assert contents(warehouse) == contents(at_once) != after_first_run
+
+    written = set(Path(warehouse.root).rglob("*"))
+    load_downloads(files, warehouse)
+    assert set(Path(warehouse.root).rglob("*")) == written

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbside.functions.realtime_wire import WIRE_ENTITY, WIRE_FEED
-from kerbside.functions.wire import Field, decode_batch
+from kerbside.functions.wire import Field, decode_batch, from_wire, to_wire
 from kerbside.operators import messages
 from kerbside.queries import ingestion, live, quality, sql
 from kerbside.schemas import RAW_TABLES
@@ -85,6 +86,8 @@ def test_values_that_are_not_well_typed_entities_are_marked(spark):
     whole = json.dumps(ONE_STOP).encode()
     values = [None, b"", b"null", b"7", whole[:-1], whole + b" x", whole * 2, b"[" + whole + b"]"]
     values += [whole + b"," + whole, whole.replace(b'"', b"'"), whole.replace(b'"s"', b'"\xff"')]
+    values += [whole + b'],"closed":true} junk', whole + b',{"_seal":""}]} junk']
+    values += [b'{}],"documents":[{},' + whole]
     values += [{"id": 7}, {"id": {}}, {"trip_update": []}, {"trip_update": {"timestamp": "1"}}]
     values += [
         {"trip_update": {"stop_time_update": [bad]}}
@@ -209,6 +212,14 @@ def test_wire_round_trip(entities):
     assert decode(*(entity and encode(entity, WIRE_ENTITY) for entity in entities)) == entities
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=3)
+@given(st.lists(messages_of(WIRE_ENTITY), min_size=20, max_size=20))
+def test_spark_encodes_as_a_plain_encoder_does(spark, entities):
+    values = [(encode(entity, WIRE_ENTITY),) for entity in entities]
+    decoded = frame(spark, "value binary", values).select(from_wire(F.col("value"), WIRE_ENTITY))
+    assert_rows(decoded.toDF("entity").select(to_wire("entity", WIRE_ENTITY)), values)
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(st.lists(st.binary(max_size=12), max_size=6))
 def test_junk_never_affects_its_neighbours(values):

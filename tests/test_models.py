@@ -2,7 +2,10 @@
 
 from datetime import date, timedelta
 
-from kerbside.operators import facts, feed_health, marts, updates, views
+import pytest
+
+from kerbside.operators import facts, feed_health, marts, profiles, punctuality, updates, views
+from kerbside.queries import analytics
 from kerbside.queries.context import models
 from kerbside.settings import TOWN_CORRIDORS
 from tests.support import assert_rows, frame, raw_folder, rows_of, utc
@@ -59,10 +62,12 @@ def test_the_newest_update_is_chosen_by_vehicle_then_feed_then_fetch_time(spark)
 def test_added_delay_skips_unreported_stops_and_starts_at_zero(spark):
     schema = (
         "start_date date, trip_id string, stop_sequence long, delay_minutes long,"
-        " route_short_name string, stop_name string, trip_update_timestamp timestamp"
+        " actual_arrival_time timestamp, route_short_name string, stop_name string,"
+        " trip_update_timestamp timestamp, feed_timestamp timestamp, stop_id string,"
+        " scheduled_arrival_seconds long, route_id string, direction_id long"
     )
     delays = [(5, 1, 2), (5, 2, 3), (5, 9, 7), (6, 1, 5), (6, 9, 4), (7, 9, 9)]
-    rows = [(date(2026, 10, day), "t", stop, delay, "1", None, None) for day, stop, delay in delays]
+    rows = [(date(2026, 10, day), "t", *delay, NOON, "1", *[None] * 7) for day, *delay in delays]
     mart = marts.mart_delay_propagation(facts.trip_stop_delays(frame(spark, schema, rows)))
     assert rows_of(mart.drop("route_short_name", "stop_name", "data_as_of")) == [
         (1, 2, 3.5, 0.0),
@@ -123,3 +128,115 @@ def test_delay_views_of_one_route_without_growing_delay(spark):
     profile = rows_of(views.delay_profile(mart, "1"), "profile_no", "stop_label", "worse")
     assert profile == [(1, None, False), (2, "5. late", False)]
     assert views.top_changes(mart, "1").isEmpty()
+
+
+def timetable(folder, trips: dict[tuple, list[tuple]], **tables) -> str:
+    """Daily trips ``(trip, route)`` with calls ``(sequence, stop, arrival[, departure])``."""
+    calls = [
+        dict(trip_id=trip, stop_sequence=str(place), stop_id=stop)
+        | dict(arrival_time=times[0], departure_time=times[-1])
+        for (trip, _), listed in trips.items()
+        for place, stop, *times in listed
+    ]
+    return raw_folder(
+        folder,
+        gtfs_trips=[dict(trip_id=trip, route_id=route, service_id="d") for trip, route in trips],
+        gtfs_calendar=[("d", *"1111111", "20261005", "20261005")],
+        gtfs_stop_times=calls,
+        **tables,
+    )
+
+
+def test_route_lengths_round_halves_up_count_repeats_and_allow_any_size(spark):
+    lengths = {"half": [1.005, 1.004, 1.006, 0.0], "huge": [10.0, 1e18], "vast": [1.5e308] * 2}
+    shapes = [(f"{r}{n}", km, r) for r, listed in lengths.items() for n, km in enumerate(listed)]
+    schema = "shape_id string, max_shape_dist_traveled double, route_id string"
+    shapes = frame(spark, schema, shapes)
+    schema = "route_id string, route_short_name string, route_long_name string, route_type long"
+    routes = frame(spark, schema, [{"route_id": route} for route in [*lengths, "half"]])
+    mart = marts.mart_route_lengths(shapes.union(shapes), shapes.drop("route_id"), routes)
+    assert rows_of(mart.drop("route_short_name", "route_long_name", "route_type")) == [
+        ("half", 1.01, 1.0, 1.01, 6),
+        ("huge", 5e17, 10.0, 1e18, 2),
+        ("vast", 1.5e308, 1.5e308, 1.5e308, 2),
+    ]
+
+
+def test_network_ties_go_to_the_least_stop_id_route_name_and_hour(spark, tmp_path):
+    trips = {
+        ("t1", "r1"): [(1, "b", "9:00:00"), (2, "a", "6:00:00")],
+        ("t2", "r1"): [(1, "b", "bad"), (2, "a", "9:00:00")],
+        ("t3", "r2"): [(10, "a", "9:30:00"), (9, "b", "31:00:00")],
+        ("t4", "r2"): [(1, "nowhere", None)],
+    }
+    routes = [dict(route_id="r1", route_short_name="9"), dict(route_id="r2", route_short_name="10")]
+    stops = [dict(stop_id=s, stop_name=n, stop_lat="1", stop_lon="1") for s, n in ("aZ", "bA")]
+    folder = timetable(tmp_path, trips, gtfs_routes=routes, gtfs_stops=stops)
+    assert_rows(*models(spark, folder, "mart_network_kpi"), [(2, 7, 2, "Z", "10", 2, 7)])
+
+
+def test_only_a_success_ends_an_outage(spark):
+    polls = [(0, False), (0, False), (600, False), (601, False), (601, True), (602, False)]
+    schema = "feed_name string, polled_at timestamp, http_success boolean"
+    status = frame(spark, schema, [("f", minutes(at), worked) for at, worked in polls])
+    assert rows_of(feed_health.outages(status)) == [
+        ("f", minutes(0), minutes(600), 2, minutes(601)),
+        ("f", minutes(602), minutes(602), 1, None),
+    ]
+
+
+def test_bunching_is_below_half_the_gap_between_neighbours(spark):
+    schema = (
+        "trip_id string, scheduled_arrival_seconds long, actual_arrival_time timestamp,"
+        " stop_sequence long, start_date date, route_id string, direction_id long, stop_id string"
+    )
+    # Exactly half; under half; overtaken; due together; the same trip again.
+    visits = [("a", 0, 0), ("b", 10, 5), ("c", 20, 9), ("d", 30, 8), ("e", 30, 0), ("e", 40, 0)]
+    rows = [(t, due * 60, minutes(at), due, NOON.date(), "r", 0, "s") for t, due, at in visits]
+    found = punctuality.vehicle_bunching(frame(spark, schema, rows))
+    assert rows_of(found, "pairs", "bunched", "overtaken") == [(3, 2, 1)]
+
+
+def test_headways_take_distinct_times_and_run_past_midnight(spark, tmp_path):
+    times = ["23:50:00", "24:00:00", "024:00:00", "24:30:00", "bad"]
+    trips = {(f"t{n}", "r"): [(1, "s", at), (2, f"lone{n}", at)] for n, at in enumerate(times)}
+    found = analytics.stop_headways(spark, timetable(tmp_path, trips))
+    assert_rows(found, [("r", None, "d", "s", 3, 600, 1200.0, 1800, 750.0)])
+
+
+def test_a_traveller_boards_on_the_second_and_never_arrives_before_leaving(spark, tmp_path):
+    trips = {
+        ("train", "rail"): [(1, "start", None)],
+        ("gone", "bus"): [(1, "start", "7:59:59"), (2, "missed", "8:10:00")],
+        ("long", "bus"): [
+            (1, "behind", "9:00:00"),
+            (5, "start", None, "8:00:00"),
+            (5, "beside", "8:01:00"),
+            (6, "too early", "7:00:00"),
+            (900, "also too early", "7:59:59"),
+            (100_000, "change", "8:20:00", None),
+        ],
+        ("onward", "bus"): [(1, "change", "8:20:00"), (2, "end", "25:00:00")],
+    }
+    folder = timetable(tmp_path, trips, gtfs_routes=[dict(route_id="rail", route_type="2")])
+    expected = [("start", 28_800), ("change", 30_000), ("end", 90_000)]
+    assert_rows(analytics.earliest_arrival_from_rail(spark, folder), expected)
+
+
+def test_a_vehicle_is_free_in_the_second_that_its_run_ends(spark, tmp_path):
+    spans = {("a", "r"): (8, 9), ("b", "r"): (9, 11), ("c", "q"): (10, 11), ("d", "q"): (10, 10)}
+    trips = {trip: [(1, "s", f"{hour}:00:00") for hour in hours] for trip, hours in spans.items()}
+    found = analytics.peak_vehicles(spark, timetable(tmp_path, trips | {("c", None): []}))
+    assert rows_of(found.drop("service_date")) == [
+        ("network", None, 3, 4.0, 2, 36_000),
+        ("route", "q", 1, 1.0, 1, 36_000),
+        ("route", "r", 2, 3.0, 1, 28_800),
+        ("route", None, 1, 1.0, 1, 36_000),
+    ]
+
+
+def test_unsettled_clusters_are_an_error(spark):
+    rows = [(f"{n}", [n / 20, 1 - n / 20, *[0.0] * 22]) for n in range(20)]
+    stops = frame(spark, "stop_id string, profile array<double>", rows)
+    with pytest.raises(RuntimeError, match="not settled"):
+        profiles.cluster_stops(stops, max_passes=1)

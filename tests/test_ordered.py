@@ -76,3 +76,20 @@ def test_top_rows_with_and_without_groups(rows):
     assert_rows(ordered.top_rows(rows, ["key"], ["at"], 2, "rank"), per_key)
     first = min((group[0] for group in GROUPS), key=lambda row: row[1])
     assert_rows(ordered.top_rows(rows, [], ["at"], 1, "rank"), [(*first, 1)])
+
+
+@pytest.mark.parametrize("task_rows", ["1000", "10"])
+def test_equal_rows_all_stay_at_every_size(spark, task_rows):
+    copies = frame(spark, "key string, at long", [("hot", at // 20) for at in range(100)])
+    with configured(spark, {ordered.MAX_GROUP_ROWS[0]: task_rows}):
+        groups = ordered.stored_groups(copies, ["key"], ["at"])
+    assert_rows(groups.with_position("x"), [("hot", at // 20, at + 1) for at in range(100)])
+    previous = [("hot", at // 20, (at - 1) // 20 if at else None) for at in range(100)]
+    assert_rows(groups.with_previous("x", F.col("at")), previous)
+
+
+def test_every_oversized_group_is_split(spark):
+    many = spark.range(1001 * 3).selectExpr("id div 3 AS key", "id AS at")
+    with configured(spark, {ordered.MAX_GROUP_ROWS[0]: "2"}):
+        groups = ordered.stored_groups(many, ["key"], ["at"])
+    assert groups.whole.isEmpty()

@@ -2,15 +2,17 @@
 
 import re
 from datetime import date
+from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbside import Build, Mode, Settings, Warehouse
-from kerbside.operators import updates
-from kerbside.operators.ordered import spread_if_small
+from kerbside import Build, Layout, Mode, Settings, Warehouse
+from kerbside.operators import graph, updates
 from kerbside.sources import storage
-from tests.support import AS_IF_HUGE, configured, data_folder, plan_of
+from tests.support import configured, data_folder, plan_of
 
 
 @pytest.fixture
@@ -33,18 +35,34 @@ def test_superseded_updates_are_dropped_before_the_only_shuffle(sources):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_segments_reuse_the_partitioning_of_the_trip_join(spark, sources, warehouse):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        build = Build(sources, warehouse, Settings())
-        events, segments = map(plan_of, build.frames("fact_stop_events", "fact_route_segments"))
-    assert segments.count("Exchange") == events.count("Exchange")
+@pytest.mark.parametrize(
+    ("model", "shuffles"), [("fact_route_segments", 1), ("mart_delay_propagation", 2)]
+)
+def test_ordered_models_read_a_stored_input_and_sort_it_once(sources, warehouse, model, shuffles):
+    plan = plan_of(Build(sources, warehouse, Settings())[model])
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+    assert "Join" not in plan
+
+
+def test_clustered_files_hold_narrow_ranges_and_share_a_hot_key(spark, warehouse):
+    rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 500, id % 1000) AS route")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.replace("table", rows, Layout(cluster_by=("route",)))
+    files = spark.read.parquet(warehouse.path("table")).groupBy("_metadata.file_name")
+    measured = files.agg(F.min("route"), F.max("route"), F.count("*"))
+    spans = sorted(row[1:] for row in measured.collect())
+    assert all(one[1] <= following[0] for one, following in pairwise(spans))
+    assert max(size for _, _, size in spans) < 2000
+
 
+def test_graph_searches_leave_only_their_result_on_disk(spark):
+    def step_on(reached, keep):
+        return keep(reached.where("node < 4")).selectExpr("node + 1 AS node", "cost + 1 AS cost")
 
-def test_only_a_small_table_is_spread_over_the_cores(spark):
-    table = storage.pin(spark.range(100_000).selectExpr("xxhash64(id) AS key").coalesce(1))
-    assert "Exchange" in plan_of(spread_if_small(table, "key"))
-    with configured(spark, AS_IF_HUGE):
-        assert spread_if_small(table, "key") is table
+    folder = Path(storage.checkpoint_folder(spark).split(":")[-1])
+    before = set(folder.iterdir())
+    costs = graph.least_costs(spark.sql("SELECT 0 AS node, 0L AS cost"), step_on)
+    assert costs.count() == 5 and len(set(folder.iterdir()) - before) == 1
 
 
 def test_date_scopes_reach_the_parquet_reader(spark, sources):

@@ -3,23 +3,45 @@
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside import Build, Mode
+from kerbside.functions.clock import clock_seconds
 from kerbside.operators.supply import known_calls
 from kerbside.queries import sql
 from kerbside.queries.context import SETTINGS, models
+from kerbside.sources import storage
 from kerbside.sources.storage import pin
-from kerbside.sources.streams import DRAIN, FlushPolicy, TableLog, follow_table, replay_table
+from kerbside.sources.streams import (
+    DRAIN,
+    FlushPolicy,
+    KafkaLog,
+    TableLog,
+    follow_table,
+    replay_table,
+)
 from kerbside.sources.warehouse import LayoutError, Warehouse
 from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
 from kerbside.streaming.jobs import await_jobs, start_job
 from tests.awkward import ZONE, awkward_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, raw_folder, rows_of, utc
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    plan_of,
+    raw_folder,
+    rows_of,
+    utc,
+)
 
 TABLES = awkward_tables(2)
 
@@ -94,19 +116,17 @@ def test_distinct_messages_remember_earlier_runs(spark, tmp_path, warehouse):
 
 def test_upsert_resumes(spark, tmp_path, warehouse):
     drill = Drill(spark, tmp_path, "rt_trip_updates")
-    drill.run(lambda: upsert.start_upsert(drill.stream(), warehouse), "replace_days")
+    drill.run(lambda: upsert.start_upsert(drill.stream(), warehouse), "upsert")
     drill.expect(warehouse.read(upsert.LATEST_UPDATES), "stream_latest_update_upsert")
 
 
 def test_refresh_resumes(spark, tmp_path, warehouse):
     drill = Drill(spark, tmp_path, "topic_messages")
-    inputs = (
-        drill.sources.read("rt_trip_updates"),
-        pin(*models(spark, str(tmp_path), "fact_stop_events")),
-    )
+    events = pin(*models(spark, str(tmp_path), "fact_stop_events"))
+    inputs = (drill.sources.read("rt_trip_updates"), lambda: events)
     drill.run(
         lambda: refresh.start_refresh(drill.stream(), *inputs, warehouse, SETTINGS.zone, clock),
-        "replace_days",
+        "upsert",
     )
     drill.expect(warehouse.read(refresh.CURRENT_MART), "stream_refresh_realtime")
 
@@ -120,9 +140,8 @@ def test_a_mart_row_disappears_with_its_last_delay_and_idle_batches_pass(
         "gtfs_trips": [{"trip_id": "t"}], "gtfs_stop_times": [call], "rt_trip_updates": [known]
     }
     sources = Warehouse(spark, raw_folder(tmp_path, **tables))
-    inputs = (
-        sources.read("rt_trip_updates"), pin(*models(spark, sources.root, "fact_stop_events"))
-    )
+    events = pin(*models(spark, sources.root, "fact_stop_events"))
+    inputs = (sources.read("rt_trip_updates"), lambda: events)
 
     def delays():
         messages = follow_table(sources, "topic_messages", DRAIN)
@@ -144,9 +163,8 @@ def test_a_mart_row_disappears_with_its_last_delay_and_idle_batches_pass(
 def test_delay_board_resumes(spark, tmp_path, warehouse):
     drill = Drill(spark, tmp_path, "rt_trip_updates")
     calls = known_calls(*models(spark, str(tmp_path), "stg_stop_times", "stg_trips"))
-    drill.run(
-        lambda: delay_board.start_delay_board(drill.stream(), calls, warehouse, SETTINGS.zone)
-    )
+    rest = (lambda: calls, warehouse, SETTINGS.zone)
+    drill.run(lambda: delay_board.start_delay_board(drill.stream(), *rest))
     drill.expect(delay_board.route_delays(warehouse), "stream_route_delay_windows")
 
 
@@ -176,14 +194,17 @@ def test_a_late_row_merges_two_sessions_unless_lateness_is_limited(
     assert [n for (n,) in rows_of(monitors.vehicle_sessions(warehouse), "updates")] == sessions
 
 
-def test_limited_lateness_releases_the_feed_monitors_state(spark, tmp_path, warehouse):
+def test_the_feed_monitor_keeps_no_state_and_needs_no_python(spark, tmp_path, warehouse):
     times = [utc("2026-10-05") + timedelta(hours=hour) for hour in range(6)]
     add_file(tmp_path, "rt_feed_status", [(t.date(), t, "f", t, 1, True, None) for t in times])
     status = follow_table(Warehouse(spark, str(tmp_path)), "rt_feed_status", DRAIN)
-    job = monitors.start_feed_health(status, warehouse, lateness="10 minutes")
+    job = monitors.start_feed_health(status, warehouse)
     await_jobs(job)
     assert monitors.feed_health(warehouse).count() == 12
-    assert sorted(state.numRowsTotal for state in job.lastProgress.stateOperators) == [1, 2]
+    assert not job.lastProgress.stateOperators
+    polls = warehouse.read("distinct_polls")
+    plan = plan_of(distinct.unseen(polls, polls))
+    assert "WindowGroupLimit" in plan and "Python" not in plan and "Arrow" not in plan
 
 
 def report(trip: str, day: int, service_day: str | None = "2026-10-01") -> dict:
@@ -210,7 +231,7 @@ def test_a_key_that_moves_to_another_day_leaves_the_old_one(spark, tmp_path, war
         report("b", 2, None),
         report("c", 5, "2026-10-05"),
     )
-    untouched = set(Path(warehouse.path(upsert.LATEST_UPDATES)).glob("*/start_date=2026-10-05/*"))
+    untouched = set(Path(warehouse.root).rglob("ingested_date=*/start_date=2026-10-05/*"))
     table = upsert_reports(
         spark, tmp_path, warehouse, report("a", 3), report("a", 1), report("b", 4, None)
     )
@@ -220,39 +241,134 @@ def test_a_key_that_moves_to_another_day_leaves_the_old_one(spark, tmp_path, war
     assert untouched and all(path.exists() for path in untouched)
 
 
-def test_upsert_recovers_rows_lost_in_a_half_finished_swap(spark, tmp_path, warehouse, monkeypatch):
+def test_a_write_that_is_not_committed_changes_nothing(spark, tmp_path, warehouse, monkeypatch):
     upsert_reports(spark, tmp_path, warehouse, report("old", 1))
 
-    def wipe_and_die(table, merged, days):
-        table.warehouse.replace(table.name, merged.limit(0))
+    def die(*_):
         raise ConnectionError("failure made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(upsert.NewestUpdates, "store", wipe_and_die)
+        patch.setattr(storage, "publish_text", die)
         upsert_reports(spark, tmp_path, warehouse, report("new", 1))
+    assert rows_of(warehouse.read(upsert.LATEST_UPDATES), "trip_id") == [("old",)]
     assert rows_of(upsert_reports(spark, tmp_path, warehouse), "trip_id") == [("new",), ("old",)]
 
 
-def test_a_running_consumer_flushes_by_itself_and_feeds_the_next_job(spark, tmp_path, warehouse):
-    status = {
-        "feed_name": "f", "polled_at": "2026-10-07T00:00Z", "entity_count": 0, "http_success": True
-    }
-    add_file(tmp_path, "topic_messages", [{"topic": "gtfs.vehicle_positions", "msg_value": b"{}"}])
-    log = TableLog(Warehouse(spark, str(tmp_path)))
-    jobs = consumer.start_consumer(log, warehouse, policy=FlushPolicy(poll_seconds=1))
+def schedule(spark, trips: int, due: str):
+    """Stop events of the trips 0, 1, ..., which all call at one stop at a local time."""
+    return spark.range(trips).selectExpr(
+        "string(id) AS trip_id",
+        "1L AS stop_sequence",
+        "3L AS route_type",
+        *(f"'s' AS {c}" for c in ("stop_id", "stop_name", "route_short_name", "route_type_name")),
+        f"'{due}' AS arrival_time",
+    ).withColumn("scheduled_arrival_seconds", clock_seconds(F.col("arrival_time")))
+
+
+def arrival(trip: int, day: int, service_day: str | None = "2026-10-01", late: int = 0) -> dict:
+    """A report of an arrival so many minutes after 9:30 local time."""
+    at = utc("2026-10-01") + timedelta(minutes=late)
+    return report(str(trip), day, service_day) | dict(stop_id="s", stop_sequence=1, arrival_time=at)
+
+
+def test_a_small_batch_writes_few_rows_however_large_its_day(spark, warehouse):
+    def absorb(*reports):
+        before = set(Path(warehouse.root).rglob("part-*"))
+        raw = frame(spark, "rt_trip_updates", reports)
+        refresh.absorb(warehouse, schedule(spark, 1000, "9:30:00"), SETTINGS.zone, raw)
+        files = set(Path(warehouse.root).rglob("part-*")) - before
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    absorb(*(arrival(n, 1 + n % 5, day) for n in range(1000) for day in ("2026-10-01", None)))
+    assert absorb(arrival(7, 9, late=500), arrival(8, 9, None)) < 15
+    mart = warehouse.read(refresh.CURRENT_MART)
+    assert rows_of(mart, "total_trips_analyzed", "avg_delay_mins") == [(1000, 0.5)]
+
+
+def test_both_delay_streams_use_a_timetable_rebuilt_between_batches(spark, tmp_path, warehouse):
+    def message(trip):
+        stop = {"stop_id": "s", "stop_sequence": 1, "arrival": {"time": 1_790_812_800}}
+        update = {"trip": {"trip_id": trip, "start_date": "20261001"}, "stop_time_update": [stop]}
+        value = json.dumps({"trip_update": update}).encode()
+        return {"topic": consumer.TRIP_UPDATES.name, "msg_value": value}
+
+    def rebuilt_at_each_read(*times):
+        def read(remaining=iter(times)):
+            return warehouse.replace("fact_stop_events", schedule(spark, 2, next(remaining)))
+
+        return read, warehouse, SETTINGS.zone
+
+    tables = dict(topic_messages=map(message, "01"), rt_trip_updates=[arrival(0, 1), arrival(1, 1)])
+    sources = Warehouse(spark, raw_folder(tmp_path, **tables))
+    messages, updates = (replay_table(sources, table, 2) for table in tables)
+    history, times = frame(spark, "rt_trip_updates", []), ("9:30:00", "9:30:00", "9:20:00")
+    await_jobs(refresh.start_refresh(messages, history, *rebuilt_at_each_read(*times)))
+    assert rows_of(warehouse.read(refresh.CURRENT_MART), "avg_delay_mins") == [(5.0,)]
+    await_jobs(delay_board.start_delay_board(updates, *rebuilt_at_each_read(*times)))
+    assert rows_of(delay_board.route_delays(warehouse), "mean_delay_mins") == [(5.0,)]
+
+
+@contextmanager
+def consuming(spark, folder, warehouse, policy) -> Iterator[Callable[[Callable], None]]:
+    """Runs the consumer of trip updates, and gives a way to wait until a condition holds."""
+    log = TableLog(Warehouse(spark, str(folder)))
+    [job] = consumer.start_consumer(log, warehouse, [consumer.TRIP_UPDATES], policy, clock)
+
+    def wait_until(condition):
+        assert any(condition() or job.awaitTermination(0.25) for _ in range(400)), "timed out"
+
     try:
-        message = {"topic": consumer.FEED_STATUS.name, "msg_value": json.dumps(status).encode()}
-        add_file(tmp_path, "topic_messages", [message])
-        for job in jobs:
-            job.processAllAvailable()
+        yield wait_until
     finally:
-        for job in jobs:
-            job.stop()
-    assert not any(Path(warehouse.path("rt_trip_updates")).rglob("part-*"))
-    await_jobs(
-        monitors.start_feed_health(follow_table(warehouse, "rt_feed_status", DRAIN), warehouse)
-    )
-    assert rows_of(monitors.feed_health(warehouse), "empty_polls") == [(1,), (1,)]
+        job.stop()
+
+
+def test_a_running_consumer_flushes_by_parsed_rows_or_by_age(spark, tmp_path, warehouse):
+    def send(stop_updates):
+        value = json.dumps({"trip_update": {"stop_time_update": [{}] * stop_updates}}).encode()
+        message = {"topic": consumer.TRIP_UPDATES.name, "msg_value": value}
+        add_file(tmp_path, "topic_messages", [message])
+
+    def stored():
+        return warehouse.read("rt_trip_updates").count()
+
+    def committed(query, batch):
+        return Path(warehouse.root, "_progress", query, "commits", str(batch)).exists
+
+    topic = consumer.TRIP_UPDATES.name
+    send(4999)
+    with consuming(spark, tmp_path, warehouse, FlushPolicy(5000, 3600, 1)) as wait_until:
+        wait_until(committed(f"{topic}.count", 0))
+        send(0)
+        wait_until(committed(f"{topic}.count", 1))
+        assert stored() == 0
+        send(1)
+        wait_until(committed(topic, 0))
+    assert stored() == 5000
+    with consuming(spark, tmp_path, warehouse, FlushPolicy(5000, 1, 1)) as wait_until:
+        send(0)
+        wait_until(committed(f"{topic}.count", 3))
+        send(1)
+        wait_until(committed(f"{topic}.count", 4))
+    assert stored() == 5001
+
+
+def test_a_live_build_prunes_a_table_that_only_the_consumer_wrote(spark, tmp_path, warehouse):
+    def is_pruned():
+        live = Build(warehouse, warehouse, replace(SETTINGS, mode=Mode.LIVE))
+        return "PartitionFilters" in plan_of(live["stg_rt_live_window"]).replace("Filters: []", "")
+
+    add_file(tmp_path, "topic_messages", TABLES["topic_messages"])
+    log = TableLog(Warehouse(spark, str(tmp_path)))
+    await_jobs(*consumer.start_consumer(log, warehouse, policy=DRAIN))
+    assert is_pruned()
+    history = frame(spark, "rt_trip_updates", [report("old", 1)])
+    warehouse.add_load("rt_trip_updates", history, "history", ("ingested_date",))
+    assert not is_pruned()
+
+    status = follow_table(warehouse, "rt_feed_status", DRAIN)
+    await_jobs(monitors.start_feed_health(status, warehouse))
+    assert not monitors.feed_health(warehouse).isEmpty()
 
 
 def test_history_must_be_added_as_a_load_before_consuming_on_top_of_it(spark, tmp_path, warehouse):
@@ -269,9 +385,17 @@ def test_history_must_be_added_as_a_load_before_consuming_on_top_of_it(spark, tm
     assert rows_of(warehouse.read("rt_trip_updates"), "trip_id") == [("new",), ("old",)]
 
 
-def test_default_flush_limits():
-    assert FlushPolicy().kafka_options == {"minOffsetsPerTrigger": "5000", "maxTriggerDelay": "30s"}
-    assert DRAIN.trigger == {"availableNow": True}
+@pytest.mark.parametrize(
+    ("rows", "seconds", "due"),
+    [(0, 999, False), (5000, 0, True), (1, 30, True), (4999, 29.9, False)],
+)
+def test_default_flush_limits(rows, seconds, due):
+    assert FlushPolicy().is_due(rows, seconds) == due
+
+
+def test_a_kafka_backlog_is_cut_into_batches_by_cores(spark):
+    options = KafkaLog(spark, "made.up:9092").reading("topic")
+    assert int(options["maxOffsetsPerTrigger"]) == 100_000 * spark.sparkContext.defaultParallelism
 
 
 def test_replay_cuts_one_file_into_batches(spark, tmp_path, warehouse):
