@@ -20,7 +20,7 @@ MEGABYTE = 1 << 20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _slices(values: pa.Array, size: int) -> Iterator[slice]:
+def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive strings or lists of at most this total length. A longer one comes alone."""
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     offsets = offsets_of(length(values).fill_null(0).to_numpy())
@@ -34,7 +34,7 @@ def _slices(values: pa.Array, size: int) -> Iterator[slice]:
 def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of one column."""
     for batch in batches:
-        for rows in _slices(batch[column], size):
+        for rows in slices(batch[column], size):
             yield batch[rows]
 
 
@@ -44,7 +44,7 @@ def array_function(
     """A column function that gives ``compute`` about ``size`` bytes of its first argument."""
 
     def by_portion(*columns: pa.Array) -> pa.Array:
-        parts = _slices(columns[0], size)
+        parts = slices(columns[0], size)
         return pa.concat_arrays([compute(*(c[rows] for c in columns)) for rows in parts])
 
     return F.arrow_udf(by_portion, returns)

@@ -1,7 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell strings with it."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,10 +10,13 @@ import pyarrow as pa
 import sentencepiece
 
 from kerbside.llm.arrays import flat_bytes, group_offsets, list_array, owners_of
+from kerbside.llm.merges import NOTHING, MergeRules
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 # How far below the rarest piece a fallback byte lies, in natural-log units.
 _FALLBACK_PENALTY = 10.0
+# Path scores are whole multiples of this, so that sums are exact in whatever order they are formed.
+_SCORE_UNIT = 2.0**-16
 
 
 class Vocabulary:
@@ -22,17 +25,26 @@ class Vocabulary:
     Attributes:
         spellings: What each id stands for, with a plain space as the word marker.
         log_probabilities: Natural logarithms, by id.
+        path_scores: What an encoding maximises: the log probabilities for a unigram model, and for
+            a BPE model, where the merge rules decide, a penalty for fallback bytes.
         usable: The ids that can occur in a lattice.
         longest: The most bytes in a piece.
         joins: For each two bytes, whether any piece has the one right after the other.
     """
 
     def __init__(
-        self, spellings: Sequence[bytes], log_probabilities: np.ndarray, ids: dict[bytes, int]
+        self,
+        spellings: Sequence[bytes],
+        log_probabilities: np.ndarray,
+        ids: dict[bytes, int],
+        rules: MergeRules | None = None,
     ) -> None:
         """``ids`` gives the id of every string that is a piece, including each single byte."""
         self.spellings = pa.array(spellings, pa.large_binary())
-        self.log_probabilities = log_probabilities
+        self.log_probabilities, self._rules = log_probabilities, rules
+        is_fallback = log_probabilities == log_probabilities.min()
+        whole_units = np.round(log_probabilities / _SCORE_UNIT)
+        self.path_scores = -1.0 * is_fallback if rules else whole_units
         self.usable = np.unique(list(ids.values()))
         self.longest = max(map(len, ids))
         prefixes = sorted({piece[:stop] for piece in ids for stop in range(len(piece) + 1)})
@@ -48,7 +60,7 @@ class Vocabulary:
         """Read a model file; by default, the one in the folder that ``TOKENIZER_DIR`` names.
 
         A unigram model's scores are log probabilities and are taken as they are. A BPE model's
-        are merge ranks, which become probabilities by Zipf's law. A byte that is no piece falls
+        are merge ranks, which give probabilities by Zipf's law. A byte that is no piece falls
         back on its byte piece, or else on the unknown piece. The file's normalisation rules are
         not applied.
         """
@@ -56,19 +68,25 @@ class Vocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = [i for i in range(len(model)) if not any(test(i) for test in special)]
-        scores = np.array(model.get_score(ordinary))
+        texts = {model.id_to_piece(i).replace("▁", " "): i for i in ordinary}
+        scores, rules = np.array(model.get_score(ordinary)), None
         if (scores == scores.round()).all():
             ranks = np.sort(-scores).searchsorted(-scores) + 1
+            rules = MergeRules(texts, dict(zip(texts, ranks.tolist(), strict=True)), len(model))
             scores = -np.log(ranks) - np.log(np.sum(1 / ranks))
         log_probabilities = np.full(len(model), scores.min() - _FALLBACK_PENALTY)
         log_probabilities[ordinary] = scores
 
         fallback = {bytes([byte]): model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)}
-        pieces = {model.id_to_piece(i).replace("▁", " ").encode(): i for i in ordinary}
+        pieces = {text.encode(): i for text, i in texts.items()}
         spellings = {i: spelling for spelling, i in [*fallback.items(), *pieces.items()]}
         spellings[model.unk_id()] = "�".encode()
         by_id = [spellings.get(i, b"") for i in range(len(model))]
-        return cls(by_id, log_probabilities, fallback | pieces)
+        return cls(by_id, log_probabilities, fallback | pieces, rules)
+
+    def may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether an encoding can have each piece right after the one given before it."""
+        return self._rules.stay_apart(before, after) if self._rules else np.ones(len(after), bool)
 
     def occurrences(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, stop and id of every piece that lies inside one of the strings."""
@@ -99,7 +117,7 @@ class Lattice:
     """
 
     def __init__(self, vocabulary: Vocabulary, strings: pa.Array) -> None:
-        data, self._offsets = flat_bytes(strings)
+        self._vocabulary, (data, self._offsets) = vocabulary, flat_bytes(strings)
         starts, stops, pieces = vocabulary.occurrences(data, self._offsets)
         reach = np.zeros(len(data) + 1, np.int64)
         np.maximum.at(reach, starts + 1, stops)
@@ -116,13 +134,18 @@ class Lattice:
         self._first = self.cuts[:-1] + np.arange(len(self.cuts) - 1)
         self._last = self.cuts[1:] + np.arange(len(self.cuts) - 1)
 
-    def _forward(self, weights: np.ndarray, combine: Callable) -> np.ndarray:
+    def _initial_scores(self) -> np.ndarray:
         scores = np.full(self.cuts[-1] + len(self.cuts), -np.inf)
         scores[self._first] = 0
+        return scores
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        """The log probability of reaching each node."""
+        scores = self._initial_scores()
         for start, stop in pairwise(self._steps):
             arriving = scores[self._sources[start:stop]] + weights[self.pieces[start:stop]]
             targets = self._targets[start:stop]
-            scores[targets] = combine(scores[targets], arriving)
+            scores[targets] = np.logaddexp(scores[targets], arriving)
         return scores
 
     def _strings_of_stretches(self) -> np.ndarray:
@@ -130,12 +153,12 @@ class Lattice:
 
     def log_marginals(self, weights: np.ndarray) -> np.ndarray:
         """Each string's log probability, summed over all of its segmentations."""
-        totals = self._forward(weights, np.logaddexp)[self._last]
+        totals = self._forward(weights)[self._last]
         return np.bincount(self._strings_of_stretches(), totals, len(self._offsets) - 1)
 
     def expected_counts(self, weights: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if the strings occur so many times."""
-        scores = self._forward(weights, np.logaddexp)
+        scores = self._forward(weights)
         uses = np.exp(scores[self._sources] + weights[self.pieces] - scores[self._targets])
         visits = np.zeros(len(scores))
         visits[self._last] = frequencies[self._strings_of_stretches()]
@@ -144,24 +167,35 @@ class Lattice:
             np.add.at(visits, self._sources[start:stop], uses[start:stop])
         return np.bincount(self.pieces, uses, len(weights))
 
-    def best_scores(self, weights: np.ndarray) -> np.ndarray:
-        """The score of the best path through each stretch."""
-        return self._forward(weights, np.maximum)[self._last]
+    def _viterbi(self) -> tuple[np.ndarray, np.ndarray]:
+        """The best score at each node, and the edge that gave it. Ties go to the longer piece.
 
-    def best_paths(self, weights: np.ndarray) -> pa.Array:
-        """The ids of each string's best segmentation. Ties go to the longer last piece."""
-        scores = self._forward(weights, np.maximum)
-        arriving = scores[self._sources] + weights[self.pieces]
-        tight = np.flatnonzero(arriving == scores[self._targets])
-        none = len(self.pieces)
-        came_by = np.full(len(scores), none)
-        np.minimum.at(came_by, self._targets[tight], tight)
+        One edge per node is enough under merge rules too, since the start of an encoding is
+        itself the encoding of that start.
+        """
+        scores = self._initial_scores()
+        came_by, pieces = np.full(len(scores), -1), np.append(self.pieces, NOTHING)
+        for start, stop in pairwise(self._steps):
+            sources, targets = self._sources[start:stop], self._targets[start:stop]
+            arriving = scores[sources] + self._vocabulary.path_scores[pieces[start:stop]]
+            better = np.flatnonzero(arriving > scores[targets])
+            before = pieces[came_by[sources[better]]]
+            better = better[self._vocabulary.may_follow(before, pieces[start + better])]
+            scores[targets[better]], came_by[targets[better]] = arriving[better], start + better
+        return scores, came_by
+
+    def best_scores(self) -> np.ndarray:
+        """The score of the best path through each stretch."""
+        return self._viterbi()[0][self._last]
 
+    def best_paths(self) -> pa.Array:
+        """The ids of each string's encoding."""
+        _, came_by = self._viterbi()
         piece_from = np.full(self.cuts[-1], -1, np.int32)
         edges = came_by[self._last]
         while len(edges):
             piece_from[self.starts[edges]] = self.pieces[edges]
             edges = came_by[self._sources[edges]]
-            edges = edges[edges != none]
+            edges = edges[edges >= 0]
         starts = np.flatnonzero(piece_from >= 0)
         return list_array(piece_from[starts], starts.searchsorted(self._offsets))

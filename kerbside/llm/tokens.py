@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding, with giant documents spread over the cluster.
 
-A text's encoding is its best path through the piece lattice. For a giant document that path is
-found by a max-plus parallel scan:
+A text's encoding is its best path through the piece lattice: the likeliest for a unigram model, and
+for a BPE model the one whose neighbouring pieces obey the merge rules. For a giant document that
+path is found by a max-plus parallel scan:
 
 1. The text is cut into chunks of equal size, wherever those cuts fall. The *state* of a boundary
-   is how many bytes after it the path has a piece boundary, which is less than the longest piece.
+   is the piece that covers the last byte before it.
 2. Each chunk yields a transfer matrix: its best score from every entry state to every exit state.
 3. Matrices are multiplied in the max-plus semiring, first within runs of chunks and then across a
    document's runs. Going back down that tree fixes the state of every boundary.
@@ -12,7 +13,7 @@ found by a max-plus parallel scan:
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import binary_array, flat_bytes, group_offsets, list_array, offsets_of
-from kerbside.llm.frames import MEGABYTE, array_function, settle, share
+from kerbside.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from kerbside.llm.frames import MEGABYTE, array_function, settle, share, slices, with_fields
+from kerbside.llm.merges import NOTHING
 from kerbside.llm.pieces import Lattice, Vocabulary
-from kerbside.sources.storage import pin
+from kerbside.sources.storage import pin, release
 
 # With 32 KiB chunks, no task meets more than this many matrices even for a text of 2 GiB.
 _CHUNKS_PER_RUN = 256
-# Scores are whole multiples of this, so that sums are exact in whatever order they are formed.
-_SCORE_UNIT = 2.0**-16
+_PORTION_BYTES = 4 * MEGABYTE
+_LATTICE_BYTES = 128 << 10
 
-
-def _weights(vocabulary: Vocabulary) -> np.ndarray:
-    return np.round(vocabulary.log_probabilities / _SCORE_UNIT)
+_CHUNKS = "array<struct<bytes: binary, begin: bigint, end: bigint>>"
+_TRANSFER = "matrix array<array<double>>, entries array<bigint>, exits array<bigint>"
+_STATES = "array<struct<part: bigint, entering: bigint, leaving: bigint>>"
 
 
 def _segment(vocabulary: Vocabulary, strings: pa.Array) -> pa.Array:
@@ -43,37 +45,55 @@ def _segment(vocabulary: Vocabulary, strings: pa.Array) -> pa.Array:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     stretches = binary_array(data, cuts).dictionary_encode()
-    paths = Lattice(vocabulary, stretches.dictionary).best_paths(_weights(vocabulary))
-    paths = paths.take(stretches.indices)
+    distinct = (stretches.dictionary[part] for part in slices(stretches.dictionary, _LATTICE_BYTES))
+    paths = [Lattice(vocabulary, part).best_paths() for part in distinct]
+    paths = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(stretches.indices)
     return list_array(paths.values, paths.offsets.to_numpy()[cuts.searchsorted(offsets)])
 
 
-def transfer_matrix(vocabulary: Vocabulary, chunk: bytes, size: int) -> np.ndarray:
-    """At ``[i, j]``, the best score of ``chunk[i : size + j]``; minus infinity if there is none.
-
-    ``chunk`` holds its own ``size`` bytes and then those that a piece could reach beyond them.
-    """
-    lattice, states = Lattice(vocabulary, pa.array([chunk])), vocabulary.longest
-    weights, cuts = _weights(vocabulary), lattice.cuts
-    starts, stops, scores = lattice.starts, lattice.stops, weights[lattice.pieces]
+def _chunk_edges(vocabulary: Vocabulary, data: bytes, begin: int, end: int) -> list[np.ndarray]:
+    """The starts, stops, pieces and scores of the edges that matter to a chunk, in order."""
+    lattice = Lattice(vocabulary, pa.array([data]))
+    scores, cuts = vocabulary.path_scores[lattice.pieces], lattice.cuts
+    edges = np.column_stack([lattice.starts, lattice.stops, lattice.pieces, scores])
     # Stretches clear of both boundaries are crossed alike from every state: they become one edge.
-    inner = np.flatnonzero((cuts[:-1] >= states) & (cuts[1:] <= size))
-    if len(inner):
+    if len(inner := np.flatnonzero((cuts[:-1] >= begin) & (cuts[1:] < end))):
         first, last = cuts[inner[0]], cuts[inner[-1] + 1]
-        outer = (starts < first) | (starts >= last)
-        starts, stops = np.append(starts[outer], first), np.append(stops[outer], last)
-        scores = np.append(scores[outer], lattice.best_scores(weights)[inner].sum())
-
-    entries, exits = np.arange(min(states, len(chunk) + 1)), size + np.arange(states)
-    nodes = np.unique(np.concatenate([entries, starts, stops, exits]))
-    sources, targets = nodes.searchsorted(starts), nodes.searchsorted(stops)
-    best = np.full((len(nodes), states), -np.inf)
-    best[entries, entries] = 0
-    order = np.argsort(sources)
-    for edges in np.split(order, group_offsets(sources[order])[1:-1]):
-        arriving = best[sources[edges]] + scores[edges, None]
-        best[targets[edges]] = np.maximum(best[targets[edges]], arriving)
-    return best[nodes.searchsorted(exits)].T
+        outer = edges[(lattice.starts < first) | (lattice.starts >= last)]
+        edges = np.vstack([outer, (first, last, NOTHING, lattice.best_scores()[inner].sum())])
+    # This edge is the only entry state of a text's first chunk.
+    edges = np.unique(np.vstack([edges, (-1, 0, NOTHING, 0)]).astype(np.int64), axis=0)
+    return list(edges[(edges[:, 1] >= begin) & (edges[:, 0] < end)].T)
+
+
+def transfer(vocabulary: Vocabulary, data: bytes, begin: int, end: int) -> dict[str, list]:
+    """The ``matrix`` of the chunk ``data[begin:end]``, and where its states' pieces stop.
+
+    ``data`` includes the bytes that a piece at either boundary could reach. An entry of the matrix
+    is the best score after the entry state's piece, up to and including the exit state's.
+    """
+
+    @cache
+    def links(before: tuple[int, ...], after: tuple[int, ...]) -> np.ndarray:
+        allowed = vocabulary.may_follow(np.repeat(before, len(after)), np.tile(after, len(before)))
+        return np.where(allowed, 0, -np.inf).reshape(len(before), -1)
+
+    starts, stops, pieces, scores = _chunk_edges(vocabulary, data, begin, end)
+    entries, exits = np.flatnonzero(starts < begin), np.flatnonzero(stops >= end)
+    # The edges that the path may still go on from, with their best score from each entry state.
+    best = dict(zip(entries, np.where(np.eye(len(entries)), 0, -np.inf), strict=True))
+    for node in np.unique(starts[starts >= begin]):
+        arriving = [edge for edge in best if stops[edge] == node]
+        leaving = np.arange(*starts.searchsorted([node, node + 1]))
+        steps = links(tuple(pieces[arriving]), tuple(pieces[leaving])) + scores[leaving]
+        reached = np.column_stack([best.pop(edge) for edge in arriving])
+        best.update(zip(leaving, max_plus(reached, steps).T, strict=True))
+    matrix = np.column_stack([best[edge] for edge in exits])
+    if end == len(data):
+        # The end of the text is a single state, whichever piece is last.
+        matrix, exits = matrix.max(axis=1, keepdims=True), exits[:1]
+    found = {"matrix": matrix, "entries": stops[entries], "exits": stops[exits]}
+    return {name: values.tolist() for name, values in found.items()}
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -92,72 +112,68 @@ def boundary_states(matrices: Sequence[np.ndarray], entering: int, leaving: int)
     return [entering, *reversed(states)]
 
 
-def _matrices(states: int, parts: list[dict]) -> list[np.ndarray]:
-    return [np.frombuffer(part["matrix"]).reshape(states, states) for part in parts]
+def _matrices(parts: list[dict]) -> list[np.ndarray]:
+    return [np.array(part["matrix"]) for part in parts]
+
 
+def _products(groups: pa.Array) -> pa.Array:
+    return pa.array([reduce(max_plus, _matrices(parts.as_py())).tolist() for parts in groups])
 
-def _products(states: int, groups: pa.Array) -> pa.Array:
-    products = (reduce(max_plus, _matrices(states, parts.as_py())) for parts in groups)
-    return pa.array([product.tobytes() for product in products], pa.binary())
 
+def _part_states(groups: pa.Array, entering: pa.Array, leaving: pa.Array) -> pa.Array:
+    def between(parts: list[dict], *ends: int) -> Iterator[dict]:
+        path = boundary_states(_matrices(parts), *ends)
+        for index, part in enumerate(parts):
+            yield {"part": part["part"], "entering": path[index], "leaving": path[index + 1]}
 
-def _part_states(states: int, groups: pa.Array, entering: pa.Array, leaving: pa.Array) -> pa.Array:
-    found = []
-    for group, *ends in zip(groups, entering.to_pylist(), leaving.to_pylist(), strict=True):
-        parts = group.as_py()
-        path = boundary_states(_matrices(states, parts), *ends)
-        found.append(
-            [
-                {"part": part["part"], "entering": path[index], "leaving": path[index + 1]}
-                for index, part in enumerate(parts)
-            ]
-        )
-    return pa.array(found)
+    rows = zip(groups, entering, leaving, strict=True)
+    return pa.array([list(between(*(value.as_py() for value in row))) for row in rows])
 
 
-def _scan(matrices: DataFrame, states: int) -> DataFrame:
+def _scan(matrices: DataFrame) -> DataFrame:
     """From rows ``(row, part, matrix)``, each chunk's ``entering`` and ``leaving`` state."""
     parts = F.sort_array(F.collect_list(F.struct("part", "matrix"))).alias("parts")
-    product = array_function(partial(_products, states), "binary")
-    part_states = array_function(
-        partial(_part_states, states),
-        "array<struct<part: bigint, entering: bigint, leaving: bigint>>",
-    )
-    run = F.expr(f"part div {_CHUNKS_PER_RUN}").alias("part")
-    runs = matrices.groupBy("row", run).agg(parts)
+    product = array_function(_products, "array<array<double>>")
+    part_states = array_function(_part_states, _STATES)
+    runs = matrices.groupBy("row", F.expr(f"part div {_CHUNKS_PER_RUN}").alias("part")).agg(parts)
     texts = runs.withColumn("matrix", product("parts")).groupBy("row").agg(parts)
     run_states = texts.select("row", F.inline(part_states("parts", F.lit(0), F.lit(0))))
     located = runs.join(run_states, ["row", "part"])
     return located.select("row", F.inline(part_states("parts", "entering", "leaving")))
 
 
-def _chunks(size: int, overlap: int, strings: pa.Array) -> pa.Array:
-    def cut(string: bytes) -> Iterator[bytes]:
-        return (string[start : start + size + overlap] for start in range(0, len(string), size))
-
-    return pa.array([list(cut(string.as_py())) for string in strings], pa.list_(pa.binary()))
+def cut_chunks(string: bytes, size: int, margin: int) -> Iterator[dict]:
+    """Each chunk's ``bytes`` with a margin on both sides, and where in those it begins and ends."""
+    for start in range(0, len(string), size):
+        begin = min(start, margin)
+        data = string[start - begin : start + size + margin]
+        yield {"bytes": data, "begin": begin, "end": min(begin + size, len(data))}
 
 
 def _encode_giants(
     giants: DataFrame, shared: Broadcast, segment: Callable[[Column], Column], size: int
 ) -> DataFrame:
     """Rows ``(kept, ids)`` for rows ``(kept, bytes)``, by the parallel scan."""
+    margin = shared.value.longest
+
+    def cut(strings: pa.Array) -> pa.Array:
+        return pa.array([list(cut_chunks(string.as_py(), size, margin)) for string in strings])
 
-    def transfer_matrices(chunks: pa.Array) -> pa.Array:
-        matrices = (transfer_matrix(shared.value, c, min(size, len(c))) for c in chunks.to_pylist())
-        return pa.array([matrix.tobytes() for matrix in matrices], pa.binary())
+    def transfers(*columns: pa.Array) -> pa.Array:
+        chunks = zip(*(column.to_pylist() for column in columns), strict=True)
+        return pa.array([transfer(shared.value, *chunk) for chunk in chunks])
 
-    states = shared.value.longest
-    cut = array_function(partial(_chunks, size, states - 1), "array<binary>")
     numbered = giants.withColumn("row", F.monotonically_increasing_id())
+    exploded = F.posexplode(array_function(cut, _CHUNKS)("bytes")).alias("part", "chunk")
     # Written before any shuffle, so that a retried task can't number the rows differently.
-    chunks = pin(numbered.select("row", "kept", F.posexplode(cut("bytes")).alias("part", "bytes")))
-
-    matrix = array_function(transfer_matrices, "binary")("bytes").alias("matrix")
-    matrices = settle(chunks.repartition("row", "part").select("row", "part", matrix))
-    length = f"least({size}, length(bytes)) + leaving - entering"
-    between_states = F.expr(f"substring(bytes, int(entering) + 1, int({length}))")
-    traced = chunks.join(settle(_scan(matrices, states)), ["row", "part"])
+    chunks = pin(numbered.select("row", "kept", exploded).select("row", "kept", "part", "chunk.*"))
+    crossing = array_function(transfers, _TRANSFER)("bytes", "begin", "end")
+    crossed = settle(with_fields(chunks.repartition("row", "part"), crossing))
+    release(chunks)
+
+    first, last = "int(entries[entering])", "int(exits[leaving])"
+    between_states = F.expr(f"substring(bytes, {first} + 1, {last} - {first})")
+    traced = crossed.join(settle(_scan(crossed)), ["row", "part"])
     traced = traced.select("row", "kept", "part", segment(between_states).alias("ids"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "ids")))
     whole = [F.first("kept").alias("kept"), F.flatten(in_order["ids"]).alias("ids")]
@@ -170,15 +186,16 @@ def encode(
     keep: Sequence[str] = ("doc_id",),
     chunk_bytes: int = 32 << 10,
 ) -> DataFrame:
-    """One row per input row: the ``keep`` columns, and ``ids``, a best segmentation of the text.
+    """One row per input row: the ``keep`` columns, and the text's piece ``ids``.
 
     A text longer than ``chunk_bytes`` is scanned in parallel. Any other is a single chunk whose
-    states are known, and is encoded where it is read. The score of the result doesn't depend on
-    the chunk size. Among equal scores, the earlier state wins at a chunk boundary, and the longer
-    last piece elsewhere. Null and empty texts have no ids. A kept column named ``ids`` is replaced.
+    states are known, and is encoded where it is read. The ids are SentencePiece's own, except that
+    a literal word marker is spelled in bytes so that it survives decoding. Only a unigram model
+    can have ties, which go to the earlier state at a chunk boundary and to the longer last piece
+    elsewhere. Null and empty texts have no ids. A kept column named ``ids`` is replaced.
     """
     shared = share(docs, vocabulary)
-    segment = array_function(lambda strings: _segment(shared.value, strings), "array<int>")
+    segment = array_function(lambda b: _segment(shared.value, b), "array<int>", _PORTION_BYTES)
     # As in SentencePiece, the first word gets a word marker too.
     marked = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     rows = docs.select(F.struct(*keep).alias("kept"), marked.cast("binary").alias("bytes"))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from kerbside.llm import queries
 from kerbside.llm.pieces import Vocabulary
-from kerbside.llm.tokens import decode, encode, max_plus, transfer_matrix
+from kerbside.llm.tokens import cut_chunks, decode, encode, max_plus, transfer
 from tests.llm.corpus import (
     DOCUMENTS,
     by_id,
@@ -30,6 +30,12 @@ SMALL = small_vocabulary(
 )
 
 
+@pytest.fixture(scope="module")
+def library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece.SentencePieceProcessor(path)
+
+
 def best_score(data):
     return over_segmentations(SMALL, SMALL.log_probabilities, data, max)
 
@@ -52,8 +58,8 @@ def unigram_model_file(path, scores):
 @given(st.text("aab c", min_size=1, max_size=60), st.integers(1, 25))
 def test_transfer_matrices_multiply_to_the_best_score_in_any_grouping(text, size):
     data = text.encode()
-    chunks = [data[start : start + size + SMALL.longest - 1] for start in range(0, len(data), size)]
-    matrices = [transfer_matrix(SMALL, chunk, min(size, len(chunk))) for chunk in chunks]
+    chunks = cut_chunks(data, size, SMALL.longest)
+    matrices = [np.array(transfer(SMALL, *chunk.values())["matrix"]) for chunk in chunks]
     from_left = reduce(max_plus, matrices)
     from_right = reduce(lambda right, left: max_plus(left, right), reversed(matrices))
     assert np.array_equal(from_left, from_right)
@@ -79,6 +85,16 @@ def test_a_unigram_model_gives_the_ids_of_sentencepiece(spark, tmp_path):
     assert by_id(encoded, "ids") == sentencepiece.SentencePieceProcessor(path).encode(texts)
 
 
+@pytest.mark.parametrize("chunk_bytes", [7, 1 << 20])
+def test_a_bpe_model_gives_the_ids_of_sentencepiece(spark, vocabulary, library, chunk_bytes):
+    pick = random.Random(2)
+    pieces = [library.id_to_piece(i).replace("▁", " ") for i in range(259, len(library))]
+    repeats = [symbol * length for symbol in " -=a.*\n😀𐍈" for length in (1, 2, 3, 7, 19, 41)]
+    texts = ["".join(pick.choices(source, k=20)) for source in (pieces, pieces[:900], repeats) * 30]
+    encoded = encode(documents(spark, texts, 8), vocabulary, chunk_bytes=chunk_bytes)
+    assert by_id(encoded, "ids") == library.encode(texts)
+
+
 def test_odd_rows_come_back_exactly(spark, vocabulary):
     texts = [None, "", " ", "  two\n\tlines ", "▁ <s> <0x41> \x00 😀 日本語 ﬁ", prose(1, 40_000)]
     rows = [*enumerate(texts), (5, texts[5]), (None, " " * 70_000), (None, "x"), (None, "x")]
@@ -98,10 +114,8 @@ def test_empty_table(spark):
     assert decode(encode(documents(spark, []), SMALL), SMALL).collect() == []
 
 
-def test_sentencepiece_decodes_the_samples_ids(spark, sample):
+def test_the_sample_gets_the_ids_of_sentencepiece(spark, sample, library):
     docs = queries.read_table(spark, sample, "documents")
     rows = queries.piece_encoding(spark, sample).join(docs, "doc_id").collect()
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = sentencepiece.SentencePieceProcessor(path)
     assert len(rows) == docs.count()
-    assert all(row.round_trip and model.decode(row.ids) == row.text for row in rows)
+    assert all(row.round_trip and row.ids == library.encode(row.text) for row in rows)
