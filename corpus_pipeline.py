@@ -2,11 +2,16 @@
 
 Each stage takes the documents that the one before kept, and the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return documents with the columns that they were given.
+
+As a script, ``spark-submit corpus_pipeline.py TABLES OUTPUT`` writes the result to a new folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import create_session
 from kerbside.llm.decontamination import drop_contaminated
 from kerbside.llm.frames import settle
 from kerbside.llm.near_duplicates import drop_near_duplicates
@@ -61,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(create_session(), args.tables).write.parquet(args.output)
