@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import chain, list_array, ranges, slots, struct_array
+from kerbside.llm.arrays import chain, list_array, owners_of, ranges, slots, struct_array
 from kerbside.llm.frames import MEGABYTE, array_function, share, with_fields
 from kerbside.llm.words import ALPHANUMERIC_OR_NON_ASCII, WORD_SPANS, Words
 from kerbside.sources.storage import pin
@@ -23,6 +23,7 @@ from kerbside.sources.storage import pin
 # Many cursors move through the text together, each over this many words.
 _LANE = 256
 _MOST_TABLE_BITS = 24
+_WINDOWS_PER_PASSAGE = 1000
 
 _FINDINGS = f"n_words bigint, n_hit bigint, hits {WORD_SPANS}, items array<string>"
 
@@ -35,6 +36,12 @@ def _hash_rows(rows: np.ndarray) -> np.ndarray:
     return reduce(chain, rows.astype(np.uint64).T, np.zeros(len(rows), np.uint64))
 
 
+def _grouped(groups: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in each of so many groups, and their offsets."""
+    groups, values = np.divmod(np.unique(groups << 32 | values), 1 << 32)
+    return values, groups.searchsorted(np.arange(count + 1))
+
+
 class WuManber:
     """A search for equally long patterns, which are the rows of a matrix of word numbers.
 
@@ -85,61 +92,64 @@ class WuManber:
 
 
 class _Shard:
-    """Some of the benchmark's ``(window, item)`` rows, with one search per length of window."""
+    """Some of the benchmark's ``(passage, item)`` rows, with one search per length of window."""
 
-    def __init__(self, rows: pa.Table) -> None:
+    def __init__(self, rows: pa.Table, width: int) -> None:
+        words = _split(rows["passage"].combine_chunks())
         items = rows["item"].combine_chunks().dictionary_encode()
-        numbered = pa.table({"window": rows["window"], "item": items.indices})
-        windows = numbered.group_by("window").aggregate([("item", "distinct")])
-        self.item_names, self.items = items.dictionary, windows["item_distinct"].combine_chunks()
-        words = _split(windows["window"].combine_chunks())
-        self.vocabulary, self.searches = words.vocabulary, []
-        for length in np.unique(words.counts()):
-            own = np.flatnonzero(words.counts() == length)
-            patterns = words.ids[words.offsets[own, None] + np.arange(length)]
-            self.searches.append((own, WuManber(patterns)))
+        self.vocabulary, self.item_names, self.searches = words.vocabulary, items.dictionary, []
+        lengths, items = np.minimum(words.counts(), width), items.indices.fill_null(-1).to_numpy()
+        for length in np.unique(lengths):
+            starts, offsets = words.windows(length)
+            own = lengths[owners_of(offsets)] == length
+            windows = sliding_window_view(words.ids, length)[starts[own]]
+            as_bytes = windows.view(f"V{windows[0].nbytes}").ravel()
+            distinct, numbers = np.unique(as_bytes, return_inverse=True)
+            search = WuManber(distinct.view(windows.dtype).reshape(-1, length))
+            owners = items[owners_of(offsets)[own]]
+            named = numbers[owners >= 0], owners[owners >= 0]
+            self.searches.append((search, list_array(*_grouped(*named, len(distinct)))))
 
     def findings(self, texts: pa.Array, earlier_hits: pa.Array) -> pa.Array:
         words = _split(texts)
         known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(len(self.vocabulary))
         numbers = known.to_numpy()[words.ids]
-        hit, found = words.mark_spans(earlier_hits), [np.zeros(0, np.int64)]
-        for windows, search in self.searches:
+        hit, found = words.mark_spans(earlier_hits), [np.zeros((2, 0), np.int64)]
+        for search, items_by_pattern in self.searches:
             starts, patterns = search.search(numbers)
             rows = words.text_of(starts)
             inside = starts + search.length <= words.offsets[rows + 1]
             hit |= words.mark(starts[inside], starts[inside] + search.length)
-            found.append(rows[inside] << 32 | windows[patterns[inside]])
+            patterns, offsets = _grouped(rows[inside], patterns[inside], len(texts))
+            lists = items_by_pattern.take(patterns)
+            found.append([np.repeat(owners_of(offsets), lists.value_lengths()), lists.flatten()])
 
-        rows, windows = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
-        lists = self.items.take(windows)
-        pairs = np.repeat(rows, lists.value_lengths().to_numpy()) << 32 | lists.flatten().to_numpy()
-        rows, items = np.divmod(np.unique(pairs), 1 << 32)
-        items = list_array(self.item_names.take(items), rows.searchsorted(range(len(texts) + 1)))
+        items, offsets = _grouped(*np.concatenate(found, axis=1), len(texts))
+        items = list_array(self.item_names.take(items), offsets)
         return struct_array(
             n_words=words.counts(), n_hit=words.tally(hit), hits=words.spans(hit), items=items
         )
 
 
-def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct rows ``(window, item)``; a window is its words joined by spaces."""
+def _passages(benchmark: DataFrame, width: int) -> DataFrame:
+    """The distinct rows ``(passage, item)``. A long item is cut so that no window is lost."""
 
     def of_item(words: list[str]) -> list[str]:
-        starts = range(max(len(words) - width, 0) + 1) if words else []
-        return [" ".join(words[start : start + width]) for start in starts]
+        starts = range(0, max(len(words) - width, 0) + 1, _WINDOWS_PER_PASSAGE) if words else []
+        return [" ".join(words[at : at + _WINDOWS_PER_PASSAGE + width - 1]) for at in starts]
 
-    def windows(texts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array) -> pa.Array:
         words = _split(texts)
         items = list_array(words.vocabulary.cast(pa.string()).take(words.ids), words.offsets)
         return pa.array(map(of_item, items.to_pylist()), pa.list_(pa.string()))
 
-    window = F.explode(array_function(windows, "array<string>")("text")).alias("window")
-    return pin(benchmark.select(window, F.col("item_id").cast("string").alias("item")).distinct())
+    passage = F.explode(array_function(cut, "array<string>")("text")).alias("passage")
+    return pin(benchmark.select(passage, F.col("item_id").cast("string").alias("item")).distinct())
 
 
-def _search(docs: DataFrame, shard: DataFrame, earlier: Column) -> Column:
+def _search(docs: DataFrame, shard: _Shard, earlier: Column) -> Column:
     """The findings of one shard, merged with earlier ones."""
-    shared = share(docs, _Shard(shard.toArrow()))
+    shared = share(docs, shard)
     search = array_function(lambda *given: shared.value.findings(*given), _FINDINGS)
     found = search("text", earlier["hits"])
     return found.withField("items", F.array_sort(F.array_union(earlier["items"], found["items"])))
@@ -149,16 +159,16 @@ def _with_findings(
     docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int
 ) -> tuple[DataFrame, str]:
     """The documents with one more column, which holds their findings, and its name."""
-    windows, name = _windows(benchmark, window), f"_{uuid.uuid4().hex}"
-    size = windows.agg(F.sum(F.expr("length(window) + ifnull(octet_length(item), 0) + 16")))
+    passages, name = _passages(benchmark, window), f"_{uuid.uuid4().hex}"
+    size = passages.agg(F.sum(F.octet_length(F.concat_ws(" ", "passage", "item"))))
     shards = math.ceil((size.first()[0] or 1) / shard_bytes)
     docs = docs.withColumn(
         name, F.expr("struct(0, 0, array(), array())").cast(f"struct<{_FINDINGS}>")
     )
     for number in range(shards):
         docs = pin(docs) if number else docs
-        shard = windows.where(F.pmod(F.xxhash64("window", "item"), shards) == number)
-        docs = docs.withColumn(name, _search(docs, shard, F.col(name)))
+        rows = passages.where(F.pmod(F.xxhash64("passage", "item"), shards) == number)
+        docs = docs.withColumn(name, _search(docs, _Shard(rows.toArrow(), window), F.col(name)))
     return docs, name
 
 
@@ -171,7 +181,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     words_per_hit: int = 20,
-    shard_bytes: int = 128 * MEGABYTE,
+    shard_bytes: int = 8 * MEGABYTE,
 ) -> DataFrame:
     """Add what each text shares with the benchmark's ``(item_id, text)`` rows.
 
@@ -183,9 +193,10 @@ def find_contamination(
     - ``items``: the sorted, distinct ids, as text, of the items that occur;
     - ``contaminated``: at least one word, and one in every ``words_per_hit``, is hit.
 
-    Every row is searched whole and on its own. Null texts have no words. An item without an id
-    hits words but isn't listed. The documents are never shuffled: the windows are measured and
-    broadcast in shards of about ``shard_bytes``, with one pass over the documents per shard.
+    Every row, repeated or not, is searched whole and on its own. Null texts have no words, and an
+    empty benchmark hits none. An item without an id hits words but isn't listed. The documents are
+    never shuffled: the benchmark is measured and broadcast in shards of about ``shard_bytes`` of
+    text, whose tables are some 15 times as large, with one pass over the documents per shard.
     """
     docs, name = _with_findings(docs, benchmark, window, shard_bytes)
     verdict = F.col(name).withField("contaminated", _is_contaminated(F.col(name), words_per_hit))
@@ -197,7 +208,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     window: int = 13,
     words_per_hit: int = 20,
-    shard_bytes: int = 128 * MEGABYTE,
+    shard_bytes: int = 8 * MEGABYTE,
 ) -> DataFrame:
     """The rows that ``find_contamination`` doesn't call contaminated, unchanged."""
     docs, name = _with_findings(docs, benchmark, window, shard_bytes)
