@@ -38,7 +38,7 @@ def pack(
     return pa.record_batch(parcels, names=["bucket", "records", "content"])
 
 
-def _open(layout: dict[str, type], parcels: pa.Table) -> tuple[Columns, bytes]:
+def _open(layout: dict[str, type], parcels: pa.Table | pa.RecordBatch) -> tuple[Columns, bytes]:
     offsets = offsets_of(parcels["records"].to_numpy())
     columns = {name: np.empty(offsets[-1], kind) for name, kind in layout.items()}
     decompressor, rest = zstandard.ZstdDecompressor(), []
@@ -56,7 +56,7 @@ def unpack(layout: dict[str, type], parcels: pa.Table) -> Columns:
     return _open(layout, parcels)[0]
 
 
-def unpack_strings(layout: dict[str, type], parcels: pa.Table) -> tuple[Columns, pa.Array]:
+def unpack_strings(layout: dict[str, type], parcels: pa.RecordBatch) -> tuple[Columns, pa.Array]:
     """The records of parcels that were packed with strings, and those strings."""
     columns, data = _open(layout | {"_length": np.int32}, parcels)
     offsets = offsets_of(columns.pop("_length"))

@@ -43,6 +43,7 @@ from kerbside.llm.parcels import PARCELS, pack, unpack_strings
 from kerbside.llm.words import WORD_SPANS, Words
 
 _PORTION_BYTES = 3 * MEGABYTE
+_PARCEL_BYTES = 8 * MEGABYTE
 _MOST_WINDOWS_PER_STRING = 128
 # An n-gram is frequent if a portion has it this often; at most so many (8 MB) are broadcast.
 _FREQUENT_IN_PORTION = 4
@@ -79,6 +80,14 @@ def _frequent_grams(docs: DataFrame, width: int) -> np.ndarray:
     return most_frequent(counts, _MOST_FREQUENT_GRAMS).select("gram").toArrow()["gram"].to_numpy()
 
 
+def _copies(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each string is the first of its kind, and whether there is another like it."""
+    codes = strings.dictionary_encode().indices.to_numpy()
+    is_first = np.zeros(len(codes), bool)
+    is_first[np.unique(codes, return_index=True)[1]] = True
+    return is_first, np.bincount(codes)[codes] > 1
+
+
 @dataclass(frozen=True)
 class _Partitioner:
     """Cuts texts into super-k-mers and packs them by bucket."""
@@ -114,16 +123,14 @@ class _Partitioner:
         cuts = zip(begins.tolist(), ends.tolist(), strict=True)
         strings = pa.array([data[begin:end] for begin, end in cuts], pa.large_binary())
 
-        codes = strings.dictionary_encode().indices.to_numpy()
-        is_first = np.zeros(len(codes), bool)
-        is_first[np.unique(codes, return_index=True)[1]] = True
+        is_first, has_copy = _copies(strings)
         rows = words.text_of(firsts)
         origins = {
             "id_hash": docs["id_hash"].to_numpy()[rows],
             "text_hash": docs["text_hash"].to_numpy()[rows],
             "start": firsts - words.offsets[rows],
             "windows": counts,
-            "repeated": np.bincount(codes)[codes] > 1,
+            "repeated": has_copy,
         }
         # A later copy is known to repeat. Only its origin travels, to a bucket of its document's.
         elsewhere = (origins["text_hash"] ^ origins["id_hash"] ^ origins["start"]).view(np.uint64)
@@ -151,25 +158,40 @@ def _repeated_windows(words: Words, window: int) -> np.ndarray:
     return repeated
 
 
-def _repeated_spans(window: int, parcels: pa.Table) -> pa.Table:
-    """The spans of words that one bucket's repeated windows cover, by document."""
-    origins, strings = unpack_strings(_ORIGIN, parcels)
-    strings = strings.dictionary_encode()
-    codes, words = strings.indices.to_numpy(), Words.split(strings.dictionary)
-    wholly = origins["repeated"] | (np.bincount(codes)[codes] > 1)
+def _spans(window: int, origins: pa.Table, skipped: np.ndarray | int, counts: np.ndarray) -> list:
+    """The words covered by so many windows of each string, after skipping some."""
+    start = origins["start"].to_numpy().astype(np.int64) + skipped
+    spans = origins.select(["id_hash", "text_hash"]).append_column("start", [start])
+    return spans.append_column("stop", [start + counts + window - 1]).to_batches()
 
-    origin_of = np.empty(len(strings.dictionary), np.int64)
-    origin_of[codes] = np.arange(len(codes))
-    starts, stops = runs(_repeated_windows(words, window), words.offsets)
-    owners = words.text_of(starts)
-    partly = ~wholly[origin_of[owners]]
 
-    rows = np.append(np.flatnonzero(wholly), origin_of[owners[partly]])
-    skipped = np.append(np.zeros(wholly.sum(), np.int64), (starts - words.offsets[owners])[partly])
-    counts = np.append(origins["windows"][wholly], (stops - starts)[partly])
-    start = origins["start"][rows] + skipped
-    keys = {name: origins[name][rows] for name in ("id_hash", "text_hash")}
-    return pa.table(keys | {"start": start, "stop": start + counts + window - 1})
+def _repeated_spans(window: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of words that one bucket's repeated windows cover, by document.
+
+    Further copies of a string are answered as they stream by, so only distinct ones are held.
+    """
+
+    def wholly(origins: pa.Table) -> list[pa.RecordBatch]:
+        return _spans(window, origins, 0, origins["windows"].to_numpy())
+
+    held: list[pa.Table] = []
+    for portion in portions(parcels, "content", _PARCEL_BYTES):
+        origins, strings = unpack_strings(_ORIGIN, portion)
+        table = pa.concat_tables([*held, pa.table(origins | {"string": strings})])
+        is_first, has_copy = _copies(table["string"].combine_chunks())
+        yield from wholly(table.drop_columns("string").filter(~is_first))
+        has_copy |= table["repeated"].to_numpy()
+        table = table.set_column(table.column_names.index("repeated"), "repeated", [has_copy])
+        held = [table.filter(is_first)]
+
+    [distinct] = held
+    yield from wholly(distinct.drop_columns("string").filter(distinct["repeated"]))
+    words = Words.split(distinct["string"].combine_chunks())
+    starts, stops = runs(_repeated_windows(words, window), words.offsets)
+    partly = ~distinct["repeated"].to_numpy()[words.text_of(starts)]
+    starts, stops, rows = starts[partly], stops[partly], words.text_of(starts[partly])
+    origins = distinct.drop_columns("string").take(rows)
+    yield from _spans(window, origins, starts - words.offsets[rows], stops - starts)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -199,7 +221,8 @@ def remove_repeats(
     Words are runs of anything but ASCII white space, and a window is ``window`` consecutive words
     of one text. All occurrences go, whether in the same text, another one or a repeated row. Adds
     ``n_words``, ``n_removed`` and ``removed``, the spans ``(start, stop)`` in words from 0, in
-    place of columns of those names. Every row is kept. A null text stays null and has no words.
+    place of columns of those names. Every row is kept, whatever its length or id. A null text stays
+    null and has no words, and an empty table stays empty.
 
     There is one bucket for every ``bucket_bytes`` of text.
     """
@@ -211,16 +234,16 @@ def remove_repeats(
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(shared.value.parcels, portions(batches, "text", _PORTION_BYTES))
 
+    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeated_spans(window, parcels)
+
     # The sort makes a retried task send the same strings to the same buckets.
     keyed = docs.select(*(key.alias(name) for name, key in keys.items()), "text")
     spans = (
         keyed.sortWithinPartitions("text_hash", "id_hash")
         .mapInArrow(partition, PARCELS)
         .groupBy("bucket")
-        .applyInArrow(
-            lambda parcels: _repeated_spans(window, parcels),
-            "id_hash int, text_hash bigint, start bigint, stop bigint",
-        )
+        .applyInArrow(count, "id_hash int, text_hash bigint, start bigint, stop bigint")
     )
     gathered = F.collect_set(F.struct("start", "stop")).alias("spans")
     marks = settle(spans.groupBy(*keys).agg(gathered))

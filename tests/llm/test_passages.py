@@ -12,7 +12,7 @@ from kerbside.llm import queries, sql
 from kerbside.llm.decontamination import WuManber, drop_contaminated, find_contamination
 from kerbside.llm.repeats import remove_repeats
 from tests.llm.corpus import DOCUMENTS, by_id, cluttered, documents, prose
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.support import assert_rows, configured, frame, plan_of, rows_of
 
 ITEMS = "item_id long, text string"
 REPORTS = [
@@ -42,7 +42,7 @@ def tangled(spark, tmp_path_factory):
     docs = [*enumerate(texts), *[(900, prose(4, 40)), (None, prose(5, 34))] * 2, (0, footer)]
     items = [(10, " ".join(passage[:40])), (9, " ".join(passage[20:60])), (9, "Tiny item")]
     items += [(1, "lo"), (2, None), (3, "?!"), (None, footer)]
-    items += [(4, "été"), (5, "Été X Y"), (6, "0 " * 14)]
+    items += [(7, prose(3, 2500)), (4, "été"), (5, "Été X Y"), (6, "0 " * 14)]
     return write_corpus(spark, tmp_path_factory.mktemp("tangled"), docs, items * 2)
 
 
@@ -78,7 +78,7 @@ def test_shifts_skip_no_occurrence(seed, length, alphabet):
 def test_a_benchmark_in_several_shards_gives_the_same_findings(spark, tangled):
     docs, benchmark = (queries.read_table(spark, tangled, t) for t in ("documents", "benchmark"))
     whole = find_contamination(cluttered(docs), benchmark)
-    sharded = find_contamination(docs, cluttered(benchmark), shard_bytes=3000)
+    sharded = find_contamination(docs, cluttered(benchmark), shard_bytes=6000)
     assert rows_of(sharded) == rows_of(whole, *sharded.columns)
     assert "Exchange" not in plan_of(whole)
 
@@ -91,6 +91,13 @@ def test_a_twentieth_of_hit_words_drops_a_document(spark):
     assert drop_contaminated(docs, frame(spark, ITEMS, [])).count() == 4
 
 
+def test_a_bucket_read_in_many_portions_gives_the_same_result(spark, tangled):
+    docs = queries.read_table(spark, tangled, "documents")
+    expected = rows_of(remove_repeats(docs))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert rows_of(remove_repeats(docs)) == expected
+
+
 def test_removal_keeps_the_layout_of_what_is_left(spark):
     docs = cluttered(documents(spark, ["é\n a b  c\nend\n", "x a\tb c", None, "a b"]))
     thinned = remove_repeats(docs, window=3)
