@@ -37,8 +37,8 @@ class Layout(NamedTuple):
     """The trees in a forest, and about how many rows and queries one task holds."""
 
     trees: int = 64
-    shard_rows: int = 16_384
-    block_queries: int = 1024
+    shard_rows: int = 32_768
+    block_queries: int = 16_384
 
 
 def _common_prefix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -143,10 +143,11 @@ def _search(
     rows: DataFrame, queries: DataFrame, k: int, layout: Layout, effort: int | None
 ) -> DataFrame:
     """Send every block of queries to every shard, and rank the shards' answers."""
-    parts = {
-        "shard": max(1, math.ceil(rows.count() / layout.shard_rows)),
-        "block": max(1, math.ceil(queries.count() / layout.block_queries)),
-    }
+    shards = max(1, math.ceil(rows.count() / layout.shard_rows))
+    # Blocks affect no answer, so there are as many as it takes to keep every core busy.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(queries.count() / layout.block_queries, cores / shards if effort else 1))
+    parts = {"shard": shards, "block": blocks}
 
     def dealt(frame: DataFrame, own: str, other: str) -> GroupedData:
         cell = {
@@ -184,7 +185,7 @@ def nearest_neighbours(
     Scores are exact, in double precision, and ties go to the smaller id. A query never finds its
     own id, nor a vector of another length. Rows take no part if their id is null, or their vector
     is null, zero, or has a null or non-finite component. A repeated id counts once, with its
-    least vector. Other columns are ignored.
+    least vector. Other columns are ignored, and an empty table gives no rows.
     """
     rows, queries = _usable(vectors), _usable(queries)
     trial = pin(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(trial_queries))
