@@ -267,8 +267,8 @@ def identify_languages(
     the first by name. ``score`` is its share of the letters times its probability for those
     words. Words in a script that no known language uses speak for none of them.
 
-    Every row is labelled whole and on its own. A text that is null or has no letter is ``und``,
-    with a score of 0 and no spans.
+    Every row, repeated or not, is labelled whole and on its own. A text that is null or has no
+    letter is ``und``, with a score of 0 and no spans. An empty table stays empty.
     """
     shared = share(docs, profiles)
     # A portion's table of scores has a column per language, so many languages need small portions.

@@ -171,8 +171,8 @@ def scan_licenses(
     Offsets are code points, and the end is exclusive. Where matches overlap, the one with the most
     aligned words less lost and added words wins, then the earlier, then the first license by name.
 
-    Every row is scanned whole and on its own. Null and empty texts have no notices. A column named
-    ``notices`` is replaced.
+    Every row, repeated or not, is scanned whole and on its own. Null and empty texts have no
+    notices, and an empty table stays empty. A column named ``notices`` is replaced.
     """
     scanner = _Scanner(templates, min_coverage)
     return docs.withColumn("notices", array_function(scanner.notices, _NOTICES)("text"))

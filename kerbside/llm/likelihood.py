@@ -177,6 +177,7 @@ def score_likelihood(
     Tokens are the words and one end; known ones occurred in training. ``score`` is the lattice
     model's log10 probability of the whole text, and ``base_score`` that of the word counts with
     0.1 added to each. A null or empty text is the end token alone. Other columns are ignored.
+    Repeated rows and rows without an id are scored like any other; an empty table gives no rows.
 
     At most ``common_words`` short words are broadcast, which keeps the hot keys out of the
     shuffle. All other words are joined with the full counts, so the limit changes no result.

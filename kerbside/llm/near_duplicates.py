@@ -178,7 +178,7 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     Words are runs of anything but ASCII white space, in lower case, and a text of too few words is
     one shingle. Texts are compared whole. Equal texts and repeated rows are always in one class,
     and a null text equals an empty one. Rows without an id take part like any other; a class of
-    only those has a null ``class_id``. Other columns are ignored.
+    only those has a null ``class_id``. Other columns are ignored, and an empty table has no class.
     """
     return _classified(docs, method).selectExpr("doc_id", "first.doc_id AS class_id", "class_size")
 

@@ -217,8 +217,8 @@ def find_personal_data(
     recognizers are; those of different kinds may overlap. At the default threshold no context can
     hide a confirmed email, ip, card or phone.
 
-    Every row is searched whole and on its own. Null and empty texts have no spans. A column named
-    ``personal_data`` is replaced.
+    Every row, repeated or not, is searched whole and on its own. Null and empty texts have no
+    spans, and an empty table stays empty. A column named ``personal_data`` is replaced.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

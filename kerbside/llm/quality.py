@@ -174,8 +174,9 @@ def _score_column(docs: DataFrame, model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from a score of 0.5, else 0).
 
-    Every row is scored from its whole text alone, without a shuffle. Null and empty texts get the
-    score of the bias. Columns that have the new names are replaced.
+    Every row, repeated or not, is scored from its whole text alone, without a shuffle. Null and
+    empty texts get the score of the bias, and an empty table stays empty. Columns that have the
+    new names are replaced.
     """
     scored = docs.withColumn("score", _score_column(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

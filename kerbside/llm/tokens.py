@@ -151,10 +151,9 @@ def cut_chunks(string: bytes, size: int, margin: int) -> Iterator[dict]:
 
 
 def _encode_giants(
-    giants: DataFrame, shared: Broadcast, segment: Callable[[Column], Column], size: int
+    giants: DataFrame, shared: Broadcast, segment: Callable[..., Column], size: int, margin: int
 ) -> DataFrame:
     """Rows ``(kept, ids)`` for rows ``(kept, bytes)``, by the parallel scan."""
-    margin = shared.value.longest
 
     def cut(strings: pa.Array) -> pa.Array:
         return pa.array([list(cut_chunks(string.as_py(), size, margin)) for string in strings])
@@ -192,7 +191,8 @@ def encode(
     states are known, and is encoded where it is read. The ids are SentencePiece's own, except that
     a literal word marker is spelled in bytes so that it survives decoding. Only a unigram model
     can have ties, which go to the earlier state at a chunk boundary and to the longer last piece
-    elsewhere. Null and empty texts have no ids. A kept column named ``ids`` is replaced.
+    elsewhere. Null and empty texts have no ids. A kept column named ``ids`` is replaced. Repeated
+    rows and rows without an id are encoded like any other, and an empty table gives no rows.
     """
     shared = share(docs, vocabulary)
     segment = array_function(lambda b: _segment(shared.value, b), "array<int>", _PORTION_BYTES)
@@ -201,7 +201,8 @@ def encode(
     rows = docs.select(F.struct(*keep).alias("kept"), marked.cast("binary").alias("bytes"))
     is_giant = F.length("bytes") > chunk_bytes
     ordinary = rows.where(~is_giant).select("kept", segment("bytes").alias("ids"))
-    encoded = ordinary.union(_encode_giants(rows.where(is_giant), shared, segment, chunk_bytes))
+    giants = _encode_giants(rows.where(is_giant), shared, segment, chunk_bytes, vocabulary.longest)
+    encoded = ordinary.union(giants)
     return encoded.select(*(F.col("kept")[c].alias(c) for c in keep if c != "ids"), "ids")
 
 
