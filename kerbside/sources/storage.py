@@ -72,6 +72,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    files, location = _locate(spark, new_folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return new_folder
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
@@ -82,17 +89,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="kerbside-"))
+        context.setCheckpointDir(shared or _until_exit(spark, tempfile.mkdtemp(prefix="kerbside-")))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage, to be removed when the application ends."""
-    path = f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    files, location = _locate(spark, path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return path
+    return _until_exit(spark, f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}")
 
 
 def pin(frame: DataFrame) -> DataFrame:

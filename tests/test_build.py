@@ -225,3 +225,9 @@ def test_command_line_from_polls_to_an_export(town, tmp_path):
         ['Currie, "2"', "1", "Bus"],
     ]
     assert main(["refresh", *place, "--strict"]) == 1
+
+    built = Warehouse(town.spark, str(tmp_path / "built"))
+    assert main(["relay", *place, "--now", "2026-10-07T02:00Z"]) == 0
+    assert rows_of(built.read("mart_delay_propagation"), "avg_delay_mins") == [(7.0,)]
+    assert main(["compact", *place]) == 0
+    assert built.read("rt_trip_updates_compacted").count() == 4

@@ -8,15 +8,14 @@ from pathlib import Path
 import pytest
 
 from kerbside.plans import ingest
-from kerbside.plans.downloads import load_downloads
+from kerbside.plans.downloads import load_downloads, stored_versions
+from kerbside.queries import sql
 from kerbside.schemas import CALENDAR, SHAPES, TIMETABLE_FILES
 from kerbside.sources.fetched import read_timetable_archives
-from kerbside.sources.storage import pin
 from kerbside.sources.timetable import HeaderError, inspect_snapshot
 from kerbside.sources.versions import VersionedTable
 from kerbside.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables
-from tests.support import assert_rows, configured, frame, rows_of, utc
+from tests.support import assert_matches_sql, assert_rows, configured, frame, rows_of, utc
 
 
 @pytest.fixture
@@ -136,7 +135,9 @@ def test_a_bad_archive_or_member_affects_only_its_own_download(spark, tmp_path,
     ]
 
 
-def test_files_in_any_order_and_with_a_failure_equal_one_run(spark, warehouse, monkeypatch):
+def test_files_in_any_order_and_with_a_failure_equal_one_run(
+    spark, warehouse, awkward_folder, monkeypatch
+):
     def contents(target):
         tables = ("download_log", "feed_hashes", *(f"feed_{f.table}" for f in TIMETABLE_FILES))
         return {table: rows_of(target.read(table)) for table in tables}
@@ -147,7 +148,7 @@ def test_files_in_any_order_and_with_a_failure_equal_one_run(spark, warehouse, m
             raise ConnectionError("failure made up for the test")
         return change
 
-    files = pin(frame(spark, "timetable_files", awkward_tables(1)["timetable_files"]))
+    files = Warehouse(spark, awkward_folder).read("timetable_files")
     at_once = Warehouse.scratch(spark)
     load_downloads(files, at_once)
 
@@ -160,6 +161,8 @@ def test_files_in_any_order_and_with_a_failure_equal_one_run(spark, warehouse, m
     assert contents(warehouse) == after_first_run
     load_downloads(files.where(late), warehouse)
     assert contents(warehouse) == contents(at_once) != after_first_run
+    statement = sql.statement("stored_timetable_versions")
+    assert_matches_sql(stored_versions(warehouse), statement, awkward_folder)
 
     written = set(Path(warehouse.root).rglob("*"))
     load_downloads(files, warehouse)
