@@ -1,6 +1,6 @@
 """How many vehicles the timetable needs, and the stopping patterns that they follow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import clock_seconds
@@ -27,14 +27,19 @@ def peak_vehicles(services: DataFrame, trips: DataFrame, stop_times: DataFrame)
     """Per date, for each route and for the network: runs, vehicle hours and the busiest second.
 
     A run adds a vehicle at its start and takes one away at its end. These changes are summed per
-    second first, so the running total passes over seconds and not over runs.
+    second first, so the running total passes over seconds and not over runs. Of the dates on which
+    the same services run, only the first is worked out.
     """
+    dates = pin(service_dates(services))
+    kinds = dates.groupBy("service_date").agg(fingerprint("service_id").alias("services"))
+    first_alike = F.min("service_date").over(Window.partitionBy("services"))
+    alike = pin(kinds.select(first_alike, "service_date").toDF("service_date", "date"))
     scopes = "stack(2, 'route', route_id, 'network', NULL) AS (scope, route_id)"
     runs = (
         trips.selectExpr("trip_id", "service_id", scopes)
         .distinct()
         .join(_trip_spans(stop_times), "trip_id")
-        .join(pin(service_dates(services)), "service_id")
+        .join(pin(dates.join(alike, "service_date", "left_semi")), "service_id")
         .select(*_SCOPE, "trip_id", "starts", "ends")
         .distinct()
     )
@@ -58,6 +63,8 @@ def peak_vehicles(services: DataFrame, trips: DataFrame, stop_times: DataFrame)
             F.max("under_way").alias("peak_vehicles"),
             F.min(F.struct(-F.col("under_way"), "second"))["second"].alias("peak_seconds"),
         )
+        .join(alike, "service_date")
+        .selectExpr("scope", "date AS service_date", "* EXCEPT (scope, service_date, date)")
     )
 
 

@@ -15,6 +15,7 @@ from kerbside.operators.facts import RUN_KEY
 from kerbside.operators.frames import matching, within_range_of
 from kerbside.operators.marts import ROUTE_POSITION
 from kerbside.operators.updates import typed_updates
+from kerbside.sources.storage import pin, release
 from kerbside.sources.streams import Stream
 from kerbside.sources.versions import Layout
 from kerbside.sources.warehouse import Warehouse
@@ -37,7 +38,7 @@ def _revise_mart(warehouse: Warehouse, delays: DataFrame, runs: DataFrame, days:
     """Make ``delays`` the delays of some runs, and add up the positions that they had or have."""
     revised = warehouse.versions(CURRENT_DELAYS).revision(delays, RUN_KEY, _BY_DAY, runs)
     stored = warehouse.read_or_empty(CURRENT_DELAYS, revised.rows).where(days)
-    touched = matching(stored, runs).union(revised.rows).select(*_DAY_POSITION).distinct()
+    touched = pin(matching(stored, runs).union(revised.rows).select(*_DAY_POSITION).distinct())
     other_runs = matching(matching(stored, touched), runs, "left_anti")
     totals = marts.delay_totals(other_runs.union(revised.rows), "start_date")
     warehouse.upsert(CURRENT_TOTALS, totals, _DAY_POSITION, cleared=touched)
@@ -47,6 +48,7 @@ def _revise_mart(warehouse: Warehouse, delays: DataFrame, runs: DataFrame, days:
     warehouse.upsert(CURRENT_MART, means, ROUTE_POSITION, cleared=positions)
     # This comes last, because a retry must still see which positions the runs had.
     revised.commit()
+    release(touched)
 
 
 def absorb(warehouse: Warehouse, events: DataFrame, zone: str, raw: DataFrame) -> None:
