@@ -1,15 +1,16 @@
 """A quality classifier: support vectors on Naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its hashed n-grams, of words and of word shapes. Each indicator is scaled by
-its log-count ratio between the two classes, and the vector is brought to unit length, so that
-short and long texts are judged alike. A linear hinge-loss model is fitted to these vectors by
-dual coordinate descent (Hsieh et al., 2008).
+A text is the set of its n-grams, of words and of word shapes, among those that several examples
+have. Each indicator is scaled by its log-count ratio between the two classes, and the vector is
+brought to unit length, so that short and long texts are judged alike. A linear hinge-loss model is
+fitted to these vectors by dual coordinate descent (Hsieh et al., 2008).
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ from kerbside.llm.frames import array_function, share
 from kerbside.llm.words import Words
 from kerbside.operators.ordered import first_row
 
-_FEATURE_BITS = 20
-_FEATURES = 1 << _FEATURE_BITS
+# An n-gram is a 31-bit hash. Its low bits name a feature, which stands for one n-gram only: were
+# it shared, the n-grams of a very long text would switch on every feature.
+_GRAM_BITS = 31
+_FEATURES = 1 << 20
 _WORD_GRAMS = (1, 2)
 _SHAPE_GRAMS = (1, 2, 3)
 # Descent ends when no example's projected gradient is above the tolerance, or after so many passes.
@@ -45,16 +48,18 @@ _LOOKS[ord("a") : ord("z") + 1] = _LOOKS[0x80:] = ord("a")
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log-count ratio and the fitted weight of each hashed n-gram, and the bias."""
+    """Each feature's n-gram (-1 if it has none), log-count ratio and weight, and the bias."""
 
+    grams: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The logistic function of each text's margin."""
-        features, offsets = _indicators(texts)
-        owners, ratios = owners_of(offsets), self.ratios[features]
+        grams, offsets = _indicators(texts)
+        owners, features = owners_of(offsets), grams % _FEATURES
+        ratios = self.ratios[features] * (self.grams[features] == grams)
         products = np.bincount(owners, ratios * self.weights[features], len(texts))
         norms = np.sqrt(np.bincount(owners, ratios * ratios, len(texts)))
         margins = products / np.where(norms > 0, norms, 1) + self.bias
@@ -73,21 +78,21 @@ def _shapes(words: Words) -> np.ndarray:
 
 
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of all texts, and their offsets by text."""
+    """The distinct n-grams of all texts, and their offsets by text."""
     words, keys = Words.split(texts), []
     for tokens, widths in ((words.hashes(), _WORD_GRAMS), (_shapes(words), _SHAPE_GRAMS)):
         for width in widths:
             positions, offsets = words.windows(width)
-            features = slots(fold_windows(tokens, width)[positions], _FEATURE_BITS)
-            keys.append(owners_of(offsets) << _FEATURE_BITS | features)
+            grams = slots(fold_windows(tokens, width)[positions], _GRAM_BITS)
+            keys.append(owners_of(offsets) << _GRAM_BITS | grams)
     keys = np.sort(np.concatenate(keys))
     keys = keys[group_offsets(keys)[:-1]]
-    return keys & (_FEATURES - 1), keys.searchsorted(np.arange(len(texts) + 1) << _FEATURE_BITS)
+    return keys % (1 << _GRAM_BITS), keys.searchsorted(np.arange(len(texts) + 1) << _GRAM_BITS)
 
 
 def _indicator_lists(texts: pa.Array) -> pa.Array:
-    features, offsets = _indicators(texts)
-    return list_array(features.astype(np.int32), offsets)
+    grams, offsets = _indicators(texts)
+    return list_array(grams.astype(np.int32), offsets)
 
 
 def log_count_ratios(examples: list[np.ndarray], good: np.ndarray, size: int) -> np.ndarray:
@@ -127,14 +132,25 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _chosen_grams(examples: list[np.ndarray]) -> np.ndarray:
+    """For each feature, the commonest n-gram that names it, if that is in several examples."""
+    grams = np.concatenate(examples)
+    grams.sort()
+    grams, counts = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+    best = np.zeros(_FEATURES, np.int64)
+    np.maximum.at(best, grams % _FEATURES, counts << _GRAM_BITS | grams)
+    return np.where(best > 0, best % (1 << _GRAM_BITS), -1).astype(np.int32)
+
+
 def _fit(cost: float, sample: pa.Table) -> pa.Table:
-    sample = sample.sort_by("doc_id")
-    lists, good = sample["features"].combine_chunks(), sample["good"].to_numpy()
-    offsets = offsets_of(lists.value_lengths().to_numpy())
-    examples = np.split(lists.flatten().to_numpy(), offsets[1:-1])
+    order = pc.sort_indices(sample["doc_id"]).to_numpy()
+    examples, good = list(sample["grams"].to_numpy()[order]), sample["good"].to_numpy()[order]
+    chosen = _chosen_grams(examples)
+    examples = [grams[chosen[grams % _FEATURES] == grams] % _FEATURES for grams in examples]
     ratios = log_count_ratios(examples, good, _FEATURES)
     weights, bias = dual_coordinate_descent(examples, good, ratios, cost)
-    return pa.table({"tables": [np.float32([ratios, weights]).tobytes()], "bias": [bias]})
+    tables = np.float32([ratios, weights]).tobytes()
+    return pa.table({"grams": [chosen.tobytes()], "tables": [tables], "bias": [bias]})
 
 
 def train_quality_model(
@@ -156,14 +172,15 @@ def train_quality_model(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    features = array_function(_indicator_lists, "array<int>")("text").alias("features")
-    sample = first_row(labelled, ["doc_id"], ["text"]).select("doc_id", "good", features)
+    grams = array_function(_indicator_lists, "array<int>")("text").alias("grams")
+    sample = first_row(labelled, ["doc_id"], ["text"]).select("doc_id", "good", grams)
     fitted = sample.groupBy().applyInArrow(
-        lambda rows: _fit(cost, rows), "tables binary, bias double"
+        lambda rows: _fit(cost, rows), "grams binary, tables binary, bias double"
     )
-    for tables, bias in fitted.collect():
-        return QualityModel(*np.frombuffer(tables, np.float32).reshape(2, -1), bias)
-    return QualityModel(*np.zeros((2, _FEATURES), np.float32), 0.0)
+    if not (rows := fitted.collect()):
+        return QualityModel(np.full(_FEATURES, -1), *np.zeros((2, _FEATURES), np.float32), 0.0)
+    ratios, weights = np.frombuffer(rows[0].tables, np.float32).reshape(2, -1)
+    return QualityModel(np.frombuffer(rows[0].grams, np.int32), ratios, weights, rows[0].bias)
 
 
 def _score_column(docs: DataFrame, model: QualityModel) -> Column:

@@ -80,6 +80,12 @@ def test_odd_rows_are_scored_from_their_whole_text(spark, examples):
     assert kept.columns == docs.columns and {4, 5}.isdisjoint(by_id(kept, "doc_id"))
 
 
+def test_length_alone_brings_no_trace_of_junk(spark, examples):
+    docs = documents(spark, [" ".join(f"there{n}an" for n in range(size)) for size in (9, 10**6)])
+    short, long = by_id(score_quality(docs, train_quality_model(*examples)), "score")
+    assert long == pytest.approx(short, abs=0.02) and long > 0.5
+
+
 def test_unusable_labels_and_repeated_rows_change_nothing(spark, examples):
     docs, labels = examples
     extra = frame(spark, DOCUMENTS, [(None, "a"), (70, "b"), (71, "c"), (72, "d")])
