@@ -1,8 +1,11 @@
 """TF-IDF vectors of word shingles, and their weighted MinHash bands.
 
-Document frequencies are exact and cover all rows. Most shingles occur in one document only. They
-can add to no intersection, so a vector keeps just their total weight, and a text in which they
-weigh too much to leave it similar to any other gets no vector at all.
+Term frequency is logarithmic, ``1 + floor(log2(count))``, so that a filler phrase repeated hundreds
+of times can't make different texts alike. Document frequencies are exact and cover all rows.
+
+Most shingles occur in one document only. They can add to no intersection, so a vector keeps just
+their total weight, and a text in which they weigh too much to leave it similar to any other gets no
+vector at all.
 """
 
 import math
@@ -38,8 +41,8 @@ _CROWD = 4
 _DRAW_BITS = 12
 _SHINGLES_AT_ONCE = 512
 
-# A shingle of a text, how often it is there, the text's number of shingles, and the number of
-# documents for which this record is counted.
+# A shingle of a text, its term frequency, the text's sum of those, and the number of documents
+# for which this record is counted.
 _POSTING = {
     "shingle": np.uint64,
     "key": np.int64,
@@ -135,13 +138,14 @@ def _postings(width: int, buckets: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     routes = shingles.copy()
     routes[salted] = scramble(keys[salted])
 
-    records = {"shingle": shingles, "key": keys, "tf": np.diff(distinct), "documents": documents}
-    return pack(_POSTING, routes % np.uint64(buckets), records | {"length": np.diff(offsets)[rows]})
+    tf = np.frexp(np.diff(distinct))[1]
+    records = {"shingle": shingles, "key": keys, "tf": tf, "length": np.bincount(rows, tf)[rows]}
+    return pack(_POSTING, routes % np.uint64(buckets), records | {"documents": documents})
 
 
-def _distinct_postings(keys: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """One place for each pair of key and shingle, in their order."""
-    order = np.lexsort((shingles, keys))
+def _distinct_postings(keys: np.ndarray, shingles: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """One place for each pair of key and shingle, in their order: that with the greatest ``df``."""
+    order = np.lexsort((-df, shingles, keys))
     return order[group_offsets(keys[order], shingles[order])[:-1]]
 
 
@@ -155,7 +159,7 @@ def _count_bucket(parcels: pa.Table) -> pa.Table:
     df[order] = np.repeat(np.diff(offsets_of(documents[order])[groups]), np.diff(groups))
     df[documents == 0] = 0
     shared = np.flatnonzero(df != 1)
-    shared = shared[_distinct_postings(records["key"][shared], shingles[shared])]
+    shared = shared[_distinct_postings(records["key"][shared], shingles[shared], df[shared])]
     return pa.table(records | {"shingle": shingles, "df": df}).take(shared)
 
 
@@ -184,7 +188,7 @@ class _Vectoriser:
     sampler: WeightedSampler
 
     def vectors(self, postings: pa.Table) -> pa.Table:
-        places = _distinct_postings(postings["key"].to_numpy(), postings["shingle"].to_numpy())
+        places = _distinct_postings(*(postings[c].to_numpy() for c in ("key", "shingle", "df")))
         keys, shingles, tf, lengths, df = (
             postings[name].to_numpy()[places] for name in ("key", "shingle", "tf", "length", "df")
         )

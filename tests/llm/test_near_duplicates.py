@@ -31,7 +31,10 @@ def classes_by_all_pairs(rows):
     rows = [(doc_id, text or "") for doc_id, text in rows]
     df = Counter(shingle for _, text in rows for shingle in shingle_counts(text))
     idf = {shingle: math.log((len(rows) + 1) ** 2 / count) for shingle, count in df.items()}
-    vectors = {t: Counter({s: n * idf[s] for s, n in shingle_counts(t).items()}) for _, t in rows}
+    vectors = {
+        text: Counter({s: n.bit_length() * idf[s] for s, n in shingle_counts(text).items()})
+        for _, text in rows
+    }
     labels = {text: number for number, text in enumerate(vectors)}
     for a, b in combinations(vectors, 2):
         common = (vectors[a] & vectors[b]).total()
@@ -77,10 +80,11 @@ def test_one_row_of_each_class_stays(spark):
     rows = [(5, long, "a"), (2, edited(long, 0, 50), "c"), (2, edited(long, 0, 50), "b")]
     rows += [(9, f"{long} {other_end}", "d"), (None, long, "e"), (None, "alone", "f")]
     rows += [(7, None, None), (8, "", "h")]
+    rows += [(n, prose(n, 60) + " same filler" * 500, "i") for n in (10, 11)]
     docs = cluttered(frame(spark, f"{DOCUMENTS}, source string", rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text", "source"), [rows[i] for i in (2, 3, 5, 6)])
+    assert_rows(kept.select("doc_id", "text", "source"), [rows[i] for i in (2, 3, 5, 6, 8, 9)])
 
 
 def test_empty_table(spark):
