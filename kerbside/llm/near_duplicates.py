@@ -22,11 +22,12 @@ from kerbside.llm.arrays import offsets_of, ranges
 from kerbside.llm.frames import settle
 from kerbside.llm.shingles import shingle_vectors
 from kerbside.operators.graph import connected_components
+from kerbside.sources.storage import release
 
 # Sums of doubles may fall this far short of a threshold that they reach on paper.
 _ROUNDING = 1e-12
 # In a tile, a text counts as at least so many shingles, which also bounds the number of texts.
-_LEAST_SIZE = 500
+_LEAST_SIZE = 2000
 
 
 class MinHash(NamedTuple):
@@ -148,6 +149,7 @@ def _classified(docs: DataFrame, method: MinHash) -> DataFrame:
     candidates = _candidates(vectors, threshold)
     to_centres = _links(_stars(candidates), vectors, threshold, tile_size)
     others = _links(_unsettled(candidates, to_centres), vectors, threshold, tile_size)
+    release(vectors, candidates)
     leaders = connected_components(to_centres.union(others)).withColumnRenamed("node", "key")
 
     # Among billions of texts a few keys collide, so exact copies must agree on a longer digest.

@@ -33,6 +33,7 @@ from kerbside.llm.arrays import (
 from kerbside.llm.frames import MEGABYTE, bucket_count, portions, settle, share
 from kerbside.llm.parcels import PARCELS, pack, unpack
 from kerbside.llm.words import Words
+from kerbside.sources.storage import release
 
 _PORTION_BYTES = 4 * MEGABYTE
 _BUCKET_BYTES = 8 * MEGABYTE
@@ -164,7 +165,7 @@ def _count_bucket(parcels: pa.Table) -> pa.Table:
 
 
 def _shared_postings(keyed: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Every posting of a shingle that is in more than one document, with that number as ``df``."""
+    """A stored table of every posting of a shingle that is in more than one document."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text", _PORTION_BYTES):
@@ -172,7 +173,11 @@ def _shared_postings(keyed: DataFrame, width: int, buckets: int) -> DataFrame:
 
     # The sort brings copies together, and makes a retried task route its records as before.
     parcels = keyed.select("key", "text").sortWithinPartitions("key").mapInArrow(postings, PARCELS)
-    shared = settle(parcels.groupBy("bucket").applyInArrow(_count_bucket, _SHARED))
+    return settle(parcels.groupBy("bucket").applyInArrow(_count_bucket, _SHARED))
+
+
+def _unsalted(shared: DataFrame) -> DataFrame:
+    """The shared postings, with the ``df`` of the salted ones filled in."""
     crowded = settle(shared.where(F.col("df") >= _CROWD).select("shingle", "df").distinct())
     salted = shared.where("df = 0").drop("df").join(crowded, "shingle")
     return shared.where("df > 0").unionByName(salted)
@@ -223,6 +228,9 @@ def shingle_vectors(
     buckets = bucket_count(keyed, _BUCKET_BYTES)
     vectoriser = _Vectoriser(keyed.count(), threshold, bands, WeightedSampler(bands * band_size))
     shared = share(keyed, vectoriser)
-    by_text = _shared_postings(keyed, width, buckets).groupBy(F.pmod("key", buckets))
+    postings = _shared_postings(keyed, width, buckets)
+    by_text = _unsalted(postings).groupBy(F.pmod("key", buckets))
     schema = from_arrow_schema(_VECTORS)
-    return settle(by_text.applyInArrow(lambda postings: shared.value.vectors(postings), schema))
+    vectors = settle(by_text.applyInArrow(lambda rows: shared.value.vectors(rows), schema))
+    release(postings)
+    return vectors

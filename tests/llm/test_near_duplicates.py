@@ -66,7 +66,7 @@ def test_samples_agree_as_often_as_the_vectors_overlap():
         assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.04)
 
 
-@pytest.mark.parametrize(("partitions", "tile_size"), [(1, 500_000), (7, 4000)])
+@pytest.mark.parametrize(("partitions", "tile_size"), [(1, 500_000), (7, 16_000)])
 def test_classes_are_those_of_all_pairs(spark, partitions, tile_size):
     rows = tangled_rows()
     docs = cluttered(frame(spark, DOCUMENTS, rows).repartition(partitions, "doc_id"))
