@@ -12,17 +12,25 @@ path is found by a max-plus parallel scan:
 4. Each chunk is backtraced on its own between its two states.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
-from kerbside.llm.frames import MEGABYTE, array_function, settle, share, slices, with_fields
+from kerbside.llm.frames import (
+    MEGABYTE,
+    array_function,
+    portions,
+    settle,
+    share,
+    slices,
+    with_fields,
+)
 from kerbside.llm.merges import NOTHING
 from kerbside.llm.pieces import Lattice, Vocabulary
 from kerbside.sources.storage import pin, release
@@ -150,9 +158,7 @@ def cut_chunks(string: bytes, size: int, margin: int) -> Iterator[dict]:
         yield {"bytes": data, "begin": begin, "end": min(begin + size, len(data))}
 
 
-def _encode_giants(
-    giants: DataFrame, shared: Broadcast, segment: Callable[..., Column], size: int, margin: int
-) -> DataFrame:
+def _encode_giants(giants: DataFrame, shared: Broadcast, size: int, margin: int) -> DataFrame:
     """Rows ``(kept, ids)`` for rows ``(kept, bytes)``, by the parallel scan."""
 
     def cut(strings: pa.Array) -> pa.Array:
@@ -172,6 +178,7 @@ def _encode_giants(
 
     first, last = "int(entries[entering])", "int(exits[leaving])"
     between_states = F.expr(f"substring(bytes, {first} + 1, {last} - {first})")
+    segment = array_function(lambda strings: _segment(shared.value, strings), "array<int>")
     traced = crossed.join(settle(_scan(crossed)), ["row", "part"])
     traced = traced.select("row", "kept", "part", segment(between_states).alias("ids"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "ids")))
@@ -195,13 +202,19 @@ def encode(
     rows and rows without an id are encoded like any other, and an empty table gives no rows.
     """
     shared = share(docs, vocabulary)
-    segment = array_function(lambda b: _segment(shared.value, b), "array<int>", _PORTION_BYTES)
+
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, "bytes", _PORTION_BYTES):
+            ids = _segment(shared.value, portion["bytes"])
+            yield pa.record_batch({"kept": portion["kept"], "ids": ids})
+
     # As in SentencePiece, the first word gets a word marker too.
     marked = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     rows = docs.select(F.struct(*keep).alias("kept"), marked.cast("binary").alias("bytes"))
     is_giant = F.length("bytes") > chunk_bytes
-    ordinary = rows.where(~is_giant).select("kept", segment("bytes").alias("ids"))
-    giants = _encode_giants(rows.where(is_giant), shared, segment, chunk_bytes, vocabulary.longest)
+    schema = rows.selectExpr("kept", "cast(NULL AS array<int>) AS ids").schema
+    ordinary = rows.where(~is_giant).mapInArrow(encode_whole, schema)
+    giants = _encode_giants(rows.where(is_giant), shared, chunk_bytes, vocabulary.longest)
     encoded = ordinary.union(giants)
     return encoded.select(*(F.col("kept")[c].alias(c) for c in keep if c != "ids"), "ids")
 
