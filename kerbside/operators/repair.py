@@ -16,6 +16,8 @@ from kerbside.operators.containment import STRAIGHT_EDGES, points_in_areas
 from kerbside.sources.storage import pin
 
 _EDGE = ["feature_id", "ring_no", "edge_no"]
+_CELL = ["feature_id", "x", "y"]
+_EDGES_PER_SHARD = 500
 
 
 def reprojected(areas: DataFrame) -> DataFrame:
@@ -61,18 +63,31 @@ def _side(edge: str, point: str) -> str:
     return f"{along} - ({edge}.q.lat - {edge}.p.lat) * ({point}.lon - {edge}.p.lon)"
 
 
-def _contacts(rings: DataFrame) -> DataFrame:
-    """Each point where an edge meets another of its area that isn't its neighbour in a ring.
+def _edge_pairs(rings: DataFrame) -> DataFrame:
+    """Edges ``a`` and ``b`` of one area that share a grid cell.
 
-    Only edges that share a grid cell are compared.
+    A crowded cell is cut into shards that go to different tasks.
     """
     cells = "explode(sequence(floor(p.{0} / cell), floor(q.{0} / cell)))".format
     binned = (
         _edges(rings)
         .selectExpr("*", f"{cells('lon')} AS x")
         .selectExpr("*", f"{cells('lat')} AS y")
-        .selectExpr("feature_id", "x", "y", "struct(ring_no, edge_no, last_no, p, q) AS a")
+        .selectExpr(*_CELL, "struct(ring_no, edge_no, last_no, p, q) AS edge")
     )
+    shared = binned.groupBy(_CELL).count().where("count > 1")
+    shards = pin(shared.selectExpr(*_CELL, f"ceil(count / {_EDGES_PER_SHARD}) AS shards"))
+    edges = binned.join(shards, _CELL)
+    hosts = edges.selectExpr(*_CELL, "pmod(xxhash64(edge), shards) AS shard", "edge AS a")
+    guests = edges.selectExpr(*_CELL, "explode(sequence(0, shards - 1)) AS shard", "edge AS b")
+    # A fixed task count: the pairs can far outnumber the input rows that adaptive execution sees.
+    shard = [*_CELL, "shard"]
+    tasks = int(rings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hosts.repartition(tasks, *shard).join(guests.repartition(tasks, *shard), shard)
+
+
+def _contacts(rings: DataFrame) -> DataFrame:
+    """Each point where an edge meets another of its area that isn't its neighbour in a ring."""
     # An end that touches the other edge is taken as it is, so that both edges get the same point.
     meeting = """CASE
         WHEN ap = 0 THEN a.p WHEN aq = 0 THEN a.q WHEN bp = 0 THEN b.p WHEN bq = 0 THEN b.q
@@ -82,7 +97,7 @@ def _contacts(rings: DataFrame) -> DataFrame:
         )
     END"""
     return (
-        binned.join(binned.withColumnRenamed("a", "b"), ["feature_id", "x", "y"])
+        _edge_pairs(rings)
         .where("a < b AND NOT (a.ring_no = b.ring_no AND b.edge_no - a.edge_no IN (1, a.last_no))")
         .selectExpr(
             "*",

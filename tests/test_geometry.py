@@ -172,6 +172,14 @@ def test_repair_gives_valid_polygons_that_cover_the_same_ground(spark):
             assert covers == encloses(shapes[name], x, y), name
 
 
+def test_no_crossing_is_lost_between_the_shards_of_a_crowded_cell(spark, monkeypatch):
+    # A star that joins every seventh of fifteen points on a circle crosses itself 15 * 6 times.
+    angles = [2 * math.pi * (7 * corner % 15) / 15 for corner in range(16)]
+    star = [[138 + math.cos(angle) / 4, math.sin(angle) / 4 - 35] for angle in angles]
+    monkeypatch.setattr(repair, "_EDGES_PER_SHARD", 2)
+    assert repair.repaired_areas(areas_of(spark, Star=[star])).first().crossings == 90
+
+
 def test_repair_finds_the_self_crossing_sample_areas(spark):
     areas = repair_area_geometry(spark, data_folder("sf0.01")).collect()
     assert any(area.crossings for area in areas)
