@@ -51,17 +51,37 @@ def _revise_mart(warehouse: Warehouse, delays: DataFrame, runs: DataFrame, days:
     release(touched)
 
 
+def _revise_fact(
+    warehouse: Warehouse, events: DataFrame, zone: str, staged: DataFrame
+) -> DataFrame:
+    """Replace the facts of some runs, given all their staged updates; return their delays."""
+    fact = facts.fact_rt_updates(staged.drop("fetched_at"), events, zone)
+    fact = warehouse.upsert(CURRENT_FACT, fact, RUN_KEY, Layout(partition_by=upsert.BY_DAYS))
+    return facts.trip_stop_delays(fact)
+
+
+def _create_tables(warehouse: Warehouse, events: DataFrame, zone: str, typed: DataFrame) -> None:
+    """Write the first updates. They are usually the whole history, and have nothing to revise."""
+    staged = upsert.merge_updates(warehouse, CURRENT_STAGING, typed)
+    delays = _revise_fact(warehouse, events, zone, staged)
+    delays = warehouse.upsert(CURRENT_DELAYS, delays, RUN_KEY, _BY_DAY)
+    totals = marts.delay_totals(delays, "start_date")
+    totals = warehouse.upsert(CURRENT_TOTALS, totals, _DAY_POSITION)
+    warehouse.upsert(CURRENT_MART, marts.delay_means(totals), ROUTE_POSITION)
+
+
 def absorb(warehouse: Warehouse, events: DataFrame, zone: str, raw: DataFrame) -> None:
     """Bring staging, the fact and the mart up to date with some raw updates."""
     typed = typed_updates(raw)
+    if not warehouse.has(CURRENT_STAGING):
+        _create_tables(warehouse, events, zone, typed)
+        return
     if warehouse.has(CURRENT_MART) and typed.isEmpty():
         return
-    runs = upsert.merge_updates(warehouse, CURRENT_STAGING, typed).select(RUN_KEY).distinct()
-    days = within_range_of(runs, "start_date")
-    staged = matching(warehouse.read(CURRENT_STAGING).where(days), runs).drop("fetched_at")
-    fact = facts.fact_rt_updates(staged, events, zone)
-    fact = warehouse.upsert(CURRENT_FACT, fact, RUN_KEY, Layout(partition_by=upsert.BY_DAYS))
-    _revise_mart(warehouse, facts.trip_stop_delays(fact), runs, days)
+    days = within_range_of(typed, "start_date")
+    runs = upsert.merge_updates(warehouse, CURRENT_STAGING, typed, days).select(RUN_KEY).distinct()
+    staged = matching(warehouse.read(CURRENT_STAGING).where(days), runs)
+    _revise_mart(warehouse, _revise_fact(warehouse, events, zone, staged), runs, days)
 
 
 def start_refresh(

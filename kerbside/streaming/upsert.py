@@ -5,7 +5,7 @@ part of an update's key, so a batch looks only at the days that it spans, and it
 each key that it mentions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from kerbside.operators.frames import matching, within_range_of
 from kerbside.operators.updates import UPDATE_KEY, newest, typed_updates
@@ -18,10 +18,16 @@ LATEST_UPDATES = "latest_updates"
 BY_DAYS = ("ingested_date", "start_date")
 
 
-def merge_updates(warehouse: Warehouse, name: str, typed: DataFrame) -> DataFrame:
-    """Merge typed updates into a table of the newest ones; return the winners for their keys."""
+def merge_updates(
+    warehouse: Warehouse, name: str, typed: DataFrame, days: Column | None = None
+) -> DataFrame:
+    """Merge typed updates into a table of the newest ones; return the winners for their keys.
+
+    ``days`` is a filter that all the updates' service dates pass, if the caller has one already.
+    """
     if warehouse.stamp(name) is not None:
-        stored = warehouse.read(name).where(within_range_of(typed, "start_date"))
+        days = within_range_of(typed, "start_date") if days is None else days
+        stored = warehouse.read(name).where(days)
         typed = typed.unionByName(matching(stored, typed.select(*UPDATE_KEY)))
     return warehouse.upsert(name, newest(typed), UPDATE_KEY, Layout(partition_by=BY_DAYS))
 

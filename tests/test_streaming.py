@@ -285,6 +285,23 @@ def test_a_small_batch_writes_few_rows_however_large_its_day(spark, warehouse):
     assert rows_of(mart, "total_trips_analyzed", "avg_delay_mins") == [(1000, 0.5)]
 
 
+@pytest.mark.parametrize("table", [refresh.CURRENT_FACT, refresh.CURRENT_MART])
+def test_a_first_load_that_fails_halfway_can_be_repeated(spark, warehouse, monkeypatch, table):
+    def publish_or_die(session, path, text, publish=storage.publish_text):
+        if f"/{table}/" in path:
+            raise ConnectionError("failure made up for the test")
+        publish(session, path, text)
+
+    raw = frame(spark, "rt_trip_updates", [arrival(0, 1, late=2), arrival(1, 1, late=5)])
+    arguments = (warehouse, schedule(spark, 2, "9:30:00"), SETTINGS.zone, raw)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "publish_text", publish_or_die)
+        refresh.absorb(*arguments)
+    refresh.absorb(*arguments)
+    mart = warehouse.read(refresh.CURRENT_MART)
+    assert rows_of(mart, "total_trips_analyzed", "avg_delay_mins") == [(2, 3.5)]
+
+
 def test_both_delay_streams_use_a_timetable_rebuilt_between_batches(spark, tmp_path, warehouse):
     def message(trip):
         stop = {"stop_id": "s", "stop_sequence": 1, "arrival": {"time": 1_790_812_800}}
