@@ -39,9 +39,13 @@ def clock_seconds(text: Column) -> Column:
     return F.when(text.rlike(_CLOCK), seconds)
 
 
-def clock_hour(text: Column) -> Column:
-    """The hours field of a valid clock time modulo 24, so that 25:10:00 gives 1."""
-    return F.when(clock_seconds(text).isNotNull(), _hours(text) % 24)
+def clock_hour(text: Column, seconds: Column | None = None) -> Column:
+    """The hours field of a valid clock time modulo 24, so that 25:10:00 gives 1.
+
+    Passing the text's ``clock_seconds``, where they are known, saves validating it again.
+    """
+    seconds = clock_seconds(text) if seconds is None else seconds
+    return F.when(seconds.isNotNull(), _hours(text) % 24)
 
 
 def time_bucket(hour: Column, parts: tuple[DayPart, ...] = DAY_PARTS) -> Column:

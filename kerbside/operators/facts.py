@@ -10,7 +10,6 @@ from kerbside.operators.dimensions import ROUTE_DETAILS
 CALL_KEY = ["trip_id", "stop_sequence", "stop_id"]
 RUN_KEY = ["trip_id", "start_date"]
 
-_MEASURED = "actual_arrival_time IS NOT NULL AND delay_minutes IS NOT NULL"
 _TRIP_DETAILS = ("route_id", "service_id", "shape_id", "direction_id", *ROUTE_DETAILS)
 _STOP_DETAILS = ("stop_name", "stop_lat", "stop_lon", "lga_name")
 _SCHEDULE_DETAILS = (
@@ -20,6 +19,18 @@ _SCHEDULE_DETAILS = (
     "stop_name",
     "scheduled_arrival_seconds",
 )
+_ARRIVAL = (
+    "start_date",
+    *CALL_KEY,
+    "stop_name",
+    "route_id",
+    "route_short_name",
+    "direction_id",
+    "scheduled_arrival_seconds",
+    "actual_arrival_time",
+    "trip_update_timestamp",
+    "delay_minutes",
+)
 
 
 def fact_stop_events(
@@ -34,13 +45,15 @@ def fact_stop_events(
         {
             "scheduled_arrival_seconds": clock.clock_seconds(F.col("arrival_time")),
             "scheduled_departure_seconds": clock.clock_seconds(departure),
-            "departure_hour": clock.clock_hour(departure),
         }
     )
-    # Trips are joined last, so that work per trip can reuse that join's partitioning.
+    hour = clock.clock_hour(departure, F.col("scheduled_departure_seconds"))
+    # Trips grow with the calls, so both are shuffled, and last: work per trip reuses that
+    # partitioning, and a clustered write samples the shuffled rows without parsing them again.
     return (
         calls.join(stops, "stop_id", "left")
-        .join(trips, "trip_id")
+        .join(trips.hint("merge"), "trip_id")
+        .withColumn("departure_hour", hour)
         .withColumn("departure_time_bucket", clock.time_bucket(F.col("departure_hour"), day_parts))
         .selectExpr(
             "trip_id",
@@ -137,6 +150,12 @@ def runs_in_stop_order(arrivals: DataFrame) -> ordered.OrderedGroups:
     return ordered.ordered_groups(arrivals, RUN_KEY, ["stop_sequence"], chunk=stretch)
 
 
+def measured_arrivals(rt_facts: DataFrame) -> DataFrame:
+    """The updates that give a delay, with only the columns that ``run_arrivals`` reads."""
+    measured = rt_facts.where("actual_arrival_time IS NOT NULL AND delay_minutes IS NOT NULL")
+    return measured.selectExpr(*_ARRIVAL, "feed_timestamp")
+
+
 def run_arrivals(rt_facts: DataFrame) -> DataFrame:
     """The most recently reported delay for each run and stop position."""
     preference = [
@@ -147,24 +166,13 @@ def run_arrivals(rt_facts: DataFrame) -> DataFrame:
         "route_short_name",
         "stop_name",
     ]
-    measured = rt_facts.where(_MEASURED)
-    return ordered.first_row(measured, [*RUN_KEY, "stop_sequence"], preference).selectExpr(
-        "start_date",
-        *CALL_KEY,
-        "stop_name",
-        "route_id",
-        "route_short_name",
-        "direction_id",
-        "scheduled_arrival_seconds",
-        "actual_arrival_time",
-        "trip_update_timestamp",
-        "delay_minutes",
-    )
+    measured = measured_arrivals(rt_facts)
+    return ordered.first_row(measured, [*RUN_KEY, "stop_sequence"], preference).select(*_ARRIVAL)
 
 
 def trip_stop_delays(rt_facts: DataFrame) -> DataFrame:
     """The run arrivals of stored facts, with the delay at the run's previous reported stop."""
-    measured = rt_facts.where(_MEASURED)
+    measured = measured_arrivals(rt_facts)
     runs = ordered.stored_groups(measured, RUN_KEY, ["stop_sequence"], thin=run_arrivals)
     return runs.with_previous("previous_delay_minutes", F.col("delay_minutes"))
 

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.frames import union_all
-from kerbside.plans.models import REALTIME_STAGING, Model, declare_models
+from kerbside.plans.models import REALTIME_STAGING, Model, declare_models, everything
 from kerbside.session import concurrently
 from kerbside.settings import Mode, Settings
 from kerbside.sources.storage import pin
@@ -81,9 +81,9 @@ class Build:
         """Several models or raw tables, prepared side by side."""
         return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
 
-    def stored(self, name: str) -> DataFrame:
-        """A model's rows from a table, which is a scratch one unless the warehouse has them."""
-        rows = self[name]
+    def stored(self, name: str, part: Callable[[DataFrame], DataFrame] = everything) -> DataFrame:
+        """A part of a model from a table, which is a scratch one unless the warehouse has it."""
+        rows = part(self[name])
         return pin(rows) if name in self._derived else rows
 
     def write(self, *names: str) -> None:
@@ -134,7 +134,7 @@ class Build:
 
     def _inputs(self, model: Model) -> list[DataFrame]:
         if model.rereads:
-            return [self.stored(name) for name in model.inputs]
+            return [self.stored(name, model.rereads) for name in model.inputs]
         return self.frames(*model.inputs)
 
     def _produce(self, model: Model) -> DataFrame:

@@ -36,7 +36,8 @@ class Model:
         published: Whether a full build writes it.
         pinned: A fact joins it. Even where it isn't a target it goes to a scratch table, so that
             Spark knows its size before choosing between a broadcast and a shuffle.
-        rereads: It passes over its inputs more than once, so any that aren't stored are pinned.
+        rereads: Takes an input and returns the part that the model passes over more than once.
+            That part is pinned unless the input is stored.
         parameters: The settings that its own rows depend on.
     """
 
@@ -49,7 +50,7 @@ class Model:
     table_checks: Check | None = None
     published: bool = True
     pinned: bool = False
-    rereads: bool = False
+    rereads: Callable[[DataFrame], DataFrame] | None = None
     parameters: dict[str, object] = field(default_factory=dict)
 
     @property
@@ -57,6 +58,11 @@ class Model:
         return [check for check in (self.column_checks, self.table_checks) if check]
 
 
+def everything(rows: DataFrame) -> DataFrame:
+    """The part of a frame that is all of it."""
+    return rows
+
+
 def _clustered(*columns: str) -> Layout:
     return Layout(cluster_by=columns)
 
@@ -178,7 +184,7 @@ def _facts(settings: Settings) -> list[Model]:
             facts.fact_route_segments,
             ("fact_stop_events",),
             _clustered("route_id", "from_stop_id"),
-            rereads=True,
+            rereads=everything,
         ),
         Model(
             "fact_rt_updates",
@@ -193,7 +199,7 @@ def _facts(settings: Settings) -> list[Model]:
             facts.trip_stop_delays,
             ("fact_rt_updates",),
             published=False,
-            rereads=True,
+            rereads=facts.measured_arrivals,
         ),
     ]
 

@@ -44,6 +44,17 @@ def test_ordered_models_read_a_stored_input_and_sort_it_once(sources, warehouse,
     assert "Join" not in plan
 
 
+def test_a_one_off_delay_mart_stores_only_the_arrivals_that_it_reads(spark, sources, warehouse):
+    mart = Build(sources, warehouse, Settings(mode=Mode.HISTORY))["mart_delay_propagation"]
+    stored = spark.read.parquet(*mart.inputFiles())
+    assert "vehicle_id" not in stored.columns and stored.where("delay_minutes IS NULL").isEmpty()
+
+
+def test_clock_times_are_parsed_before_the_last_shuffle_of_the_stop_events(sources, warehouse):
+    plan = plan_of(Build(sources, warehouse, Settings())["fact_stop_events"])
+    assert plan.rindex("RLIKE") < plan.rindex(") Exchange")
+
+
 def test_clustered_files_hold_narrow_ranges_and_share_a_hot_key(spark, warehouse):
     rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 500, id % 1000) AS route")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
