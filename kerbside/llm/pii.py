@@ -31,6 +31,15 @@ _SUPPORT, _DOUBT = 0.3, 0.2
 # Words that suggest a number identifies a thing rather than a person.
 _DOUBTING_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
 
+# The countries whose account numbers fill whole groups of four, by the number of groups.
+_ACCOUNT_GROUPS = {
+    4: "BE",
+    5: "AT BA EE KZ LT LU MN XK",
+    6: "AD CZ ES MD PK RO SA SE SK TN VG",
+    7: "AL AZ BY CY DO GT HU LB NI PL SV",
+    8: "LC",
+}
+
 
 def _digits(text: str) -> str:
     return regex.sub("[^0-9]", "", text)
@@ -50,6 +59,12 @@ def passes_mod97(account: str) -> bool:
     return 15 <= len(compact) <= 34 and int(number) % 97 == 1
 
 
+def _account_alone(text: str) -> str:
+    """An account number without a following amount or word that looked like more of its groups."""
+    groups = [count for count, codes in _ACCOUNT_GROUPS.items() if text[:2] in codes.split()]
+    return " ".join(text.split(" ")[: groups[0]]) if groups and not passes_mod97(text) else text
+
+
 def _luhn_number(least: int, most: int, text: str) -> bool:
     digits = _digits(text)
     return least <= len(digits) <= most and passes_luhn(digits)
@@ -87,6 +102,7 @@ class Recognizer:
         validate: Confirms a proposed span.
         score: The score of a confirmed span without context.
         context: Lower-case words that raise the score, separated by spaces.
+        trim: Cuts off the end of a proposed span where the pattern can't tell that it overran.
     """
 
     kind: str
@@ -95,12 +111,16 @@ class Recognizer:
     validate: Callable[[str], bool]
     score: float
     context: str
+    trim: Callable[[str], str] = str
 
     def spans(self, text: str) -> Iterator[Span]:
         """The confirmed spans of a text, with their scores."""
-        for match in regex.finditer(self.pattern, text):
-            if self.validate(match[0]):
-                start, end = match.span()
+        pattern, resume = regex.compile(self.pattern), 0
+        while resume < len(text) and (match := pattern.search(text, resume)):
+            proposed = self.trim(match[0])
+            start, end = match.start(), match.start() + len(proposed)
+            resume = max(end, start + 1)
+            if self.validate(proposed):
                 around = f"{text[max(0, start - _BEFORE) : start]} {text[end : end + _AFTER]}"
                 nearby = set(regex.findall(r"\p{L}+", around.lower()))
                 support = 0 if nearby.isdisjoint(self.context.split()) else _SUPPORT
@@ -148,11 +168,14 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        pattern=(
+            r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b"
+        ),
         hint=r"[A-Z]{2}[0-9]{2}",
         validate=passes_mod97,
         score=0.8,
         context="account bank compte cuenta iban konto transfer",
+        trim=_account_alone,
     ),
     Recognizer(
         "ipv6",

@@ -5,7 +5,13 @@ import random
 import re
 
 from kerbside.llm import queries
-from kerbside.llm.pii import find_personal_data, mask_personal_data, passes_luhn, passes_mod97
+from kerbside.llm.pii import (
+    RECOGNIZERS,
+    find_personal_data,
+    mask_personal_data,
+    passes_luhn,
+    passes_mod97,
+)
 from tests.llm.corpus import DOCUMENTS, by_id, cluttered, documents
 from tests.support import assert_rows, frame
 
@@ -104,3 +110,19 @@ def test_the_report_counts_and_digests_the_core_kinds(spark, sample):
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN]
         expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_rows(queries.personal_data_spans(spark, sample), expected)
+
+
+def test_spaced_account_numbers_are_masked_whatever_follows_them(spark):
+    # The accounts are specimen numbers, and the sentences are made up for the test.
+    belgian, spanish = "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"
+    cases = {
+        f"pay {spanish} 100 EUR": "pay [IBAN] 100 EUR",
+        f"{belgian} 2026 RENT": "[IBAN] 2026 RENT",
+        f"{belgian} BIC unknown": "[IBAN] BIC unknown",
+        f"{belgian} {spanish}": "[IBAN] [IBAN]",
+        "to MT84 MALT 0110 0001 2345 MTLC AST0 01S.": "to [IBAN].",
+        "BE68 5390 0754 7035 BIC": "BE68 5390 0754 7035 BIC",
+    }
+    accounts = [recognizer for recognizer in RECOGNIZERS if recognizer.kind == "iban"]
+    masked = mask_personal_data(documents(spark, list(cases)), accounts)
+    assert by_id(masked, "text") == list(cases.values())
