@@ -20,6 +20,7 @@ from kerbside.llm.pii import mask_personal_data
 from kerbside.llm.quality import drop_low_quality, train_quality_model
 from kerbside.llm.queries import read_table, training_labels
 from kerbside.llm.tokens import encode
+from kerbside.sources.storage import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    A stage's scratch table is removed once the next is written, so copies of the corpus don't
+    pile up on the shared storage.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
+        release(*spent)
+        spent = [docs]
     return docs
 
 
