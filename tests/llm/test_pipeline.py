@@ -1,9 +1,12 @@
 """The corpus pipeline on a small made-up corpus with one case for each stage."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from kerbside.llm.tokens import decode
+from kerbside.sources.storage import checkpoint_folder
 from tests.llm.corpus import cluttered, prose
 from tests.support import frame, rows_of
 
@@ -47,5 +50,15 @@ def test_stages_leave_clean_and_null_texts_as_they_are(spark, tmp_path, name, st
     assert result.dtypes == docs.dtypes and rows_of(result) == rows_of(docs)
 
 
+def test_only_the_last_stages_table_stays_on_disk(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [(1, prose(1, 50))], [])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mask", corpus_pipeline.mask)] * 3)
+    scratch = Path(checkpoint_folder(spark).split(":")[-1])
+    before = set(scratch.iterdir())
+    assert corpus_pipeline.run(spark, folder).count() == 1
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 1
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
