@@ -119,31 +119,78 @@ class _Spellings:
         return np.append(grams, np.bincount(self.scripts, uses * self.letters, _SCRIPT_CODES))
 
 
-def viterbi(scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """The labels that maximise each text's sum of ``scores[id, label]`` less the switch penalties.
+class _Trellis:
+    """Viterbi's forward pass over texts that are cut into stretches, which advance side by side.
 
-    All texts advance together, longest first. Ties go to staying, then to the lower label.
+    A state says how far each label's best path trails the leader. No path trails by more than the
+    penalty, so a stretch soon forgets the state that it was entered with. Each is first run from a
+    guess, and again until it was entered with exactly the state that the one before it leaves.
     """
-    lengths = np.diff(offsets)
-    order = np.argsort(-lengths)[: np.count_nonzero(lengths)]
-    firsts, lengths = offsets[order], lengths[order]
-    # Per text and label: how far its best path trails the leader, and where its last span starts.
-    behind = np.zeros((len(order), scores.shape[1]))
-    since = np.repeat(firsts[:, None], scores.shape[1], axis=1)
-    leaders, leader_since = np.zeros((2, len(ids)), np.int64)
-    done = 0
-    for active in range(len(order), 0, -1):
-        behind, since, rows = behind[:active], since[:active], np.arange(active)
-        for step in range(done, lengths[active - 1]):
-            at = firsts[:active] + step
+
+    def __init__(self, scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, size: int) -> None:
+        self._scores, self._ids = scores, ids
+        places = np.arange(len(ids)) - offsets[owners_of(offsets)]
+        self._offsets = np.append(np.flatnonzero(places % size == 0), len(ids))
+        self._continues = places[self._offsets[:-1]] > 0
+        shape = (len(self._continues), scores.shape[1])
+        self._entries, self._exits = np.zeros((2, *shape))
+        # Where the last span of a path starts, or -1 if it does so before the stretch.
+        self._exit_since = np.zeros(shape, np.int64)
+        self._leaders, self._leader_since = np.zeros((2, len(ids)), np.int64)
+
+    def solve(self, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the label and the start of the last span of the best path up to it."""
+        self._advance(np.arange(len(self._entries)), penalty)
+        due = self._stale()
+        while len(stretches := np.flatnonzero(due)):
+            self._entries[stretches] = self._exits[stretches - 1]
+            self._advance(stretches, penalty)
+            # Stretches that don't forget are taken in order, which keeps their cost linear.
+            stale = self._stale()
+            due = stale & ~np.roll(stale, 1)
+
+        earlier = np.flatnonzero(self._leader_since < 0)
+        before = owners_of(self._offsets)[earlier] - 1
+        since = np.maximum.accumulate(self._exit_since)
+        self._leader_since[earlier] = since[before, self._leaders[earlier]]
+        return self._leaders, self._leader_since
+
+    def _stale(self) -> np.ndarray:
+        return self._continues & (self._entries != np.roll(self._exits, 1, axis=0)).any(axis=1)
+
+    def _advance(self, stretches: np.ndarray, penalty: float) -> None:
+        """Run some stretches from their entry states, longest first."""
+        lengths = np.diff(self._offsets)
+        stretches = stretches[np.argsort(-lengths[stretches])]
+        firsts, lengths = self._offsets[stretches], lengths[stretches]
+        states = self._entries[stretches]
+        starts = np.where(self._continues[stretches], -1, firsts)
+        starts = np.repeat(starts[:, None], states.shape[1], axis=1)
+        unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        for step, active in enumerate(unfinished):
+            behind, since = states[:active], starts[:active]
+            at, rows = firsts[:active] + step, np.arange(active)
             np.copyto(since, at[:, None], where=behind < -penalty)
-            behind = np.maximum(behind, -penalty) + scores[ids[at]]
-            leaders[at] = leader = behind.argmax(axis=1)
-            leader_since[at] = since[rows, leader]
+            np.add(np.maximum(behind, -penalty), self._scores[self._ids[at]], out=behind)
+            self._leaders[at] = leader = behind.argmax(axis=1)
+            self._leader_since[at] = since[rows, leader]
             behind -= behind[rows, leader][:, None]
-        done = lengths[active - 1]
+        self._exits[stretches], self._exit_since[stretches] = states, starts
+
 
-    labels, lasts = np.zeros(len(ids), np.int64), firsts + lengths - 1
+def viterbi(
+    scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, penalty: float, stretch: int = 512
+) -> np.ndarray:
+    """The labels that maximise each text's sum of ``scores[id, label]`` less the switch penalties.
+
+    Ties go to staying, then to the lower label. Scores must be finite. Texts are worked on in
+    stretches of so many words, which affects only the speed.
+    """
+    if not (np.isfinite(scores).all() and penalty >= 0):
+        raise ValueError("scores must be finite, and the penalty must not be negative")
+    leaders, leader_since = _Trellis(scores, ids, offsets, stretch).solve(penalty)
+    filled = np.flatnonzero(np.diff(offsets))
+    labels, firsts, lasts = np.zeros(len(ids), np.int64), offsets[filled], offsets[filled + 1] - 1
     while len(lasts):
         starts = leader_since[lasts]
         labels[ranges(starts, lasts + 1)] = np.repeat(leaders[lasts], lasts + 1 - starts)

@@ -40,6 +40,17 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert value(ids[start:stop], labels[start:stop]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0, 2, 1000])
+@pytest.mark.parametrize("stretch", [1, 3, 64])
+def test_stretches_change_no_label_even_among_ties(penalty, stretch):
+    generator = np.random.default_rng(1)
+    scores = -generator.integers(0, 3, (12, 4)).astype(np.float32)
+    offsets = offsets_of(np.array([0, 700, 1, 0, 64, 65, 200, 0]))
+    ids = generator.integers(0, 12, offsets[-1])
+    uncut = viterbi(scores, ids, offsets, penalty, stretch=len(ids))
+    assert viterbi(scores, ids, offsets, penalty, stretch).tolist() == uncut.tolist()
+
+
 def test_mixed_text_is_labelled_span_by_span(spark, profiles):
     parts = [("bb", speech("bb", 60)), ("aa", speech("aa", 25))]
     parts += [("cc", "ст"), ("aa", speech("aa", 9))]
