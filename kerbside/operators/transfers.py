@@ -1,6 +1,6 @@
 """How often delays break the timetabled connections between routes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.documents import evaluated_once
@@ -14,67 +14,94 @@ from kerbside.sources.storage import pin
 CHANGE_SECONDS = 120
 LONGEST_WAIT_SECONDS = 1800
 
-_BOARD = ["start_date", "stop_id", "to_route_id"]
+# Dates are taken in periods of 64, so that the days on which a service runs are one number's bits.
+_PERIOD_BITS = 6
+# No shorter than the longest wait, so that a call is within reach of at most two slots.
+_SLOT_SECONDS = 2 * LONGEST_WAIT_SECONDS
 
+_CALL = [*CALL_KEY, "period"]
+_SLOT = ["stop_id", "period", "slot"]
 
-def _boards(events: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per date, stop, route and half hour: the route's calls in that half hour and the next.
 
-    A feeder rules out only its own trip, so two trips per second are enough, which bounds a list.
-    """
-    calls = (
+def _in_periods(rows: DataFrame, date: str) -> DataFrame:
+    """Replace a date column by its ``period`` and its ``day`` within that."""
+    number = F.unix_date(date)
+    parts = {"period": F.shiftright(number, _PERIOD_BITS), "day": F.pmod(number, 1 << _PERIOD_BITS)}
+    return rows.withColumns(parts).drop(date)
+
+
+def _calls(events: DataFrame, dates: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each call once per period, with the ``days`` on which it runs and its ``reports``."""
+    running = (
+        _in_periods(dates, "service_date")
+        .groupBy("service_id", "period")
+        .agg(F.expr("bit_or(shiftleft(1L, day))").alias("days"))
+    )
+    reports = (
+        arrivals.repartition(*_CALL)
+        .groupBy(_CALL)
+        .agg(F.collect_list(F.struct("day", "actual_arrival_time")).alias("reports"))
+    )
+    return (
         events.where("route_id IS NOT NULL AND stop_sequence IS NOT NULL")
         .selectExpr(
             *CALL_KEY, "service_id", "route_id AS to_route_id", "scheduled_arrival_seconds AS due"
         )
         .where("due IS NOT NULL")
-        .join(dates, "service_id")
-        .groupBy(*_BOARD, "due", "trip_id")
-        .agg(F.min("stop_sequence").alias("stop_sequence"))
+        .join(pin(running), "service_id")
+        .join(reports, _CALL, "left")
     )
-    slot = F.expr(f"due div {LONGEST_WAIT_SECONDS}")
-    in_order = F.sort_array(F.collect_list(F.struct("due", "trip_id", "stop_sequence")))
-    return (
-        top_rows(calls, [*_BOARD, "due"], ["trip_id"], 2, "rank")
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .groupBy(*_BOARD, "slot")
-        .agg(in_order.alias("calls"))
+
+
+def _boards(calls: DataFrame) -> DataFrame:
+    """Per stop, period, slot and route: the route's calls within reach of the slot, in order.
+
+    A feeder rules out only its own trip, so two trips per second and set of days are enough, which
+    bounds a list.
+    """
+    waits = (LONGEST_WAIT_SECONDS, CHANGE_SECONDS)
+    slots = F.array(*(F.expr(f"(due - {wait}) div {_SLOT_SECONDS}") for wait in waits))
+    alike, order = [*_SLOT, "to_route_id", "due", "days"], ["trip_id", "stop_sequence"]
+    trips = (
+        calls.withColumn("slot", F.explode(F.array_distinct(slots)))
+        .repartition(*_SLOT)
+        .withColumn("before", F.lag("trip_id").over(Window.partitionBy(alike).orderBy(order)))
+        .where("before IS DISTINCT FROM trip_id")
     )
+    in_order = F.sort_array(F.collect_list(F.struct("due", *order, "days", "reports")))
+    leading = top_rows(trips, alike, order, 2, "rank")
+    return leading.groupBy(*_SLOT, "to_route_id").agg(in_order.alias("calls"))
 
 
 def transfer_reliability(arrivals: DataFrame, events: DataFrame, services: DataFrame) -> DataFrame:
     """Per stop and pair of routes: the timetabled connections, those observed, and those missed.
 
-    Each reported arrival connects with the first suitable call of every other route at its stop.
-    It meets one list per route, and not each of that route's calls. The connection is missed if
-    the other vehicle was reported less than the time to change after it.
+    Each reported arrival (one per run and stop position) connects with the first suitable call of
+    every other route at its stop. It meets one list per route, and not each of that route's calls.
+    The connection is missed if the other vehicle was reported less than the time to change after
+    it. The lists carry those reports, so connections are counted without being shuffled.
     """
-    arrivals = pin(arrivals)
-    reported_days = arrivals.selectExpr("start_date AS service_date")
-    dates = pin(service_dates(services, reported_days).toDF("service_id", "start_date"))
+    times = ("scheduled_arrival_seconds", "actual_arrival_time")
+    arrivals = pin(arrivals.select("start_date", *CALL_KEY, "route_id", *times))
+    dates = service_dates(services, arrivals.selectExpr("start_date AS service_date"))
+    arrivals = _in_periods(arrivals, "start_date")
     suitable = (
-        "c.trip_id != trip_id AND c.due - scheduled_arrival_seconds"
-        f" BETWEEN {CHANGE_SECONDS} AND {LONGEST_WAIT_SECONDS}"
-    )
-    connections = (
-        arrivals.withColumn("slot", F.expr(f"scheduled_arrival_seconds div {LONGEST_WAIT_SECONDS}"))
-        .join(_boards(events, dates), ["start_date", "stop_id", "slot"])
-        .where("route_id != to_route_id")
-        .withColumn("onward", evaluated_once(F.expr(f"get(filter(calls, c -> {suitable}), 0)")))
-        .where("onward IS NOT NULL")
-        .selectExpr(
-            *_BOARD, "route_id AS from_route_id", "actual_arrival_time AS fed_at", "onward.*"
-        )
+        f"c.due - scheduled_arrival_seconds BETWEEN {CHANGE_SECONDS} AND {LONGEST_WAIT_SECONDS}"
+        " AND getbit(c.days, day) = 1 AND c.trip_id != trip_id"
     )
-    reported = arrivals.select("start_date", *CALL_KEY, "actual_arrival_time")
-    margin = seconds_between(F.col("fed_at"), F.col("actual_arrival_time"))
+    reported = F.expr("get(filter(onward.reports, r -> r.day = day), 0).actual_arrival_time")
+    margin = seconds_between(F.col("actual_arrival_time"), reported)
     return (
-        connections.join(reported, ["start_date", *CALL_KEY], "left")
-        .groupBy("stop_id", "from_route_id", "to_route_id")
+        arrivals.withColumn("slot", F.expr(f"scheduled_arrival_seconds div {_SLOT_SECONDS}"))
+        .join(_boards(_calls(events, dates, arrivals)), _SLOT)
+        .where("route_id != to_route_id")
+        .withColumn("onward", F.explode(F.expr(f"slice(filter(calls, c -> {suitable}), 1, 1)")))
+        .withColumn("margin", evaluated_once(margin))
+        .groupBy("stop_id", F.col("route_id").alias("from_route_id"), "to_route_id")
         .agg(
             F.count("*").alias("connections"),
-            F.count(margin).alias("observed"),
-            F.count_if(margin < CHANGE_SECONDS).alias("missed"),
+            F.count("margin").alias("observed"),
+            F.count_if(F.col("margin") < CHANGE_SECONDS).alias("missed"),
         )
         .withColumn("missed_share", F.try_divide("missed", "observed"))
     )

@@ -14,7 +14,8 @@ from kerbside.operators import (
     supply,
     transfers,
 )
-from kerbside.queries.context import SETTINGS, models, raw
+from kerbside.operators.facts import SCHEDULE_COLUMNS
+from kerbside.queries.context import SETTINGS, models, new_build, raw
 
 _MORNING_START_SECONDS = 8 * 3600
 
@@ -91,7 +92,9 @@ def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often delays break the connections from one route to another at each stop."""
-    inputs = models(spark, data_dir, "run_arrivals", "fact_stop_events", "dim_services")
+    build = new_build(spark, data_dir)
+    build.share("fact_stop_events", *SCHEDULE_COLUMNS, "route_id", "service_id")
+    inputs = build.frames("run_arrivals", "fact_stop_events", "dim_services")
     return transfers.transfer_reliability(*inputs)
 
 

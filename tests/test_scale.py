@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside import Build, Layout, Mode, Settings, Warehouse
 from kerbside.operators import graph, updates
+from kerbside.queries.catalogue import QUERIES
 from kerbside.sources import storage
 from tests.support import configured, data_folder, plan_of
 
@@ -92,3 +93,16 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def shuffled_columns(result) -> list[set[str]]:
+    """The names of the columns in each of a plan's shuffles."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(result), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_transfers_shuffle_neither_dated_calls_nor_single_connections(spark, awkward_folder):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffled_columns(QUERIES["transfer_reliability"](spark, awkward_folder))
+    onward = [columns for columns in shuffles if "to_route_id" in columns]
+    assert len(onward) == 4 and not any({"start_date", "day"} & columns for columns in onward)
