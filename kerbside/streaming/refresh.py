@@ -14,6 +14,7 @@ from kerbside.operators import facts, marts
 from kerbside.operators.facts import RUN_KEY
 from kerbside.operators.frames import matching, within_range_of
 from kerbside.operators.marts import ROUTE_POSITION
+from kerbside.operators.sieve import sieve
 from kerbside.operators.updates import typed_updates
 from kerbside.sources.storage import pin, release
 from kerbside.sources.streams import Stream
@@ -30,7 +31,8 @@ CURRENT_TOTALS = "current_delay_totals"
 CURRENT_MART = "current_delay_propagation"
 
 _DAY_POSITION = ("start_date", *ROUTE_POSITION)
-_BY_DAY = Layout(partition_by=("start_date",))
+_BY_DAY = Layout(partition_by=("start_date",), gather=False)
+_BY_DAYS = Layout(partition_by=upsert.BY_DAYS, gather=False)
 _HISTORY = "history"
 
 
@@ -38,14 +40,17 @@ def _revise_mart(warehouse: Warehouse, delays: DataFrame, runs: DataFrame, days:
     """Make ``delays`` the delays of some runs, and add up the positions that they had or have."""
     revised = warehouse.versions(CURRENT_DELAYS).revision(delays, RUN_KEY, _BY_DAY, runs)
     stored = warehouse.read_or_empty(CURRENT_DELAYS, revised.rows).where(days)
-    touched = pin(matching(stored, runs).union(revised.rows).select(*_DAY_POSITION).distinct())
-    other_runs = matching(matching(stored, touched), runs, "left_anti")
-    totals = marts.delay_totals(other_runs.union(revised.rows), "start_date")
-    warehouse.upsert(CURRENT_TOTALS, totals, _DAY_POSITION, cleared=touched)
+    with sieve(runs) as near:
+        before = matching(near(stored), runs)
+        touched = pin(before.union(revised.rows).select(*_DAY_POSITION).distinct())
 
     positions = touched.select(*ROUTE_POSITION).distinct()
-    means = marts.delay_means(matching(warehouse.read(CURRENT_TOTALS), positions))
-    warehouse.upsert(CURRENT_MART, means, ROUTE_POSITION, cleared=positions)
+    with sieve(touched.select(*ROUTE_POSITION)) as near:
+        other_runs = matching(matching(near(stored), touched), runs, "left_anti")
+        totals = marts.delay_totals(other_runs.union(revised.rows), "start_date")
+        warehouse.upsert(CURRENT_TOTALS, totals, _DAY_POSITION, cleared=touched)
+        means = marts.delay_means(matching(near(warehouse.read(CURRENT_TOTALS)), positions))
+        warehouse.upsert(CURRENT_MART, means, ROUTE_POSITION, cleared=positions)
     # This comes last, because a retry must still see which positions the runs had.
     revised.commit()
     release(touched)
@@ -56,7 +61,7 @@ def _revise_fact(
 ) -> DataFrame:
     """Replace the facts of some runs, given all their staged updates; return their delays."""
     fact = facts.fact_rt_updates(staged.drop("fetched_at"), events, zone)
-    fact = warehouse.upsert(CURRENT_FACT, fact, RUN_KEY, Layout(partition_by=upsert.BY_DAYS))
+    fact = warehouse.upsert(CURRENT_FACT, fact, RUN_KEY, _BY_DAYS)
     return facts.trip_stop_delays(fact)
 
 
@@ -80,8 +85,9 @@ def absorb(warehouse: Warehouse, events: DataFrame, zone: str, raw: DataFrame) -
         return
     days = within_range_of(typed, "start_date")
     runs = upsert.merge_updates(warehouse, CURRENT_STAGING, typed, days).select(RUN_KEY).distinct()
-    staged = matching(warehouse.read(CURRENT_STAGING).where(days), runs)
-    _revise_mart(warehouse, _revise_fact(warehouse, events, zone, staged), runs, days)
+    with sieve(runs.select("trip_id")) as near:
+        staged = matching(near(warehouse.read(CURRENT_STAGING).where(days)), runs)
+        _revise_mart(warehouse, _revise_fact(warehouse, near(events), zone, staged), runs, days)
 
 
 def start_refresh(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from kerbside import Build, Layout, Mode, Settings, Warehouse
 from kerbside.operators import graph, updates
+from kerbside.operators.sieve import sieve
 from kerbside.queries.catalogue import QUERIES
 from kerbside.sources import storage
-from tests.support import configured, data_folder, plan_of
+from tests.support import assert_rows, configured, data_folder, frame, plan_of
 
 
 @pytest.fixture
@@ -106,3 +107,10 @@ def test_transfers_shuffle_neither_dated_calls_nor_single_connections(spark, awk
         shuffles = shuffled_columns(QUERIES["transfer_reliability"](spark, awkward_folder))
     onward = [columns for columns in shuffles if "to_route_id" in columns]
     assert len(onward) == 4 and not any({"start_date", "day"} & columns for columns in onward)
+
+
+def test_a_sieve_thins_a_table_without_a_shuffle_and_keeps_null_keys(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    with sieve(frame(spark, "key long", [(7,), (7,), (None,)])) as near:
+        assert not shuffled_columns(near(rows))
+        assert_rows(near(rows), [(7,), (None,)])

@@ -285,6 +285,22 @@ def test_a_small_batch_writes_few_rows_however_large_its_day(spark, warehouse):
     assert rows_of(mart, "total_trips_analyzed", "avg_delay_mins") == [(1000, 0.5)]
 
 
+def test_a_batch_is_joined_only_with_the_calls_of_its_trips(spark, warehouse, monkeypatch):
+    def absorb(*reports):
+        raw = frame(spark, "rt_trip_updates", reports)
+        refresh.absorb(warehouse, schedule(spark, 1000, "9:30:00"), SETTINGS.zone, raw)
+
+    def counting(updates, events, zone, join=refresh.facts.fact_rt_updates):
+        joined.append(events.count())
+        return join(updates, events, zone)
+
+    joined = []
+    monkeypatch.setattr(refresh.facts, "fact_rt_updates", counting)
+    absorb(arrival(0, 1))
+    absorb(arrival(7, 9))
+    assert joined == [1000, 1]
+
+
 @pytest.mark.parametrize("table", [refresh.CURRENT_FACT, refresh.CURRENT_MART])
 def test_a_first_load_that_fails_halfway_can_be_repeated(spark, warehouse, monkeypatch, table):
     def publish_or_die(session, path, text, publish=storage.publish_text):
