@@ -5,7 +5,7 @@ box. A stop descends from the largest groups into those that could still hold it
 its cost grows with the logarithm of the path's size. Positions are unit vectors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.sphere import EARTH_RADIUS_M, unit_vector
@@ -40,25 +40,34 @@ def _position(lat: str, lon: str) -> Column:
     return F.struct(*(part.alias(axis) for part, axis in parts))
 
 
+def _with_ends(arcs: DataFrame) -> DataFrame:
+    ends = {"a": _position("lat", "lon"), "b": _position("to.lat", "to.lon")}
+    return arcs.withColumns(ends).withColumn("angle", F.expr(_angle("a", "b")))
+
+
 def _arcs(points: DataFrame) -> DataFrame:
-    """Each arc from ``a`` to ``b``, numbered from 0, with its angle and the path's so far."""
+    """Each arc from ``lat, lon`` to ``to``, numbered from 0, with the path's angle so far.
+
+    Coordinates are far smaller than vectors, so ``_with_ends`` adds those only where they are used.
+    """
     on_globe = path_points(points).where("abs(lat) <= 90 AND abs(lon) <= 180").distinct()
     order = ["sequence", "lat", "lon"]
     arcs = (
-        ordered_groups(on_globe.withColumn("a", _position("lat", "lon")), ["shape_id"], order)
-        .with_next("b", F.col("a"))
-        .where("b IS NOT NULL")
-        .withColumn("angle", F.expr(_angle("a", "b")))
+        ordered_groups(on_globe, ["shape_id"], order)
+        .with_next("to", F.struct("lat", "lon"))
+        .where(F.isnotnull("to"))
     )
     numbered = ordered_groups(arcs, ["shape_id"], order).with_position("node")
-    numbered = numbered.withColumn("node", F.col("node") - 1).drop(*order)
+    numbered = _with_ends(numbered.withColumn("node", F.col("node") - 1)).drop("sequence", "a", "b")
     along = ordered_groups(numbered, ["shape_id"], ["node"], chunk=F.shiftright("node", 16))
-    return pin(along.with_running("reached", F.col("angle"), F.sum))
+    return pin(along.with_running("reached", F.col("angle"), F.sum).drop("angle"))
 
 
 def _boxes(arcs: DataFrame, level: int) -> DataFrame:
     """Each group's box around its arcs' ends, how far an arc may bulge out, and one of its ends."""
-    return arcs.groupBy("shape_id", F.shiftright("node", level * _FAN_OUT_BITS).alias("node")).agg(
+    group = F.shiftright("node", level * _FAN_OUT_BITS).alias("node")
+    groups = _with_ends(arcs).groupBy("shape_id", group)
+    return groups.agg(
         F.expr(_vector("min(least(a.#, b.#))")).alias("low"),
         F.expr(_vector("max(greatest(a.#, b.#))")).alias("high"),
         F.expr("max(2 * pow(sin(angle / 4), 2))").alias("bulge"),
@@ -66,19 +75,20 @@ def _boxes(arcs: DataFrame, level: int) -> DataFrame:
     )
 
 
-def _children(nodes: DataFrame) -> DataFrame:
-    first = F.shiftleft("node", _FAN_OUT_BITS)
-    return nodes.withColumn("node", F.explode(F.sequence(first, first + (1 << _FAN_OUT_BITS) - 1)))
+def _children(nodes: DataFrame, level_below: DataFrame) -> DataFrame:
+    """Each stop beside the children of its nodes. The join multiplies it, after the shuffle."""
+    children = level_below.withColumn("parent", F.shiftright("node", _FAN_OUT_BITS))
+    return nodes.withColumnRenamed("node", "parent").join(children, ["shape_id", "parent"])
 
 
 def _promising(nodes: DataFrame, boxes: DataFrame) -> DataFrame:
     """The children of some nodes that may hold a stop's nearest place."""
     outside = "sqrt" + _each_axis("pow(greatest(low.# - p.#, p.# - high.#, 0), 2)")
     bounds = [f"{outside} - bulge AS at_least", f"{_chord('p', 'sample')} AS at_most"]
-    judged = _children(nodes).join(boxes, ["shape_id", "node"]).selectExpr(*nodes.columns, *bounds)
-    best = judged.groupBy(_PAIR).agg(F.min(F.struct("at_most", "node")).alias("best"))
+    judged = _children(nodes, boxes).selectExpr(*nodes.columns, *bounds)
+    best = F.min(F.struct("at_most", "node")).over(Window.partitionBy(_PAIR))
     kept = f"node = best.node OR at_least < best.at_most - {_TOLERANCE}"
-    return judged.join(pin(best), _PAIR).where(kept).select(nodes.columns)
+    return judged.repartition(*_PAIR).withColumn("best", best).where(kept).select(nodes.columns)
 
 
 def _nearest_places(candidates: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def snap_stops_to_shapes(
 
     nearest = F.min("place")
     return (
-        _nearest_places(_children(nodes).join(arcs, ["shape_id", "node"]))
+        _nearest_places(_with_ends(_children(nodes, arcs)))
         .groupBy(*_PAIR, "trips")
         .agg(
             (nearest["offset"] * EARTH_RADIUS_M).alias("offset_m"),

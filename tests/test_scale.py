@@ -114,3 +114,10 @@ def test_a_sieve_thins_a_table_without_a_shuffle_and_keeps_null_keys(spark):
     with sieve(frame(spark, "key long", [(7,), (7,), (None,)])) as near:
         assert not shuffled_columns(near(rows))
         assert_rows(near(rows), [(7,), (None,)])
+
+
+def test_stops_are_not_multiplied_before_they_meet_their_arcs(spark, awkward_folder):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        snapped = QUERIES["snap_stops_to_shapes"](spark, awkward_folder)
+        assert "Generate" not in plan_of(snapped)
+        assert not any({"a", "b"} & columns for columns in shuffled_columns(snapped))
