@@ -77,10 +77,11 @@ def link_reported_speed(segments: DataFrame, arrivals: DataFrame) -> DataFrame:
     link = ["trip_id", "from_stop_sequence", "from_stop_id", "to_stop_sequence", "to_stop_id"]
     lengths = segments.groupBy(link).agg(F.max("segment_distance_km").alias("km"))
     planned, actual = F.col("scheduled_arrival_seconds"), F.col("actual_arrival_time")
+    call = ("stop_sequence", "stop_id", "scheduled_arrival_seconds", "actual_arrival_time")
     before = F.col("before")
     passes = (
         runs_in_stop_order(arrivals)
-        .with_previous("before", F.struct("stop_sequence", "stop_id", planned, actual))
+        .with_previous("before", call)
         .select(
             "trip_id",
             before.stop_sequence.alias("from_stop_sequence"),

@@ -76,7 +76,9 @@ def area_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_reported_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported against scheduled speed between consecutive stops."""
-    inputs = models(spark, data_dir, "fact_route_segments", "run_arrivals")
+    build = new_build(spark, data_dir)
+    build.share("fact_stop_events")
+    inputs = build.frames("fact_route_segments", "run_arrivals")
     return punctuality.link_reported_speed(*inputs)
 
 

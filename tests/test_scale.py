@@ -121,3 +121,9 @@ def test_stops_are_not_multiplied_before_they_meet_their_arcs(spark, awkward_fol
         snapped = QUERIES["snap_stops_to_shapes"](spark, awkward_folder)
         assert "Generate" not in plan_of(snapped)
         assert not any({"a", "b"} & columns for columns in shuffled_columns(snapped))
+
+
+def test_link_speeds_reuse_the_stop_events_and_shuffle_no_column_twice(spark, awkward_folder):
+    speeds = QUERIES["link_reported_speed"](spark, awkward_folder)
+    assert not any("gtfs_stop_times" in file for file in speeds.inputFiles())
+    assert not any("_w0" in columns for columns in shuffled_columns(speeds))
