@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.functions.transport import BUS, TRANSPORT_NAMES
 from kerbside.operators import views
 from kerbside.plans import export
-from kerbside.queries.context import SETTINGS, models
+from kerbside.queries.context import SETTINGS, models, new_build
 from kerbside.sources.storage import scratch_folder
 
 
@@ -34,7 +34,9 @@ def export_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted areas, routes, corridors and transport types to choose from."""
     marts = ("mart_delay_propagation", "mart_corridor_speed", "mart_route_lengths")
-    return views.choice_lists(*models(spark, data_dir, "stop_explorer", *marts))
+    build = new_build(spark, data_dir)
+    build.share("fact_stop_events")
+    return views.choice_lists(*build.frames("stop_explorer", *marts))
 
 
 def view_area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import Build, Layout, Mode, Settings, Warehouse
-from kerbside.operators import graph, updates
+from kerbside.operators import graph, updates, views
 from kerbside.operators.sieve import sieve
 from kerbside.queries.catalogue import QUERIES
 from kerbside.sources import storage
@@ -127,3 +127,9 @@ def test_link_speeds_reuse_the_stop_events_and_shuffle_no_column_twice(spark, aw
     speeds = QUERIES["link_reported_speed"](spark, awkward_folder)
     assert not any("gtfs_stop_times" in file for file in speeds.inputFiles())
     assert not any("_w0" in columns for columns in shuffled_columns(speeds))
+
+
+def test_the_choice_lists_reuse_the_stop_events(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(views, "choice_lists", lambda *inputs: inputs)
+    inputs = QUERIES["view_choice_lists"](spark, awkward_folder)
+    assert not any("gtfs_stop_times" in file for rows in inputs for file in rows.inputFiles())
