@@ -7,7 +7,9 @@ each key that it mentions.
 
 from pyspark.sql import Column, DataFrame
 
+from kerbside.operators.facts import RUN_KEY
 from kerbside.operators.frames import matching, within_range_of
+from kerbside.operators.sieve import sieve
 from kerbside.operators.updates import UPDATE_KEY, newest, typed_updates
 from kerbside.sources.streams import Stream
 from kerbside.sources.versions import Layout
@@ -17,6 +19,8 @@ from kerbside.streaming.jobs import Batch, Job, start_job
 LATEST_UPDATES = "latest_updates"
 BY_DAYS = ("ingested_date", "start_date")
 
+_LAYOUT = Layout(partition_by=BY_DAYS, gather=False)
+
 
 def merge_updates(
     warehouse: Warehouse, name: str, typed: DataFrame, days: Column | None = None
@@ -25,11 +29,12 @@ def merge_updates(
 
     ``days`` is a filter that all the updates' service dates pass, if the caller has one already.
     """
-    if warehouse.stamp(name) is not None:
-        days = within_range_of(typed, "start_date") if days is None else days
-        stored = warehouse.read(name).where(days)
-        typed = typed.unionByName(matching(stored, typed.select(*UPDATE_KEY)))
-    return warehouse.upsert(name, newest(typed), UPDATE_KEY, Layout(partition_by=BY_DAYS))
+    if warehouse.stamp(name) is None:
+        return warehouse.upsert(name, newest(typed), UPDATE_KEY, _LAYOUT)
+    days = within_range_of(typed, "start_date") if days is None else days
+    with sieve(typed.select(RUN_KEY)) as near:
+        rivals = matching(near(warehouse.read(name).where(days)), typed.select(*UPDATE_KEY))
+        return warehouse.upsert(name, newest(typed.unionByName(rivals)), UPDATE_KEY, _LAYOUT)
 
 
 def start_upsert(raw: Stream, warehouse: Warehouse) -> Job:

@@ -133,3 +133,12 @@ def test_the_choice_lists_reuse_the_stop_events(spark, awkward_folder, monkeypat
     monkeypatch.setattr(views, "choice_lists", lambda *inputs: inputs)
     inputs = QUERIES["view_choice_lists"](spark, awkward_folder)
     assert not any("gtfs_stop_times" in file for rows in inputs for file in rows.inputFiles())
+
+
+def test_a_revised_table_is_read_without_shuffling_keys_twice_per_row(spark, warehouse):
+    for rows in ([(1, 1), (None, 1), (2, 1)], [(1, 2), (None, 2)]):
+        warehouse.upsert("table", frame(spark, "key long, value long", rows), ["key"])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = warehouse.read("table")
+        assert not any({"_key", "value"} <= columns for columns in shuffled_columns(table))
+        assert_rows(table, [(1, 2), (None, 2), (2, 1)])
