@@ -142,3 +142,8 @@ def test_a_revised_table_is_read_without_shuffling_keys_twice_per_row(spark, war
         table = warehouse.read("table")
         assert not any({"_key", "value"} <= columns for columns in shuffled_columns(table))
         assert_rows(table, [(1, 2), (None, 2), (2, 1)])
+
+
+def test_tables_are_written_with_zstd(spark, warehouse):
+    files = warehouse.replace("table", spark.range(3)).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
