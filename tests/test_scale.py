@@ -147,3 +147,15 @@ def test_a_revised_table_is_read_without_shuffling_keys_twice_per_row(spark, war
 def test_tables_are_written_with_zstd(spark, warehouse):
     files = warehouse.replace("table", spark.range(3)).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_a_writing_task_reads_few_files_however_many_there_are(spark, warehouse, tmp_path):
+    spark.range(0, 100, 1, 1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "many"))
+    tasks = spark.read.parquet(str(tmp_path / "many")).selectExpr("spark_partition_id() AS task")
+    split_size = "spark.sql.files.maxPartitionBytes"
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        for written in (warehouse.replace("table", tasks), storage.pin(tasks)):
+            assert written.groupBy("task").count().agg(F.max("count")).first()[0] <= 4
+        assert spark.conf.get(split_size, None) is None
+        with configured(spark, {split_size: "1g"}):
+            assert storage.pin(tasks).distinct().count() == 1
