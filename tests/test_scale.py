@@ -159,3 +159,10 @@ def test_a_writing_task_reads_few_files_however_many_there_are(spark, warehouse,
         assert spark.conf.get(split_size, None) is None
         with configured(spark, {split_size: "1g"}):
             assert storage.pin(tasks).distinct().count() == 1
+
+
+def test_segments_store_their_events_compactly_and_shuffle_only_those(spark, awkward_folder):
+    build = Build(Warehouse(spark, awkward_folder), Warehouse.scratch(spark), Settings())
+    segments = build["fact_route_segments"]
+    assert all(file.endswith(".zstd.parquet") for file in segments.inputFiles())
+    assert shuffled_columns(segments) == [set(build["fact_stop_events"].columns)]
