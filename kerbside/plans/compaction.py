@@ -1,8 +1,11 @@
 """Rewriting the raw update history without its legacy columns and redelivered rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.ordered import MAX_GROUP_ROWS
 from kerbside.operators.updates import fetch_date, fetch_time
 from kerbside.sources.versions import Layout
 from kerbside.sources.warehouse import Warehouse
@@ -10,18 +13,33 @@ from kerbside.sources.warehouse import Warehouse
 COMPACTED_UPDATES = "rt_trip_updates_compacted"
 
 
+def _distinct_by_day(rows: DataFrame, shares: int, tasks: int) -> DataFrame:
+    """The distinct rows, in one shuffle that also brings each day together in so many shares.
+
+    The rows of one trip and fetch, which repeat most of their values, stay side by side.
+    """
+    share = F.pmod(F.xxhash64("trip_id", "entity_id", "fetched_at"), shares)
+    shared = rows.withColumn("_share", share).repartition(tasks, "fetched_date", "_share")
+    return shared.distinct().drop("_share")
+
+
 def compact_updates(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the compacted history, partitioned by fetch date, and report on each day.
 
     Only wholly equal rows are merged; superseded updates and unreadable dates stay.
     """
     filled = raw.withColumns({"fetched_date": fetch_date(), "fetched_at": fetch_time()})
-    rows = filled.drop("ingested_date", "ingested_at").distinct()
-    table = warehouse.replace(COMPACTED_UPDATES, rows, Layout(partition_by=("fetched_date",)))
     before = raw.groupBy(fetch_date().alias("fetched_date")).agg(
         F.count("*").alias("rows_before"),
         F.count_if(F.isnull("fetched_date") | F.isnull("fetched_at")).alias("legacy_rows"),
     )
+    task_rows = int(raw.sparkSession.conf.get(*MAX_GROUP_ROWS))
+    sizes = before.agg(F.max("rows_before"), F.sum("rows_before")).first()
+    shares, loads = (math.ceil((size or 1) / task_rows) for size in sizes)
+    # Tasks are sized by rows, not compressed bytes. With spare ones, shares seldom meet in a task.
+    rows = _distinct_by_day(filled.drop("ingested_date", "ingested_at"), shares, 4 * loads)
+    layout = Layout(partition_by=("fetched_date",), gather=False)
+    table = warehouse.replace(COMPACTED_UPDATES, rows, layout)
     after = table.groupBy("fetched_date").agg(
         F.count("*").alias("rows_after"),
         F.min("fetched_at").alias("first_at"),

@@ -166,3 +166,15 @@ def test_segments_store_their_events_compactly_and_shuffle_only_those(spark, awk
     segments = build["fact_route_segments"]
     assert all(file.endswith(".zstd.parquet") for file in segments.inputFiles())
     assert shuffled_columns(segments) == [set(build["fact_stop_events"].columns)]
+
+
+def test_compaction_shuffles_the_history_once(spark, awkward_folder, monkeypatch):
+    def recording(layout, rows, writer=Layout.writer):
+        written = writer(layout, rows)
+        shuffles.extend(shuffled_columns(written._df))
+        return written
+
+    shuffles = []
+    monkeypatch.setattr(Layout, "writer", recording)
+    QUERIES["compact_raw_updates"](spark, awkward_folder)
+    assert len(shuffles) == 1
