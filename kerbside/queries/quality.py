@@ -11,6 +11,7 @@ from kerbside.plans.models import REALTIME_STAGING
 from kerbside.queries.context import SETTINGS, models, new_build, open_tables, raw
 from kerbside.session import concurrently
 from kerbside.settings import Mode
+from kerbside.sources.storage import pin
 from kerbside.streaming.consumer import DEFAULT_TOPICS, WIRE_TRIP_UPDATES
 
 _HISTORY_START = datetime(2026, 9, 29, 14, 30, tzinfo=UTC)
@@ -40,7 +41,8 @@ def check_realtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def scorecard(mode: Mode) -> DataFrame:
         results = new_build(spark, data_dir, mode).check_results(REALTIME_STAGING[mode])
-        return checks.realtime_scorecard(results, mode)
+        # Pinning runs the checks now, with the short scans that bound the staging model's sort.
+        return checks.realtime_scorecard(pin(results), mode)
 
     modes = (Mode.DEMO, Mode.LIVE)
     return union_all(concurrently(spark, *(partial(scorecard, mode) for mode in modes)))

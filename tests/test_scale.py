@@ -178,3 +178,9 @@ def test_compaction_shuffles_the_history_once(spark, awkward_folder, monkeypatch
     monkeypatch.setattr(Layout, "writer", recording)
     QUERIES["compact_raw_updates"](spark, awkward_folder)
     assert len(shuffles) == 1
+
+
+def test_the_realtime_scorecard_leaves_no_sort_of_the_history_to_its_reader(spark, awkward_folder):
+    scorecard = QUERIES["check_realtime_model"](spark, awkward_folder)
+    assert not any("rt_trip_updates" in file for file in scorecard.inputFiles())
+    assert scorecard.count() == 8
