@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import offsets_of, ranges
-from kerbside.llm.frames import settle
+from kerbside.llm.frames import frugal, settle
 from kerbside.llm.shingles import shingle_vectors
 from kerbside.operators.graph import connected_components
 from kerbside.sources.storage import release
@@ -85,6 +85,7 @@ def _links(members: DataFrame, vectors: DataFrame, threshold: float, tile_size:
     def blocks(size: Column) -> Column:
         return F.least(F.ceil(F.sum(size) / tile_size), F.count(size))
 
+    @frugal
     def verify(tile: pa.Table) -> pa.Table:
         links = np.array(list(_tile_links(tile, threshold)), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})

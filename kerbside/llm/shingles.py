@@ -30,7 +30,15 @@ from kerbside.llm.arrays import (
     ranges,
     scramble,
 )
-from kerbside.llm.frames import MEGABYTE, bucket_count, portions, settle, share
+from kerbside.llm.frames import (
+    MEGABYTE,
+    bucket_count,
+    frugal,
+    portions,
+    return_freed_memory,
+    settle,
+    share,
+)
 from kerbside.llm.parcels import PARCELS, pack, unpack
 from kerbside.llm.words import Words
 from kerbside.sources.storage import release
@@ -170,10 +178,11 @@ def _shared_postings(keyed: DataFrame, width: int, buckets: int) -> DataFrame:
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text", _PORTION_BYTES):
             yield _postings(width, buckets, portion)
+        return_freed_memory()
 
     # The sort brings copies together, and makes a retried task route its records as before.
     parcels = keyed.select("key", "text").sortWithinPartitions("key").mapInArrow(postings, PARCELS)
-    return settle(parcels.groupBy("bucket").applyInArrow(_count_bucket, _SHARED))
+    return settle(parcels.groupBy("bucket").applyInArrow(frugal(_count_bucket), _SHARED))
 
 
 def _unsalted(shared: DataFrame) -> DataFrame:
@@ -231,6 +240,6 @@ def shingle_vectors(
     postings = _shared_postings(keyed, width, buckets)
     by_text = _unsalted(postings).groupBy(F.pmod("key", buckets))
     schema = from_arrow_schema(_VECTORS)
-    vectors = settle(by_text.applyInArrow(lambda rows: shared.value.vectors(rows), schema))
+    vectors = settle(by_text.applyInArrow(frugal(lambda rows: shared.value.vectors(rows)), schema))
     release(postings)
     return vectors
