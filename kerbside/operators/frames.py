Compute each batch result once in stream_refresh_realtime

Symptom: Every batch merged the stored staging table twice, worked out its list of runs again in six jobs, decoded its messages in several jobs at once, and wrote each touched stop position twice for later batches to read.
Evidence: Event log of the profiler: on the small input 3,903,232 rows read in 210 stages, with 176 Parquet scans, 111 exchanges and 86 MB shuffled; on the large input, up to the end of the second of three batches, 30,496,476 rows in 155 stages.
Fix: A batch stores its runs once and merges whole runs, so the rows just written to staging feed the fact; the decoded messages are cached before their readers start, and only vacated positions are cleared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3178 -> 2846 s, shuffle 11.94 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 11.79 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 15866 -> 14350 s, shuffle 109.57 -> 96.61 GB, spill 0.00 -> 0.00 GB, read 119.88 -> 78.74 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 642 -> 453 MB; with hot keys, at 1 GB of input CPU 3391 -> 2899 s, shuffle 12.92 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 18.22 -> 12.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,10 +12,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all its columns, null being equal to null."""
+def matching(
+    rows: DataFrame, keys: DataFrame, how: str = "left_semi", repeats: bool = True
+) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns, null being equal to null.
+
+    ``repeats`` says whether the keys are worth de-duplicating first; the result is the same.
+    """
     key = F.struct(*keys.columns)
-    wanted = keys.select(key.alias("_key")).distinct()
+    wanted = keys.select(key.alias("_key"))
+    wanted = wanted.distinct() if repeats else wanted
     return rows.withColumn("_key", key).join(wanted, "_key", how).drop("_key")
 
 

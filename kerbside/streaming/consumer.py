@@ -105,10 +105,11 @@ def store_messages(
         rows = topic.rows(decoded)
         unreadable = decoded.where("problem IS NOT NULL").select(*batch.rows.columns, "problem")
         by_day = (topic.partition_date,)
+        # This fills the cache. Readers that started together would each decode the messages.
+        warehouse.add_load(topic.rejects_table, unreadable, batch.load_id)
         concurrently(
             warehouse.spark,
             partial(warehouse.add_load, topic.table, rows, batch.load_id, by_day, CONSUMER),
-            partial(warehouse.add_load, topic.rejects_table, unreadable, batch.load_id),
             partial(also, rows),
         )
     finally:

@@ -1,8 +1,8 @@
 """Keeping realtime staging, the realtime fact and the delay mart current as messages arrive.
 
-A batch revises only what it touches: its keys in staging, their runs in the fact and the delays,
-and the stop positions of those runs in the daily totals and the mart. Every step replaces rows by
-key, so repeating a batch changes nothing.
+A batch revises only what it touches: its runs in staging, the fact and the delays, and the stop
+positions of those runs in the daily totals and the mart. Every step replaces rows by key, so
+repeating a batch changes nothing.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from kerbside.operators import facts, marts
 from kerbside.operators.facts import RUN_KEY
 from kerbside.operators.frames import matching, within_range_of
 from kerbside.operators.marts import ROUTE_POSITION
-from kerbside.operators.sieve import sieve
+from kerbside.operators.sieve import Sieve, sieve
 from kerbside.operators.updates import typed_updates
 from kerbside.sources.storage import pin, release
 from kerbside.sources.streams import Stream
@@ -36,21 +36,31 @@ _BY_DAYS = Layout(partition_by=upsert.BY_DAYS, gather=False)
 _HISTORY = "history"
 
 
-def _revise_mart(warehouse: Warehouse, delays: DataFrame, runs: DataFrame, days: Column) -> None:
+def _touched_positions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each day's positions that some runs had or have, marked ``vacated`` if they only had it."""
+    had = before.select(*_DAY_POSITION, F.lit(True).alias("vacated"))
+    have = after.select(*_DAY_POSITION, F.lit(False).alias("vacated"))
+    return had.union(have).groupBy(*_DAY_POSITION).agg(F.every("vacated").alias("vacated"))
+
+
+def _revise_mart(
+    warehouse: Warehouse, delays: DataFrame, runs: DataFrame, days: Column, of_runs: Sieve
+) -> None:
     """Make ``delays`` the delays of some runs, and add up the positions that they had or have."""
     revised = warehouse.versions(CURRENT_DELAYS).revision(delays, RUN_KEY, _BY_DAY, runs)
-    stored = warehouse.read_or_empty(CURRENT_DELAYS, revised.rows).where(days)
-    with sieve(runs) as near:
-        before = matching(near(stored), runs)
-        touched = pin(before.union(revised.rows).select(*_DAY_POSITION).distinct())
-
-    positions = touched.select(*ROUTE_POSITION).distinct()
-    with sieve(touched.select(*ROUTE_POSITION)) as near:
-        other_runs = matching(matching(near(stored), touched), runs, "left_anti")
+    stored = warehouse.read_or_empty(CURRENT_DELAYS, revised.rows)
+    touched = pin(_touched_positions(of_runs(stored), revised.rows))
+    # Only these can end up without a row. Clearing the others would write each key twice.
+    vacated = touched.where("vacated")
+
+    positions = touched.select(*ROUTE_POSITION)
+    with sieve(positions) as near:
+        there = matching(near(stored.where(days)), touched.select(*_DAY_POSITION), repeats=False)
+        other_runs = matching(there, runs, "left_anti", repeats=False)
         totals = marts.delay_totals(other_runs.union(revised.rows), "start_date")
-        warehouse.upsert(CURRENT_TOTALS, totals, _DAY_POSITION, cleared=touched)
-        means = marts.delay_means(matching(near(warehouse.read(CURRENT_TOTALS)), positions))
-        warehouse.upsert(CURRENT_MART, means, ROUTE_POSITION, cleared=positions)
+        warehouse.upsert(CURRENT_TOTALS, totals, _DAY_POSITION, cleared=vacated)
+        all_days = matching(near(warehouse.read(CURRENT_TOTALS)), positions)
+        warehouse.upsert(CURRENT_MART, marts.delay_means(all_days), ROUTE_POSITION, cleared=vacated)
     # This comes last, because a retry must still see which positions the runs had.
     revised.commit()
     release(touched)
@@ -83,11 +93,17 @@ def absorb(warehouse: Warehouse, events: DataFrame, zone: str, raw: DataFrame) -
         return
     if warehouse.has(CURRENT_MART) and typed.isEmpty():
         return
-    days = within_range_of(typed, "start_date")
-    runs = upsert.merge_updates(warehouse, CURRENT_STAGING, typed, days).select(RUN_KEY).distinct()
-    with sieve(runs.select("trip_id")) as near:
-        staged = matching(near(warehouse.read(CURRENT_STAGING).where(days)), runs)
-        _revise_mart(warehouse, _revise_fact(warehouse, near(events), zone, staged), runs, days)
+    runs = pin(typed.select(RUN_KEY).distinct())
+    days = within_range_of(runs, "start_date")
+    with sieve(runs) as near_runs, sieve(runs.select("trip_id")) as near_trips:
+
+        def of_runs(stored: DataFrame) -> DataFrame:
+            return matching(near_runs(stored.where(days)), runs, repeats=False)
+
+        staged = upsert.merge_updates(warehouse, CURRENT_STAGING, typed, of_runs)
+        delays = _revise_fact(warehouse, near_trips(events), zone, staged)
+        _revise_mart(warehouse, delays, runs, days, of_runs)
+    release(runs)
 
 
 def start_refresh(

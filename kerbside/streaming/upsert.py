@@ -5,7 +5,9 @@ part of an update's key, so a batch looks only at the days that it spans, and it
 each key that it mentions.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from kerbside.operators.facts import RUN_KEY
 from kerbside.operators.frames import matching, within_range_of
@@ -23,18 +25,28 @@ _LAYOUT = Layout(partition_by=BY_DAYS, gather=False)
 
 
 def merge_updates(
-    warehouse: Warehouse, name: str, typed: DataFrame, days: Column | None = None
+    warehouse: Warehouse,
+    name: str,
+    typed: DataFrame,
+    concerned: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge typed updates into a table of the newest ones; return the winners for their keys.
 
-    ``days`` is a filter that all the updates' service dates pass, if the caller has one already.
+    ``concerned`` lets the caller pick the stored rows to merge with. It must keep those with the
+    updates' keys; any others that it keeps are written again and returned with the winners.
     """
+
+    def keep_newest(rows: DataFrame) -> DataFrame:
+        return warehouse.upsert(name, newest(rows), UPDATE_KEY, _LAYOUT)
+
     if warehouse.stamp(name) is None:
-        return warehouse.upsert(name, newest(typed), UPDATE_KEY, _LAYOUT)
-    days = within_range_of(typed, "start_date") if days is None else days
+        return keep_newest(typed)
+    if concerned:
+        return keep_newest(typed.unionByName(concerned(warehouse.read(name))))
+    stored = warehouse.read(name).where(within_range_of(typed, "start_date"))
     with sieve(typed.select(RUN_KEY)) as near:
-        rivals = matching(near(warehouse.read(name).where(days)), typed.select(*UPDATE_KEY))
-        return warehouse.upsert(name, newest(typed.unionByName(rivals)), UPDATE_KEY, _LAYOUT)
+        rivals = matching(near(stored), typed.select(*UPDATE_KEY))
+        return keep_newest(typed.unionByName(rivals))
 
 
 def start_upsert(raw: Stream, warehouse: Warehouse) -> Job:

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside import Build, Mode
+from kerbside import Build, Layout, Mode
 from kerbside.functions.clock import clock_seconds
 from kerbside.operators.supply import known_calls
 from kerbside.queries import sql
@@ -30,7 +30,7 @@ from kerbside.sources.streams import (
 )
 from kerbside.sources.warehouse import LayoutError, Warehouse
 from kerbside.streaming import consumer, delay_board, distinct, monitors, refresh, upsert
-from kerbside.streaming.jobs import await_jobs, start_job
+from kerbside.streaming.jobs import Batch, await_jobs, start_job
 from tests.awkward import ZONE, awkward_tables
 from tests.support import (
     add_file,
@@ -301,6 +301,59 @@ def test_a_batch_is_joined_only_with_the_calls_of_its_trips(spark, warehouse, mo
     assert joined == [1000, 1]
 
 
+def test_a_batch_scans_staging_once_and_writes_each_position_once(spark, warehouse, monkeypatch):
+    def absorb(*reports):
+        raw = frame(spark, "rt_trip_updates", reports)
+        refresh.absorb(warehouse, schedule(spark, 2, "9:30:00"), SETTINGS.zone, raw)
+
+    def recording(layout, rows, writer=Layout.writer):
+        scanned.extend(file for file in rows.inputFiles() if f"/{refresh.CURRENT_STAGING}/" in file)
+        return writer(layout, rows)
+
+    absorb(arrival(0, 1), arrival(1, 1))
+    scanned = []
+    monkeypatch.setattr(Layout, "writer", recording)
+    absorb(arrival(1, 2, late=4))
+    assert scanned and len(scanned) == len(set(scanned))
+    for name in (refresh.CURRENT_TOTALS, refresh.CURRENT_MART):
+        table = warehouse.versions(name)
+        assert spark.read.parquet(f"{table.root}/{table.current().parts[-1].folder}").count() == 1
+
+
+def test_batches_of_odd_rows_give_the_same_tables_as_one_load(spark, warehouse):
+    first_stop = schedule(spark, 2, "9:30:00")
+    events = first_stop.withColumn("stop_sequence", F.explode(F.expr("array(1L, 2L, 3L)")))
+    # Reports with missing keys and withdrawn arrivals, made up for the test.
+    keyless = [arrival(0, 1) | {column: None} for column in upsert.UPDATE_KEY]
+    history = [arrival(0, 2, late=n) | {"stop_sequence": n} for n in (1, 2, 3)]
+    next_day = arrival(0, 2, "2026-10-02") | {"stop_sequence": 2}
+    withdrawn = [arrival(0, 4) | {"stop_sequence": n, "arrival_time": None} for n in (2, 3)]
+    batches = [
+        [*history, next_day, arrival(1, 2), *keyless],
+        [],
+        [*withdrawn, *withdrawn, arrival(1, 1, late=50), *keyless],
+    ]
+    at_once = Warehouse.scratch(spark)
+    for target, loads in ((warehouse, batches), (at_once, [sum(batches, [])])):
+        for reports in loads:
+            refresh.absorb(target, events, SETTINGS.zone, frame(spark, "rt_trip_updates", reports))
+    for name in (refresh.CURRENT_STAGING, refresh.CURRENT_FACT, refresh.CURRENT_MART):
+        assert_rows(warehouse.read(name), rows_of(at_once.read(name)))
+    mart = warehouse.read(refresh.CURRENT_MART)
+    assert rows_of(mart, "stop_sequence", "total_trips_analyzed") == [(1, 2), (2, 1)]
+
+
+def test_messages_are_decoded_before_several_readers_start_on_them(spark, warehouse):
+    def also(_rows):
+        decoded_first.append(warehouse.has(topic.rejects_table))
+
+    topic, decoded_first = consumer.TRIP_UPDATES, []
+    # An unreadable message, made up for the test.
+    messages = frame(spark, "topic_messages", [{"topic": topic.name, "msg_value": b"{"}])
+    consumer.store_messages(topic, warehouse, consumer.local_now, Batch(messages, 0, "load"), also)
+    assert decoded_first == [True] and warehouse.read(topic.rejects_table).count() == 1
+
+
 @pytest.mark.parametrize("table", [refresh.CURRENT_FACT, refresh.CURRENT_MART])
 def test_a_first_load_that_fails_halfway_can_be_repeated(spark, warehouse, monkeypatch, table):
     def publish_or_die(session, path, text, publish=storage.publish_text):
