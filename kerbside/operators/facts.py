Shuffle the scheduled facts less in build_warehouse

Symptom: The build shuffled many times its input, about two thirds of it to write fact_stop_events and fact_route_segments.
Evidence: Event log of the profiler on the large input (0.076 GB): 1,343 MB of shuffle written and 1,776 MB read. Segments took 469 and 661 MB, being shuffled by trip, read again to sample ranges and shuffled once more at full width; stop events took 456 and 588 MB, carrying clock times as both text and numbers.
Fix: Both facts make their table's ranges before their rows are widened. Segments are paired inside one range shuffle by route and trip, whose task count follows the row count, and clock times are parsed after the last shuffle. Very long trips and trips on several routes take the chunked path, and no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4320 -> 4907 s, shuffle 14.92 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.55 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 19731 -> 15780 s, shuffle 93.08 -> 66.38 GB, spill 0.00 -> 0.00 GB, read 18.33 -> 21.31 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 4941 -> 4545 s, shuffle 14.97 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 4.38 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,11 +1,14 @@
 """Facts: scheduled stop events, the segments between them, and realtime delays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.operators import ordered
 from kerbside.operators.dimensions import ROUTE_DETAILS
+from kerbside.operators.frames import in_ranges
 
 CALL_KEY = ["trip_id", "stop_sequence", "stop_id"]
 RUN_KEY = ["trip_id", "start_date"]
@@ -39,22 +42,32 @@ def fact_stop_events(
     trips: DataFrame,
     stops: DataFrame,
     day_parts: tuple[clock.DayPart, ...] = clock.DAY_PARTS,
+    ranged_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Every scheduled call of a known trip, with its stop's details if the stop is known."""
+    """Every scheduled call of a known trip, with its stop's details if the stop is known.
+
+    With ``ranged_by``, the rows come in ranges of those columns. Clock times are then parsed after
+    that last shuffle, so that no shuffle carries both the text and what is derived from it.
+    """
     departure = F.col("departure_time")
-    calls = stop_times.withColumns(
-        {
-            "scheduled_arrival_seconds": clock.clock_seconds(F.col("arrival_time")),
-            "scheduled_departure_seconds": clock.clock_seconds(departure),
-        }
-    )
+    seconds = {
+        "scheduled_arrival_seconds": clock.clock_seconds(F.col("arrival_time")),
+        "scheduled_departure_seconds": clock.clock_seconds(departure),
+    }
     hour = clock.clock_hour(departure, F.col("scheduled_departure_seconds"))
-    # Trips grow with the calls, so both are shuffled, and last: work per trip reuses that
-    # partitioning, and a clustered write samples the shuffled rows without parsing them again.
+
+    def with_details(calls: DataFrame) -> DataFrame:
+        # Trips grow with the calls, so both are shuffled, and last: work per trip reuses that
+        # partitioning, and range bounds are sampled from the shuffled rows without a second scan.
+        joined = calls.join(stops, "stop_id", "left").join(trips.hint("merge"), "trip_id")
+        return joined.select(*calls.columns, *_TRIP_DETAILS, *_STOP_DETAILS)
+
+    if ranged_by:
+        events = in_ranges(with_details(stop_times), ranged_by).withColumns(seconds)
+    else:
+        events = with_details(stop_times.withColumns(seconds))
     return (
-        calls.join(stops, "stop_id", "left")
-        .join(trips.hint("merge"), "trip_id")
-        .withColumn("departure_hour", hour)
+        events.withColumn("departure_hour", hour)
         .withColumn("departure_time_bucket", clock.time_bucket(F.col("departure_hour"), day_parts))
         .selectExpr(
             "trip_id",
@@ -78,19 +91,19 @@ def speed_kmh(km: Column, seconds: Column) -> Column:
     return F.try_divide(km, seconds) * 3600
 
 
-def _trips_in_call_order(events: DataFrame) -> ordered.OrderedGroups:
+def _trips_in_call_order(events: DataFrame, ranged_by: Sequence[str]) -> ordered.OrderedGroups:
     leading = ["stop_sequence", "scheduled_departure_seconds"]
     order = leading + sorted(set(events.columns) - {"trip_id", *leading})
     # No segment lies between copies of a row, since they are at the same stop.
-    return ordered.stored_groups(events, ["trip_id"], order)
+    return ordered.stored_groups(events, ["trip_id"], order, ranged_by=ranged_by)
 
 
-def call_pairs(events: DataFrame) -> DataFrame:
+def call_pairs(events: DataFrame, ranged_by: Sequence[str] = ()) -> DataFrame:
     """Each call of the stored events with its trip's next call, if that is at another stop."""
     stop = ("stop_id", *_STOP_DETAILS)
     call = (*stop, "stop_sequence", "shape_dist_traveled", "scheduled_arrival_seconds")
     return (
-        _trips_in_call_order(events)
+        _trips_in_call_order(events, ranged_by)
         .with_next("next", call)
         .selectExpr(
             "trip_id",
@@ -113,13 +126,14 @@ def call_pairs(events: DataFrame) -> DataFrame:
     )
 
 
-def fact_route_segments(events: DataFrame) -> DataFrame:
+def fact_route_segments(events: DataFrame, ranged_by: Sequence[str] = ()) -> DataFrame:
     """The pairs of consecutive calls between which the vehicle moves on in space and time.
 
     Pairing comes before filtering, so a pair that fails is dropped rather than bridged.
+    ``ranged_by`` names details of the trip, such as its route, in whose ranges the rows come.
     """
     km, seconds = F.col("segment_distance_km"), F.col("scheduled_travel_time_seconds")
-    moving = call_pairs(events).where((km > 0) & (seconds > 0))
+    moving = call_pairs(events, ranged_by).where((km > 0) & (seconds > 0))
     return moving.withColumn("scheduled_speed_kmh", speed_kmh(km, seconds))
 
 

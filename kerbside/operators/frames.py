@@ -25,6 +25,12 @@ def matching(
     return rows.withColumn("_key", key).join(wanted, "_key", how).drop("_key")
 
 
+def in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows, shuffled so that each task holds a narrow range of some columns."""
+    # The hash lets a range end in the middle of a hot key.
+    return rows.repartitionByRange(*columns, F.hash(*rows.columns))
+
+
 def date_range(frame: DataFrame, column: str) -> tuple[Column, Column, bool]:
     """The first and last date in a column as constants, and whether it has a null."""
     numbers = F.min(F.unix_date(column)), F.max(F.unix_date(column))

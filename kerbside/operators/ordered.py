@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.operators.frames import union_all
+from kerbside.operators.frames import in_ranges, union_all
 from kerbside.sources.storage import pin, release
 
 Order = Sequence[Column | str]
@@ -24,6 +24,10 @@ Aggregate = Callable[[Column], Column]
 # The session setting for the most rows of one group that a task should sort, and its default.
 MAX_GROUP_ROWS = ("spark.kerbside.maxGroupRows", "250000")
 
+# A task that keeps a range takes this share of those rows: it sorts them again, widened by their
+# neighbours' columns, while it still holds the first sort.
+_RANGE_SHARE = 1 / 4
+
 _CHUNK = "_chunk"
 _COPY = "_copy"
 
@@ -36,12 +40,15 @@ class OrderedGroups:
         whole: The groups that each fit one task.
         chunked: The other groups, with a chunk number that never falls along the order, and a
             copy number that orders equal rows.
+        ranged_by: Columns of which each task of a result holds a narrow range. They don't vary
+            within a group of ``whole``, which is in such ranges already.
     """
 
     keys: Sequence[str]
     order: Order
     whole: DataFrame | None = None
     chunked: DataFrame | None = None
+    ranged_by: Sequence[str] = ()
 
     def with_previous(self, name: str, value: Value) -> DataFrame:
         """Add ``value`` of the row before; it or its fields are null in a group's first row."""
@@ -62,19 +69,24 @@ class OrderedGroups:
         """
         parts = []
         if self.whole is not None:
-            parts.append(self.whole.withColumn(name, combine(value).over(_so_far(self._window()))))
+            group = self._window(*self.ranged_by)
+            parts.append(self.whole.withColumn(name, combine(value).over(_so_far(group))))
         if self.chunked is not None:
-            parts.append(self._running_across_chunks(name, value, combine))
+            parts.append(self._ranged(self._running_across_chunks(name, value, combine)))
         return union_all(parts)
 
     def _with_neighbour(self, name: str, value: Value, back: int) -> DataFrame:
         parts = []
         if self.whole is not None:
-            parts.append(self.whole.withColumn(name, _lagged(value, back, self._window())))
+            group = self._window(*self.ranged_by)
+            parts.append(self.whole.withColumn(name, _lagged(value, back, group)))
         if self.chunked is not None:
-            parts.append(self._neighbour_across_chunks(name, value, back))
+            parts.append(self._ranged(self._neighbour_across_chunks(name, value, back)))
         return union_all(parts)
 
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        return in_ranges(rows, self.ranged_by) if self.ranged_by else rows
+
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
@@ -130,24 +142,44 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _group_sizes(labelled: DataFrame, task_rows: int, ranged_by: Sequence[str]) -> DataFrame:
+    """Each group's row count, and whether it fits one task and one range."""
+    sizes = labelled.groupBy("_group", *ranged_by).count()
+    fits = F.col("count") <= task_rows
+    if ranged_by:
+        sizes = sizes.groupBy("_group").agg(
+            F.sum("count").alias("count"), F.count("*").alias("places")
+        )
+        fits &= F.col("places") == 1
+    return sizes.withColumn("fits", fits)
+
+
 def stored_groups(
     table: DataFrame,
     keys: Sequence[str],
     order: Order,
     thin: Callable[[DataFrame], DataFrame] | None = None,
+    ranged_by: Sequence[str] = (),
 ) -> OrderedGroups:
     """Prepare a stored or cheaply derived table for ordered operations, by measuring its groups.
 
     Only wholly equal rows may tie in ``order``; all of them are kept. ``thin`` first drops rows
     within groups, as ``first_row`` does on a finer key. For a group that fits a task it shares
     the ordering's shuffle.
+
+    With ``ranged_by``, results come in ranges of those columns, ready for a clustered write. That
+    shares the ordering's shuffle too, except for groups that are large or vary in those columns.
     """
-    task_rows = int(table.sparkSession.conf.get(*MAX_GROUP_ROWS))
+    spark = table.sparkSession
+    task_rows = int(spark.conf.get(*MAX_GROUP_ROWS))
+    if ranged_by:
+        task_rows = math.ceil(task_rows * _RANGE_SHARE)
     labelled = table.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    oversized = labelled.groupBy("_group").count().where(F.col("count") > task_rows)
+    sizes = _group_sizes(labelled, task_rows, ranged_by)
+    fitting, rows = sizes.selectExpr("sum(if(fits, count, 0))", "sum(if(fits, 0, count))").first()
     whole, chunked = table, None
-    if rows := oversized.agg(F.sum("count")).first()[0]:
-        oversized = pin(oversized.select("_group"))
+    if rows:
+        oversized = pin(sizes.where("NOT fits").select("_group"))
         whole, large = (
             labelled.join(oversized, "_group", how).drop("_group") for how in ("anti", "semi")
         )
@@ -157,7 +189,12 @@ def stored_groups(
         # Range bounds come from a sample; storing the rows makes every reader see the same chunks.
         chunked = pin(ranged.withColumn(_CHUNK, F.spark_partition_id()))
         release(large)
-    return OrderedGroups(keys, order, thin(whole.repartition(*keys)) if thin else whole, chunked)
+    if thin:
+        whole = thin(whole.repartition(*keys))
+    if ranged_by and fitting:
+        tasks = max(math.ceil(fitting / task_rows), spark.sparkContext.defaultParallelism)
+        whole = whole.repartitionByRange(tasks, *ranged_by, *keys)
+    return OrderedGroups(keys, order, whole, chunked, ranged_by)
 
 
 def ordered_groups(

@@ -177,7 +177,8 @@ class Build:
         return table
 
     def _replace(self, model: Model, inputs: list[DataFrame]) -> DataFrame:
-        rows = model.transform(*inputs)
+        ranges = {"ranged_by": model.ranged_by} if model.ranged_by else {}
+        rows = model.transform(*inputs, **ranges)
         table = self.warehouse.replace(model.name, rows, model.layout, self._stamp(model))
         log.info("replaced %s", model.name)
         return table

@@ -38,6 +38,8 @@ class Model:
             Spark knows its size before choosing between a broadcast and a shuffle.
         rereads: Takes an input and returns the part that the model passes over more than once.
             That part is pinned unless the input is stored.
+        ranged_by: Passed to ``transform`` when the table is written. It then makes the ranges of
+            the layout itself, which is cheaper than shuffling its finished rows.
         parameters: The settings that its own rows depend on.
     """
 
@@ -51,6 +53,7 @@ class Model:
     published: bool = True
     pinned: bool = False
     rereads: Callable[[DataFrame], DataFrame] | None = None
+    ranged_by: tuple[str, ...] = ()
     parameters: dict[str, object] = field(default_factory=dict)
 
     @property
@@ -175,7 +178,8 @@ def _facts(settings: Settings) -> list[Model]:
             "fact_stop_events",
             facts.fact_stop_events,
             ("stg_stop_times", "dim_trips", "dim_stops"),
-            _clustered("route_id", "stop_id"),
+            Layout(cluster_by=("route_id", "stop_id"), gather=False),
+            ranged_by=("route_id", "stop_id"),
             column_checks=partial(checks.not_null, columns=facts.CALL_KEY),
             table_checks=partial(checks.unique_key, columns=("trip_id", "stop_sequence")),
         ),
@@ -183,7 +187,8 @@ def _facts(settings: Settings) -> list[Model]:
             "fact_route_segments",
             facts.fact_route_segments,
             ("fact_stop_events",),
-            _clustered("route_id", "from_stop_id"),
+            Layout(cluster_by=("route_id", "from_stop_id"), gather=False),
+            ranged_by=("route_id",),
             rereads=everything,
         ),
         Model(

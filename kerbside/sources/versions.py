@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.frames import union_all
+from kerbside.operators.frames import in_ranges, union_all
 from kerbside.schemas import FLAG, record
 from kerbside.sources import storage
 from kerbside.sources.scans import short_scans
@@ -35,8 +35,9 @@ class Layout:
         partition_by: Columns with one folder per value.
         cluster_by: Columns of which each file holds a narrow, sorted range, so that a filter on
             them skips most files.
-        gather: Whether each folder's rows are brought together first. Without that shuffle, every
-            task writes a file to each folder for which it has rows.
+        gather: Whether the rows of each folder or range are brought together first. Without that
+            shuffle, every task writes a file to each folder for which it has rows, and the rows
+            of a clustered table must come in ranges already.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -46,8 +47,7 @@ class Layout:
     def writer(self, frame: DataFrame) -> DataFrameWriter:
         order = (*self.partition_by, *self.cluster_by)
         if self.cluster_by:
-            # The hash lets a range end in the middle of a hot key.
-            ranged = frame.repartitionByRange(*order, F.hash(*frame.columns))
+            ranged = in_ranges(frame, order) if self.gather else frame
             frame = ranged.sortWithinPartitions(*order)
         elif self.partition_by and self.gather:
             # Unlike repartition, rebalance splits a hot day over several tasks.

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import Build, Layout, Mode, Settings, Warehouse
-from kerbside.operators import graph, updates, views
+from kerbside.operators import facts, graph, updates, views
 from kerbside.operators.sieve import sieve
 from kerbside.queries.catalogue import QUERIES
 from kerbside.sources import storage
-from tests.support import assert_rows, configured, data_folder, frame, plan_of
+from tests.support import assert_rows, configured, data_folder, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -168,6 +168,62 @@ def test_segments_store_their_events_compactly_and_shuffle_only_those(spark, awk
     assert shuffled_columns(segments) == [set(build["fact_stop_events"].columns)]
 
 
+def test_scheduled_facts_are_written_without_shuffling_derived_columns(
+    sources, warehouse, monkeypatch
+):
+    def recording(layout, rows, writer=Layout.writer):
+        written = writer(layout, rows)
+        shuffles[layout.cluster_by] = shuffled_columns(written._df)
+        return written
+
+    shuffles = {}
+    monkeypatch.setattr(Layout, "writer", recording)
+    build = Build(sources, warehouse, Settings())
+    build.write("fact_stop_events", "fact_route_segments")
+    derived = {"scheduled_arrival_seconds", "scheduled_departure_seconds", "departure_time_bucket"}
+    assert not any(derived & columns for columns in shuffles["route_id", "stop_id"])
+    assert shuffles["route_id", "from_stop_id"] == [set(build["fact_stop_events"].columns)]
+
+
+def test_written_segments_keep_odd_trips_and_share_a_hot_route(spark, sources, warehouse):
+    def write(events):
+        stored = warehouse.replace("fact_stop_events", events)
+        Build(sources, warehouse, Settings()).write("fact_route_segments")
+        return stored, spark.read.parquet(warehouse.path("fact_route_segments"))
+
+    empty = Build(sources, warehouse, Settings())["fact_stop_events"].limit(0)
+    assert write(empty)[1].isEmpty()
+
+    calls = spark.range(4000).selectExpr(
+        "string(id div 10) AS trip_id",
+        "string(if(id < 2000, 50, id div 40)) AS route_id",
+        "string(id % 10) AS stop_id",
+        "double(id) AS shape_dist_traveled",
+        "id AS stop_sequence",
+        "id AS scheduled_arrival_seconds",
+        "id AS scheduled_departure_seconds",
+    )
+    events, segments = write(empty.unionByName(calls, allowMissingColumns=True))
+    files = segments.groupBy("_metadata.file_name")
+    measured = files.agg(F.min("route_id"), F.max("route_id"), F.count("*"))
+    spans = sorted(row[1:] for row in measured.collect())
+    assert all(one[1] <= following[0] for one, following in pairwise(spans))
+    assert max(size for *_, size in spans) <= 2 * 3600 / spark.sparkContext.defaultParallelism
+
+    # Faults made up for the test: a long trip on many routes, trips without an id or a route,
+    # a trip that is listed under a second route, and one whose calls come twice.
+    odd = events.withColumns(
+        {
+            "trip_id": F.expr("if(stop_sequence >= 3500, 'long', nullif(trip_id, '0'))"),
+            "route_id": F.expr("nullif(route_id, '60')"),
+        }
+    )
+    odd = odd.union(odd.where("trip_id = '1'").withColumn("route_id", F.lit(None).cast("string")))
+    with configured(spark, {"spark.kerbside.maxGroupRows": "1600"}):
+        events, segments = write(odd.union(odd.where("trip_id = '2'")))
+    assert_rows(segments, rows_of(facts.fact_route_segments(events)))
+
+
 def test_compaction_shuffles_the_history_once(spark, awkward_folder, monkeypatch):
     def recording(layout, rows, writer=Layout.writer):
         written = writer(layout, rows)
