Hold less in each task of link_reported_speed

Symptom: The tasks that pick the newest updates sorted their whole file split at full width, under whatever split size the caller had, and the tasks that pair calls kept nearly every segment in two hash tables beside their sort.
Evidence: Event log of the profiler on the large input (0.061 GB): those two stages held 201 MB and 155 MB in one task, and the query shuffled 1,104 MB. Nothing spills at that size, so task memory stands in for spill.
Fix: Only the key and times of an update are sorted, a link's greatest length comes from a narrow sort, and the small result is stored so that the history is read in short splits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2660 -> 2835 s, shuffle 11.88 -> 11.09 GB, spill 0.93 -> 0.00 GB, read 1.75 -> 1.73 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 13995 -> 11341 s, shuffle 77.26 -> 72.81 GB, spill 5.21 -> 0.00 GB, read 11.10 -> 10.95 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 2854 -> 2662 s, shuffle 11.96 -> 10.92 GB, spill 1.01 -> 0.00 GB, read 1.77 -> 1.73 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.instants import seconds_between
 from kerbside.operators.dimensions import NO_AREA
 from kerbside.operators.facts import RUN_KEY, added_delay, runs_in_stop_order, speed_kmh
-from kerbside.operators.ordered import ordered_groups
+from kerbside.operators.ordered import first_row, ordered_groups
 from kerbside.operators.updates import UPDATE_KEY, newest
 from kerbside.sources.storage import pin
 
@@ -75,7 +75,9 @@ def link_reported_speed(segments: DataFrame, arrivals: DataFrame) -> DataFrame:
     as well. Pairing the neighbours first leaves a single join.
     """
     link = ["trip_id", "from_stop_sequence", "from_stop_id", "to_stop_sequence", "to_stop_id"]
-    lengths = segments.groupBy(link).agg(F.max("segment_distance_km").alias("km"))
+    # Links seldom repeat, so an aggregate would hold nearly every segment in two hash tables.
+    distances = segments.select(*link, F.col("segment_distance_km").alias("km"))
+    lengths = first_row(distances, link, [F.desc("km")])
     planned, actual = F.col("scheduled_arrival_seconds"), F.col("actual_arrival_time")
     call = ("stop_sequence", "stop_id", "scheduled_arrival_seconds", "actual_arrival_time")
     before = F.col("before")

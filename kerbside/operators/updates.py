@@ -83,9 +83,16 @@ def newest(typed: DataFrame) -> DataFrame:
     return first_row(typed, UPDATE_KEY, [F.desc(column) for column in (*_RECENCY, *others)])
 
 
-def staged_updates(raw: DataFrame, settings: Settings) -> DataFrame:
-    """The realtime staging table: the newest updates among the rows in the run's scope."""
-    return newest(typed_updates(in_scope(raw, settings))).drop("fetched_at")
+def staged_updates(raw: DataFrame, settings: Settings, times_only: bool = False) -> DataFrame:
+    """The realtime staging table: the newest updates among the rows in the run's scope.
+
+    ``times_only`` is for readers of just the key and the timestamps, and leaves the other columns
+    null. Those only break ties between equal times, but that keeps Spark from pruning them itself.
+    """
+    typed = typed_updates(in_scope(raw, settings))
+    kept = (*UPDATE_KEY, *_RECENCY) if times_only else typed.columns
+    blanks = {name: F.lit(None).cast(kind) for name, kind in typed.dtypes if name not in kept}
+    return newest(typed.drop(*blanks)).withColumns(blanks).drop("fetched_at")
 
 
 def rejected_updates(raw: DataFrame, settings: Settings) -> DataFrame:

@@ -94,6 +94,12 @@ class Build:
         self._outcomes[name] = self.stored(name, lambda rows: rows.select(*(columns or ["*"])))
         self._derived.discard(name)
 
+    def derive(self, name: str, **options: object) -> None:
+        """Give a model's transform options, for all that read it up to the next ``write``."""
+        model = self.models[name]
+        self._outcomes[name] = model.transform(*self._inputs(model), **options)
+        self._derived.add(name)
+
     def write(self, *names: str) -> None:
         """Replace the named tables, each after the tables that it reads.
 

@@ -16,6 +16,7 @@ from kerbside.operators import (
 )
 from kerbside.operators.facts import SCHEDULE_COLUMNS
 from kerbside.queries.context import SETTINGS, models, new_build, raw
+from kerbside.sources.storage import pin
 
 _MORNING_START_SECONDS = 8 * 3600
 
@@ -78,8 +79,10 @@ def link_reported_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported against scheduled speed between consecutive stops."""
     build = new_build(spark, data_dir)
     build.share("fact_stop_events")
+    build.derive("rt_latest_update", times_only=True)
     inputs = build.frames("fact_route_segments", "run_arrivals")
-    return punctuality.link_reported_speed(*inputs)
+    # Storing the small result sorts the history in short splits, whatever its reader does next.
+    return pin(punctuality.link_reported_speed(*inputs))
 
 
 def prediction_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

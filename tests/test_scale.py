@@ -2,7 +2,7 @@
 
 import re
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import Build, Layout, Mode, Settings, Warehouse
-from kerbside.operators import facts, graph, updates, views
+from kerbside.operators import facts, graph, punctuality, updates, views
 from kerbside.operators.sieve import sieve
+from kerbside.queries import analytics
 from kerbside.queries.catalogue import QUERIES
 from kerbside.sources import storage
-from tests.support import assert_rows, configured, data_folder, frame, plan_of, rows_of
+from tests.support import assert_rows, configured, data_folder, frame, plan_of, rows_of, utc
 
 
 @pytest.fixture
@@ -123,12 +124,62 @@ def test_stops_are_not_multiplied_before_they_meet_their_arcs(spark, awkward_fol
         assert not any({"a", "b"} & columns for columns in shuffled_columns(snapped))
 
 
-def test_link_speeds_reuse_the_stop_events_and_shuffle_no_column_twice(spark, awkward_folder):
-    speeds = QUERIES["link_reported_speed"](spark, awkward_folder)
+@pytest.fixture
+def speeds(spark, awkward_folder, monkeypatch):
+    """The link speeds as they are planned, before they are stored."""
+    monkeypatch.setattr(analytics, "pin", lambda rows: rows)
+    return QUERIES["link_reported_speed"](spark, awkward_folder)
+
+
+def test_link_speeds_reuse_the_stop_events_and_shuffle_no_column_twice(speeds):
     assert not any("gtfs_stop_times" in file for file in speeds.inputFiles())
     assert not any("_w0" in columns for columns in shuffled_columns(speeds))
 
 
+def test_link_speeds_sort_narrow_updates_and_hash_no_segments(speeds):
+    plan = plan_of(speeds)
+    assert not re.search("entity_id|vehicle_label|schedule_relationship", plan)
+    assert not re.search(r"^Keys \[\d+\]: .*trip_id", plan, re.MULTILINE)
+
+
+def test_link_speeds_leave_no_sort_of_the_history_to_their_reader(spark, awkward_folder):
+    stored = QUERIES["link_reported_speed"](spark, awkward_folder)
+    assert not any("rt_trip_updates" in file for file in stored.inputFiles())
+
+
+def test_staging_only_the_times_keeps_them_on_ties_nulls_and_repeats(spark):
+    times = ["trip_update_timestamp", "feed_timestamp", "arrival_time"]
+    instants = [None, utc("2026-10-05 08:00"), utc("2026-10-05 09:00")]
+    # Reports that tie and lack keys, made up for the test.
+    reports = [
+        {"trip_id": trip, "vehicle_id": vehicle, "stop_id": column, column: at}
+        for trip, vehicle, column, at in product(["t", None], ["a", "b", None], times, instants)
+    ]
+    history, kept = Settings(mode=Mode.HISTORY), [*updates.UPDATE_KEY, *times]
+    for rows in (reports * 2, []):
+        raw = frame(spark, "rt_trip_updates", rows)
+        narrow = updates.staged_updates(raw, history, times_only=True)
+        assert rows_of(narrow, *kept) == rows_of(updates.staged_updates(raw, history), *kept)
+
+
+def test_a_repeated_link_counts_once_with_its_greatest_length(spark):
+    segments = frame(
+        spark,
+        "trip_id string, from_stop_sequence long, from_stop_id string, to_stop_sequence long,"
+        " to_stop_id string, segment_distance_km double",
+        [(trip, 1, "a", 2, "b", km) for trip, km in product(["t", None], [1.0, None, 2.0, 2.0])],
+    )
+    calls = [(1, "a", 0, utc("2026-10-05 08:00")), (2, "b", 120, utc("2026-10-05 08:04"))]
+    arrivals = frame(
+        spark,
+        "trip_id string, start_date date, stop_sequence long, stop_id string,"
+        " scheduled_arrival_seconds long, actual_arrival_time timestamp",
+        [(trip, date(2026, 10, 5), *call) for trip, call in product(["t", None], calls)],
+    )
+    expected = [("a", "b", 1, 60.0, 30.0, 120.0)]
+    assert_rows(punctuality.link_reported_speed(segments, arrivals), expected)
+
+
 def test_the_choice_lists_reuse_the_stop_events(spark, awkward_folder, monkeypatch):
     monkeypatch.setattr(views, "choice_lists", lambda *inputs: inputs)
     inputs = QUERIES["view_choice_lists"](spark, awkward_folder)
